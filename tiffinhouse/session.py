@@ -1,0 +1,39 @@
+"""Spark sessions, and the few settings that the jobs rely on."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+REQUIRED_SETTINGS = {
+    # A JSON object that repeats a key is read with its last value instead of being refused.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A hot join key is split over several tasks even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles several hundred stages, and the next refresh needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the required settings to a session that was built elsewhere."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session for the warehouse; without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("tiffinhouse")
+    if master:
+        builder = builder.master(master)
+    return configure(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())

@@ -1,0 +1,106 @@
+"""Small files on whatever file system the session is set up for (HDFS, an object store, local)."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._hadoop_path(self.path).getFileSystem(hadoop_settings)
+        self._own_names: set[str] = set()
+
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The entries of the folder, without hidden ones."""
+        if not self.has(""):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._entry("")))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def new_name(self, label: str) -> str:
+        """A name that nobody else uses. Only entries named here can be discarded."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._own_names.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this object named with `new_name`."""
+        if name not in self._own_names:
+            raise ValueError(f"{self.path_of(name)} was not made by this run")
+        self._files.delete(self._entry(name), True)
+
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry. Fails rather than replace `target`."""
+        if self.has(target):
+            raise FileExistsError(self.path_of(target))
+        self._files.mkdirs(self._entry(target).getParent())
+        if not self._files.rename(self._entry(name), self._entry(target)):
+            raise OSError(f"could not move {self.path_of(name)} to {self.path_of(target)}")
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. Fails if it exists."""
+        draft = self.new_name("_draft")
+        stream = self._files.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path_of(name))
+
+
+class Journal:
+    """A folder of one-line JSON records, numbered from 1 and never changed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def last_number(self) -> int:
+        """The number of the newest record, 0 if there is none.
+
+        Found by bisection, because years of loads make the folder too long to list every time.
+        """
+        present, absent = 0, 1
+        while self._folder.has(self._name(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._folder.has(self._name(middle)):
+                present = middle
+            else:
+                absent = middle
+        return present
+
+    def read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(self._name(number)))
+
+    def write(self, number: int, record: dict[str, Any]) -> None:
+        """Add a record. Fails if another writer has taken the number."""
+        self._folder.create_text(self._name(number), json.dumps(record) + "\n")
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

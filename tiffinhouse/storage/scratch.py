@@ -1,0 +1,60 @@
+"""Intermediate results in the cluster's shared checkpoint folder, safe from lost executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tiffinhouse.storage.files import Folder
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`. Only a local session may fall back to a local one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tiffinhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path for results that outlive the call. Like checkpoints, they are not cleaned up."""
+    return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path that is removed again when the block ends."""
+    root = Folder(spark, scratch_root(spark))
+    name = root.new_name(label)
+    try:
+        yield root.path_of(name)
+    finally:
+        root.discard(name)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Store the rows as Parquet and read them back.
+
+    This cuts the lineage as `checkpoint()` does, and also tells the planner their true size.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, measures: Mapping[str, Column], path: str | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some aggregates that are taken during the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    stored = materialize(rows.observe(observation, *named), path)
+    return stored, observation.get
