@@ -22,6 +22,15 @@ _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
+# From the end of the last match, past any strings, up to and including the next number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+# The end of a number that a variant would turn into another kind or cut short: 5.0, 5e0, 39 digits.
+_FRAGILE_NUMBER = r"[0-9](?:\.0++|[eE][+-]?[0-9]++|[0-9.]{38})\s*+[,}\]]"
+_NUMBER_MARK = r"\\u0000#"
+
 
 def read_json(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add the declared `fields` (name to type) of the JSON text in column `text`.
@@ -52,6 +61,27 @@ def read_fields(rows: DataFrame, variant: str, fields: Mapping[str, str]) -> Dat
     return _evaluate_once(rows.withColumns(texts), values).drop(*texts)
 
 
+def sorted_json(text: str) -> Column:
+    """`document` as JSON text with all its fields, and keys sorted at every depth.
+
+    It reads back exactly as `text`, from which `document` was parsed, would.
+    """
+    fragile = F.col(DOCUMENT).isNotNull() & F.col(text).rlike(_FRAGILE_NUMBER)
+    return F.when(fragile, _unmarked(_parse_marked(text))).otherwise(F.to_json(DOCUMENT))
+
+
+def list_elements(text: str) -> Column:
+    """Generator: the position and JSON text of each element of a JSON array. Other text fails."""
+    return F.posexplode(F.transform(F.variant_get(_parse_marked(text), "$", LIST), _unmarked))
+
+
+def as_written(text: str, name: str) -> Column:
+    """A scalar field exactly as the JSON text spells it, without quotes; null for other fields."""
+    document = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    value = F.try_variant_get(document, f"$.{name}", "variant")
+    return F.when(~json_type(value).isin("object", "array"), value.cast("string"))
+
+
 def json_type(value: Column) -> Column:
     """The JSON name for a variant's type: string, number, boolean, object, array or null."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
@@ -79,6 +109,15 @@ def _typed(variant: str, name: str, kind: str) -> str:
     return f"if({readable[kind]}, try_cast({text} as {kind}), null)"
 
 
+def _parse_marked(text: str) -> Column:
+    """Parse JSON text with its numbers turned into marked strings, which keeps their spelling."""
+    return F.parse_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([-+.0-9eE]+)"', "$1")
+
+
 def _evaluate_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add columns through a one-row generator.
 

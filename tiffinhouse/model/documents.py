@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, pick
+from tiffinhouse.sources.schemas import CLOSED, COURIER_FIELDS, DELIVERY_FIELDS, pick
 from tiffinhouse.storage.spec import ddl
 
 # The model's names for the fields of an order document.
@@ -34,6 +34,13 @@ def current_orders(order_docs: DataFrame, *columns: Column | str) -> DataFrame:
     return current_documents(order_docs, *selected).withColumnRenamed("_id", "order_key")
 
 
+def closed_orders(order_docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """`order_key` and `columns` of the orders that are now closed and have all those columns."""
+    orders = current_orders(order_docs, "order_status", *columns)
+    closed = orders.where(F.col("order_status") == CLOSED)
+    return closed.drop("order_status", "update_ts", "read_seq").dropna()
+
+
 def order_field(name: str) -> Column:
     return F.col(ORDER_HEADER.get(name, name)).alias(name)
 

@@ -8,6 +8,7 @@ from tiffinhouse.model.tables import COURIER_LEDGER, SETTLEMENT_REPORT
 from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.constraints import check
 from tiffinhouse.sources.schemas import CLOSED
+from tiffinhouse.storage.spec import TableSpec
 
 RESTAURANT_DAY = list(SETTLEMENT_REPORT.key)
 COURIER_MONTH = list(COURIER_LEDGER.key)
@@ -113,5 +114,23 @@ def ledger_rules() -> dict[str, Column]:
     }
 
 
+def payables(settlement: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Both marts as one list of who is owed what for which period."""
+
+    def listed(spec: TableSpec, rows: DataFrame, payee: str, start: Column) -> DataFrame:
+        return rows.select(
+            F.lit(spec.name).alias("mart"),
+            F.col(f"{payee}_key").alias("payee_key"),
+            start.alias("period_start"),
+            "orders_count",
+            "orders_total_sum",
+            "order_processing_fee",
+            F.col(f"{payee}_reward_sum").alias("reward_sum"),
+        )
+
+    restaurants = listed(SETTLEMENT_REPORT, settlement, "restaurant", F.col("settlement_date"))
+    return restaurants.union(listed(COURIER_LEDGER, ledger, "courier", ledger_month()))
+
+
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.canonical import compact_json
-from tiffinhouse.functions.json_fields import DOCUMENT, read_json
+from tiffinhouse.functions.json_fields import read_json, sorted_json
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import current_documents
 from tiffinhouse.operators.constraints import check, required
@@ -64,8 +64,7 @@ def _last_records(records: DataFrame, key: str, fields: Mapping[str, str]) -> Da
         *fields,
         "read_seq",
         F.when(keyless, F.col("read_seq")).alias(STRAY),
-        # A variant keeps every field, and writes keys in sorted order at every depth.
-        F.to_json(DOCUMENT).alias("object_value"),
+        sorted_json("payload").alias("object_value"),
     )
     last = latest(parsed, [key, STRAY], ["read_seq"])
     rules = {"malformed payload": well_formed, f"missing {key}": F.when(well_formed, ~keyless)}

@@ -1,7 +1,5 @@
 """Loads from staged couriers and deliveries into the delivery model."""
 
-from pyspark.sql import DataFrame
-
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import staged_records
 from tiffinhouse.model.facts import DELIVERY_MEASURES, delivery_facts
@@ -17,7 +15,6 @@ from tiffinhouse.model.tables import (
     TO_ORDER,
     TO_TIME,
 )
-from tiffinhouse.operators.joins import union_all
 from tiffinhouse.plans.increment import Increment, TableLoad
 from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, pick
 
@@ -38,18 +35,13 @@ def load_deliveries(run: Increment) -> None:
 
 def load_delivery_facts(run: Increment) -> None:
     """A fact takes its links from the dimension, and waits in quarantine while that row does."""
-    narrow = run.narrowing(_changed_deliveries, "id")
+    narrow = run.narrowing("id")
     staged = narrow(run.whole(STG_DELIVERIES).rows())
     measures = staged_records(staged, "delivery_id", pick(DELIVERY_FIELDS, *DELIVERY_MEASURES))
     deliveries = narrow(run.whole(DM_DELIVERIES).rows()).join(measures.drop("delivery_id"), "id")
     run.target.replace(delivery_facts(deliveries), within=narrow)
 
 
-def _changed_deliveries(run: Increment) -> DataFrame:
-    inputs = (STG_DELIVERIES, DM_DELIVERIES)
-    return union_all(run.changes(spec).touched().select("id") for spec in inputs)
-
-
 LOADS = (
     TableLoad(DM_COURIERS, (STG_COURIERS,), load_couriers),
     TableLoad(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.model.tariff import Tariff
+from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.storage.scope import Scope
@@ -29,7 +29,7 @@ class TableLoad:
     inputs: tuple[TableSpec, ...]
     write: Callable[["Increment"], None]
 
-    def run(self, warehouse: Warehouse, tariff: Tariff) -> None:
+    def run(self, warehouse: Warehouse, tariff: Tariff = STANDARD) -> None:
         """Write the data, then the cursor. Starts no Spark job if no input has changed."""
         inputs = {spec: warehouse.table(spec).snapshot() for spec in self.inputs}
         seen = warehouse.cursors.get(self.table.name)
@@ -78,12 +78,16 @@ class Increment:
         return Scope.store(rows, columns, self._scratch.enter_context(path))
 
     def narrowing(
-        self, changed: Callable[["Increment"], DataFrame], *key: str
+        self, *key: str, changed: Callable[["Increment"], list[DataFrame]] | None = None
     ) -> Callable[[DataFrame], DataFrame]:
-        """A filter for the rows whose `key` is among the `changed` ones; in a first run, for all."""
+        """A filter for the rows that this run has to recompute; in a first run, for all rows.
+
+        They share their `key` with a row that an input gained or lost, or with one of `changed`.
+        """
         if self.is_first:
             return lambda rows: rows
-        scope = self.scope(changed(self).select(*key).distinct(), *key)
+        parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
+        scope = self.scope(union_all(rows.select(*key) for rows in parts).distinct(), *key)
         return lambda rows: scope.narrow(rows, *key)
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:

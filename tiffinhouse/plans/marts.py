@@ -22,7 +22,6 @@ from tiffinhouse.model.tables import (
 )
 from tiffinhouse.model.views import Model
 from tiffinhouse.operators.constraints import each_problem, refuse_problems
-from tiffinhouse.operators.joins import union_all
 from tiffinhouse.plans.increment import Increment, TableLoad
 from tiffinhouse.storage.scratch import materialize, temporary_path
 from tiffinhouse.storage.warehouse import Warehouse
@@ -30,7 +29,7 @@ from tiffinhouse.storage.warehouse import Warehouse
 
 def load_settlement(run: Increment) -> None:
     orders, sales = marts.with_settlement_date(run.read(DM_ORDERS)), run.read(FCT_PRODUCT_SALES)
-    narrow = run.narrowing(_changed_restaurant_days, *marts.RESTAURANT_DAY)
+    narrow = run.narrowing(*marts.RESTAURANT_DAY, changed=_changed_restaurant_days)
     if not run.is_first:
         affected = run.scope(narrow(orders), "id")
         orders, sales = affected.rows, affected.narrow(sales, order_id="id")
@@ -71,11 +70,11 @@ def rebuild_settlement_month(warehouse: Warehouse, model: Model, month: date) ->
     warehouse.table(SETTLEMENT_REPORT).replace(days, within=lambda stored: stored.where(in_month))
 
 
-def _changed_restaurant_days(run: Increment) -> DataFrame:
+def _changed_restaurant_days(run: Increment) -> list[DataFrame]:
     """The days that changed orders left or joined, and the days of orders with changed facts."""
     resold = run.scope(run.changes(FCT_PRODUCT_SALES).touched().select("order_id"), "order_id")
     orders = [run.changes(DM_ORDERS).touched(), resold.narrow(run.read(DM_ORDERS), id="order_id")]
-    return marts.with_settlement_date(union_all(orders))
+    return [marts.with_settlement_date(rows) for rows in orders]
 
 
 LOADS = (

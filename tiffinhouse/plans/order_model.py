@@ -23,7 +23,6 @@ from tiffinhouse.model.tables import (
     TO_RESTAURANT,
     TO_USER,
 )
-from tiffinhouse.operators.joins import union_all
 from tiffinhouse.plans.increment import Increment, TableLoad
 from tiffinhouse.sources.schemas import ORDER, RESTAURANT, USER, pick
 
@@ -70,7 +69,7 @@ def load_orders(run: Increment) -> None:
 
 def load_product_sales(run: Increment) -> None:
     """Recompute the facts of changed orders, and remove those that no longer hold."""
-    narrow = run.narrowing(_orders_to_recompute, "order_key")
+    narrow = run.narrowing("order_key", changed=_orders_to_recompute)
     facts = sales_facts(
         narrow(run.read(PARSED_ORDERS)),
         narrow(run.read(DM_ORDERS)),
@@ -80,13 +79,13 @@ def load_product_sales(run: Increment) -> None:
     run.target.replace(facts, within=narrow)
 
 
-def _orders_to_recompute(run: Increment) -> DataFrame:
+def _orders_to_recompute(run: Increment) -> list[DataFrame]:
     """Orders that changed, were paid anew, or list a product that entered or left the catalogue."""
     changed = [run.changes(spec).touched() for spec in (PARSED_ORDERS, DM_ORDERS, PARSED_PAYMENTS)]
     if run.changes(DM_PRODUCTS).loads:
         products = run.scope(run.changes(DM_PRODUCTS).moved("product_id"), "product_id")
         changed.append(products.narrow(run.read(PARSED_PAYMENTS), product_key="product_id"))
-    return union_all(rows.select("order_key") for rows in changed)
+    return changed
 
 
 LOADS = (

@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from tiffinhouse.model.tables import ALL_TABLES, STG_COURIERS, STG_DELIVERIES
 from tiffinhouse.model.tariff import STANDARD, Tariff
@@ -45,10 +46,23 @@ def refresh(
     return {spec: rows for spec, rows in results.items() if spec in staging.CURSOR_LOADS}
 
 
-def propagate(warehouse: Warehouse, tables: Sequence[TableSpec], tariff: Tariff = STANDARD) -> None:
-    """Load exactly these model and mart tables from what the warehouse already holds."""
-    chosen = [spec for spec in with_ancestors(tables) if spec in tables]
-    _run(warehouse, {spec: partial(LOADS[spec].run, warehouse, tariff) for spec in chosen})
+def propagate(
+    warehouse: Warehouse,
+    tables: Sequence[TableSpec],
+    arrivals: Mapping[TableSpec, DataFrame] | None = None,
+    tariff: Tariff = STANDARD,
+) -> None:
+    """Load exactly these model and mart tables from what the warehouse holds.
+
+    `arrivals` are rows to merge into staging tables first.
+    """
+    loads = {
+        spec: partial(warehouse.table(spec).upsert, rows) for spec, rows in (arrivals or {}).items()
+    }
+    for spec in with_ancestors(tables):
+        if spec in tables:
+            loads[spec] = partial(LOADS[spec].run, warehouse, tariff)
+    _run(warehouse, loads)
 
 
 def with_ancestors(tables: Iterable[TableSpec]) -> list[TableSpec]:

@@ -4,6 +4,7 @@ Data is stored first and the cursor second. A run that stops in between reads th
 again, and finds that it changes nothing.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # For each table that is loaded by cursor: its source, the scan, and the rules for its rows.
 CURSOR_LOADS: dict[TableSpec, tuple[str, Callable, Callable[[DataFrame], DataFrame]]] = {
     tables.STG_BONUS_RANKS: ("bonus_ranks", next_by_id, staging.rank_rows),
@@ -39,6 +42,7 @@ def stage_by_cursor(
     if batch.size:
         warehouse.table(spec).upsert(rules(batch.rows))
         warehouse.cursors.save(spec.name, batch.cursor)
+    log.info("%s: read %d rows, cursor at %s", spec.name, batch.size, batch.cursor)
     return batch.size
 
 

@@ -49,3 +49,20 @@ class Sources:
         """What had been read, or in the outbox had happened, before `time`."""
         read = {name: F.col("read_at") < moment(time) for name in DOCUMENT_TABLES + API_TABLES}
         return self.where(bonus_outbox=F.col("event_ts") < moment(time), **read)
+
+    def written_before(self, time: str | date) -> "Sources":
+        """What cursor loads would have found at `time`, had nothing been late.
+
+        Event times lag the outbox's write order, so it is cut at the first event from `time` on.
+        """
+        earlier = self.where(
+            **{name: F.col("update_ts") < moment(time) for name in DOCUMENT_TABLES},
+            **{name: F.col("read_at") < moment(time) for name in API_TABLES},
+        )
+
+        def outbox() -> DataFrame:
+            events = self["bonus_outbox"]
+            cut = events.where(F.col("event_ts") >= moment(time)).agg(F.min("id")).first()[0]
+            return events if cut is None else events.where(F.col("id") < cut)
+
+        return Sources(lambda name: outbox() if name == "bonus_outbox" else earlier[name])

@@ -43,11 +43,13 @@ class Folder:
             raise ValueError(f"{self.path_of(name)} was not made by this run")
         self._files.delete(self._entry(name), True)
 
+    def make_folder(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry. Fails rather than replace `target`."""
         if self.has(target):
             raise FileExistsError(self.path_of(target))
-        self._files.mkdirs(self._entry(target).getParent())
         if not self._files.rename(self._entry(name), self._entry(target)):
             raise OSError(f"could not move {self.path_of(name)} to {self.path_of(target)}")
 
