@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import MONEY
 from tiffinhouse.functions.times import TIME
+from tiffinhouse.operators.partitioning import spread
 
 DOCUMENT = "document"
 LIST = "array<variant>"
@@ -44,7 +45,8 @@ def parse_objects(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`: the text as a variant if it is exactly one JSON object, otherwise null."""
     # The parser stops after the first value. Parsing `[text, mark]` makes it read to the end.
     mark = f"xxhash64({text})"
-    listed = _evaluate_once(rows, {"_listed": f"try_parse_json('[' || {text} || ',' || {mark} || ']')"})
+    parsed = f"try_parse_json('[' || {text} || ',' || {mark} || ']')"
+    listed = _evaluate_once(spread(rows), {"_listed": parsed})
     complete = f"try_variant_get(_listed, '$[1]', 'bigint') = {mark}"
     document = f"if({complete} and {text} rlike r'^\\s*\\{{', variant_get(_listed, '$[0]'), null)"
     return listed.withColumn(DOCUMENT, F.expr(document)).drop("_listed")
@@ -52,13 +54,12 @@ def parse_objects(rows: DataFrame, text: str) -> DataFrame:
 
 def read_fields(rows: DataFrame, variant: str, fields: Mapping[str, str]) -> DataFrame:
     """Add the declared `fields` (name to type) of the variant in column `variant`."""
-    texts = {
-        f"_{name}_text": F.try_variant_get(variant, f"$.{name}", "string")
-        for name, kind in fields.items()
-        if kind != LIST
-    }
+    texts = {f"_{name}_text": name for name, kind in fields.items() if kind != LIST}
+    rows = rows.selectExpr(
+        "*", *(f"try_variant_get({variant}, '$.{n}', 'string') as {t}" for t, n in texts.items())
+    )
     values = {name: _typed(variant, name, kind) for name, kind in fields.items()}
-    return _evaluate_once(rows.withColumns(texts), values).drop(*texts)
+    return _evaluate_once(rows, values).drop(*texts)
 
 
 def sorted_json(text: str) -> Column:

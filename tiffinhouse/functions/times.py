@@ -15,7 +15,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # Earlier than any time in the data, so that cutting a distance from it always cuts downwards.
-_ORIGIN = "0001-01-01"
+_ORIGIN = "timestamp_ntz'0001-01-01'"
 
 
 def moment(value: str | date) -> Column:
@@ -23,31 +23,32 @@ def moment(value: str | date) -> Column:
     return F.lit(str(value)).cast(TIME)
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """The whole seconds from `start` to `end`, with the fraction cut off."""
-    return (end - start).cast("bigint")
+    return F.expr(f"bigint({end} - {start})")
 
 
-def plus_seconds(time: Column, seconds: Column | int) -> Column:
-    return time + F.lit(seconds).cast("interval second")
+def plus_seconds(time: Column, seconds: int) -> Column:
+    return time + F.expr(f"interval {seconds} seconds")
 
 
-def period_number(time: Column, seconds: int) -> Column:
+def period_number(time: str, seconds: int) -> Column:
     """Consecutive numbers for periods of the given length, aligned to midnight."""
-    return F.call_function("div", seconds_between(moment(_ORIGIN), time), F.lit(seconds))
+    return F.expr(f"bigint({time} - {_ORIGIN}) div {seconds}")
 
 
-def period_start(time: Column, seconds: int) -> Column:
-    return plus_seconds(moment(_ORIGIN), period_number(time, seconds) * seconds)
+def period_start(time: str, seconds: int) -> Column:
+    whole_periods = f"bigint({time} - {_ORIGIN}) div {seconds} * {seconds}"
+    return F.expr(f"{_ORIGIN} + cast({whole_periods} as interval second)")
 
 
-def whole_second(time: Column) -> Column:
+def whole_second(time: str) -> Column:
     """The time with its fraction cut off, not rounded."""
     return period_start(time, 1)
 
 
-def month_start(time: Column | str) -> Column:
-    return F.trunc(F.to_date(time), "month")
+def month_start(time: str) -> Column:
+    return F.expr(f"trunc(date({time}), 'month')")
 
 
 def time_text(time: Column) -> Column:

@@ -31,7 +31,7 @@ def predict_delivery_rate(
     """
     records = Sources.in_folder(spark, source_dir)["delivery_records"]
     deliveries = timed_deliveries(records, "courier_id", "rate").dropna()
-    waited = F.floor(seconds_between(F.col("order_ts"), F.col("delivery_ts")) / MINUTE)
+    waited = F.floor(seconds_between("order_ts", "delivery_ts") / MINUTE)
     rated = materialize(
         deliveries.where(F.col("rate").between(WORST, BEST)).select(
             F.col("delivery_id").alias("delivery_key"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.times import moment, time_of_day, whole_second
 from tiffinhouse.model.tables import TO_COURIER, TO_ORDER, TO_RESTAURANT, TO_TIME, TO_USER
-from tiffinhouse.operators.constraints import PROBLEMS, check, is_sound, required
+from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS, check, required
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.storage.spec import STRAY, Link
@@ -18,12 +18,7 @@ DELIVERY_DETAILS = ("address", "order_id", "courier_id", "order_ts")
 
 
 def user_dimension(users: DataFrame) -> DataFrame:
-    rows = users.select(
-        "id",
-        F.col("_id").alias("user_id"),
-        F.col("name").alias("user_name"),
-        F.col("login").alias("user_login"),
-    )
+    rows = users.selectExpr("id", "_id as user_id", "name as user_name", "login as user_login")
     return check(rows, required("user_name", "user_login"))
 
 
@@ -33,23 +28,21 @@ def restaurant_dimension(restaurants: DataFrame) -> DataFrame:
         "id",
         F.col("_id").alias("restaurant_id"),
         F.col("name").alias("restaurant_name"),
-        whole_second(F.col("update_ts")).alias("active_from"),
+        whole_second("update_ts").alias("active_from"),
         moment(OPEN_ENDED).alias("active_to"),
     )
     return check(rows, required("restaurant_name"))
 
 
 def courier_dimension(couriers: DataFrame) -> DataFrame:
-    rows = couriers.select(
-        "id", F.col("_id").alias("courier_id"), F.col("name").alias("courier_name")
-    )
+    rows = couriers.selectExpr("id", "_id as courier_id", "name as courier_name")
     return check(rows, required("courier_name"))
 
 
 def time_dimension(orders: DataFrame) -> DataFrame:
     """One row per order, under the order's own id."""
     ts = F.col("ts")
-    rows = orders.select("id", "order_key", whole_second(F.col("order_ts")).alias("ts"))
+    rows = orders.select("id", "order_key", whole_second("order_ts").alias("ts"))
     parts = {
         "year": F.year(ts),
         "month": F.month(ts),
@@ -70,7 +63,7 @@ def product_dimension(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         order_items(orders, "order_key", "restaurant_key", "update_ts"),
         required("product_key", "product_name", "product_price"),
     )
-    found_at = F.when(~is_sound(), F.concat_ws("/", "order_key", "position")).alias(STRAY)
+    found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", "order_key", "position")).alias(STRAY)
     # Reduced to versions first, so that neither the join nor the choice sees single items.
     versions = items.groupBy(*PRODUCT_VERSION, PROBLEMS, found_at).agg(
         F.min("update_ts").alias("active_from"), F.max("update_ts").alias("last_seen")
@@ -93,7 +86,7 @@ def order_dimension(orders: DataFrame, restaurants: DataFrame, users: DataFrame)
         "order_status",
         "restaurant_key",
         "user_key",
-        whole_second(F.col("order_ts")).alias("order_ts"),
+        whole_second("order_ts").alias("order_ts"),
         F.when(F.col("order_ts").isNotNull(), F.col("id")).alias("timestamp_id"),
     )
     rows = with_surrogate(rows, TO_RESTAURANT, restaurants)
@@ -104,7 +97,7 @@ def order_dimension(orders: DataFrame, restaurants: DataFrame, users: DataFrame)
 def delivery_keys(deliveries: DataFrame) -> DataFrame:
     """Typed delivery records with their links named and cut as the model has them."""
     names = {"order_id": "order_key", "courier_id": "courier_key"}
-    return deliveries.withColumn("order_ts", whole_second(F.col("order_ts"))).withColumnsRenamed(names)
+    return deliveries.withColumn("order_ts", whole_second("order_ts")).withColumnsRenamed(names)
 
 
 def delivery_dimension(
@@ -125,21 +118,16 @@ def delivery_dimension(
 def order_items(orders: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per element of `order_items`, null ones too, with the given columns of its order."""
     items = orders.select(*columns, F.posexplode("order_items").alias("position", "item"))
-    fields = {
-        "product_key": F.col("item.id"),
-        "product_name": F.col("item.name"),
-        "product_price": F.col("item.price"),
-        "quantity": F.col("item.quantity"),
-    }
-    return items.withColumns(fields).drop("item")
+    fields = ("id as product_key", "name as product_name", "price as product_price", "quantity")
+    return items.selectExpr("*", *(f"item.{field}" for field in fields)).drop("item")
 
 
 def with_surrogate(rows: DataFrame, link: Link, parent: DataFrame, how: str = "left") -> DataFrame:
     """Add the surrogate of `link`: the `id` of the parent row that has the row's key."""
-    ids = parent.select(F.col(link.parent_key).alias(link.key), F.col("id").alias(link.surrogate))
+    ids = parent.selectExpr(f"{link.parent_key} as {link.key}", f"id as {link.surrogate}")
     return lookup(rows, ids, link.key, how=how)
 
 
-def linked(*links: Link) -> dict[str, Column]:
+def linked(*links: Link) -> dict[str, str]:
     """Rules for `check` that refuse a row whose parent was not found."""
-    return {f"not in {link.parent.name}": F.col(link.surrogate).isNotNull() for link in links}
+    return {link.missing: f"{link.surrogate} is not null" for link in links}

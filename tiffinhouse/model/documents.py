@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import read_json
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.sources.schemas import CLOSED, COURIER_FIELDS, DELIVERY_FIELDS, pick
 from tiffinhouse.storage.spec import ddl
@@ -24,7 +25,8 @@ def current_documents(log: DataFrame, *columns: Column | str) -> DataFrame:
 
     The columns are computed before the shuffle, so only their results travel.
     """
-    versions = log.select("_id", "update_ts", "read_seq", *columns)
+    # Joins would add this filter to some uses of the result only, which could then not share it.
+    versions = log.where(present("_id")).select("_id", "update_ts", "read_seq", *columns)
     return latest(versions, ["_id"], ["update_ts", "read_seq"])
 
 
@@ -38,7 +40,8 @@ def closed_orders(order_docs: DataFrame, *columns: Column | str) -> DataFrame:
     """`order_key` and `columns` of the orders that are now closed and have all those columns."""
     orders = current_orders(order_docs, "order_status", *columns)
     closed = orders.where(F.col("order_status") == CLOSED)
-    return closed.drop("order_status", "update_ts", "read_seq").dropna()
+    closed = closed.drop("order_status", "update_ts", "read_seq")
+    return closed.where(present(*closed.columns))
 
 
 def order_field(name: str) -> Column:
@@ -74,10 +77,10 @@ def staged_documents(staged: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def staged_records(staged: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
     """`id`, `key` and typed fields of the staged API records that have a key."""
-    keyed = staged.where(F.col("object_id").isNotNull()).withColumnRenamed("object_id", key)
+    keyed = staged.where(present("object_id")).withColumnRenamed("object_id", key)
     return read_json(keyed, "object_value", fields).select("id", key, *fields)
 
 
 def _current_records(records: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
     typed = read_json(records, "payload", fields).select("read_seq", *fields)
-    return latest(typed.where(F.col(key).isNotNull()), [key], ["read_seq"]).drop("read_seq")
+    return latest(typed.where(present(key)), [key], ["read_seq"]).drop("read_seq")

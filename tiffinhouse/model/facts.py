@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import MONEY
-from tiffinhouse.model.dimensions import order_items, with_surrogate
+from tiffinhouse.functions.predicates import present
+from tiffinhouse.model.dimensions import with_surrogate
 from tiffinhouse.model.payments import LINE
 from tiffinhouse.model.tables import TO_PRODUCT
-from tiffinhouse.operators.constraints import check, is_sound, required
-from tiffinhouse.operators.versions import latest
+from tiffinhouse.operators.constraints import IS_SOUND, check, required
 from tiffinhouse.sources.schemas import CANCELLED
 from tiffinhouse.storage.spec import STRAY
 
@@ -25,20 +25,33 @@ def sales_facts(
     gives no row. An incomplete item gives a row of its own, with its `problems`.
     """
     standing = orders.where(F.col("order_status") != CANCELLED).select("id")
-    items = order_items(
-        baskets.join(standing, "id", "left_semi"), F.col("id").alias("order_id"), "order_key"
+    lines = order_lines(baskets.join(standing, "id", "left_semi"), "id as order_id", "order_key")
+    lines = lines.join(payments.select(*LINE, "bonus_payment", "bonus_grant"), LINE, "left")
+    facts = (
+        with_surrogate(lines, TO_PRODUCT, products)
+        .where(present("bonus_payment", "product_id") | present(STRAY))
+        .withColumn("total_sum", F.expr("price * count").try_cast(MONEY))
     )
-    items = items.withColumnsRenamed({"product_price": "price", "quantity": "count"})
-    items = check(items.drop("product_name"), required("product_key", "price", "count"))
-    items = items.withColumn(STRAY, F.when(~is_sound(), F.col("position")))
-    lines = latest(items, ["order_id", "product_key", STRAY], ["position"]).drop("position")
+    facts = check(facts, required("product_key", "price", "count"))
+    return check(facts, {"total_sum too large": "total_sum is not null"}, only_if=IS_SOUND)
 
-    lines = lines.join(payments.select(*LINE, "bonus_payment", "bonus_grant"), LINE, "left")
-    lines = with_surrogate(lines, TO_PRODUCT, products)
-    matched = F.col("bonus_payment").isNotNull() & F.col("product_id").isNotNull()
-    total_sum = (F.col("price") * F.col("count")).try_cast(MONEY)
-    facts = lines.where(matched | ~is_sound()).withColumn("total_sum", total_sum)
-    return check(facts, {"total_sum too large": F.when(is_sound(), F.col("total_sum").isNotNull())})
+
+def order_lines(orders: DataFrame, *columns: str) -> DataFrame:
+    """`product_key`, `price` and `count` of the last complete item per product of each order.
+
+    Incomplete items are returned too, with their position in `stray`. Sorting each order's own
+    list brings a product's items together, so no shuffle is needed.
+    """
+    by_product = f"""sort_array(transform(order_items, (item, at) -> struct(
+        if(item.id is null or item.price is null or item.quantity is null, at, null) as {STRAY},
+        item.id as product_key, at, item.price as price, item.quantity as count
+    )))"""
+    last_of_each = f"""filter(lines, (line, n) -> line.{STRAY} is not null
+        or get(lines, n + 1).{STRAY} is not null
+        or not line.product_key <=> get(lines, n + 1).product_key
+    )"""
+    sorted_lines = orders.withColumn("lines", F.expr(by_product))
+    return sorted_lines.selectExpr(*columns, f"inline({last_of_each})").drop("at")
 
 
 def delivery_facts(deliveries: DataFrame) -> DataFrame:

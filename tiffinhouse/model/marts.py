@@ -14,6 +14,19 @@ RESTAURANT_DAY = list(SETTLEMENT_REPORT.key)
 COURIER_MONTH = list(COURIER_LEDGER.key)
 SALES_AMOUNTS = ("total_sum", "bonus_payment", "bonus_grant")
 
+# What a ledger row must satisfy before it is paid. Each rule is named after its column.
+LEDGER_RULES = {
+    "settlement_year": "settlement_year between 2022 and 2499",
+    "settlement_month": "settlement_month between 1 and 12",
+    "orders_count": "orders_count > 0",
+    "orders_total_sum": "orders_total_sum > 0",
+    "rate_avg": "rate_avg between 1 and 5",
+    "order_processing_fee": "order_processing_fee > 0",
+    "courier_order_sum": "courier_order_sum > 0",
+    "courier_tips_sum": "courier_tips_sum > 0",
+    "courier_reward_sum": "courier_reward_sum > 0",
+}
+
 
 def with_settlement_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("settlement_date", F.col("order_ts").cast("date"))
@@ -93,25 +106,7 @@ def courier_months(
         )
     )
     names = couriers.select(F.col("courier_id").alias("courier_key"), "courier_name")
-    return check(months.join(names, "courier_key"), ledger_rules())
-
-
-def ledger_rules() -> dict[str, Column]:
-    """What a ledger row must satisfy before it is paid. Each rule is named after its column."""
-    positive = (
-        "orders_count",
-        "orders_total_sum",
-        "order_processing_fee",
-        "courier_order_sum",
-        "courier_tips_sum",
-        "courier_reward_sum",
-    )
-    return {
-        "settlement_year": F.col("settlement_year").between(2022, 2499),
-        "settlement_month": F.col("settlement_month").between(1, 12),
-        "rate_avg": F.col("rate_avg").between(1, 5),
-        **{name: F.col(name) > 0 for name in positive},
-    }
+    return check(months.join(names, "courier_key"), LEDGER_RULES)
 
 
 def payables(settlement: DataFrame, ledger: DataFrame) -> DataFrame:

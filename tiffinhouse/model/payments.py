@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import DOCUMENT, read_fields, read_json
 from tiffinhouse.model.staging import event_rows
-from tiffinhouse.operators.constraints import PROBLEMS, check, is_sound, required, sound
+from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS, check, required, sound
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.sources.cursor_scans import id_in_scope
 from tiffinhouse.sources.schemas import EVENT_FIELDS, PAYMENT_FIELDS, TRANSACTION_EVENT, pick
@@ -50,7 +50,7 @@ def payment_rows(staged_events: DataFrame) -> DataFrame:
     The bonus system corrects a payment by sending it again, so the last one sent counts and
     repeats are never added up. An unusable entry displaces nothing.
     """
-    found_at = F.when(~is_sound(), F.concat_ws("/", *_SENT_ORDER)).alias(STRAY)
+    found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", *_SENT_ORDER)).alias(STRAY)
     entries = _checked_entries(staged_events)
     entries = entries.select(*LINE, *_SENT_ORDER, *_AMOUNTS, PROBLEMS, found_at)
     return latest(entries, [*LINE, STRAY], _SENT_ORDER)
@@ -67,7 +67,7 @@ def effective_payments(outbox: DataFrame, *columns: str) -> DataFrame:
 
 
 def _checked_entries(events: DataFrame) -> DataFrame:
-    well_formed, listed = F.col("well_formed"), F.col("position").isNotNull()
-    rules = {"malformed event": well_formed, "no payments": F.when(well_formed, listed)}
-    rules |= {name: F.when(listed, rule) for name, rule in required(*LINE, *_AMOUNTS).items()}
-    return check(payment_entries(events, "product_id", *_AMOUNTS), rules)
+    entries = payment_entries(events, "product_id", *_AMOUNTS)
+    entries = check(entries, required(*LINE, *_AMOUNTS), only_if="position is not null")
+    listed = "not well_formed or position is not null"
+    return check(entries, {"malformed event": "well_formed", "no payments": listed})

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.canonical import compact_json
-from tiffinhouse.functions.json_fields import read_json, sorted_json
+from tiffinhouse.functions.json_fields import DOCUMENT, read_json, sorted_json
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import current_documents
-from tiffinhouse.operators.constraints import check, required
+from tiffinhouse.operators.constraints import IS_SOUND, check, required
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, READ_LOG, pick
 from tiffinhouse.storage.spec import STRAY
@@ -19,7 +19,7 @@ def rank_rows(ranks: DataFrame) -> DataFrame:
     """A measure that was left out is 0. A rank needs a name and no negative measure."""
     measures = ("bonus_percent", "min_payment_threshold")
     filled = ranks.withColumns({name: or_zero(name) for name in measures})
-    return check(filled, required("name") | {f"negative {m}": F.col(m) >= 0 for m in measures})
+    return check(filled, required("name") | {f"negative {m}": f"{m} >= 0" for m in measures})
 
 
 def account_rows(accounts: DataFrame) -> DataFrame:
@@ -54,18 +54,18 @@ def delivery_rows(records: DataFrame) -> DataFrame:
     its key in quarantine, so that an older record that turns up later cannot stand in.
     """
     last = _last_records(records, "delivery_id", pick(DELIVERY_FIELDS, "delivery_id", "order_ts"))
-    dated = F.when(F.col("object_id").isNotNull(), F.col("order_ts").isNotNull())
-    return check(last, {"missing order_ts": dated})
+    return check(last, required("order_ts"), only_if=IS_SOUND)
 
 
 def _last_records(records: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
-    keyless, well_formed = F.col(key).isNull(), F.col("object_value").isNotNull()
     parsed = read_json(records.select("read_seq", "payload"), "payload", fields).select(
         *fields,
         "read_seq",
-        F.when(keyless, F.col("read_seq")).alias(STRAY),
-        sorted_json("payload").alias("object_value"),
+        F.when(F.col(key).isNull(), F.col("read_seq")).alias(STRAY),
+        F.col(DOCUMENT).isNotNull().alias("well_formed"),
+        # Malformed text goes to quarantine as it came.
+        F.coalesce(sorted_json("payload"), "payload").alias("object_value"),
     )
     last = latest(parsed, [key, STRAY], ["read_seq"])
-    rules = {"malformed payload": well_formed, f"missing {key}": F.when(well_formed, ~keyless)}
-    return check(last, rules).withColumnRenamed(key, "object_id")
+    last = check(last, {"malformed payload": "well_formed"}).drop("well_formed")
+    return check(last, required(key), only_if=IS_SOUND).withColumnRenamed(key, "object_id")

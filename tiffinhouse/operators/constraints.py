@@ -6,12 +6,14 @@ for a sound row, so that one pass can send each row to its table or to quarantin
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.operators.joins import lookup
 
 PROBLEMS = "problems"
+IS_SOUND = f"{PROBLEMS} = ''"
 _SEPARATOR = "; "
 
 
@@ -25,32 +27,31 @@ class ConstraintViolation(Exception):
         super().__init__(f"{table} was left unchanged: {details}")
 
 
-def required(*columns: str) -> dict[str, Column]:
+def required(*columns: str) -> dict[str, str]:
     """Rules for `check` that refuse a null in any of the columns."""
-    return {f"missing {name}": F.col(name).isNotNull() for name in columns}
+    return {f"missing {name}": f"`{name}` is not null" for name in columns}
 
 
-def check(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Add to `problems` the name of each rule that is false. As in SQL, a null rule passes."""
-    found = [F.when(~holds, name) for name, holds in rules.items()]
-    if PROBLEMS in rows.columns:
-        found.insert(0, F.nullif(PROBLEMS, F.lit("")))
-    return rows.withColumn(PROBLEMS, F.concat_ws(_SEPARATOR, *found))
-
+def check(rows: DataFrame, rules: Mapping[str, str], only_if: str = "true") -> DataFrame:
+    """Add to `problems` the name of each rule, an SQL condition, that is false. Null passes.
 
-def is_sound() -> Column:
-    return F.col(PROBLEMS) == ""
+    Rows that do not meet `only_if` are exempt, which keeps one fault from being named many times.
+    """
+    found = [f"if(({only_if}) and not ({holds}), '{name}', null)" for name, holds in rules.items()]
+    if PROBLEMS in rows.columns:
+        found.insert(0, f"nullif({PROBLEMS}, '')")
+    return rows.withColumn(PROBLEMS, F.expr(f"concat_ws('{_SEPARATOR}', {', '.join(found)})"))
 
 
 def sound(checked: DataFrame) -> DataFrame:
     """The rows without problems."""
-    return checked.where(is_sound()).drop(PROBLEMS)
+    return checked.where(IS_SOUND).drop(PROBLEMS)
 
 
 def each_problem(checked: DataFrame) -> DataFrame:
     """One row per row and `problem`."""
     problem = F.explode(F.split(PROBLEMS, _SEPARATOR))
-    return checked.where(~is_sound()).withColumn("problem", problem).drop(PROBLEMS)
+    return checked.where(f"not {IS_SOUND}").withColumn("problem", problem).drop(PROBLEMS)
 
 
 def refuse_problems(table: str, findings: DataFrame) -> None:
@@ -62,7 +63,7 @@ def refuse_problems(table: str, findings: DataFrame) -> None:
 
 def duplicates(rows: DataFrame, *key: str) -> DataFrame:
     """The keys that several rows hold, with their `row_count`. Nulls never collide."""
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("row_count"))
+    counted = rows.where(present(*key)).groupBy(*key).agg(F.count("*").alias("row_count"))
     return counted.where(F.col("row_count") > 1)
 
 

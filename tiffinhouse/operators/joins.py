@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tiffinhouse.functions.predicates import agree, present
 
 
 def lookup(rows: DataFrame, parent: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -16,9 +17,8 @@ def lookup(rows: DataFrame, parent: DataFrame, *key: str, how: str = "left") ->
     differently, which keeps that shuffle, and so the split, in the plan.
     """
     renamed = {name: f"_parent_{name}" for name in key}
-    parent = parent.dropna(subset=list(key)).withColumnsRenamed(renamed)
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(parent, same_key, how).drop(*renamed.values())
+    parent = parent.where(present(*key)).withColumnsRenamed(renamed)
+    return rows.join(parent, agree(renamed.items()), how).drop(*renamed.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

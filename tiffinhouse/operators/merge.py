@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import agree
+
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -27,27 +29,21 @@ def compare(
     A batch row updates a stored row if any value differs or, given `newest_by`, only if it is
     greater in those columns. Columns in `fixed` keep their stored value, even a null one.
     """
-    old, new = F.col("old"), F.col("new")
-    left = stored.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct("*").alias("old"))
-    right = batch.select(*key, F.struct("*").alias("new"))
-    paired = left.join(right, [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in key], "full_outer")
-
-    if newest_by:
-        replaces = _members(new, newest_by) > _members(old, newest_by)
-    else:
-        values = [name for name in batch.columns if name not in fixed]
-        replaces = _members(new, values) != _members(old, values)
-    action = (
-        F.when(old.isNull(), INSERTED)
-        .when(new.isNull(), KEPT)
-        .when(replaces, UPDATED)
-        .otherwise(UNCHANGED)
+    paired = stored.selectExpr(*(f"`{name}` as `_{name}`" for name in key), "struct(*) as old").join(
+        batch.selectExpr(*key, "struct(*) as new"),
+        agree((f"_{name}", name) for name in key),
+        "full_outer",
     )
-    merged = new
+    compared = newest_by or [name for name in batch.columns if name not in fixed]
+    old, new = (", ".join(f"{side}.`{name}`" for name in compared) for side in ("old", "new"))
+    replaces = f"struct({new}) {'>' if newest_by else '!='} struct({old})"
+    action = f"""case
+        when old is null then '{INSERTED}'
+        when new is null then '{KEPT}'
+        when {replaces} then '{UPDATED}'
+        else '{UNCHANGED}'
+    end as action"""
+    merged = F.col("new")
     for name in fixed:
-        merged = merged.withField(name, F.when(old.isNull(), new[name]).otherwise(old[name]))
-    return paired.select(action.alias("action"), old, merged.alias("new"))
-
-
-def _members(row: Column, names: Sequence[str]) -> Column:
-    return F.struct(*[row[name].alias(name) for name in names])
+        merged = merged.withField(name, F.expr(f"if(old is null, new.`{name}`, old.`{name}`)"))
+    return paired.select(F.expr(action), "old", merged.alias("new"))

@@ -1,0 +1,21 @@
+"""Parallelism for costly per-row work on small inputs."""
+
+from pyspark.sql import DataFrame
+
+_WORTH_A_SHUFFLE_BYTES = 256 << 10
+_SPLIT_BYTES = 32 << 20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows out over all cores if they come from too few files to occupy them.
+
+    An increment often arrives as a single file. A large input is left alone, since its scan is
+    split anyway.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if _WORTH_A_SHUFFLE_BYTES < size < cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows

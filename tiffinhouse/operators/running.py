@@ -34,7 +34,7 @@ def running(
     """
     direction = F.desc if backwards else F.asc
     instants = rows.groupBy(*key, time).agg(*_apply(aggregates))
-    instants = instants.withColumn("_period", period_number(F.col(time), MINUTE))
+    instants = instants.withColumn("_period", period_number(time, MINUTE))
 
     before = Window.partitionBy(*key).orderBy(direction("_period"))
     before = before.rowsBetween(Window.unboundedPreceding, -1)
@@ -92,7 +92,7 @@ def following(
         .groupBy(*key, "_in_rest", time)
         .agg(F.max("_probe").alias("_probe"), *_apply(aggregates))
     )
-    from_border = Window.partitionBy(*key, in_rest, period_number(at, seconds)).orderBy(
+    from_border = Window.partitionBy(*key, in_rest, period_number(time, seconds)).orderBy(
         F.when(in_rest, at).desc(), at
     )
     parts = instants.withColumns({n: how(n).over(from_border) for n, how in aggregates.items()})

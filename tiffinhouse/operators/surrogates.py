@@ -16,11 +16,11 @@ def fill_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
     Keys are hashed into lanes that count independently and interleave their numbers. The ids
     depend only on the set of keys, so a retried task or a replayed load gives the same ones.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(_LANES))
-    in_lane = Window.partitionBy("_lane").orderBy(F.col("id").isNotNull(), *key)
-    place = F.row_number().over(in_lane).cast("bigint") - 1
-    new_id = place * _LANES + F.col("_lane") + (last_id + 1)
-    return rows.withColumn("_lane", lane).withColumn("id", F.coalesce("id", new_id)).drop("_lane")
+    in_lane = Window.partitionBy("_lane").orderBy(F.expr("id is not null"), *key)
+    rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES)))
+    rows = rows.withColumn("_place", F.row_number().over(in_lane))
+    filled = F.expr(f"coalesce(id, {last_id + 1}L + (_place - 1L) * {_LANES} + _lane)")
+    return rows.withColumn("id", filled).drop("_lane", "_place")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -14,5 +14,9 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     select the needed ones first.
     """
     values = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("_latest")).select(*key, "_latest.*")
+    winner = F.expr(f"max_by({_struct(values)}, {_struct(order)}) as _latest")
+    return rows.groupBy(*key).agg(winner).select(*key, "_latest.*")
+
+
+def _struct(columns: Sequence[str]) -> str:
+    return "struct(" + ", ".join(f"`{name}`" for name in columns) + ")"

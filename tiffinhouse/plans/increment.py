@@ -20,6 +20,9 @@ from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.storage.table import Snapshot
 from tiffinhouse.storage.warehouse import Warehouse
 
+# With changes of this share of the largest input, finding the affected rows no longer pays.
+BULK_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -55,10 +58,11 @@ class Increment:
     ):
         self.target = warehouse.table(spec)
         self.tariff = tariff
-        self.is_first = not seen
         self._inputs = inputs
-        self._seen = seen
+        self._changes = {x: s.since(seen[x.name]) for x, s in inputs.items()} if seen else inputs
         self._scratch = scratch
+        changed = sum(changes.size for changes in self._changes.values())
+        self.recomputes_all = not seen or changed >= BULK_SHARE * max(s.size for s in inputs.values())
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self._inputs[spec].accepted()
@@ -68,9 +72,7 @@ class Increment:
 
     def changes(self, spec: TableSpec) -> Snapshot:
         """The loads of an input that this table has not taken in yet."""
-        if self.is_first:
-            return self._inputs[spec]
-        return self._inputs[spec].since(self._seen[spec.name])
+        return self._changes[spec]
 
     def scope(self, rows: DataFrame, *columns: str) -> Scope:
         """Store `rows` until the run ends, to narrow other tables by their `columns`."""
@@ -80,11 +82,11 @@ class Increment:
     def narrowing(
         self, *key: str, changed: Callable[["Increment"], list[DataFrame]] | None = None
     ) -> Callable[[DataFrame], DataFrame]:
-        """A filter for the rows that this run has to recompute; in a first run, for all rows.
+        """A filter for the rows that this run has to recompute.
 
         They share their `key` with a row that an input gained or lost, or with one of `changed`.
         """
-        if self.is_first:
+        if self.recomputes_all:
             return lambda rows: rows
         parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
         scope = self.scope(union_all(rows.select(*key) for rows in parts).distinct(), *key)
@@ -92,16 +94,18 @@ class Increment:
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
         """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
-        if self.is_first:
-            return self.target.replace(resolve(fresh, *(self.read(x.parent) for x in links)))
-        rows = self.scope(self._with_retries(fresh, links), "id", *(x.key for x in links))
+        if self.recomputes_all:
+            stored = self.target.snapshot()
+            rows = _prefer(fresh, [stored.rows()] if stored.loads else [])
+            return self.target.replace(resolve(rows, *(self.read(x.parent) for x in links)))
+        rows = self.scope(_prefer(fresh, self._retries(links)), "id", *(x.key for x in links))
         parents = [rows.narrow(self.read(x.parent), **{x.parent_key: x.key}) for x in links]
         return self.target.replace(
             resolve(rows.rows, *parents), within=lambda stored: rows.narrow(stored, "id")
         )
 
-    def _with_retries(self, fresh: DataFrame, links: Sequence[Link]) -> DataFrame:
-        """`fresh` rows, and the target's other rows that have to be linked again.
+    def _retries(self, links: Sequence[Link]) -> list[DataFrame]:
+        """The target's rows that have to be linked again.
 
         A held row is retried when its parent arrives. An accepted row is looked at only when an
         existing parent leaves or changes its key, so new parents cost no pass over the table.
@@ -116,8 +120,13 @@ class Increment:
             if not changes.only_inserts:
                 disturbed = moved.join(changes.superseded(), "id", "semi")
                 retries.append(self.scope(disturbed, link.key).narrow(stored.accepted(), link.key))
-        if not retries:
-            return fresh
-        again = union_all(retries).select(*fresh.columns, F.lit(False).alias("fresh"))
-        both = fresh.withColumn("fresh", F.lit(True)).unionByName(again)
-        return latest(both, ["id"], ["fresh"]).drop("fresh")
+        return retries
+
+
+def _prefer(fresh: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """One row per `id`: the fresh one if there is one, otherwise the stored one."""
+    if not stored:
+        return fresh
+    again = union_all(stored).selectExpr(*fresh.columns, "false as fresh")
+    both = fresh.selectExpr("*", "true as fresh").unionByName(again)
+    return latest(both, ["id"], ["fresh"]).drop("fresh")

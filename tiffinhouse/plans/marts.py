@@ -30,7 +30,7 @@ from tiffinhouse.storage.warehouse import Warehouse
 def load_settlement(run: Increment) -> None:
     orders, sales = marts.with_settlement_date(run.read(DM_ORDERS)), run.read(FCT_PRODUCT_SALES)
     narrow = run.narrowing(*marts.RESTAURANT_DAY, changed=_changed_restaurant_days)
-    if not run.is_first:
+    if not run.recomputes_all:
         affected = run.scope(narrow(orders), "id")
         orders, sales = affected.rows, affected.narrow(sales, order_id="id")
     days = marts.restaurant_days(sales, orders, run.read(DM_RESTAURANTS), run.tariff)
@@ -39,7 +39,7 @@ def load_settlement(run: Increment) -> None:
 
 def load_ledger(run: Increment) -> None:
     deliveries, narrow = run.read(FCT_DELIVERIES), None
-    if not run.is_first:
+    if not run.recomputes_all:
         changed = marts.with_settlement_month(run.changes(FCT_DELIVERIES).touched())
         changed = changed.select(*marts.COURIER_MONTH, month_start("order_ts").alias("start"))
         months = run.scope(changed.dropna().distinct(), *marts.COURIER_MONTH, "start")

@@ -6,27 +6,37 @@ again, and finds that it changes nothing.
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.model import staging, tables
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.cursor_scans import next_by_id, next_by_time
+from tiffinhouse.sources.cursor_scans import Batch, next_by_id, next_by_time
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# For each table that is loaded by cursor: its source, the scan, and the rules for its rows.
-CURSOR_LOADS: dict[TableSpec, tuple[str, Callable, Callable[[DataFrame], DataFrame]]] = {
-    tables.STG_BONUS_RANKS: ("bonus_ranks", next_by_id, staging.rank_rows),
-    tables.STG_BONUS_USERS: ("bonus_users", next_by_id, staging.account_rows),
-    tables.STG_BONUS_EVENTS: ("bonus_outbox", next_by_id, staging.event_rows),
-    tables.STG_RESTAURANTS: ("restaurant_docs", next_by_time, staging.document_rows),
-    tables.STG_USERS: ("user_docs", next_by_time, staging.document_rows),
-    tables.STG_ORDERS: ("order_docs", next_by_time, staging.document_rows),
+
+@dataclass(frozen=True)
+class CursorLoad:
+    """A source table, how its next batch is found, and how a batch becomes staging rows."""
+
+    source: str
+    scan: Callable[..., Batch]
+    to_rows: Callable[[DataFrame], DataFrame]
+
+
+CURSOR_LOADS = {
+    tables.STG_BONUS_RANKS: CursorLoad("bonus_ranks", next_by_id, staging.rank_rows),
+    tables.STG_BONUS_USERS: CursorLoad("bonus_users", next_by_id, staging.account_rows),
+    tables.STG_BONUS_EVENTS: CursorLoad("bonus_outbox", next_by_id, staging.event_rows),
+    tables.STG_RESTAURANTS: CursorLoad("restaurant_docs", next_by_time, staging.document_rows),
+    tables.STG_USERS: CursorLoad("user_docs", next_by_time, staging.document_rows),
+    tables.STG_ORDERS: CursorLoad("order_docs", next_by_time, staging.document_rows),
 }
 
 
@@ -37,10 +47,10 @@ def stage_by_cursor(
 
     Refused rows go to quarantine and do not hold the cursor back.
     """
-    source, scan, rules = CURSOR_LOADS[spec]
-    batch = scan(sources[source], warehouse.cursors.get(spec.name), limit)
+    load = CURSOR_LOADS[spec]
+    batch = load.scan(sources[load.source], warehouse.cursors.get(spec.name), limit)
     if batch.size:
-        warehouse.table(spec).upsert(rules(batch.rows))
+        warehouse.table(spec).upsert(load.to_rows(batch.rows))
         warehouse.cursors.save(spec.name, batch.cursor)
     log.info("%s: read %d rows, cursor at %s", spec.name, batch.size, batch.cursor)
     return batch.size

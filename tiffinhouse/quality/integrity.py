@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.money import TOTAL
 from tiffinhouse.model import tables
 from tiffinhouse.model.documents import current_deliveries, current_documents
-from tiffinhouse.model.marts import COURIER_MONTH, ledger_rules
+from tiffinhouse.model.marts import COURIER_MONTH, LEDGER_RULES
 from tiffinhouse.model.payments import read_events
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.constraints import duplicates, each_problem
@@ -22,7 +22,7 @@ def check_constraints(
     """Each rule that keeps a courier's month out of the ledger, with the value that breaks it."""
     months = open_model(spark, source_dir, warehouse_dir).courier_months
     rule = F.col("problem")
-    value = F.coalesce(*(F.when(rule == name, F.col(name).cast(TOTAL)) for name in ledger_rules()))
+    value = F.coalesce(*(F.when(rule == name, F.col(name).cast(TOTAL)) for name in LEDGER_RULES))
     return each_problem(months).select(*COURIER_MONTH, rule.alias("rule"), value.alias("bad_value"))
 
 

@@ -10,6 +10,7 @@ from tiffinhouse.functions.json_fields import (
     parse_objects,
     read_json,
 )
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import moment
 from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.running import running
@@ -61,7 +62,8 @@ def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_behind_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents whose newest version turned up only after a time cursor had passed it."""
     sources = Sources.in_folder(spark, source_dir)
-    reads = _stacked(sources, DOCUMENT_TABLES, "_id", "update_ts", "read_at").dropna()
+    columns = ("_id", "update_ts", "read_at")
+    reads = _stacked(sources, DOCUMENT_TABLES, *columns).where(present(*columns))
 
     earliest_read = moment(FIRST_TIME) - F.col("read_at")
     newest = reads.groupBy("source_table", F.col("_id").alias("object_id")).agg(

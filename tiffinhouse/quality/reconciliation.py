@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import TOTAL, basket_value, or_zero
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.model.dimensions import order_items
 from tiffinhouse.model.documents import closed_orders, current_deliveries, current_orders
+from tiffinhouse.model.facts import order_lines
 from tiffinhouse.model.payments import LINE, effective_payments
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.joins import lookup
@@ -13,18 +15,15 @@ from tiffinhouse.operators.running import as_of
 from tiffinhouse.sources.cursor_scans import document_in_scope
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import CANCELLED, CLOSED
+from tiffinhouse.storage.spec import STRAY
 
 
 def reconcile_bonus_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments without an item, for a cancelled order or above the price, and unpaid items."""
     sources = Sources.in_folder(spark, source_dir)
     orders = current_orders(sources["order_docs"], "order_status", "order_items")
-    items = order_items(orders, "order_key", "order_status")
-    items = items.dropna(subset=["product_key", "product_price", "quantity"])
-    line_total = (F.col("product_price") * F.col("quantity")).cast(TOTAL)
-    lines = items.groupBy(*LINE, "order_status").agg(
-        F.max_by(line_total, "position").alias("line_total")
-    )
+    lines = order_lines(orders, "order_key", "order_status").where(F.col(STRAY).isNull())
+    lines = lines.withColumn("line_total", F.expr("price * count").cast(TOTAL))
 
     status, paid = F.col("order_status"), F.col("bonus_payment")
     finding = (
@@ -99,7 +98,7 @@ def unsettled_revenue(
 def menu_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The items of closed orders charged at another price than the menu then in force had."""
     sources = Sources.in_folder(spark, source_dir)
-    menus = sources["restaurant_docs"].dropna(subset=["update_ts"])
+    menus = sources["restaurant_docs"].where(present("update_ts"))
     published = menus.select(
         F.col("_id").alias("restaurant_key"),
         F.col("update_ts").alias("order_ts"),

@@ -20,7 +20,7 @@ from tiffinhouse.model.marts import RESTAURANT_DAY, ledger_month, payables
 from tiffinhouse.model.periods import QUARTER_CLOSE
 from tiffinhouse.model.staging import document_rows
 from tiffinhouse.model.views import DerivedModel
-from tiffinhouse.operators.constraints import ConstraintViolation, is_sound
+from tiffinhouse.operators.constraints import IS_SOUND, ConstraintViolation
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.operators.merge import compare
 from tiffinhouse.plans.key_registry import ORDER_NUMBERS, register_keys
@@ -179,7 +179,7 @@ def courier_ledger_strict(
         log.warning("%s", refusal)
 
     month = ("settlement_year", "settlement_month")
-    offered = candidates.select(*month, (~is_sound()).alias("violating"))
+    offered = candidates.selectExpr(*month, f"not {IS_SOUND} as violating")
     stored = warehouse.read(tables.COURIER_LEDGER).select(*month, "courier_reward_sum")
     return (
         union_all([offered, stored])

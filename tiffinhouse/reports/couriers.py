@@ -83,7 +83,7 @@ def courier_shifts(spark: SparkSession, source_dir: str, break_minutes: int = 60
     spans = (
         timed_deliveries(records, "courier_id", "tip_sum")
         .dropna(subset=["courier_id"])
-        .groupBy(F.col("courier_id").alias("courier_key"), period_number(F.col("order_ts"), pause))
+        .groupBy(F.col("courier_id").alias("courier_key"), period_number("order_ts", pause))
         .agg(
             F.min("order_ts").alias("start"),
             F.max("delivery_ts").alias("end"),
@@ -113,7 +113,7 @@ def approx_delivery_quantiles(
     """The median and tail of delivery times by month and hour, within 1 / `accuracy` in rank."""
     deliveries = timed_deliveries(Sources.in_folder(spark, source_dir)["delivery_records"])
     percents = (50, 90, 99)
-    duration = seconds_between(F.col("order_ts"), F.col("delivery_ts"))
+    duration = seconds_between("order_ts", "delivery_ts")
     quantiles = F.percentile_approx(duration, [percent / 100 for percent in percents], accuracy)
     month, hour = month_start("order_ts"), F.hour("order_ts")
     return deliveries.groupBy(month.alias("month_start"), hour.alias("order_hour")).agg(

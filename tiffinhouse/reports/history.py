@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import moment
 from tiffinhouse.model.dimensions import OPEN_ENDED, PRODUCT_VERSION
 from tiffinhouse.model.documents import current_orders
@@ -52,7 +53,8 @@ def restaurant_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("name").alias("restaurant_name"),
         "read_seq",
     )
-    names = latest(versions.dropna(), [*key, time], ["read_seq"]).drop("read_seq")
+    versions = versions.where(present(*versions.columns))
+    names = latest(versions, [*key, time], ["read_seq"]).drop("read_seq")
 
     earlier = names.withColumn("before", F.struct(time, "restaurant_name"))
     compared = as_of(names, earlier, key, time, {"before": F.max}, inclusive=False)

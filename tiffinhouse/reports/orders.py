@@ -89,7 +89,7 @@ def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
         "restaurant_key",
         F.col("history.status").alias("from_status"),
         F.col("later.status").alias("to_status"),
-        seconds_between(F.col("history.dttm"), F.col("later.dttm")).alias("seconds"),
+        seconds_between("history.dttm", "later.dttm").alias("seconds"),
     )
     stage = ["restaurant_key", "from_status", "to_status"]
     summary = median_summary(transitions, stage, "seconds")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.money import total
+from tiffinhouse.functions.money import or_zero, total
 from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.views import open_model
@@ -12,7 +12,7 @@ from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import CLOSED
 from tiffinhouse.storage.scratch import materialize_measured
 
-# How many groups merge the tasks' sketches before one task merges the groups' sketches.
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 64
 
 
@@ -59,7 +59,7 @@ def approx_frequent_products(
 ) -> DataFrame:
     """The products that make up more than `share` of the items of closed orders.
 
-    A frequent-items sketch counts them in fixed memory. It is sized to err by less than a quarter
+    Frequent-items sketches count them in fixed memory. They are sized to err by under a quarter
     of `share`, and the cut lies at three quarters: no product above `share` is missed, and none
     under half of it is listed.
     """
@@ -68,14 +68,15 @@ def approx_frequent_products(
     group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
     items = orders.select(group, F.explode("items").alias("item")).dropna()
 
-    tracked, listed = round(16 / share), round(2 / share)
-    sketches = items.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("n")
+    tracked = round(32 / share)
+    summaries = items.groupBy("merge_group").agg(
+        F.expr(f"approx_top_k(item, {tracked}, {tracked})").alias("top"), F.count("*").alias("n")
+    )
+    summaries, measured = materialize_measured(summaries, {"items": or_zero(F.sum("n"))})
+    return (
+        summaries.select(F.inline("top").alias("product_key", "count"))
+        .groupBy("product_key")
+        .agg(F.sum("count").alias("items_estimate"))
+        .where(F.col("items_estimate") >= 0.75 * share * measured["items"])
+        .withColumn("total_items", F.lit(measured["items"]).cast("bigint"))
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("n").alias("total_items"),
-    ).dropna(subset=["total_items"])
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {listed}))", "total_items")
-    frequent = top.where(F.col("count") >= 0.75 * share * F.col("total_items"))
-    return frequent.toDF("product_key", "items_estimate", "total_items")

@@ -4,27 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # A JSON object that repeats a key is read with its last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # A hot join key is split over several tasks even where that costs the next step a shuffle.
+# A JSON object that repeats a key is read with its last value instead of being refused.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+PREFERRED_SETTINGS = {
+    # Split a hot join key over several tasks even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting when every partition of one join side has measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One refresh compiles several hundred stages, and the next refresh needs the same ones.
+    # One refresh compiles several hundred classes, and the next refresh needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings, and the preferred ones that the session has not set itself."""
+    unset = {k: v for k, v in PREFERRED_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
@@ -36,4 +39,4 @@ def build_session(
     builder = SparkSession.builder.appName("tiffinhouse")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

@@ -7,15 +7,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import agree
 from tiffinhouse.storage.scratch import materialize_measured
 
 
 def range_measures(columns: Sequence[str]) -> dict[str, Column]:
     """Aggregates for `Scope.ranges`: the least and greatest value of each column, as text."""
     return {
-        f"{end} {name}": aggregate(name).cast("string")
+        f"{end} {name}": F.expr(f"string({aggregate}({name}))")
         for name in columns
-        for end, aggregate in (("least", F.min), ("greatest", F.max))
+        for end, aggregate in (("least", "min"), ("greatest", "max"))
     }
 
 
@@ -52,6 +53,5 @@ class Scope:
         pairs = {**{name: name for name in same}, **renamed}
         for name, column in pairs.items():
             table = table.where(self.in_range(F.col(name), column))
-        keys = self.rows.select([F.col(column).alias(f"_{name}") for name, column in pairs.items()])
-        agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in pairs]
-        return table.join(keys.distinct(), agree, "left_semi")
+        keys = self.rows.selectExpr(*(f"{column} as _{name}" for name, column in pairs.items()))
+        return table.join(keys.distinct(), agree((name, f"_{name}") for name in pairs), "left_semi")

@@ -26,6 +26,11 @@ class Link:
     parent: "TableSpec"
     parent_key: str
 
+    @property
+    def missing(self) -> str:
+        """The problem of a row whose parent was not found."""
+        return f"not in {self.parent.name}"
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
@@ -48,3 +53,8 @@ class TableSpec:
     generates_id: bool = False
     links: tuple[Link, ...] = ()
     audited: bool = False
+
+    @property
+    def public_key(self) -> tuple[str, ...]:
+        """The key of the accepted rows."""
+        return tuple(name for name in self.key if name != STRAY)

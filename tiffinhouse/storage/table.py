@@ -8,14 +8,15 @@ next layer can ask what changed since it last looked.
 A row with problems is stored too, but held back from the table: that is the table's quarantine.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.operators.constraints import PROBLEMS, is_sound
-from tiffinhouse.operators.merge import UNCHANGED, compare
+from tiffinhouse.functions.predicates import agree
+from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
+from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.storage.files import Folder, Journal
 from tiffinhouse.storage.scope import Scope, range_measures
@@ -27,7 +28,10 @@ LOAD_SEQ = "load_seq"
 # The parts of a load. `retired` rows leave the table, and `released` rows leave its quarantine.
 ACCEPTED, HELD, RETIRED, RELEASED = STATES = ("accepted", "held", "retired", "released")
 
+# A table is compacted when a reader would have to open more folders than this.
 MAX_FOLDERS = 32
+# Up to this size, joining a batch with the whole table is cheaper than narrowing the table first.
+SMALL_TABLE_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,10 @@ class Snapshot:
     loads: tuple[Load, ...]
     last_id: int = 0
 
+    @property
+    def size(self) -> int:
+        return sum(load.size for load in self.loads)
+
     @property
     def accepted_count(self) -> int:
         return sum(load.accepted - load.retired for load in self.loads)
@@ -112,16 +120,16 @@ class Snapshot:
         if self.only_inserts:
             return rows
         version = [*self.table.spec.key, LOAD_SEQ]
-        gone = self.scan(taken).select([F.col(name).alias(f"_{name}") for name in version])
-        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in version]
-        return rows.join(gone, same, "left_anti")
+        gone = self.scan(taken).selectExpr(*(f"{name} as _{name}" for name in version))
+        return rows.join(gone, agree((name, f"_{name}") for name in version), "left_anti")
 
 
 class Table:
     """One stored table. It appears with its first load, and takes one writer at a time.
 
     A batch has one row per key and the declared columns, apart from a generated `id`. It may have
-    `problems`. `audit` sees the accepted rows of each load before anyone else, and may raise.
+    `problems`. `audit` sees each load, and the ranges of its surrogates, before the load is
+    published; if it raises, the load never is.
     """
 
     def __init__(
@@ -129,7 +137,7 @@ class Table:
         spark: SparkSession,
         path: str,
         spec: TableSpec,
-        audit: Callable[[Scope], None] | None = None,
+        audit: Callable[[Snapshot, Mapping[str, str]], None] | None = None,
     ):
         self.spark = spark
         self.spec = spec
@@ -156,6 +164,8 @@ class Table:
         before = self.snapshot()
         if not before.loads:
             return self._merge(before, None, batch)
+        if before.size <= SMALL_TABLE_ROWS:
+            return self._merge(before, before.rows(), batch)
         with temporary_path(self.spark, self.spec.name) as path:
             scope = Scope.store(batch, self.spec.key, path)
             return self._merge(before, scope.narrow(before.rows(), *self.spec.key), scope.rows)
@@ -171,7 +181,8 @@ class Table:
         before = self.snapshot()
         if not before.loads:
             return self._merge(before, None, batch)
-        return self._merge(before, within(before.rows()) if within else before.rows(), batch)
+        stored = within(before.rows()) if within else before.rows()
+        return self._merge(before, stored, batch, (INSERTED, UPDATED, KEPT))
 
     def compact(self, keep: int = 0) -> None:
         """Fold all folders but the `keep` oldest into one. No row changes."""
@@ -181,8 +192,8 @@ class Table:
             return
         surviving = folded.net([ACCEPTED, HELD], [RETIRED, RELEASED])
         taken_from_kept = folded.net([RETIRED, RELEASED], [ACCEPTED, HELD])
-        rows = surviving.withColumn("state", _state(F.lit(True))).unionByName(
-            taken_from_kept.withColumn("state", _state(F.lit(False)))
+        rows = surviving.withColumn("state", _state("true")).unionByName(
+            taken_from_kept.withColumn("state", _state("false"))
         )
         load, _ = self._write(rows, before.seq + 1)
         self._publish(before.seq + 1, (*kept, load), before.last_id, compaction=True)
@@ -195,16 +206,22 @@ class Table:
         live = {load.folder for load in self.snapshot().loads}
         return [self.folder.path_of(name) for name in self.folder.names() if name not in live]
 
-    def _merge(self, before: Snapshot, stored: DataFrame | None, batch: DataFrame) -> None:
+    def _merge(
+        self,
+        before: Snapshot,
+        stored: DataFrame | None,
+        batch: DataFrame,
+        actions: Sequence[str] = (INSERTED, UPDATED),
+    ) -> None:
         seq = before.seq + 1
-        rows = self._changes(stored, self._conform(batch), seq)
+        rows = self._changes(stored, self._conform(batch), actions, seq)
         if self.spec.generates_id:
             rows = fill_ids(rows, self.spec.key, before.last_id)
         load, ranges = self._write(rows, seq)
         if load.size == 0:
             return self.folder.discard(load.folder)
         if self._audit:
-            self._audit(Scope(Snapshot(self, seq, (load,)).scan([ACCEPTED]), ranges))
+            self._audit(Snapshot(self, seq, (load,)), ranges)
         last_id = max(before.last_id, int(ranges.get("greatest id") or 0))
         loads = (*before.loads, load)
         self._publish(seq, loads, last_id, compaction=False)
@@ -220,11 +237,13 @@ class Table:
         types = self.stored_columns
         return batch.selectExpr(*(f"cast({v} as {types[n]}) as `{n}`" for n, v in values.items()))
 
-    def _changes(self, stored: DataFrame | None, batch: DataFrame, seq: int) -> DataFrame:
-        """The rows to add and to take away, each with its `state`."""
+    def _changes(
+        self, stored: DataFrame | None, batch: DataFrame, actions: Sequence[str], seq: int
+    ) -> DataFrame:
+        """For keys with one of the `actions`, the row to add and the row to take away."""
         spec, load_seq = self.spec, F.lit(seq).cast("bigint")
         if stored is None:
-            return batch.withColumns({LOAD_SEQ: load_seq, "state": _state(F.lit(True))})
+            return batch.withColumns({LOAD_SEQ: load_seq, "state": _state("true")})
         fixed = ("id", *spec.fixed) if spec.generates_id else spec.fixed
         if spec.newest_by:
             # The versions decide alone, so the stored documents need not be read or shuffled.
@@ -232,16 +251,16 @@ class Table:
             stored = stored.withColumns({n: F.lit(None).cast(spec.columns[n]) for n in unread})
         pairs = compare(stored, batch, spec.key, newest_by=spec.newest_by, fixed=fixed)
         both = F.array(F.col("new").withField(LOAD_SEQ, load_seq), "old")
-        sides = pairs.where(F.col("action") != UNCHANGED).select(F.posexplode(both))
-        rows = sides.where(F.col("col").isNotNull()).select("pos", "col.*")
-        return rows.withColumn("state", _state(F.col("pos") == 0)).drop("pos")
+        sides = pairs.where(F.col("action").isin(*actions)).select(F.posexplode(both))
+        rows = sides.where("col is not null").select("pos", "col.*")
+        return rows.withColumn("state", _state("pos = 0")).drop("pos")
 
     def _write(self, rows: DataFrame, seq: int) -> tuple[Load, dict[str, str]]:
         """Write all parts of a load in one job. Also returns the ranges of its id columns."""
         ids = [link.surrogate for link in self.spec.links]
         if self.spec.generates_id:
             ids.append("id")
-        measures = {state: F.count_if(F.col("state") == state) for state in STATES}
+        measures = {state: F.expr(f"count_if(state = '{state}')") for state in STATES}
         measures |= range_measures(ids)
         observation = Observation()
         name = self.folder.new_name(f"load-{seq:010d}")
@@ -259,13 +278,11 @@ class Table:
         self._receipts.write(seq, {"live": live, "last_id": last_id, "compaction": compaction})
 
 
-def _state(added: Column) -> Column:
-    return (
-        F.when(added & is_sound(), ACCEPTED)
-        .when(added, HELD)
-        .when(is_sound(), RETIRED)
-        .otherwise(RELEASED)
-    )
+def _state(is_added: str) -> Column:
+    """The part of a load that a row belongs to."""
+    added = f"if({IS_SOUND}, '{ACCEPTED}', '{HELD}')"
+    taken = f"if({IS_SOUND}, '{RETIRED}', '{RELEASED}')"
+    return F.expr(f"if({is_added}, {added}, {taken})")
 
 
 def _settled_folders(loads: Sequence[Load]) -> int:

@@ -1,54 +1,60 @@
 """A warehouse: one folder with a subfolder per layer, and the state table."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.operators.constraints import duplicates, orphans, refuse_problems
+from tiffinhouse.operators.constraints import duplicates, each_problem, orphans, refuse_problems
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.session import configure
 from tiffinhouse.storage.cursors import Cursors
 from tiffinhouse.storage.scope import Scope
 from tiffinhouse.storage.scratch import scratch_path
-from tiffinhouse.storage.spec import STRAY, Link, TableSpec
-from tiffinhouse.storage.table import Table
+from tiffinhouse.storage.spec import STRAY, TableSpec
+from tiffinhouse.storage.table import ACCEPTED, HELD, Snapshot, Table
 
 
 class Warehouse:
-    """The warehouse at `path`, or a new, empty one in the shared checkpoint folder."""
+    """The warehouse at `path`, or a new, empty one in the shared checkpoint folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    With `strict`, a faulty row is not quarantined: it makes its load raise `ConstraintViolation`,
+    and table and cursor stay as they were. A row that merely waits for a parent is not faulty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, *, strict: bool = False):
         self.spark = configure(spark)
         self.path = str(path).rstrip("/") if path else scratch_path(spark, "warehouse")
         self.cursors = Cursors(spark, f"{self.path}/state/load_cursors")
+        self._strict = strict
 
     def table(self, spec: TableSpec) -> Table:
-        audit = partial(self._audit, spec) if spec.audited else None
-        return Table(self.spark, f"{self.path}/{spec.layer}/{spec.name}", spec, audit)
+        path = f"{self.path}/{spec.layer}/{spec.name}"
+        return Table(self.spark, path, spec, partial(self._audit, spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table; none before its first load."""
+        """The rows that a table holds now; later loads do not change the result."""
         return self.table(spec).snapshot().accepted().drop(STRAY)
 
     def quarantine(self, spec: TableSpec) -> DataFrame:
         """The rows that are held back from a table, with their `problems`."""
         return self.table(spec).snapshot().held()
 
-    def _audit(self, spec: TableSpec, load: Scope) -> None:
-        def parent_rows(link: Link) -> DataFrame:
-            return self.read(link.parent).where(load.in_range(F.col("id"), link.surrogate))
-
-        refuse_problems(spec.name, key_findings(spec, load.rows, parent_rows))
-
-
-def key_findings(
-    spec: TableSpec, rows: DataFrame, parent_rows: Callable[[Link], DataFrame]
-) -> DataFrame:
-    """One `problem` per repeated key among `rows`, and per surrogate that leads to no parent."""
-    key = [name for name in spec.key if name != STRAY]
-    found = {"repeated key": duplicates(rows, *key)}
-    for link in spec.links:
-        found[f"dangling {link.surrogate}"] = orphans(rows, link.surrogate, parent_rows(link), "id")
-    return union_all(part.select(F.lit(name).alias("problem")) for name, part in found.items())
+    def _audit(self, spec: TableSpec, load: Snapshot, ranges: Mapping[str, str]) -> None:
+        findings = []
+        if spec.audited:
+            findings += self._broken_keys(spec, Scope(load.scan([ACCEPTED]), ranges))
+        if self._strict:
+            waits = F.col("problem").isin([link.missing for link in spec.links])
+            findings.append(each_problem(load.scan([HELD])).where(~waits).select("problem"))
+        if findings:
+            refuse_problems(spec.name, union_all(findings))
+
+    def _broken_keys(self, spec: TableSpec, added: Scope) -> list[DataFrame]:
+        """A merge retires the stored row of each key that it adds, so only added rows can clash."""
+        broken = {"repeated key": duplicates(added.rows, *spec.public_key)}
+        for link in spec.links:
+            parents = self.read(link.parent).where(added.in_range(F.col("id"), link.surrogate))
+            broken[f"dangling {link.surrogate}"] = orphans(added.rows, link.surrogate, parents, "id")
+        return [rows.select(F.lit(name).alias("problem")) for name, rows in broken.items()]

@@ -70,7 +70,7 @@ ORDER_INTAKE = TableSpec(
 def keep_order_intake(warehouse: Warehouse, order_docs: DataFrame) -> DataStreamWriter:
     """Count each restaurant's distinct orders, and those ever cancelled, per quarter of an hour."""
     sightings = order_docs.select(
-        period_start(F.col("date"), REFRESH_SECONDS).alias("window_start"),
+        period_start("date", REFRESH_SECONDS).alias("window_start"),
         order_field("restaurant_key"),
         F.col("_id").alias("order_key"),
         F.col("final_status").eqNullSafe(CANCELLED).alias("cancelled"),
