@@ -178,4 +178,4 @@ def test_repeats_replace_each_other_and_unusable_ones_replace_nothing(spark, ext
     assert rows(warehouse.quarantine(tables.PARSED_PAYMENTS), "problems") == [
         *(("malformed event",), ("missing bonus_grant",), ("no payments",))
     ]
-    assert rows(warehouse.quarantine(tables.DM_PRODUCTS), "stray") == [("o1/3",), ("o1/5",)]
+    assert rows(warehouse.quarantine(tables.PRODUCT_SIGHTINGS), "stray") == [("o1/3",), ("o1/5",)]

@@ -102,8 +102,10 @@ def test_refused_records_are_quarantined_once_and_no_older_record_stands_in(ware
     # Made up for the test: a payload that was cut off.
     cut_off = {**delivery("d2"), "payload": '{"delivery_id": "d2", "ra'}
     refused = [undated, cut_off, cut_off, delivery(None)]
-    for records in (refused, [older], refused):
-        refresh(warehouse, sources(delivery_records=records), [tables.STG_DELIVERIES])
+    for day, records in enumerate((refused, [older], refused), start=1):
+        log = [record | {"read_at": datetime(2023, 2, day)} for record in records]
+        read = refresh(warehouse, sources(delivery_records=log), [tables.STG_DELIVERIES])
+        assert read == {tables.STG_DELIVERIES: len(records)}
 
     assert rows(warehouse.read(tables.STG_DELIVERIES)) == []
     held = warehouse.quarantine(tables.STG_DELIVERIES)

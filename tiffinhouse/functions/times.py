@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 TIME = "timestamp_ntz"
 MINUTE = 60
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 # Earlier than any time in the data, so that cutting a distance from it always cuts downwards.
 _ORIGIN = "timestamp_ntz'0001-01-01'"

@@ -1,9 +1,9 @@
-"""The dimensions. Each function returns a row for every input row, with its `problems`."""
+"""The dimensions. An input row that does not qualify is returned too, with its `problems`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.times import moment, time_of_day, whole_second
+from tiffinhouse.functions.times import moment, month_start, time_of_day, whole_second
 from tiffinhouse.model.tables import TO_COURIER, TO_ORDER, TO_RESTAURANT, TO_TIME, TO_USER
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS, check, required
 from tiffinhouse.operators.joins import lookup
@@ -53,25 +53,36 @@ def time_dimension(orders: DataFrame) -> DataFrame:
     return check(rows.withColumns(parts), required("ts"))
 
 
-def product_dimension(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The catalogue, as seen in the items of known restaurants' orders, cancelled ones too.
+def product_sightings(orders: DataFrame) -> DataFrame:
+    """Each item as a sighting of a product's version: its name, price and restaurant.
 
-    Each product keeps the version (name, price and restaurant) that was seen last, and is active
-    from when that version was first seen. An incomplete item gives a row of its own.
+    Orders of any status count, at the time of their last update.
     """
-    items = check(
-        order_items(orders, "order_key", "restaurant_key", "update_ts"),
-        required("product_key", "product_name", "product_price"),
-    )
+    seen = [F.col("update_ts").alias(name) for name in ("first_seen", "last_seen")]
+    items = order_items(orders, "order_key", "restaurant_key", *seen)
+    return check(items, required("product_key", "product_name", "product_price"))
+
+
+def monthly_sightings(orders: DataFrame) -> DataFrame:
+    """`product_sightings` merged by version and month. An incomplete item stays a row of its own."""
+    month = month_start("first_seen").alias("month_start")
     found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", "order_key", "position")).alias(STRAY)
-    # Reduced to versions first, so that neither the join nor the choice sees single items.
-    versions = items.groupBy(*PRODUCT_VERSION, PROBLEMS, found_at).agg(
-        F.min("update_ts").alias("active_from"), F.max("update_ts").alias("last_seen")
+    return (
+        product_sightings(orders)
+        .groupBy(month, *PRODUCT_VERSION, PROBLEMS, found_at)
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    )
+
+
+def product_dimension(sightings: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The catalogue: of each product, the version that a known restaurant was last seen to sell."""
+    versions = sightings.groupBy(*PRODUCT_VERSION).agg(
+        F.min("first_seen").alias("active_from"), F.max("last_seen").alias("last_seen")
     )
     known = with_surrogate(versions, TO_RESTAURANT, restaurants, how="inner")
     preference = ["last_seen", "product_price", "product_name", "restaurant_key"]
     return (
-        latest(known, ["product_key", STRAY], preference)
+        latest(known, ["product_key"], preference)
         .withColumn("active_to", moment(OPEN_ENDED))
         .withColumnRenamed("product_key", "product_id")
         .drop("last_seen")

@@ -78,6 +78,24 @@ PARSED_PAYMENTS = TableSpec(
     newest_by=("event_id", "position"),
 )
 
+# When each version of a product was first and last ordered, per month of the orders' updates. An
+# amendment can take a sighting back, and then only its month has to be scanned again.
+PRODUCT_SIGHTINGS = TableSpec(
+    "parsed",
+    "product_sightings",
+    {
+        "month_start": "date",
+        "product_key": "string",
+        "product_name": "string",
+        "product_price": MONEY,
+        "restaurant_key": "string",
+        "first_seen": TIME,
+        "last_seen": TIME,
+        STRAY: "string",
+    },
+    key=("month_start", "product_key", "product_name", "product_price", "restaurant_key", STRAY),
+)
+
 # The model. Rows keep the `id` that staging gave their document; only products need their own.
 # Inside its own dimension, `<thing>_id` is the source's key. Everywhere else it is the surrogate,
 # and the source's key is `<thing>_key`.
@@ -141,9 +159,8 @@ DM_PRODUCTS = TableSpec(
         "active_from": TIME,
         "active_to": TIME,
         "restaurant_id": "bigint",
-        STRAY: "string",
     },
-    key=("product_id", STRAY),
+    key=("product_id",),
     generates_id=True,
     links=(TO_RESTAURANT,),
 )
@@ -275,4 +292,4 @@ DELIVERY_MODEL = (DM_COURIERS, DM_DELIVERIES, FCT_DELIVERIES)
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)
 
 PUBLISHED = BONUS_STAGING + ORDER_STAGING + DELIVERY_STAGING + ORDER_MODEL + DELIVERY_MODEL + MARTS
-ALL_TABLES = (*PUBLISHED, PARSED_ORDERS, PARSED_PAYMENTS)
+ALL_TABLES = (*PUBLISHED, PARSED_ORDERS, PARSED_PAYMENTS, PRODUCT_SIGHTINGS)

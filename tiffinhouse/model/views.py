@@ -54,10 +54,14 @@ class DerivedModel:
         couriers = current_couriers(self._sources["courier_records"])
         return sound(dimensions.courier_dimension(couriers.withColumn("id", F.col("_id"))))
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        return sound(dimensions.product_sightings(self._baskets))
+
     @cached_property
     def products(self) -> DataFrame:
-        catalogue = sound(dimensions.product_dimension(self._baskets, self.restaurants))
-        return catalogue.withColumn("id", F.col("product_id")).drop(STRAY)
+        catalogue = dimensions.product_dimension(self.sightings, self.restaurants)
+        return catalogue.withColumn("id", F.col("product_id"))
 
     @cached_property
     def checked_orders(self) -> DataFrame:
@@ -136,6 +140,7 @@ class StoredModel:
     users = _stored(tables.DM_USERS)
     restaurants = _stored(tables.DM_RESTAURANTS)
     couriers = _stored(tables.DM_COURIERS)
+    sightings = _stored(tables.PRODUCT_SIGHTINGS)
     products = _stored(tables.DM_PRODUCTS)
     orders = _stored(tables.DM_ORDERS)
     sales = _stored(tables.FCT_PRODUCT_SALES)

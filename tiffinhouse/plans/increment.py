@@ -9,7 +9,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.joins import lookup, union_all
@@ -89,8 +88,8 @@ class Increment:
         if self.recomputes_all:
             return lambda rows: rows
         parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
-        scope = self.scope(union_all(rows.select(*key) for rows in parts).distinct(), *key)
-        return lambda rows: scope.narrow(rows, *key)
+        keys = union_all(rows.select(*key) for rows in parts).distinct()
+        return self.scope(keys, *key).filter_on(*key)
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
         """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
@@ -100,9 +99,7 @@ class Increment:
             return self.target.replace(resolve(rows, *(self.read(x.parent) for x in links)))
         rows = self.scope(_prefer(fresh, self._retries(links)), "id", *(x.key for x in links))
         parents = [rows.narrow(self.read(x.parent), **{x.parent_key: x.key}) for x in links]
-        return self.target.replace(
-            resolve(rows.rows, *parents), within=lambda stored: rows.narrow(stored, "id")
-        )
+        return self.target.replace(resolve(rows.rows, *parents), within=rows.filter_on("id"))
 
     def _retries(self, links: Sequence[Link]) -> list[DataFrame]:
         """The target's rows that have to be linked again.

@@ -38,19 +38,16 @@ def load_settlement(run: Increment) -> None:
 
 
 def load_ledger(run: Increment) -> None:
-    deliveries, narrow = run.read(FCT_DELIVERIES), None
+    deliveries, within = run.read(FCT_DELIVERIES), None
     if not run.recomputes_all:
         changed = marts.with_settlement_month(run.changes(FCT_DELIVERIES).touched())
         changed = changed.select(*marts.COURIER_MONTH, month_start("order_ts").alias("start"))
         months = run.scope(changed.dropna().distinct(), *marts.COURIER_MONTH, "start")
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return months.narrow(rows, *marts.COURIER_MONTH)
-
+        within = months.filter_on(*marts.COURIER_MONTH)
         # Unlike a year and a month, a bound on the time itself lets the scan skip older files.
         recent = deliveries.where(F.col("order_ts") >= months.bound("least", "start"))
-        deliveries = narrow(marts.with_settlement_month(recent))
-    run.target.replace(marts.courier_months(deliveries, run.read(DM_COURIERS), run.tariff), narrow)
+        deliveries = within(marts.with_settlement_month(recent))
+    run.target.replace(marts.courier_months(deliveries, run.read(DM_COURIERS), run.tariff), within)
 
 
 def store_ledger_strictly(warehouse: Warehouse, courier_months: DataFrame) -> None:

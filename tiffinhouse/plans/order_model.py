@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.times import month_start
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import ORDER_HEADER, order_field, staged_documents
 from tiffinhouse.model.facts import sales_facts
@@ -16,6 +17,7 @@ from tiffinhouse.model.tables import (
     FCT_PRODUCT_SALES,
     PARSED_ORDERS,
     PARSED_PAYMENTS,
+    PRODUCT_SIGHTINGS,
     STG_BONUS_EVENTS,
     STG_ORDERS,
     STG_RESTAURANTS,
@@ -53,13 +55,22 @@ def load_timestamps(run: Increment) -> None:
     run.target.upsert(dimensions.time_dimension(run.changes(PARSED_ORDERS).accepted()))
 
 
-def load_products(run: Increment) -> None:
-    """Recomputed from all orders, since an amendment can take back a version's first sighting.
+def load_sightings(run: Increment) -> None:
+    """Scan again the months in which changed orders were updated, now or before."""
+    orders, within = run.read(PARSED_ORDERS), None
+    if not run.recomputes_all:
+        changed = run.changes(PARSED_ORDERS).touched()
+        month = month_start("update_ts").alias("month_start")
+        months = run.scope(changed.select(month).distinct(), "month_start")
+        within = months.filter_on("month_start")
+        recent = orders.where(F.col("update_ts") >= months.bound("least", "month_start"))
+        orders = within(recent.select("*", month))
+    run.target.replace(dimensions.monthly_sightings(orders), within)
+
 
-    The items are reduced to versions as they are scanned, so only the catalogue is shuffled.
-    """
-    catalogue = dimensions.product_dimension(run.read(PARSED_ORDERS), run.read(DM_RESTAURANTS))
-    run.target.replace(catalogue)
+def load_products(run: Increment) -> None:
+    sightings, restaurants = run.read(PRODUCT_SIGHTINGS), run.read(DM_RESTAURANTS)
+    run.target.replace(dimensions.product_dimension(sightings, restaurants))
 
 
 def load_orders(run: Increment) -> None:
@@ -94,7 +105,8 @@ LOADS = (
     TableLoad(DM_USERS, (STG_USERS,), load_users),
     TableLoad(DM_RESTAURANTS, (STG_RESTAURANTS,), load_restaurants),
     TableLoad(DM_TIMESTAMPS, (PARSED_ORDERS,), load_timestamps),
-    TableLoad(DM_PRODUCTS, (PARSED_ORDERS, DM_RESTAURANTS), load_products),
+    TableLoad(PRODUCT_SIGHTINGS, (PARSED_ORDERS,), load_sightings),
+    TableLoad(DM_PRODUCTS, (PRODUCT_SIGHTINGS, DM_RESTAURANTS), load_products),
     TableLoad(DM_ORDERS, (PARSED_ORDERS, DM_RESTAURANTS, DM_USERS, DM_TIMESTAMPS), load_orders),
     TableLoad(
         FCT_PRODUCT_SALES,

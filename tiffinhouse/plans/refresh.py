@@ -29,21 +29,22 @@ def refresh(
 ) -> dict[TableSpec, int]:
     """Load `tables`, and all that they are built from, starting at the sources.
 
-    `limit` caps each cursor load, and `window` the deliveries. Returns the number of rows that
-    each cursor load read. After a failure, call it again: each table resumes from its own cursor.
+    `limit` caps what is read from each table and collection, and `window` selects deliveries.
+    Returns the number of rows that each staging load read. After a failure, call it again: each
+    table resumes from its own cursor.
     """
 
     def load(spec: TableSpec) -> int | None:
         if spec in LOADS:
             return LOADS[spec].run(warehouse, tariff)
         if spec is STG_COURIERS:
-            return staging.stage_couriers(warehouse, sources["courier_records"])
+            return staging.stage_couriers(warehouse, sources)
         if spec is STG_DELIVERIES:
-            return staging.stage_deliveries(warehouse, sources["delivery_records"], window)
+            return staging.stage_deliveries(warehouse, sources, window)
         return staging.stage_by_cursor(warehouse, sources, spec, limit)
 
     results = _run(warehouse, {spec: partial(load, spec) for spec in with_ancestors(tables)})
-    return {spec: rows for spec, rows in results.items() if spec in staging.CURSOR_LOADS}
+    return {spec: rows for spec, rows in results.items() if spec not in LOADS}
 
 
 def propagate(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.model import staging, tables
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.cursor_scans import Batch, next_by_id, next_by_time
+from tiffinhouse.sources.cursor_scans import Batch, next_by_id, next_by_read, next_by_time
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
@@ -49,24 +49,29 @@ def stage_by_cursor(
     """
     load = CURSOR_LOADS[spec]
     batch = load.scan(sources[load.source], warehouse.cursors.get(spec.name), limit)
-    if batch.size:
-        warehouse.table(spec).upsert(load.to_rows(batch.rows))
-        warehouse.cursors.save(spec.name, batch.cursor)
-    log.info("%s: read %d rows, cursor at %s", spec.name, batch.size, batch.cursor)
-    return batch.size
+    return _store(warehouse, spec, batch, load.to_rows)
+
 
+def stage_couriers(warehouse: Warehouse, sources: Sources) -> int:
+    """Stage new readings of the courier list. A courier who leaves the list stays."""
+    spec = tables.STG_COURIERS
+    batch = next_by_read(sources["courier_records"], warehouse.cursors.get(spec.name))
+    return _store(warehouse, spec, batch, staging.courier_rows)
 
-def stage_couriers(warehouse: Warehouse, records: DataFrame) -> None:
-    """Stage the courier list. The API has no cursor, and a courier who leaves the list stays."""
-    warehouse.table(tables.STG_COURIERS).upsert(staging.courier_rows(records))
 
+def stage_deliveries(warehouse: Warehouse, sources: Sources, window: ApiWindow | None = None) -> int:
+    """Stage new delivery records; with `window`, only of the deliveries ordered within it.
+
+    Each window keeps a cursor of its own, since it passes over records that another one needs.
+    """
+    spec = tables.STG_DELIVERIES
+    workflow = f"{spec.name}_{window.start}_{window.end}" if window else spec.name
+
+    def to_rows(records: DataFrame) -> DataFrame:
+        return staging.delivery_rows(records).where(~outside(window))
 
-def stage_deliveries(
-    warehouse: Warehouse, records: DataFrame, window: ApiWindow | None = None
-) -> None:
-    """Stage the deliveries that were ordered within `window`; by default, all of them."""
-    rows = staging.delivery_rows(records)
-    warehouse.table(tables.STG_DELIVERIES).upsert(rows.where(~outside(window)))
+    batch = next_by_read(sources["delivery_records"], warehouse.cursors.get(workflow))
+    return _store(warehouse, spec, batch, to_rows, workflow)
 
 
 def outside(window: ApiWindow | None) -> Column:
@@ -75,3 +80,17 @@ def outside(window: ApiWindow | None) -> Column:
         return F.lit(False)
     elsewhere = F.col("object_id").isNotNull() & ~window.holds(F.col("order_ts"))
     return F.coalesce(elsewhere, F.lit(False))
+
+
+def _store(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    batch: Batch,
+    to_rows: Callable[[DataFrame], DataFrame],
+    workflow: str | None = None,
+) -> int:
+    if batch.size:
+        warehouse.table(spec).upsert(to_rows(batch.rows))
+        warehouse.cursors.save(workflow or spec.name, batch.cursor)
+    log.info("%s: read %d rows, cursor at %s", spec.name, batch.size, batch.cursor)
+    return batch.size

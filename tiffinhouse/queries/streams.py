@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.model import tables
 from tiffinhouse.model.dimensions import product_dimension
-from tiffinhouse.model.documents import current_orders
+from tiffinhouse.model.views import DerivedModel
 from tiffinhouse.plans.refresh import refresh
-from tiffinhouse.sources.cursor_scans import document_in_scope
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
@@ -69,9 +68,8 @@ def stream_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
     refresh(warehouse, sources, [tables.DM_RESTAURANTS, tables.DM_USERS])
     # The catalogue comes straight from the extract, which leaves staging the orders to the stream.
-    order_docs = sources["order_docs"].where(document_in_scope())
-    baskets = current_orders(order_docs, "restaurant_key", "order_items")
-    catalogue = product_dimension(baskets, warehouse.read(tables.DM_RESTAURANTS))
+    sightings = DerivedModel(sources).sightings
+    catalogue = product_dimension(sightings, warehouse.read(tables.DM_RESTAURANTS))
     warehouse.table(tables.DM_PRODUCTS).replace(catalogue)
 
     replay(warehouse, sources, loads.keep_settlement_report, "order_docs", "bonus_outbox")

@@ -22,11 +22,12 @@ FIRST_TIME = "2022-01-01 00:00:00"
 LAST_ID = "last_loaded_id"
 LAST_TIME = "last_loaded_ts"
 LAST_READ = "last_read_at"
+LAST_SEQ = "last_read_seq"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Source rows, how many distinct ones they are, and the cursor to save once they are stored."""
+    """Source rows, their number, and the cursor to save once they are stored."""
 
     rows: DataFrame
     size: int
@@ -56,7 +57,8 @@ def next_by_time(source: DataFrame, cursor: Mapping[str, Any], limit: int | None
 
     With `limit`, the earliest that many, and all that tie with the last of them: a strict cursor
     would never come back for the rest of a split tie. Documents that were read since the last
-    batch but are older than its cursor arrived late, and are taken on top of the limit.
+    batch but are older than its cursor arrived late, and are taken on top of the limit. Copies of
+    one read count as one document.
     """
     updated, read = F.col("update_ts"), F.col("read_at")
     last_time = moment(cursor.get(LAST_TIME, FIRST_TIME))
@@ -80,6 +82,24 @@ def next_by_time(source: DataFrame, cursor: Mapping[str, Any], limit: int | None
     return Batch(rows, size, {LAST_TIME: next_time, LAST_READ: next_read})
 
 
+def next_by_read(source: DataFrame, cursor: Mapping[str, Any]) -> Batch:
+    """The rows that were added to a read log since the cursor, by position or by time."""
+    seq, read = F.col("read_seq"), F.col("read_at")
+    last_seq = F.lit(cursor.get(LAST_SEQ)).cast("bigint")
+    last_read = F.lit(cursor.get(LAST_READ)).cast(TIME)
+    pending = source.where((seq > last_seq) | (read > last_read)) if cursor else source
+
+    size, next_seq, next_read = pending.agg(
+        F.count("*"),
+        F.greatest(F.max(seq), last_seq),
+        F.greatest(F.max(read), last_read).cast("string"),
+    ).first()
+    if size == 0:
+        return Batch(source.limit(0), 0, dict(cursor))
+    rows = pending.where((seq <= next_seq) & (read <= moment(next_read)))
+    return Batch(rows, size, {LAST_SEQ: next_seq, LAST_READ: next_read})
+
+
 def saved_cursor(state: DataFrame, workflow: str) -> dict[str, str]:
     """A workflow's cursor from a state table. A missing or unreadable position is left out."""
     fields = {LAST_ID: "bigint", LAST_TIME: TIME}

@@ -1,6 +1,6 @@
 """Narrowing large tables to the keys that a batch is about."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -55,3 +55,7 @@ class Scope:
             table = table.where(self.in_range(F.col(name), column))
         keys = self.rows.selectExpr(*(f"{column} as _{name}" for name, column in pairs.items()))
         return table.join(keys.distinct(), agree((name, f"_{name}") for name in pairs), "left_semi")
+
+    def filter_on(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
+        """`narrow` by the given columns, as a function of the table."""
+        return lambda table: self.narrow(table, *columns)

@@ -31,7 +31,7 @@ ACCEPTED, HELD, RETIRED, RELEASED = STATES = ("accepted", "held", "retired", "re
 # A table is compacted when a reader would have to open more folders than this.
 MAX_FOLDERS = 32
 # Up to this size, joining a batch with the whole table is cheaper than narrowing the table first.
-SMALL_TABLE_ROWS = 5_000_000
+SMALL_TABLE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
