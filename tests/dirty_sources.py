@@ -9,7 +9,14 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 # Around the first cursor, a daylight-saving gap, the quarter's close, a Sunday and the holdout.
-DAYS = ("2022-01-01", "2022-03-13 02:00", "2022-03-31 23:00", "2022-04-01", "2022-05-01", "2022-06-01")
+DAYS = (
+    "2022-01-01 00:00",
+    "2022-03-13 02:00",
+    "2022-03-31 23:00",
+    "2022-04-01 00:00",
+    "2022-05-01 00:00",
+    "2022-06-01 00:00",
+)
 OFFSETS = (-1, 0, 0, 0.25, 1, 59.5, 60, 900, 901, 3600, 7200, 90_000)
 BROKEN_PAYLOADS = (None, "", "[]", "<html>", '{"_id": "cut', "null")
 
@@ -27,8 +34,8 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
 class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         self.placed = {key: self.time() for key in ORDERS}
-        ranks = [(1, "Low", 3, None), (2, "Mid", None, 500), (3, "Tie", 5, 500), (4, "Top", 9, 2000)]
-        ranks += [(-1, "Old", 1, 1), (6, None, 2, 9), (7, "Minus", -2, 0)]
+        ranks = [(1, "Low", 3, None), (2, "Mid", None, 500), (3, "Tie", 5, 500)]
+        ranks += [(4, "Top", 9, 2000), (-1, "Old", 1, 1), (6, None, 2, 9), (7, "Minus", -2, 0)]
         rank_columns = ("id", "name", "bonus_percent", "min_payment_threshold")
         cursors = {
             "bonus_outbox": '{"last_loaded_id": "40"}',
@@ -98,7 +105,8 @@ class _Maker(random.Random):
         def line() -> dict:
             name = self.choice(["Soup", "Soup", "Щи", None])
             quantity = self.pick([1, 1, 2, 3, 0, -1])
-            return {"id": self.product(key), "name": name, "price": self.price(), "quantity": quantity}
+            product = self.product(key)
+            return {"id": product, "name": name, "price": self.price(), "quantity": quantity}
 
         def step() -> dict:
             return {"status": self.pick(statuses), "dttm": self.maybe(self.after(self.placed[key]))}
@@ -111,7 +119,7 @@ class _Maker(random.Random):
             "user": {"id": self.pick([*USERS * 2, "unknown"])},
             "order_items": self.some(line, 6),
             "statuses": self.some(step, 4),
-            "remark": self.choice([None, 'a: "b", c\\', "line\nbreak\r \x1f \\u001F 🍵 "]),
+            "remark": self.choice([None, 'a: "b", c\\', "line\nbreak\r \x1f \\u001F 🍵\u2028"]),
             "update_ts": self.maybe(self.time()),
         }
 
@@ -155,7 +163,8 @@ class _Maker(random.Random):
         order = self.choice(ORDERS)
 
         def entry() -> dict:
-            amounts = {name: self.amount() for name in ("product_cost", "bonus_payment", "bonus_grant")}
+            names = ("product_cost", "bonus_payment", "bonus_grant")
+            amounts = {name: self.amount() for name in names}
             return {"product_id": self.product(order), **amounts}
 
         kinds = ["bonus_transaction"] * 6 + ["user_balance"] * 2 + ["user_rank", "USER_RANK"]

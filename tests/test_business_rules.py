@@ -130,6 +130,18 @@ def test_orders_in_one_second_give_their_deliveries_the_lowest_time_id(loaded):
     assert len(times) == 2 and facts == [min(times)] * len(EXAMPLE["delivery_records"])
 
 
+def test_the_tables_can_be_joined_in_sql_by_their_surrogates(spark, loaded):
+    loaded.create_views(tables.PUBLISHED)
+    spent = spark.sql("""
+        select u.user_login, sum(f.total_sum)
+        from fct_product_sales f
+        join dm_orders o on o.id = f.order_id
+        join dm_users u on u.id = o.user_id
+        group by 1
+    """)
+    assert rows(spent) == [("u1", 650), ("u2", 120)]
+
+
 def test_the_quarantine_says_what_was_held_back_and_why(spark, loaded, empty_dir):
     assert rows(quarantine_summary(spark, empty_dir, loaded.path)) == [
         ("courier_ledger", "courier_tips_sum", 1),

@@ -18,7 +18,8 @@ def test_a_scheduled_job_goes_on_from_the_last_run(spark, extracts, tmp_path, ca
 
 
 def test_options_take_the_types_and_defaults_of_the_job():
-    options = cli.build_parser().parse_args(["backfill_settlement_month", "in", "--month", "2022-02-01"])
+    command = ["backfill_settlement_month", "extracts", "--month", "2022-02-01"]
+    options = cli.build_parser().parse_args(command)
     assert (options.month, options.close) == (date(2022, 2, 1), date(2022, 4, 1))
 
 

@@ -39,15 +39,18 @@ def closed(folder) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def deliveries(folder) -> pd.DataFrame:
     columns = """courier_id, rate, order_ts, date_trunc('month', order_ts) as month_start,
-        hour(order_ts) as hour, (epoch_us(delivery_ts) - epoch_us(order_ts)) // 1000000 as seconds"""
+        hour(order_ts) as hour,
+        (epoch_us(delivery_ts) - epoch_us(order_ts)) // 1000000 as seconds"""
     return select(folder, columns, "last_deliveries", "delivery_ts >= order_ts")
 
 
 def test_active_users_are_close_to_the_exact_counts(run, closed):
     estimates, orders = run("approx_active_users"), closed.dropna()
-    levels = {"restaurant_month": ["restaurant_key", "month_start"], "month": ["month_start"], "total": []}
+    month = ["month_start"]
+    levels = {"restaurant_month": ["restaurant_key", *month], "month": month, "total": []}
     for level, key in levels.items():
-        exact = orders.assign(level=level).groupby(["level", *key]).user_key.agg(["size", "nunique"])
+        users = orders.assign(level=level).groupby(["level", *key]).user_key
+        exact = users.agg(["size", "nunique"])
         both = estimates[estimates.level == level].join(exact, on=["level", *key])
         assert len(both) == len(exact) and (both.orders_count == both["size"]).all()
         error = (both.users_estimate - both["nunique"]).abs()
@@ -116,7 +119,8 @@ def test_forecasts_beat_repeating_last_week(run, closed):
 
     assert len(forecast) == 7 * closed[closed.date < HOLDOUT].restaurant_key.nunique()
     assert (forecast.actual_orders == counts(0)).all() and (forecast.forecast_orders >= 0).all()
-    assert math.dist(forecast.forecast_orders, counts(0)) ** 2 <= 0.7 * math.dist(counts(7), counts(0)) ** 2
+    error = math.dist(forecast.forecast_orders, counts(0)) ** 2
+    assert error <= 0.7 * math.dist(counts(7), counts(0)) ** 2
 
 
 def test_recommendations_are_untried_and_beat_popularity(run, closed):
@@ -141,12 +145,13 @@ def test_fewer_restaurants_are_recommended_only_if_fewer_are_left(spark, extract
     visits = {"everywhere": "abcdefg", "nearly": "abcdef", "once": "a"}
     orders = [order(f"{by}{r}", "2022-02-01", place=r, by=by) for by in visits for r in visits[by]]
     advice = JOBS["recommend_restaurants"](spark, extracts(order_docs=orders))
-    assert rows(advice, "user_key", "restaurant_key") == [("nearly", "g"), *(("once", r) for r in "bcdef")]
+    expected = [("nearly", "g")] + [("once", place) for place in "bcdef"]
+    assert rows(advice, "user_key", "restaurant_key") == expected
 
 
 def test_segments_are_tight(run, closed):
     users = run("segment_users").set_index("user_key").sort_index()
-    days = closed.dropna(subset="user_key").assign(day=closed.date.dt.normalize()).groupby("user_key").day
+    days = closed.assign(day=closed.date.dt.normalize()).groupby("user_key").day
     assert (users.orders_count == days.size()).all()
     assert (users.recency_days == (days.max().max() - days.max()).dt.days).all()
 
@@ -165,7 +170,8 @@ def test_an_account_that_earns_on_cancelled_orders_ranks_first(spark, extracts):
         for n in range(8):
             cancelled = account == 13 or (n == 0 and account % 2)
             key = f"o{account}-{n}"
-            orders.append(order(key, status="CANCELLED" if cancelled else "CLOSED", items=[item("p", 1, 500)]))
+            status = "CANCELLED" if cancelled else "CLOSED"
+            orders.append(order(key, status=status, items=[item("p", 1, 500)]))
             event = transaction(key, p=(0, 15))
             value = json.loads(event["event_value"]) | {"user_id": account}
             events.append(event | {"event_value": json.dumps(value)})

@@ -22,7 +22,8 @@ READINGS = {
         '"5"': 5,
         '"-007"': -7,
         "2147483647": 2147483647,
-        **dict.fromkeys(["2147483648", "5.0", "5e0", '"+5"', '" 5"', '"5\\n"', '"٥"', "true", "[5]"]),
+        "2147483648": None,
+        **dict.fromkeys(["5.0", "5e0", '"+5"', '" 5"', '"5\\n"', '"٥"', "true", "[5]"]),
     },
     "bigint": {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, '""': None},
     MONEY: {
@@ -56,7 +57,8 @@ READINGS = {
 
 # Made up for the test: texts that are not exactly one JSON object.
 MALFORMED = [
-    *(None, "", " ", "null", "7", '"a"', '[{"a": 1}]', "<html>", '{"a": 1', '{"a": 1,}', "{'a': 1}"),
+    *(None, "", " ", "null", "7", '"a"', '[{"a": 1}]', "<html>"),
+    *('{"a": 1', '{"a": 1,}', "{'a': 1}"),
     *('{"a": NaN}', '{"a": 01}', '{"a": "x\ny"}', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]'),
     *('{"a": 1}, {"a": 2}', '{"a": 1}, 0]'),
 ]
@@ -88,7 +90,8 @@ def test_the_last_of_a_repeated_key_counts_and_case_matters(spark):
 
 
 def test_an_odd_element_does_not_spoil_its_list(spark):
-    listed = read_json(texts(spark, ['{"a": [1, {"b": 2}, null, [3], {"b": "4"}]}']), "text", {"a": LIST})
+    source = texts(spark, ['{"a": [1, {"b": 2}, null, [3], {"b": "4"}]}'])
+    listed = read_json(source, "text", {"a": LIST})
     elements = read_fields(listed.select(F.posexplode("a")), "col", {"b": "int"})
     assert rows(elements, "pos", "b") == [(0, None), (1, 2), (2, None), (3, None), (4, 4)]
 
@@ -97,7 +100,8 @@ def test_sorted_json_keeps_every_field_and_the_kind_of_each_number(spark):
     huge = "1" * 45
     expected = {
         '{"b": {"z": [2, 1], "y": null}, "a": "\\u0429"}': '{"a":"Щ","b":{"y":null,"z":[2,1]}}',
-        '{"b": 5.0, "a": "5.0, \\"1e3}", "c": [-1E999]}': '{"a":"5.0, \\"1e3}","b":5.0,"c":[-1E999]}',
+        '{"b": 5.0, "a": "5.0, \\"1e3}"}': '{"a":"5.0, \\"1e3}","b":5.0}',
+        '{"a": [-1E999]}': '{"a":[-1E999]}',
         f'{{"a": {huge}}}': f'{{"a":{huge}}}',
         '{"a": 5.0,': None,
     }
@@ -107,11 +111,13 @@ def test_sorted_json_keeps_every_field_and_the_kind_of_each_number(spark):
 
 def test_as_written_keeps_the_spelling_of_scalars(spark):
     expected = {'{"a": 4.50}': "4.50", '{"a": "five"}': "five", '{"a": [1]}': None, "{}": None}
-    assert dict(texts(spark, expected).select("text", as_written("text", "a")).collect()) == expected
+    spelled = texts(spark, expected).select("text", as_written("text", "a"))
+    assert dict(spelled.collect()) == expected
 
 
 def test_spaced_json_equals_pythons_for_every_kind_of_character(spark):
-    values = [chr(code) for code in range(160)] + ["\\u001F\x1f", '\\", "a": ', "🍵\u2028", "x" * 10**6]
+    values = [chr(code) for code in range(160)]
+    values += ["\\u001F\x1f", '\\", "a": ', "🍵\u2028", "x" * 10**6]
     values.append('",:\\' * 10**5)
     source = texts(spark, values)
     written = dict(source.select("text", spaced_json(source.schema)).collect())
@@ -156,6 +162,7 @@ def test_times_are_cut_downwards_in_no_zone(spark, second):
 
 
 def test_basket_value_skips_incomplete_items(spark):
-    full = [item("a", 3, "0.10"), item("b", -1, "0.05"), item("c", None, 9), item("d", 1, None), None]
+    incomplete = [item("c", None, 9), item("d", 1, None), None]
+    full = [item("a", 3, "0.10"), item("b", -1, "0.05"), *incomplete]
     baskets = frame(spark, f"order_items {ORDER['order_items']}", [(full,), ([],), (None,)])
     assert rows(baskets.select(basket_value())) == [(0,), (0,), (Decimal("0.25"),)]

@@ -26,10 +26,20 @@ from tiffinhouse.sources.extracts import API_TABLES, DOCUMENT_TABLES, Sources
 from tiffinhouse.storage.warehouse import Warehouse
 
 REPORTS_OVER_THE_MODEL = (
-    *("check_constraints", "check_foreign_keys", "unsettled_revenue", "result_cap", "order_details"),
-    *("settlement_rollup", "restaurant_debt_balance", "platform_margin", "top_products"),
-    *("settlement_restatement", "ledger_restatement", "bonus_rank_standing"),
-    *("courier_payslip_lines", "courier_tier_moves"),
+    "bonus_rank_standing",
+    "check_constraints",
+    "check_foreign_keys",
+    "courier_payslip_lines",
+    "courier_tier_moves",
+    "ledger_restatement",
+    "order_details",
+    "platform_margin",
+    "restaurant_debt_balance",
+    "result_cap",
+    "settlement_restatement",
+    "settlement_rollup",
+    "top_products",
+    "unsettled_revenue",
 )
 
 
@@ -53,7 +63,7 @@ def grow(spark, extracts, warehouse, as_if_large):
     return add_and_refresh
 
 
-def test_several_refreshes_of_dirty_sources_equal_one(spark, warehouse, loaded, dirty_dir, as_if_large):
+def test_several_refreshes_equal_one(spark, warehouse, loaded, dirty_dir, as_if_large):
     sources, first_ids = Sources.in_folder(spark, dirty_dir), {}
     for time, last_event in [("2022-03-31", 500), ("2022-05-01 00:10", 1100), ("2030-01-01", 9999)]:
         read = F.expr(f"read_at < timestamp_ntz'{time}'")
@@ -112,7 +122,9 @@ def test_changes_reach_the_settlement(warehouse, grow):
         tables.SETTLEMENT_REPORT,
         restaurant_docs=[restaurant("r1", "2023-02-01", name="New")],
         user_docs=[user("late", "2023-02-01")],
-        order_docs=[order("o2", "2023-01-02", "CANCELLED", [item("p2", 1, 5)], updated="2023-02-01")],
+        order_docs=[
+            order("o2", "2023-01-02", "CANCELLED", [item("p2", 1, 5)], updated="2023-02-01")
+        ],
     )
     assert settled() == [("New", third, 30), ("Old", first, 15)]
 

@@ -23,7 +23,8 @@ def folders(data_dir, dirty_dir, empty_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """Runs the selected cases a few at a time, since one small job leaves most cores idle."""
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
 
     def run(job: str, data: str):
         return JOBS[job](spark, folders[data]).toArrow()

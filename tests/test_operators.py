@@ -30,9 +30,9 @@ def dice():
 
 
 def timeline(dice, count):
-    start = at("2022-03-13 01:55:00")
+    start, step = at("2022-03-13 01:55:00"), timedelta(seconds=7.5)
     return [
-        (dice.choice("aaab"), start + timedelta(seconds=7.5 * dice.randrange(90)), dice.randint(-9, 9))
+        (dice.choice("aaab"), start + step * dice.randrange(90), dice.randint(-9, 9))
         for _ in range(count)
     ]
 
@@ -188,7 +188,8 @@ def test_one_huge_basket_is_not_expanded_into_its_billions_of_pairs(spark):
     source = spark.range(0, 100_000, 2).selectExpr("id as basket", "array(id, id + 1) as items")
     huge = spark.sql("select -1L as basket, sequence(0L, 99999L) as items")
     pairs = repeated_pairs(materialize(source.union(huge)))
-    assert pairs.agg(F.count("*"), F.max("baskets"), F.max(pairs.b - pairs.a)).first() == (50_000, 2, 1)
+    summary = pairs.agg(F.count("*"), F.max("baskets"), F.max(pairs.b - pairs.a))
+    assert summary.first() == (50_000, 2, 1)
 
 
 @pytest.mark.parametrize("size", [1, 7, 5000])
@@ -200,5 +201,6 @@ def test_batch_starts_equal_cutting_one_batch_after_another(spark, dice, monkeyp
         if end - expected[-1] >= size:
             expected.append(end)
     groups = [(first, end - 1) for first, end in zip([0, *ends], ends)]
-    starts = batching.batch_starts(frame(spark, "first bigint, last bigint", groups), ends[-1], size)
+    ties = frame(spark, "first bigint, last bigint", groups)
+    starts = batching.batch_starts(ties, ends[-1], size)
     assert [first for (first,) in rows(starts)] == expected

@@ -48,7 +48,7 @@ def without_broadcasts(spark):
         spark.conf.unset(name)
 
 
-def test_a_lookup_splits_a_hot_key_even_if_the_parent_was_just_aggregated(spark, without_broadcasts):
+def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, without_broadcasts):
     children = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) as k")
     parent = spark.range(90_000).groupBy(F.expr("id div 2").alias("k")).count()
     assert "skew=true" in final_plan(lookup(children, parent, "k"))
@@ -71,7 +71,9 @@ def test_a_scan_reads_only_the_nested_fields_that_are_used(spark, folder):
     assert "remark" not in read and "dttm" not in read
 
 
-@pytest.mark.parametrize(("job", "column"), [("scan_by_id_cursor", "id"), ("scan_by_time_cursor", "update_ts")])
+@pytest.mark.parametrize(
+    ("job", "column"), [("scan_by_id_cursor", "id"), ("scan_by_time_cursor", "update_ts")]
+)
 def test_both_bounds_of_a_batch_reach_the_scan(spark, folder, job, column):
     (pushed,) = re.findall("PushedFilters: (.*)", plan(JOBS[job](spark, folder)))
     assert f"GreaterThan({column}," in pushed and f"LessThanOrEqual({column}," in pushed

@@ -4,17 +4,19 @@ import io
 import json
 import urllib.request
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader
 
 from tests.support import at, frame, rows
 from tiffinhouse.model import tables
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.queries.imports import deliveries_in_api, orders_in_dump
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.databases import RelationalDatabase, as_read_log
+from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase
 from tiffinhouse.sources.dumps import import_dump
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.paged_api import HttpEndpoint, PagedApi, capture, read_records
@@ -100,17 +102,18 @@ def test_damaged_lines_of_a_dump_are_set_aside_whole(spark, tmp_path):
     (tmp_path / "dump" / "part.json").write_text("\n".join([damaged[0], sound, *damaged[1:]]))
 
     orders = orders_in_dump(spark, str(tmp_path / "dump"))
-    assert rows(orders.selectExpr("order_key", "order_ts", "remark", "item_count", "string(order_value)")) == [
-        ("o1", at("2022-03-13 02:30:00.000001"), "a\nb", 2, "246913578024.68")
+    assert rows(orders, "order_key", "order_ts", "remark", "item_count", "order_value") == [
+        ("o1", at("2022-03-13 02:30:00.000001"), "a\nb", 2, Decimal("246913578024.68"))
     ]
     columns = {"_id": "string", "order_items": "array<struct<quantity: int>>"}
     dump = import_dump(spark, str(tmp_path / "dump"), columns, str(tmp_path / "imported"))
     assert rows(dump.quarantine) == [(line,) for line in sorted(damaged)]
 
 
-def test_a_live_collection_is_staged_by_cursor(spark, warehouse, empty_dir):
+def test_a_live_collection_is_staged_by_cursor(spark, warehouse, empty_dir, monkeypatch):
     def stage(*users):
-        collection = as_read_log(frame(spark, ddl(USER), list(users)))
+        monkeypatch.setattr(DataFrameReader, "load", lambda _: frame(spark, ddl(USER), list(users)))
+        collection = DocumentDatabase("mongodb://orders.invalid", "shop").read(spark, "users", USER)
         sources = Sources.in_folder(spark, empty_dir).replacing(user_docs=collection)
         return refresh(warehouse, sources, [tables.DM_USERS])[tables.STG_USERS]
 
@@ -133,5 +136,6 @@ def test_a_table_is_read_in_ranges_of_its_new_ids(spark, monkeypatch):
 
     accounts = database.read(spark, table, BONUS_USERS, after_id=6)
     assert rows(accounts, "id") == [(7,), (8,), (9,)] and dict(accounts.dtypes) == BONUS_USERS
-    assert [requests[1][name] for name in ("lowerBound", "upperBound", "numPartitions")] == ["7", "10", "3"]
+    ranges = {"lowerBound": "7", "upperBound": "10", "numPartitions": "3"}
+    assert requests[1] == {"dbtable": table, "partitionColumn": "id", **ranges}
     assert rows(database.read(spark, table, BONUS_USERS, after_id=9)) == []

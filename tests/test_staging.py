@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -36,7 +37,8 @@ def test_capped_runs_work_off_a_table_and_step_over_refused_rows(warehouse, sour
 
 def test_a_cap_never_splits_a_tie_and_the_cursor_keeps_its_fraction(warehouse, sources):
     tied = [user(key, "2022-02-01 00:00:00.5") for key in "abc"]
-    given = sources(user_docs=[*tied, tied[0], user("d", "2022-02-01 00:00:00.6"), user("e", "2022-01-01")])
+    others = [user("d", "2022-02-01 00:00:00.6"), user("e", "2022-01-01")]
+    given = sources(user_docs=[*tied, tied[0], *others])
     assert [stage_by_cursor(warehouse, given, tables.STG_USERS, 2) for _ in range(3)] == [3, 1, 0]
     assert rows(warehouse.read(tables.STG_USERS), "object_id") == [(key,) for key in "abcd"]
 
@@ -53,7 +55,7 @@ def test_a_document_that_arrives_behind_the_cursor_is_still_loaded(warehouse, so
     ]
 
 
-def test_a_stop_between_data_and_cursor_heals_without_a_second_write(warehouse, sources, monkeypatch):
+def test_a_stop_before_the_cursor_heals_without_a_second_write(warehouse, sources, monkeypatch):
     given = sources(user_docs=[user("a"), user("b")])
     save = Cursors.save
     for stopped in (tables.STG_USERS, tables.DM_USERS):
@@ -71,7 +73,8 @@ def test_a_stop_between_data_and_cursor_heals_without_a_second_write(warehouse,
     monkeypatch.undo()
     refresh(warehouse, given, [tables.DM_USERS])
     assert len(written) == 2 and rows(warehouse.read(tables.DM_USERS)) == written
-    assert [warehouse.table(x).snapshot().seq for x in (tables.STG_USERS, tables.DM_USERS)] == [1, 1]
+    for spec in (tables.STG_USERS, tables.DM_USERS):
+        assert warehouse.table(spec).snapshot().seq == 1
 
 
 def test_a_strict_warehouse_refuses_the_whole_load(spark, tmp_path, sources):
@@ -86,14 +89,15 @@ def test_a_strict_warehouse_refuses_the_whole_load(spark, tmp_path, sources):
 
 
 def test_weekly_windows_leave_no_gap(spark, extracts, warehouse):
-    placed = ["2023-01-01 23:59:59", "2023-01-02 00:00:00", "2023-01-08 23:59:59.9", "2023-01-09 00:00:00"]
-    folder = extracts(delivery_records=[delivery(f"d{n}", order_ts=t) for n, t in enumerate(placed)])
+    placed = ["01 23:59:59", "02 00:00:00", "08 23:59:59.9", "09 00:00:00"]
+    records = [delivery(f"d{n}", order_ts=f"2023-01-{time}") for n, time in enumerate(placed)]
+    load = partial(load_delivery_system, spark, extracts(delivery_records=records), warehouse.path)
 
-    report = load_delivery_system(spark, folder, warehouse.path, date(2023, 1, 3), date(2023, 1, 15))
+    report = load(first_run=date(2023, 1, 3), last_run=date(2023, 1, 15))
     assert rows(warehouse.read(tables.STG_DELIVERIES), "object_id") == [("d1",), ("d2",)]
     assert rows(report)[1] == ("stg_deliveries", 2, 0, 0, 0, 2)
 
-    report = load_delivery_system(spark, folder, warehouse.path, date(2023, 1, 16), date(2023, 1, 16))
+    report = load(first_run=date(2023, 1, 16), last_run=date(2023, 1, 16))
     assert rows(report)[1] == ("stg_deliveries", 3, 0, 0, 0, 3)
 
 
@@ -121,7 +125,8 @@ def test_refused_records_are_quarantined_once_and_no_older_record_stands_in(ware
 def test_a_courier_who_leaves_the_list_stays(warehouse, sources):
     for listed in ([courier("c1"), courier("c2")], [courier("c2", name="Renamed")]):
         refresh(warehouse, sources(courier_records=listed), [tables.DM_COURIERS])
-    assert rows(warehouse.read(tables.DM_COURIERS), "courier_name") == [("Courier c1",), ("Renamed",)]
+    names = rows(warehouse.read(tables.DM_COURIERS), "courier_name")
+    assert names == [("Courier c1",), ("Renamed",)]
 
 
 def test_staged_json_holds_the_whole_source_with_sorted_keys(spark, warehouse, dirty_dir):
@@ -151,5 +156,7 @@ def test_staged_json_holds_the_whole_source_with_sorted_keys(spark, warehouse, d
         reads = {read["read_seq"]: read for read in read_source(dirty_dir, source)}
         for text, read_seq in rows(warehouse.read(spec), "object_value", "read_seq"):
             read = reads[read_seq]
-            sent = json.loads(read["payload"], parse_float=Decimal) if "payload" in read else as_json(read)
+            sent = as_json(read)
+            if "payload" in read:
+                sent = json.loads(read["payload"], parse_float=Decimal)
             assert parse_sorted(text) == sent and "\\u04" not in text

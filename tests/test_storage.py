@@ -15,7 +15,9 @@ from tiffinhouse.storage.scratch import materialize, scratch_root, temporary_pat
 from tiffinhouse.storage.spec import Link, TableSpec
 
 PLAIN = TableSpec("test", "plain", {"k": "string", "v": "int"}, key=("k",))
-NUMBERED = replace(PLAIN, name="numbered", columns={"id": "bigint", **PLAIN.columns}, generates_id=True)
+NUMBERED = TableSpec(
+    "test", "numbered", {"id": "bigint", **PLAIN.columns}, key=("k",), generates_id=True
+)
 
 
 @pytest.fixture
@@ -105,7 +107,7 @@ def test_many_loads_with_compaction_equal_a_dictionary(warehouse, batch, as_if_l
 
 def test_a_load_that_fails_halfway_shows_nothing(spark, warehouse, batch):
     warehouse.table(PLAIN).upsert(batch(a=1))
-    failing = spark.range(100).selectExpr("string(id) as k", "if(id = 99, raise_error('x'), 1) as v")
+    failing = spark.range(100).selectExpr("id as k", "if(id = 99, raise_error('x'), 1) as v")
     with pytest.raises(SparkRuntimeException):
         warehouse.table(PLAIN).upsert(failing)
     assert rows(warehouse.read(PLAIN)) == [("a", 1)]
@@ -132,7 +134,8 @@ def test_the_state_table_shows_each_workflows_last_cursor(warehouse):
         warehouse.cursors.save("a", {"last_loaded_id": position})
         assert warehouse.cursors.get("a") == {"last_loaded_id": position}
     warehouse.cursors.save("b", {})
-    assert rows(warehouse.cursors.as_table()) == [(1, "b", "{}"), (11, "a", '{"last_loaded_id": 10}')]
+    saved = rows(warehouse.cursors.as_table())
+    assert saved == [(1, "b", "{}"), (11, "a", '{"last_loaded_id": 10}')]
 
 
 def test_a_second_writer_cannot_replace_a_record(spark, tmp_path):

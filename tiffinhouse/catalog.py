@@ -10,12 +10,10 @@ from tiffinhouse.quality import bonus_audits, health, integrity, payloads, recon
 from tiffinhouse.queries import entry_points, reloads, scans, streams, tables
 from tiffinhouse.reports import couriers, customers, finance, history, households, orders, products
 
-_MODULES = (
-    *(entry_points, tables, reloads, scans, streams),
-    *(health, payloads, integrity, reconciliation, bonus_audits),
-    *(finance, couriers, orders, products, customers, households, history),
-    *(cancellations, ratings, demand, recommendations, segments, abuse),
-)
+_LOADS = (entry_points, tables, reloads, scans, streams)
+_CHECKS = (health, payloads, integrity, reconciliation, bonus_audits)
+_REPORTS = (finance, couriers, orders, products, customers, households, history)
+_MODELS = (cancellations, ratings, demand, recommendations, segments, abuse)
 
 
 def _is_job(member: object) -> bool:
@@ -29,7 +27,7 @@ def _is_job(member: object) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in _MODULES
+    for module in _LOADS + _CHECKS + _REPORTS + _MODELS
     for name, member in vars(module).items()
     if _is_job(member) and member.__module__ == module.__name__
 }

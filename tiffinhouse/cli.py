@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("source_dir", help="the folder of Parquet extracts")
-    command.add_argument("--output", help="a new folder for the whole result; else the top is shown")
+    command.add_argument("--output", help="a new folder for the result; without it, show the top")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
         if kind in _PARSERS:

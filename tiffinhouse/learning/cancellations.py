@@ -32,12 +32,19 @@ def predict_cancellation(
     """
     orders = current_orders(
         Sources.in_folder(spark, source_dir)["order_docs"],
-        *("order_status", "restaurant_key", "user_key", "order_ts"),
+        "order_status",
+        "restaurant_key",
+        "user_key",
+        "order_ts",
         F.round(F.log1p(F.greatest(basket_value(), F.lit(0))), 1).alias("log_value"),
         F.round(F.log1p(or_zero(F.array_size("order_items.price"))), 1).alias("log_items"),
     )
     finished = orders.where(F.col("order_status").isin(CLOSED, CANCELLED)).select(
-        *("order_key", "restaurant_key", "user_key", "log_value", "log_items"),
+        "order_key",
+        "restaurant_key",
+        "user_key",
+        "log_value",
+        "log_items",
         F.hour("order_ts").alias("hour"),
         (F.col("order_status") == CANCELLED).alias("cancelled"),
         (F.col("order_ts") < moment(holdout_start)).alias("for_training"),

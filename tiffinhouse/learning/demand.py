@@ -35,8 +35,8 @@ def forecast_daily_orders(
     )
     day, orders = F.col("forecast_date"), F.col("orders")
     by_weekday = {
-        str(weekday): or_zero(F.sum(F.when((day < first_day) & (F.weekday(day) == weekday), orders)))
-        for weekday in range(WEEK_DAYS)
+        str(n): or_zero(F.sum(F.when((day < first_day) & (F.weekday(day) == n), orders)))
+        for n in range(WEEK_DAYS)
     }
     daily, totals = materialize_measured(daily, by_weekday)
     weights = [totals[weekday] + _PRIOR_ORDERS for weekday in by_weekday]

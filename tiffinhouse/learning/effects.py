@@ -29,7 +29,7 @@ def with_key_effect(
     """Add the effect of `key` to the column `score` of the `scored` rows.
 
     The effect is one Newton step for an intercept under a normal prior: the key's residuals in
-    `training` over their weight plus `prior`. Little evidence gives little effect, and none gives 0.
+    `training` over their weight plus `prior`. An unseen key has no effect.
     """
     effect = F.sum(residual) / (F.sum(weight) + prior)
     effects = training.groupBy(key).agg(effect.alias("effect"))

@@ -11,7 +11,7 @@ from tiffinhouse.storage.scratch import materialize_measured
 def store_with_scores(
     rows: DataFrame, traits: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Store the rows, and return each trait scaled to mean 0 and variance 1; 0 if it is constant."""
+    """Store the rows, and return each trait scaled to mean 0 and variance 1, or 0 if constant."""
     moments = {
         name: F.struct(F.avg(trait).alias("mean"), F.stddev_pop(trait).alias("spread"))
         for name, trait in traits.items()

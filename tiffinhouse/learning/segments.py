@@ -12,12 +12,9 @@ from tiffinhouse.sources.extracts import Sources
 
 
 def segment_users(
-    spark: SparkSession, source_dir: str, segments: int = 5, starts: int = 2
+    spark: SparkSession, source_dir: str, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each paying customer's recency, orders and spending, and their k-means segment.
-
-    K-means can settle in a poor arrangement, so the tightest of several `starts` is kept.
-    """
+    """Each paying customer's recency, orders and spending, and their k-means segment."""
     order_docs = Sources.in_folder(spark, source_dir)["order_docs"]
     users = (
         closed_orders(order_docs, "user_key", "order_ts", basket_value().alias("value"))
@@ -40,8 +37,7 @@ def segment_users(
     if last_day is None:
         segmented = points.withColumn("segment", F.lit(0))
     else:
-        kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
-        models = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
-        segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        kmeans = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01)
+        segmented = kmeans.fit(points).transform(points)
     recency = (F.lit(last_day).cast("int") - F.col("last_day")).alias("recency_days")
     return segmented.select("user_key", recency, "orders_count", "spent", "segment")

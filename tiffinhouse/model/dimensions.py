@@ -14,7 +14,6 @@ from tiffinhouse.storage.spec import STRAY, Link
 OPEN_ENDED = "2099-12-31 00:00:00"
 
 PRODUCT_VERSION = ["product_key", "product_name", "product_price", "restaurant_key"]
-DELIVERY_DETAILS = ("address", "order_id", "courier_id", "order_ts")
 
 
 def user_dimension(users: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def product_sightings(orders: DataFrame) -> DataFrame:
 
 
 def monthly_sightings(orders: DataFrame) -> DataFrame:
-    """`product_sightings` merged by version and month. An incomplete item stays a row of its own."""
+    """`product_sightings` merged by version and month. Incomplete items stay single rows."""
     month = month_start("first_seen").alias("month_start")
     found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", "order_key", "position")).alias(STRAY)
     return (

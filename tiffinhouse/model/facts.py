@@ -9,11 +9,9 @@ from tiffinhouse.model.dimensions import with_surrogate
 from tiffinhouse.model.payments import LINE
 from tiffinhouse.model.tables import TO_PRODUCT
 from tiffinhouse.operators.constraints import IS_SOUND, check, required
-from tiffinhouse.sources.schemas import CANCELLED
+from tiffinhouse.sources.schemas import CANCELLED, DELIVERY_MEASURES
 from tiffinhouse.storage.spec import STRAY
 
-DELIVERY_MEASURES = ("rate", "sum", "tip_sum")
-
 
 def sales_facts(
     baskets: DataFrame, orders: DataFrame, products: DataFrame, payments: DataFrame
@@ -55,7 +53,7 @@ def order_lines(orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def delivery_facts(deliveries: DataFrame) -> DataFrame:
-    """One fact per row of the delivery dimension that also carries `DELIVERY_MEASURES`.
+    """One fact per row of the delivery dimension, with the measures that the row carries.
 
     Ranges are not checked here. The ledger's rules catch the months that they spoil.
     """

@@ -31,7 +31,8 @@ def payment_entries(outbox: DataFrame, *fields: str) -> DataFrame:
 
     A transaction without entries gives one row with a null `position`.
     """
-    transactions = read_events(outbox, [TRANSACTION_EVENT], "user_id", "order_id", "product_payments")
+    envelope = ("user_id", "order_id", "product_payments")
+    transactions = read_events(outbox, [TRANSACTION_EVENT], *envelope)
     entries = transactions.select(
         "event_id",
         "event_ts",

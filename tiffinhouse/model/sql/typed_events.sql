@@ -4,4 +4,4 @@ select id as event_id, event_ts, event_type, doc,
     doc->>'order_id' as order_key,
     try_cast(regexp_extract(doc->>'rank_id', '^-?\d+$') as bigint) as rank_id,
     try_cast(regexp_extract(doc->>'balance', '^-?\d+(\.\d+)?$') as decimal(14, 2)) as balance
-from (select *, case when json_valid(event_value) then event_value::json end as doc from bonus_outbox)
+from (select *, try_cast(event_value as json) as doc from bonus_outbox)

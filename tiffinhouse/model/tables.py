@@ -204,19 +204,21 @@ FCT_PRODUCT_SALES = TableSpec(
     links=(TO_ORDER, TO_PRODUCT),
 )
 
-_DELIVERY_LINKS = {
+_DELIVERY = {
     "order_key": "string",
     "courier_key": "string",
     "order_ts": TIME,
     "order_id": "bigint",
     "courier_id": "bigint",
     "timestamp_id": "bigint",
+    **schemas.pick(schemas.DELIVERY_FIELDS, *schemas.DELIVERY_MEASURES),
 }
 DM_DELIVERIES = TableSpec(
     "model",
     "dm_deliveries",
-    {"id": "bigint", "delivery_id": "string", "address": "string", **_DELIVERY_LINKS},
+    {"id": "bigint", "delivery_id": "string", "address": "string", **_DELIVERY},
     key=("id",),
+    carried=schemas.DELIVERY_MEASURES,
     links=(TO_ORDER, TO_COURIER, TO_TIME),
     audited=True,
 )
@@ -226,15 +228,7 @@ TO_DELIVERY = Link("delivery_id", "delivery_key", DM_DELIVERIES, "delivery_id")
 FCT_DELIVERIES = TableSpec(
     "model",
     "fct_deliveries",
-    {
-        "id": "bigint",
-        "delivery_key": "string",
-        "delivery_id": "bigint",
-        **_DELIVERY_LINKS,
-        "rate": "int",
-        "sum": MONEY,
-        "tip_sum": MONEY,
-    },
+    {"id": "bigint", "delivery_key": "string", "delivery_id": "bigint", **_DELIVERY},
     key=("id",),
     links=(TO_DELIVERY, TO_ORDER, TO_COURIER, TO_TIME),
     audited=True,

@@ -18,6 +18,7 @@ from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.constraints import sound
 from tiffinhouse.sources.cursor_scans import document_in_scope, id_in_scope
 from tiffinhouse.sources.extracts import Sources
+from tiffinhouse.sources.schemas import DELIVERY_DETAILS, DELIVERY_MEASURES
 from tiffinhouse.storage.spec import STRAY, TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -85,7 +86,7 @@ class DerivedModel:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return sound(facts.delivery_facts(self._linked_deliveries(*facts.DELIVERY_MEASURES)))
+        return sound(facts.delivery_facts(self._linked_deliveries(*DELIVERY_MEASURES)))
 
     @cached_property
     def settlement(self) -> DataFrame:
@@ -93,7 +94,7 @@ class DerivedModel:
 
     @cached_property
     def courier_months(self) -> DataFrame:
-        """Every courier's month with its `tier`, and the `problems` that keep it out of `ledger`."""
+        """Every courier's month, with its `tier` and any `problems` that withhold it."""
         return marts.courier_months(self.deliveries, self.couriers, self.tariff)
 
     @cached_property
@@ -118,9 +119,7 @@ class DerivedModel:
         return documents.withColumn("id", F.col("_id"))
 
     def _linked_deliveries(self, *fields: str) -> DataFrame:
-        records = current_deliveries(
-            self._sources["delivery_records"], *dimensions.DELIVERY_DETAILS, *fields
-        )
+        records = current_deliveries(self._sources["delivery_records"], *DELIVERY_DETAILS, *fields)
         staged = records.dropna(subset=["order_ts"]).withColumn("id", F.col("delivery_id"))
         times = sound(dimensions.time_dimension(self._headers)).withColumn("id", F.col("ts"))
         return dimensions.delivery_dimension(

@@ -7,12 +7,11 @@ which entry was the real one.
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # Lets executors run the two pandas functions below without having this package installed.
@@ -28,26 +27,28 @@ def batch_starts(ties: DataFrame, total: int, size: int) -> DataFrame:
     `ties` has one row per group of tied rows, with the positions of its `first` and `last` row.
     Positions run from 0 to `total` - 1. No task sees more than `STRETCH_BATCHES * size` groups.
     """
+    start = ties.sparkSession.sql("select -1L as first, -1L as last")
     # A batch that ends with a group is followed by one that must get as far as `reach`.
-    before_all = ties.sparkSession.range(-1, 0, numPartitions=1).select("id", "id")
-    steps = ties.select("first", "last").union(before_all).withColumn("reach", F.col("last") + size)
-    ends = _visited(steps, before_all.toDF("first", "last"), total, size, STRETCH_BATCHES * size)
-    return ends.select((F.col("last") + 1).alias("first")).where(F.col("first") < total)
+    steps = ties.select("first", "last").union(start).withColumn("reach", F.col("last") + size)
 
+    def shortcuts(stretch: pd.DataFrame) -> pd.DataFrame:
+        return _shortcuts(stretch, size)
 
-def _visited(steps: DataFrame, start: DataFrame, total: int, size: int, span: int) -> DataFrame:
-    def by_stretch(rows: DataFrame):
-        return rows.withColumn("stretch", F.expr(f"(first + 1) div {span}")).groupBy("stretch")
+    def batch_ends(steps: DataFrame, span: int) -> DataFrame:
+        stretches, entries = _by_stretch(steps, span), start
+        if total >= span:
+            entries = batch_ends(stretches.applyInPandas(shortcuts, _STEP), span * STRETCH_BATCHES)
+        return stretches.cogroup(_by_stretch(entries, span)).applyInPandas(_walk, _STEP)
 
-    entries = start
-    if total >= span:
-        shortcuts = by_stretch(steps).applyInPandas(partial(_shortcuts, size), _STEP)
-        entries = _visited(shortcuts, start, total, size, span * STRETCH_BATCHES)
-    entries = entries.select(F.col("first").alias("first"))
-    return by_stretch(steps).cogroup(by_stretch(entries)).applyInPandas(_walk, _STEP)
+    ends = batch_ends(steps, STRETCH_BATCHES * size)
+    return ends.selectExpr("last + 1 as first").where(F.col("first") < total)
 
 
-def _shortcuts(size: int, steps: pd.DataFrame) -> pd.DataFrame:
+def _by_stretch(rows: DataFrame, span: int) -> GroupedData:
+    return rows.withColumn("stretch", F.expr(f"(first + 1) div {span}")).groupBy("stretch")
+
+
+def _shortcuts(steps: pd.DataFrame, size: int) -> pd.DataFrame:
     """The groups at which a stretch can be entered, each with its first `reach` beyond it."""
     steps = steps.sort_values("first")
     last, reach = steps["last"].to_numpy(), steps["reach"].to_numpy()

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    ranked = [F.expr(f"struct(xxhash64({seed}, {end}) as rank, {end} as node)") for end in "ab"]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
     return ends.groupBy("node").agg(F.min("least")["node"].alias("component"))
 
@@ -44,6 +44,6 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _store(edges: DataFrame) -> tuple[DataFrame, int]:
     """The distinct edges without loops, stored to cut the lineage, and their number."""
     proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    distinct = proper.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
     stored, measured = materialize_measured(distinct, {"edges": F.count("*")})
     return stored, measured["edges"]

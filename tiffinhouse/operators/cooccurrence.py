@@ -46,7 +46,9 @@ def repeated_pairs(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
 
 def _members(baskets: DataFrame, tile_items: int) -> DataFrame:
     """The items of each distinct basket: once for the original, and once for all its copies."""
-    distinct = baskets.groupBy("items").agg(F.min("basket").alias("basket"), F.count("*").alias("n"))
+    distinct = baskets.groupBy("items").agg(
+        F.min("basket").alias("basket"), F.count("*").alias("n")
+    )
     split = distinct.withColumn("original", F.explode(F.array(F.lit(True), F.lit(False))))
     size = F.size("items")
     members = split.where(F.col("original") | (F.col("n") > 1)).select(
@@ -55,7 +57,7 @@ def _members(baskets: DataFrame, tile_items: int) -> DataFrame:
         F.floor((size - 1) / tile_items).alias("last_tile"),
         "items",
     )
-    members = members.select("rank", "copies", "last_tile", F.posexplode("items").alias("at", "item"))
+    members = members.select("*", F.posexplode("items").alias("at", "item")).drop("items")
     return members.withColumn("tile", F.floor(F.col("at") / tile_items)).drop("at")
 
 

@@ -29,11 +29,10 @@ def compare(
     A batch row updates a stored row if any value differs or, given `newest_by`, only if it is
     greater in those columns. Columns in `fixed` keep their stored value, even a null one.
     """
-    paired = stored.selectExpr(*(f"`{name}` as `_{name}`" for name in key), "struct(*) as old").join(
-        batch.selectExpr(*key, "struct(*) as new"),
-        agree((f"_{name}", name) for name in key),
-        "full_outer",
-    )
+    left = stored.selectExpr(*(f"`{name}` as `_{name}`" for name in key), "struct(*) as old")
+    right = batch.selectExpr(*key, "struct(*) as new")
+    paired = left.join(right, agree((f"_{name}", name) for name in key), "full_outer")
+
     compared = newest_by or [name for name in batch.columns if name not in fixed]
     old, new = (", ".join(f"{side}.`{name}`" for name in compared) for side in ("old", "new"))
     replaces = f"struct({new}) {'>' if newest_by else '!='} struct({old})"

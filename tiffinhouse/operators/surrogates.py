@@ -35,7 +35,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     # One row per task, which bounds both the window and the broadcast.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("start"))
+    ranges = placed.groupBy("_range").agg(
+        F.count("*").alias("size"), F.min("_place").alias("start")
+    )
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     shifts = ranges.select("_range", (rows_before - F.col("start") + first).alias("_shift"))
     return placed.join(F.broadcast(shifts), "_range").select(

@@ -2,7 +2,7 @@
 
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import staged_records
-from tiffinhouse.model.facts import DELIVERY_MEASURES, delivery_facts
+from tiffinhouse.model.facts import delivery_facts
 from tiffinhouse.model.tables import (
     DM_COURIERS,
     DM_DELIVERIES,
@@ -16,7 +16,13 @@ from tiffinhouse.model.tables import (
     TO_TIME,
 )
 from tiffinhouse.plans.increment import Increment, TableLoad
-from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, pick
+from tiffinhouse.sources.schemas import (
+    COURIER_FIELDS,
+    DELIVERY_DETAILS,
+    DELIVERY_FIELDS,
+    DELIVERY_MEASURES,
+    pick,
+)
 
 
 def load_couriers(run: Increment) -> None:
@@ -28,18 +34,14 @@ def load_couriers(run: Increment) -> None:
 def load_deliveries(run: Increment) -> None:
     # Staging's quarantine is read too: a delivery that moved there has to leave the dimension.
     staged = run.changes(STG_DELIVERIES).rows()
-    fields = pick(DELIVERY_FIELDS, *dimensions.DELIVERY_DETAILS)
+    fields = pick(DELIVERY_FIELDS, *DELIVERY_DETAILS, *DELIVERY_MEASURES)
     fresh = dimensions.delivery_keys(staged_records(staged, "delivery_id", fields))
     run.link(fresh, dimensions.delivery_dimension, TO_COURIER, TO_ORDER, TO_TIME)
 
 
 def load_delivery_facts(run: Increment) -> None:
     """A fact takes its links from the dimension, and waits in quarantine while that row does."""
-    narrow = run.narrowing("id")
-    staged = narrow(run.whole(STG_DELIVERIES).rows())
-    measures = staged_records(staged, "delivery_id", pick(DELIVERY_FIELDS, *DELIVERY_MEASURES))
-    deliveries = narrow(run.whole(DM_DELIVERIES).rows()).join(measures.drop("delivery_id"), "id")
-    run.target.replace(delivery_facts(deliveries), within=narrow)
+    run.target.upsert(delivery_facts(run.changes(DM_DELIVERIES).rows()))
 
 
 LOADS = (
@@ -47,5 +49,5 @@ LOADS = (
     TableLoad(
         DM_DELIVERIES, (STG_DELIVERIES, DM_COURIERS, DM_ORDERS, DM_TIMESTAMPS), load_deliveries
     ),
-    TableLoad(FCT_DELIVERIES, (STG_DELIVERIES, DM_DELIVERIES), load_delivery_facts),
+    TableLoad(FCT_DELIVERIES, (DM_DELIVERIES,), load_delivery_facts),
 )

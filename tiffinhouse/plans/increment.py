@@ -61,14 +61,12 @@ class Increment:
         self._changes = {x: s.since(seen[x.name]) for x, s in inputs.items()} if seen else inputs
         self._scratch = scratch
         changed = sum(changes.size for changes in self._changes.values())
-        self.recomputes_all = not seen or changed >= BULK_SHARE * max(s.size for s in inputs.values())
+        largest = max(snapshot.size for snapshot in inputs.values())
+        self.recomputes_all = not seen or changed >= BULK_SHARE * largest
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self._inputs[spec].accepted()
 
-    def whole(self, spec: TableSpec) -> Snapshot:
-        return self._inputs[spec]
-
     def changes(self, spec: TableSpec) -> Snapshot:
         """The loads of an input that this table has not taken in yet."""
         return self._changes[spec]

@@ -22,7 +22,8 @@ def register_keys(register: Table, documents: DataFrame, load_no: int) -> None:
     """
     stored = register.snapshot().accepted()
     last_id = stored.agg(F.max("id")).first()[0] or 0
-    arrivals = documents.groupBy(F.col("_id").alias("object_id")).agg(F.min("read_seq").alias("seq"))
+    keys = documents.groupBy(F.col("_id").alias("object_id"))
+    arrivals = keys.agg(F.min("read_seq").alias("seq"))
     new = arrivals.join(stored, "object_id", "left_anti")
     numbered = number_rows(new, ["seq"], "id", first=last_id + 1)
     register.upsert(numbered.withColumn("load_no", F.lit(load_no)))

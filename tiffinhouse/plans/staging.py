@@ -47,31 +47,43 @@ def stage_by_cursor(
 
     Refused rows go to quarantine and do not hold the cursor back.
     """
+    batch = store_next_batch(warehouse, sources, spec, limit)
+    return _advance(warehouse, spec.name, batch)
+
+
+def store_next_batch(
+    warehouse: Warehouse, sources: Sources, spec: TableSpec, limit: int | None = None
+) -> Batch:
+    """The first half of `stage_by_cursor`: store the batch, but leave the cursor where it is."""
     load = CURSOR_LOADS[spec]
     batch = load.scan(sources[load.source], warehouse.cursors.get(spec.name), limit)
-    return _store(warehouse, spec, batch, load.to_rows)
+    if batch.size:
+        warehouse.table(spec).upsert(load.to_rows(batch.rows))
+    return batch
 
 
 def stage_couriers(warehouse: Warehouse, sources: Sources) -> int:
     """Stage new readings of the courier list. A courier who leaves the list stays."""
     spec = tables.STG_COURIERS
     batch = next_by_read(sources["courier_records"], warehouse.cursors.get(spec.name))
-    return _store(warehouse, spec, batch, staging.courier_rows)
+    if batch.size:
+        warehouse.table(spec).upsert(staging.courier_rows(batch.rows))
+    return _advance(warehouse, spec.name, batch)
 
 
-def stage_deliveries(warehouse: Warehouse, sources: Sources, window: ApiWindow | None = None) -> int:
+def stage_deliveries(
+    warehouse: Warehouse, sources: Sources, window: ApiWindow | None = None
+) -> int:
     """Stage new delivery records; with `window`, only of the deliveries ordered within it.
 
     Each window keeps a cursor of its own, since it passes over records that another one needs.
     """
     spec = tables.STG_DELIVERIES
     workflow = f"{spec.name}_{window.start}_{window.end}" if window else spec.name
-
-    def to_rows(records: DataFrame) -> DataFrame:
-        return staging.delivery_rows(records).where(~outside(window))
-
     batch = next_by_read(sources["delivery_records"], warehouse.cursors.get(workflow))
-    return _store(warehouse, spec, batch, to_rows, workflow)
+    if batch.size:
+        warehouse.table(spec).upsert(staging.delivery_rows(batch.rows).where(~outside(window)))
+    return _advance(warehouse, workflow, batch)
 
 
 def outside(window: ApiWindow | None) -> Column:
@@ -82,15 +94,8 @@ def outside(window: ApiWindow | None) -> Column:
     return F.coalesce(elsewhere, F.lit(False))
 
 
-def _store(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    batch: Batch,
-    to_rows: Callable[[DataFrame], DataFrame],
-    workflow: str | None = None,
-) -> int:
+def _advance(warehouse: Warehouse, workflow: str, batch: Batch) -> int:
     if batch.size:
-        warehouse.table(spec).upsert(to_rows(batch.rows))
-        warehouse.cursors.save(workflow or spec.name, batch.cursor)
-    log.info("%s: read %d rows, cursor at %s", spec.name, batch.size, batch.cursor)
+        warehouse.cursors.save(workflow, batch.cursor)
+    log.info("%s: read %d rows, cursor at %s", workflow, batch.size, batch.cursor)
     return batch.size

@@ -46,8 +46,10 @@ def bonus_grant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
     promotions = read_events(outbox, [RANK_EVENT], "user_id", "rank_id").select(*_EVENT, "rank_id")
     promotions = promotions.dropna().withColumn("held", F.struct("event_ts", "event_id", "rank_id"))
-    ranked = as_of(entries, promotions, ["account_id"], "event_ts", {"held": F.max}, inclusive=False)
-    ranked = ranked.withColumn("rank_id", F.coalesce("held.rank_id", ranks.agg(F.min("id")).scalar()))
+    last = {"held": F.max}
+    ranked = as_of(entries, promotions, ["account_id"], "event_ts", last, inclusive=False)
+    first_rank = ranks.agg(F.min("id")).scalar()
+    ranked = ranked.withColumn("rank_id", F.coalesce("held.rank_id", first_rank))
 
     percents = ranks.select(F.col("id").alias("rank_id"), "bonus_percent")
     allowed = F.expr("in_money * bonus_percent * 0.01").cast(TOTAL)

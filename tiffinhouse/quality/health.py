@@ -1,4 +1,4 @@
-"""The state of a warehouse as a whole: its quarantine, its keys, and how far it lags its sources."""
+"""The state of a whole warehouse: its quarantine, its keys, and how far it lags its sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +40,16 @@ def verify_warehouse(
     Without `warehouse_dir`, a new warehouse is loaded from the extracts first.
     """
     warehouse = _loaded(spark, source_dir, warehouse_dir)
+    columns = ("table_name", "rule", "violations")
     return union_all(
-        rows.selectExpr(f"'{spec.name}' as table_name", f"'{rule}' as rule", "count(*) as violations")
+        rows.agg(F.lit(spec.name), F.lit(rule), F.count("*")).toDF(*columns)
         for spec in PUBLISHED
         for rule, rows in _violations(warehouse, spec).items()
     )
 
 
 def source_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per source that is loaded by cursor: its position in `load_cursors`, and what lies past it."""
+    """For each table and collection, its cursor in `load_cursors` and what lies past it."""
     sources = Sources.in_folder(spark, source_dir)
 
     def backlog(source: str) -> DataFrame:

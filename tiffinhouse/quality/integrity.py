@@ -27,7 +27,7 @@ def check_constraints(
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Logins of several users, users with several accounts, and orders booked or delivered twice."""
+    """Shared logins, users with several accounts, and orders booked or delivered twice."""
     sources = Sources.in_folder(spark, source_dir)
     transactions = read_events(sources["bonus_outbox"], [TRANSACTION_EVENT], "order_id")
     deliveries = current_deliveries(sources["delivery_records"], "order_id")

@@ -16,22 +16,19 @@ from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.running import running
 from tiffinhouse.sources.cursor_scans import FIRST_TIME
 from tiffinhouse.sources.extracts import API_TABLES, DOCUMENT_TABLES, Sources
-from tiffinhouse.sources.schemas import DELIVERY_FIELDS, pick
+from tiffinhouse.sources.schemas import DELIVERY_DETAILS, DELIVERY_FIELDS, DELIVERY_MEASURES, pick
 
-REQUIRED_DELIVERY_FIELDS = pick(
-    DELIVERY_FIELDS,
-    *("delivery_id", "order_id", "courier_id", "address", "order_ts", "rate", "sum", "tip_sum"),
-)
+REQUIRED_FIELDS = pick(DELIVERY_FIELDS, "delivery_id", *DELIVERY_DETAILS, *DELIVERY_MEASURES)
 
 
 def enforce_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each delivery record that is malformed, and each required field missing or unreadable."""
     records = Sources.in_folder(spark, source_dir)["delivery_records"]
-    typed = read_json(records, "payload", REQUIRED_DELIVERY_FIELDS)
-    failing = typed.where(F.greatest(*(F.col(name).isNull() for name in REQUIRED_DELIVERY_FIELDS)))
+    typed = read_json(records, "payload", REQUIRED_FIELDS)
+    failing = typed.where(F.greatest(*(F.col(name).isNull() for name in REQUIRED_FIELDS)))
 
     malformed = F.array(_finding("payload", F.lit("malformed"), F.lit(None).cast("string")))
-    by_field = F.array(*map(_field_finding, REQUIRED_DELIVERY_FIELDS))
+    by_field = F.array(*map(_field_finding, REQUIRED_FIELDS))
     findings = failing.select(
         "read_seq",
         F.col("delivery_id").alias("delivery_key"),
@@ -46,13 +43,14 @@ def enforce_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each top-level field and JSON type in the API payloads, and when it was first and last read."""
+    """Each top-level field and JSON type in the API payloads, and when it was being read."""
     records = _stacked(Sources.in_folder(spark, source_dir), API_TABLES, "*").distinct()
     members = F.col(DOCUMENT).cast("map<string, variant>")
     fields = parse_objects(records, "payload").select(
         "source_table", "read_at", F.explode(members).alias("field", "value")
     )
-    return fields.groupBy("source_table", "field", json_type(F.col("value")).alias("json_type")).agg(
+    kind = json_type(F.col("value")).alias("json_type")
+    return fields.groupBy("source_table", "field", kind).agg(
         F.count("*").alias("records"),
         F.min("read_at").alias("first_read_at"),
         F.max("read_at").alias("last_read_at"),

@@ -73,7 +73,9 @@ def unsettled_revenue(
     model = open_model(spark, source_dir, warehouse_dir)
     closed = current_orders(
         Sources.in_folder(spark, source_dir)["order_docs"],
-        *("order_status", "restaurant_key", basket_value().alias("order_value")),
+        "order_status",
+        "restaurant_key",
+        basket_value().alias("order_value"),
     ).where(F.col("order_status") == CLOSED)
     modelled = model.orders.select("order_key", F.lit(True).alias("in_model"))
     sold = model.sales.groupBy("order_key").agg(F.sum("total_sum").cast(TOTAL).alias("sold"))

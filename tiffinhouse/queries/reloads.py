@@ -15,10 +15,8 @@ from tiffinhouse.functions.money import total
 from tiffinhouse.functions.times import moment, month_start
 from tiffinhouse.model import tables
 from tiffinhouse.model.documents import current_deliveries, staged_documents
-from tiffinhouse.model.facts import DELIVERY_MEASURES
 from tiffinhouse.model.marts import RESTAURANT_DAY, ledger_month, payables
 from tiffinhouse.model.periods import QUARTER_CLOSE
-from tiffinhouse.model.staging import document_rows
 from tiffinhouse.model.views import DerivedModel
 from tiffinhouse.operators.constraints import IS_SOUND, ConstraintViolation
 from tiffinhouse.operators.joins import union_all
@@ -26,10 +24,10 @@ from tiffinhouse.operators.merge import compare
 from tiffinhouse.plans.key_registry import ORDER_NUMBERS, register_keys
 from tiffinhouse.plans.marts import rebuild_settlement_month, store_ledger_strictly
 from tiffinhouse.plans.refresh import refresh
-from tiffinhouse.plans.staging import stage_by_cursor
-from tiffinhouse.sources.cursor_scans import FIRST_TIME, LAST_TIME, next_by_time
+from tiffinhouse.plans.staging import stage_by_cursor, store_next_batch
+from tiffinhouse.sources.cursor_scans import FIRST_TIME, LAST_TIME
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.sources.schemas import DELIVERY_FIELDS, ORDER, pick
+from tiffinhouse.sources.schemas import DELIVERY_FIELDS, DELIVERY_MEASURES, ORDER, pick
 from tiffinhouse.storage.scratch import materialize
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
@@ -65,11 +63,9 @@ def replay_safe_load(
     warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
     spec = tables.STG_ORDERS
     stage_by_cursor(warehouse, sources.written_before(close), spec)
-    first = warehouse.read(spec).select(F.col("object_id"), F.col("id").alias("first_id"))
-
-    interrupted = next_by_time(sources["order_docs"], warehouse.cursors.get(spec.name))
-    warehouse.table(spec).upsert(document_rows(interrupted.rows))
+    first = warehouse.read(spec).select("object_id", F.col("id").alias("first_id"))
 
+    store_next_batch(warehouse, sources, spec)
     restarted = Warehouse(spark, warehouse.path)
     stage_by_cursor(restarted, sources, spec)
     staged = staged_documents(restarted.read(spec), pick(ORDER, "final_status"))
@@ -77,7 +73,12 @@ def replay_safe_load(
         staged.withColumnRenamed("_id", "object_id")
         .join(first, "object_id", "left")
         .select(
-            *("id", "first_id", "object_id", "update_ts", "read_seq", "final_status"),
+            "id",
+            "first_id",
+            "object_id",
+            "update_ts",
+            "read_seq",
+            "final_status",
             F.col("first_id").isNotNull().alias("in_first_run"),
             moment(restarted.cursors.get(spec.name).get(LAST_TIME, FIRST_TIME)).alias(LAST_TIME),
         )
@@ -87,7 +88,7 @@ def replay_safe_load(
 def late_parent_retry(
     spark: SparkSession, source_dir: str, close: date = QUARTER_CLOSE
 ) -> DataFrame:
-    """The orders that lacked their restaurant or user at the close, and whether they got in later."""
+    """The orders that lacked a restaurant or user at the close, and whether they got in later."""
     warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
     refresh(warehouse, sources.known_before(close), [tables.DM_ORDERS])
     waiting = (

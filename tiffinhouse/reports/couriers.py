@@ -13,11 +13,11 @@ from tiffinhouse.functions.times import (
 )
 from tiffinhouse.model import marts
 from tiffinhouse.model.documents import timed_deliveries
-from tiffinhouse.model.facts import DELIVERY_MEASURES
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.constraints import sound
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.sources.extracts import Sources
+from tiffinhouse.sources.schemas import DELIVERY_MEASURES
 from tiffinhouse.storage.scratch import materialize
 
 UNROUNDED = "decimal(18,4)"
@@ -79,7 +79,8 @@ def courier_shifts(spark: SparkSession, source_dir: str, break_minutes: int = 60
     Orders within one period of that length always share a shift, so they are merged by a plain
     aggregation. The window then sees at most one row per period, however busy the courier.
     """
-    records, pause = Sources.in_folder(spark, source_dir)["delivery_records"], break_minutes * MINUTE
+    records = Sources.in_folder(spark, source_dir)["delivery_records"]
+    pause = break_minutes * MINUTE
     spans = (
         timed_deliveries(records, "courier_id", "tip_sum")
         .dropna(subset=["courier_id"])

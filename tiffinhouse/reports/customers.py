@@ -1,4 +1,4 @@
-"""Customers: how many there are, how many come back, and where they stand in the bonus programme."""
+"""Customers: how many there are, how many come back, and their place in the bonus programme."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ def user_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """For the customers who first ordered in each month, their orders in each month since."""
     orders = closed_orders(
         Sources.in_folder(spark, source_dir)["order_docs"],
-        *("user_key", "order_ts", basket_value().alias("value")),
+        "user_key",
+        "order_ts",
+        basket_value().alias("value"),
     )
     months = orders.groupBy("user_key", month_start("order_ts").alias("month")).agg(
         F.count("*").alias("orders"), F.sum("value").alias("value")
@@ -53,7 +55,9 @@ def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         orders.withColumn("month_start", month_start("order_ts"))
         .rollup("month_start", "restaurant_key")
-        .agg(level.alias("level"), F.count("*").alias("orders_count"), users.alias("users_estimate"))
+        .agg(
+            level.alias("level"), F.count("*").alias("orders_count"), users.alias("users_estimate")
+        )
         .select("level", "restaurant_key", "month_start", "orders_count", "users_estimate")
     )
 

@@ -18,10 +18,12 @@ from tiffinhouse.storage.scratch import materialize
 def product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every name, price and restaurant under which a product was sold, numbered as first seen."""
     fields = [F.col(f"order_items.{name}").alias(name) for name in ("id", "name", "price")]
-    shown = F.array_distinct(F.arrays_zip(*fields)).alias("shown")
+    shown = F.sort_array(F.arrays_zip(*fields)).alias("shown")
+    # `array_distinct` would compare every two structs. Once sorted, only neighbours can be equal.
+    once_each = F.filter("shown", lambda item, at: ~item.eqNullSafe(F.get("shown", at + 1)))
     order_docs = Sources.in_folder(spark, source_dir)["order_docs"]
     sightings = current_orders(order_docs, "restaurant_key", shown).select(
-        F.inline("shown").alias("product_key", "product_name", "product_price"),
+        F.inline(once_each).alias("product_key", "product_name", "product_price"),
         "restaurant_key",
         "update_ts",
     )

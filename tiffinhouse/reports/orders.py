@@ -46,9 +46,14 @@ def order_details(
 
     measures = ("line_count", *SALES_AMOUNTS, "deliveries", "tip_sum")
     details = wide.select(
-        *("order_key", "order_ts", "order_status", "restaurant_name", "user_login"),
+        "order_key",
+        "order_ts",
+        "order_status",
+        "restaurant_name",
+        "user_login",
         *(or_zero(name).alias(name) for name in measures),
-        *("courier_name", "rate"),
+        "courier_name",
+        "rate",
     )
     return materialize(details, target_dir)
 
@@ -57,7 +62,9 @@ def order_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's closed, cancelled and other orders per month, and the value cancelled."""
     orders = current_orders(
         Sources.in_folder(spark, source_dir)["order_docs"],
-        *("order_status", "restaurant_key", "order_ts"),
+        "order_status",
+        "restaurant_key",
+        "order_ts",
         basket_value().alias("value"),
         F.array_contains("statuses.status", CLOSED).alias("was_closed"),
     ).dropna(subset=["restaurant_key", "order_ts"])

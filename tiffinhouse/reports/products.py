@@ -23,7 +23,9 @@ def top_products(
     model = open_model(spark, source_dir, warehouse_dir)
     group = ["restaurant_key", "month_start"]
     closed = model.orders.where(F.col("order_status") == CLOSED).select(
-        F.col("id").alias("order_id"), "restaurant_key", month_start("order_ts").alias("month_start")
+        F.col("id").alias("order_id"),
+        "restaurant_key",
+        month_start("order_ts").alias("month_start"),
     )
     products = (
         model.sales.join(closed, "order_id")

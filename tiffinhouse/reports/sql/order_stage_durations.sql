@@ -2,7 +2,8 @@
 select restaurant_key, from_status, to_status, count(*) as transitions,
     median(seconds)::double as median_seconds, max(seconds) as max_seconds
 from (
-    select restaurant_key, entry.status as from_status, lead(entry.status) over history as to_status,
+    select restaurant_key, entry.status as from_status,
+        lead(entry.status) over history as to_status,
         (epoch_us(lead(entry.dttm) over history) - epoch_us(entry.dttm)) // 1000000 as seconds
     from (
         select order_key, restaurant_key, unnest(statuses) as entry,

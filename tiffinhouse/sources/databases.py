@@ -36,7 +36,7 @@ class RelationalDatabase:
         return rows.select([F.col(name).cast(kind).alias(name) for name, kind in columns.items()])
 
     def id_ranges(self, least: int | None, greatest: int | None) -> dict[str, str]:
-        """Reader options that split the given ids over the connections; none if there are no ids."""
+        """Reader options that split the ids over the connections; none if there are no ids."""
         if least is None:
             return {}
         return {

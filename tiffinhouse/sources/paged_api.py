@@ -96,5 +96,6 @@ def capture(spark: SparkSession, api: PagedApi, log_path: str, read_at: datetime
         log = spark.read.schema(ddl(API_RECORDS)).parquet(log_path)
         first_seq = log.agg(F.coalesce(F.max("read_seq") + 1, F.lit(0))).first()[0]
     read_seq = F.col("page_offset") + F.col("position") + first_seq
-    reading = read_records(spark, api).withColumns({"read_seq": read_seq, "read_at": moment(read_at)})
+    stamps = {"read_seq": read_seq, "read_at": moment(read_at)}
+    reading = read_records(spark, api).withColumns(stamps)
     reading.select(*API_RECORDS).write.mode("append").parquet(log_path)

@@ -40,6 +40,7 @@ class TableSpec:
         newest_by: A stored row gives way only to a row that is greater in these columns. Without
             them it gives way to any row that differs.
         fixed: Columns that keep the value they were first stored with.
+        carried: Columns that are stored for the next table's load, and hidden from readers.
         generates_id: The table gives each new key an `id`, which never changes afterwards.
         audited: Each load's key and links are checked before the load becomes visible.
     """
@@ -50,6 +51,7 @@ class TableSpec:
     key: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
+    carried: tuple[str, ...] = ()
     generates_id: bool = False
     links: tuple[Link, ...] = ()
     audited: bool = False

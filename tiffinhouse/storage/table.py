@@ -106,16 +106,21 @@ class Snapshot:
         return Snapshot(self.table, self.seq, self.table.loads_between(seq, self.seq))
 
     def scan(self, states: Sequence[str]) -> DataFrame:
+        """The given parts of the loads, as they were written."""
         paths = [
             self.table.folder.path_of(f"{load.folder}/state={state}")
             for load in self.loads
             for state in states
             if getattr(load, state)
         ]
-        rows = self.table.spark.read.schema(ddl(self.table.stored_columns)).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        spark, columns = self.table.spark, self.table.stored_columns
+        if not paths:
+            nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in columns.items())
+            return spark.sql(f"select {', '.join(nulls)} limit 0")
+        return spark.read.schema(ddl(columns)).parquet(*paths)
 
     def net(self, added: Sequence[str], taken: Sequence[str]) -> DataFrame:
+        """The rows of the `added` parts that do not come up again in the `taken` ones."""
         rows = self.scan(added)
         if self.only_inserts:
             return rows

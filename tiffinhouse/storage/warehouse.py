@@ -1,6 +1,6 @@
 """A warehouse: one folder with a subfolder per layer, and the state table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +35,17 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that a table holds now; later loads do not change the result."""
-        return self.table(spec).snapshot().accepted().drop(STRAY)
+        return self.table(spec).snapshot().accepted().drop(STRAY, *spec.carried)
 
     def quarantine(self, spec: TableSpec) -> DataFrame:
         """The rows that are held back from a table, with their `problems`."""
         return self.table(spec).snapshot().held()
 
+    def create_views(self, specs: Iterable[TableSpec]) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for spec in specs:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     def _audit(self, spec: TableSpec, load: Snapshot, ranges: Mapping[str, str]) -> None:
         findings = []
         if spec.audited:
@@ -56,5 +61,6 @@ class Warehouse:
         broken = {"repeated key": duplicates(added.rows, *spec.public_key)}
         for link in spec.links:
             parents = self.read(link.parent).where(added.in_range(F.col("id"), link.surrogate))
-            broken[f"dangling {link.surrogate}"] = orphans(added.rows, link.surrogate, parents, "id")
+            dangling = orphans(added.rows, link.surrogate, parents, "id")
+            broken[f"dangling {link.surrogate}"] = dangling
         return [rows.select(F.lit(name).alias("problem")) for name, rows in broken.items()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.functions.money import MONEY, TOTAL, basket_value, or_zero
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import MINUTE, TIME, period_start
 from tiffinhouse.model.documents import current_orders, order_field
 from tiffinhouse.model.payments import read_events
@@ -174,11 +175,12 @@ BONUS_ACCOUNTS = TableSpec(
 def keep_bonus_accounts(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     """Keep each account's latest balance and rank, its distinct orders and its last activity."""
     carries = {"order_key": TRANSACTION_EVENT, "balance": BALANCE_EVENT, "rank_id": RANK_EVENT}
-    events = read_events(outbox, list(carries.values()), "user_id", "order_id", "balance", "rank_id")
+    fields = ("user_id", "order_id", "balance", "rank_id")
+    events = read_events(outbox, list(carries.values()), *fields)
     events = events.dropna(subset=["account_id", "event_ts"]).withColumns(
         {name: F.when(F.col("event_type") == kind, F.col(name)) for name, kind in carries.items()}
     )
-    sets = F.when(F.col("balance").isNotNull(), "balance").when(F.col("rank_id").isNotNull(), "rank")
+    sets = F.when(present("balance"), "balance").when(present("rank_id"), "rank")
     events = events.withColumn("sets", sets).select(*ACCOUNT_EVENTS.columns)
 
     def store(batch: DataFrame) -> None:

@@ -17,7 +17,8 @@ def for_each_batch(
     tagged = union_all(s.withColumn("_stream", F.lit(n)) for n, s in enumerate(streams))
 
     def split_and_store(batch: DataFrame, _batch_id: int) -> None:
-        store(*(batch.where(F.col("_stream") == n).select(s.columns) for n, s in enumerate(streams)))
+        parts = [batch.where(f"_stream = {n}").select(s.columns) for n, s in enumerate(streams)]
+        store(*parts)
 
     checkpoint = f"{warehouse.path}/state/streams/{job}"
     return tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split_and_store)
