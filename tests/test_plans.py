@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.catalog import JOBS
 from tiffinhouse.model.views import DerivedModel
 from tiffinhouse.operators.joins import lookup
+from tiffinhouse.operators.running import running
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.scope import Scope
 from tiffinhouse.storage.scratch import materialize, scratch_path
@@ -65,6 +66,12 @@ def test_json_is_parsed_once_however_many_fields_are_filtered(spark, folder):
     assert plan(JOBS["courier_shifts"](spark, folder)).count("parseJson") == 1
 
 
+def test_a_running_total_scans_its_input_once(spark, folder, without_broadcasts):
+    events = Sources.in_folder(spark, folder)["bonus_outbox"]
+    totals = running(events, ["event_type"], "event_ts", {"id": F.sum})
+    assert final_plan(totals).count("FileScan") == 1
+
+
 def test_a_scan_reads_only_the_nested_fields_that_are_used(spark, folder):
     (read,) = re.findall("ReadSchema: (.*)", plan(JOBS["order_outcomes"](spark, folder)))
     assert "order_items:array<struct<price:decimal(14,2),quantity:int>>" in read

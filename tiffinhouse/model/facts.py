@@ -16,14 +16,18 @@ from tiffinhouse.storage.spec import STRAY
 def sales_facts(
     baskets: DataFrame, orders: DataFrame, products: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """One fact per product of each order that is in the model and not cancelled.
+    """The `booked_lines` of the orders that are in the model and not cancelled."""
+    standing = orders.where(F.col("order_status") != CANCELLED).select("id")
+    return booked_lines(baskets.join(standing, "id", "left_semi"), products, payments)
+
 
-    `baskets` holds the orders' `order_items`. Of a product listed twice, the last complete item
-    counts. An item that the bonus system has not booked, or whose product is not in the catalogue,
-    gives no row. An incomplete item gives a row of its own, with its `problems`.
+def booked_lines(baskets: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order and product that has both an item in `order_items` and a payment.
+
+    Of a product listed twice, the last complete item counts. An item whose product is not in the
+    catalogue gives no row. An incomplete item gives a row of its own, with its `problems`.
     """
-    standing = orders.where(F.col("order_status") != CANCELLED).select("id")
-    lines = order_lines(baskets.join(standing, "id", "left_semi"), "id as order_id", "order_key")
+    lines = order_lines(baskets, "id as order_id", "order_key")
     lines = lines.join(payments.select(*LINE, "bonus_payment", "bonus_grant"), LINE, "left")
     facts = (
         with_surrogate(lines, TO_PRODUCT, products)

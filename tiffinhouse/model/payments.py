@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import DOCUMENT, read_fields, read_json
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.model.staging import event_rows
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS, check, required, sound
 from tiffinhouse.operators.versions import latest
@@ -33,12 +34,12 @@ def payment_entries(outbox: DataFrame, *fields: str) -> DataFrame:
     """
     envelope = ("user_id", "order_id", "product_payments")
     transactions = read_events(outbox, [TRANSACTION_EVENT], *envelope)
-    entries = transactions.select(
+    entries = transactions.withColumn("well_formed", present(DOCUMENT)).select(
         "event_id",
         "event_ts",
         "account_id",
         "order_key",
-        F.col(DOCUMENT).isNotNull().alias("well_formed"),
+        "well_formed",
         F.posexplode_outer("product_payments").alias("position", "entry"),
     )
     typed = read_fields(entries, "entry", pick(PAYMENT_FIELDS, *fields))

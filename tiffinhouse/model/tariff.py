@@ -38,6 +38,7 @@ class Tariff:
         return F.element_at(F.array(*map(value, self.tiers)), number)
 
 
+# The terms in force: the fee, the share of tips passed on, and the four pay tiers.
 STANDARD = Tariff(
     fee_share=Decimal("0.25"),
     tip_share=Decimal("0.95"),

@@ -75,10 +75,14 @@ class DerivedModel:
 
     @cached_property
     def sales(self) -> DataFrame:
-        payments = effective_payments(self._sources["bonus_outbox"])
-        sold = facts.sales_facts(self._baskets, self.orders, self.products, payments)
+        sold = facts.sales_facts(self._baskets, self.orders, self.products, self._payments)
         return sound(sold).drop(STRAY)
 
+    @cached_property
+    def booked_lines(self) -> DataFrame:
+        """`sales`, and perhaps lines of other orders. Cheaper where orders are joined anyway."""
+        return sound(facts.booked_lines(self._baskets, self.products, self._payments)).drop(STRAY)
+
     @cached_property
     def checked_deliveries(self) -> DataFrame:
         """Every staged delivery, with the `problems` that keep it out of the dimension."""
@@ -90,7 +94,7 @@ class DerivedModel:
 
     @cached_property
     def settlement(self) -> DataFrame:
-        return marts.restaurant_days(self.sales, self.orders, self.restaurants, self.tariff)
+        return marts.restaurant_days(self.booked_lines, self.orders, self.restaurants, self.tariff)
 
     @cached_property
     def courier_months(self) -> DataFrame:
@@ -110,6 +114,10 @@ class DerivedModel:
         """Kept apart from the headers, so that the items do not travel through their joins."""
         return self._orders("restaurant_key", "order_items")
 
+    @cached_property
+    def _payments(self) -> DataFrame:
+        return effective_payments(self._sources["bonus_outbox"])
+
     def _orders(self, *columns: str) -> DataFrame:
         orders = current_orders(self._sources["order_docs"].where(document_in_scope()), *columns)
         return orders.withColumn("id", F.col("order_key"))
@@ -143,6 +151,7 @@ class StoredModel:
     products = _stored(tables.DM_PRODUCTS)
     orders = _stored(tables.DM_ORDERS)
     sales = _stored(tables.FCT_PRODUCT_SALES)
+    booked_lines = _stored(tables.FCT_PRODUCT_SALES)
     deliveries = _stored(tables.FCT_DELIVERIES)
     settlement = _stored(tables.SETTLEMENT_REPORT)
     ledger = _stored(tables.COURIER_LEDGER)

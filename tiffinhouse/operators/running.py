@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import MINUTE, period_number, plus_seconds
 from tiffinhouse.operators.joins import lookup, union_all
 
@@ -30,11 +31,13 @@ def running(
     """One row per `key` and instant, with each aggregate over the key's rows up to that instant.
 
     Without `inclusive`, the instant's own rows are left out. `backwards` aggregates the later rows
-    instead of the earlier ones. An aggregate over no rows is null. Keys and times must not be null.
+    instead of the earlier ones. An aggregate over no rows is null. Null keys and times are skipped.
     """
     direction = F.desc if backwards else F.asc
-    instants = rows.groupBy(*key, time).agg(*_apply(aggregates))
-    instants = instants.withColumn("_period", period_number(time, MINUTE))
+    # Both sides of the join below share one shuffle of these. They would not if the join added
+    # null checks to one side, so keys and periods are known not to be null from the start.
+    instants = rows.where(present(*key, time)).groupBy(*key, time).agg(*_apply(aggregates))
+    instants = instants.withColumn("_period", F.coalesce(period_number(time, MINUTE), F.lit(0)))
 
     before = Window.partitionBy(*key).orderBy(direction("_period"))
     before = before.rowsBetween(Window.unboundedPreceding, -1)

@@ -63,7 +63,7 @@ def rebuild_settlement_month(warehouse: Warehouse, model: Model, month: date) ->
     first_day = F.lit(month.replace(day=1))
     in_month = F.col("settlement_date").between(first_day, F.last_day(first_day))
     orders = marts.with_settlement_date(model.orders).where(in_month)
-    days = marts.restaurant_days(model.sales, orders, model.restaurants, model.tariff)
+    days = marts.restaurant_days(model.booked_lines, orders, model.restaurants, model.tariff)
     warehouse.table(SETTLEMENT_REPORT).replace(days, within=lambda stored: stored.where(in_month))
 
 

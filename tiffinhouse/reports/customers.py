@@ -74,7 +74,7 @@ def bonus_rank_standing(
     """The rank that each account's user has earned by paying in money, and the way to the next."""
     model = open_model(spark, source_dir, warehouse_dir)
     spending = (
-        settled_orders(model.sales, model.orders)
+        settled_orders(model.booked_lines, model.orders)
         .groupBy("user_key")
         .agg(total(F.col("total_sum") - F.col("bonus_payment")).alias("paid"))
     )

@@ -28,7 +28,7 @@ def top_products(
         month_start("order_ts").alias("month_start"),
     )
     products = (
-        model.sales.join(closed, "order_id")
+        model.booked_lines.join(closed, "order_id")
         .groupBy(*group, "product_key")
         .agg(total("total_sum").alias("revenue"), F.sum("count").alias("units"))
     )
