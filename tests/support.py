@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tiffinhouse.session import build_session
 from tiffinhouse.sources.schemas import TABLES
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.storage.cursors import Cursors
+from tiffinhouse.storage.spec import TableSpec, ddl
 
 NOON = "2023-01-10 12:00:00"
 _sequence = itertools.count(1)
@@ -99,6 +100,19 @@ def read_source(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stop_before_cursor(monkeypatch, spec: TableSpec) -> None:
+    """Make the table's next load raise `InterruptedError` between its data and its cursor."""
+    save = Cursors.save
+
+    def stop_once(self, workflow, settings):
+        if workflow == spec.name:
+            monkeypatch.setattr(Cursors, "save", save)
+            raise InterruptedError
+        save(self, workflow, settings)
+
+    monkeypatch.setattr(Cursors, "save", stop_once)
+
+
 def frame(spark: SparkSession, schema: str, values: list[tuple]) -> DataFrame:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in values]

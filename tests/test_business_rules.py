@@ -167,6 +167,13 @@ def test_other_terms_give_other_pay(example):
     assert rows(model.settlement, "order_processing_fee", "restaurant_reward_sum")[1] == (37, 213)
 
 
+def test_a_rebuild_applies_new_terms_to_stored_rows(example, warehouse):
+    refresh(warehouse, example, [tables.SETTLEMENT_REPORT])
+    cheaper = replace(STANDARD, fee_share=Decimal("0.1"))
+    refresh(warehouse, example, [tables.SETTLEMENT_REPORT], tariff=cheaper, rebuild=True)
+    assert rows(warehouse.read(tables.SETTLEMENT_REPORT), "order_processing_fee") == [(20,), (37,)]
+
+
 def test_repeats_replace_each_other_and_unusable_ones_replace_nothing(spark, extracts, warehouse):
     items = [item("p1", 1, 10), item("p1", 2, 20), item("p1", None, 30), None]
     items += [item("p2", 2_000_000_000, 1_000_000), item("p3", 1, 5, name=None)]

@@ -14,6 +14,7 @@ from tests.support import (
     restaurant,
     rows,
     run_sql,
+    stop_before_cursor,
     transaction,
     user,
 )
@@ -156,6 +157,17 @@ def test_changes_reach_the_ledger(warehouse, grow):
     assert paid() == []
 
 
+def test_a_change_that_is_undone_before_a_stopped_load_is_rerun(warehouse, grow, monkeypatch):
+    grow(tables.DM_ORDERS, restaurant_docs=[restaurant("r1")], order_docs=[order("o1")])
+    stop_before_cursor(monkeypatch, tables.DM_ORDERS)
+    with pytest.raises(InterruptedError):
+        grow(tables.DM_ORDERS, user_docs=[user("u1")])
+    assert rows(warehouse.read(tables.DM_ORDERS), "order_key") == [("o1",)]
+
+    grow(tables.DM_ORDERS, user_docs=[user("u1", "2023-02-01", login=None)])
+    assert rows(warehouse.read(tables.DM_ORDERS)) == []
+
+
 def test_verify_finds_a_parent_that_was_removed_by_hand(spark, warehouse, grow, empty_dir):
     parents = {"restaurant_docs": [restaurant("r1")], "user_docs": [user("u1")]}
     grow(tables.DM_ORDERS, order_docs=[order("o1"), order("o2")], **parents)

@@ -11,12 +11,24 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader
 
-from tests.support import at, frame, rows
+from tests.support import (
+    at,
+    courier,
+    delivery,
+    frame,
+    item,
+    order,
+    restaurant,
+    rows,
+    transaction,
+    user,
+)
 from tiffinhouse.model import tables
+from tiffinhouse.plans.live import SourceSystems, live_sources, poll_courier_system
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.queries.imports import deliveries_in_api, orders_in_dump
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase
+from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase, as_read_log
 from tiffinhouse.sources.dumps import import_dump
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.paged_api import HttpEndpoint, PagedApi, capture, read_records
@@ -29,8 +41,10 @@ def serving(records: list, faulty_pages: dict[int, str | None] | None = None):
 
     def fetch(parameters):
         assert (parameters["sort"], parameters["sort_direction"]) == ("id", "asc")
-        offset = parameters["offset"]
-        page = json.dumps(records[offset : offset + parameters["limit"]])
+        offset, asked = parameters["offset"], records
+        if "from" in parameters:
+            asked = [r for r in records if parameters["from"] <= r["order_ts"] < parameters["to"]]
+        page = json.dumps(asked[offset : offset + parameters["limit"]])
         page = (faulty_pages or {}).get(offset, page)
         if page is None:
             raise ConnectionError
@@ -39,6 +53,11 @@ def serving(records: list, faulty_pages: dict[int, str | None] | None = None):
     return fetch
 
 
+def ask_spark_instead(database, spark, **options):
+    """Stands in for a JDBC connection."""
+    return spark.sql(options.get("query") or f"select * from {options['dbtable']}")
+
+
 @pytest.mark.parametrize(("count", "readers"), [(0, 2), (50, 1), (120, 8), (200, 2), (620, 3)])
 def test_every_record_is_read_exactly_once(spark, count, readers):
     records = [{"delivery_id": f"d{n:03}", "sum": n + 0.005} for n in range(count)]
@@ -123,12 +142,45 @@ def test_a_live_collection_is_staged_by_cursor(spark, warehouse, empty_dir, monk
     assert rows(warehouse.read(tables.DM_USERS), "user_login") == [("kim",), ("new",)]
 
 
+def test_the_marts_are_filled_from_the_three_systems(spark, warehouse, extracts, monkeypatch):
+    held = Sources.in_folder(
+        spark,
+        extracts(
+            restaurant_docs=[restaurant("r1")],
+            user_docs=[user("u1")],
+            order_docs=[order("o1", items=[item("p1", 2, 100)])],
+            bonus_outbox=[transaction("o1", p1=(20, 9))],
+        ),
+    )
+    for name in ("ranks", "users", "outbox"):
+        held[f"bonus_{name}"].createOrReplaceTempView(name)
+
+    def read_collection(self, spark, collection, fields):
+        return as_read_log(held[f"{collection.removesuffix('s')}_docs"].select(*fields))
+
+    monkeypatch.setattr(RelationalDatabase, "_load", ask_spark_instead)
+    monkeypatch.setattr(DocumentDatabase, "read", read_collection)
+    listed, ride = (json.loads(record["payload"]) for record in (courier("c1"), delivery("d1")))
+    systems = SourceSystems(
+        RelationalDatabase("jdbc:none"),
+        DocumentDatabase("mongodb://orders.invalid", "shop"),
+        couriers=PagedApi(serving([listed]), readers=1),
+        deliveries=PagedApi(serving([ride]), readers=1),
+    )
+
+    for monday, paid in [("2023-01-09", []), ("2023-01-16", [(Decimal("209.50"),)])]:
+        poll_courier_system(warehouse, systems, at(monday))
+        refresh(warehouse, live_sources(warehouse, systems))
+        assert rows(warehouse.read(tables.SETTLEMENT_REPORT), "restaurant_reward_sum") == [(130,)]
+        assert rows(warehouse.read(tables.COURIER_LEDGER), "courier_reward_sum") == paid
+
+
 def test_a_table_is_read_in_ranges_of_its_new_ids(spark, monkeypatch):
     requests = []
 
     def load(self, spark, **options):
         requests.append(options)
-        return spark.sql(options.get("query") or f"select * from {options['dbtable']}")
+        return ask_spark_instead(self, spark, **options)
 
     monkeypatch.setattr(RelationalDatabase, "_load", load)
     table = "(select int(id) as id, 'u' as order_user_id from range(10))"

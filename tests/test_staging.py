@@ -7,14 +7,13 @@ from functools import partial
 
 import pytest
 
-from tests.support import at, courier, delivery, read_source, rows, user
+from tests.support import at, courier, delivery, read_source, rows, stop_before_cursor, user
 from tiffinhouse.model import tables
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.plans.staging import stage_by_cursor
 from tiffinhouse.queries.entry_points import load_delivery_system
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.cursors import Cursors
 from tiffinhouse.storage.warehouse import Warehouse
 
 
@@ -57,20 +56,12 @@ def test_a_document_that_arrives_behind_the_cursor_is_still_loaded(warehouse, so
 
 def test_a_stop_before_the_cursor_heals_without_a_second_write(warehouse, sources, monkeypatch):
     given = sources(user_docs=[user("a"), user("b")])
-    save = Cursors.save
     for stopped in (tables.STG_USERS, tables.DM_USERS):
-
-        def save_or_stop(self, workflow, settings, stopped=stopped):
-            if workflow == stopped.name:
-                raise InterruptedError
-            save(self, workflow, settings)
-
-        monkeypatch.setattr(Cursors, "save", save_or_stop)
+        stop_before_cursor(monkeypatch, stopped)
         with pytest.raises(InterruptedError):
             refresh(warehouse, given, [tables.DM_USERS])
     written = rows(warehouse.read(tables.DM_USERS))
 
-    monkeypatch.undo()
     refresh(warehouse, given, [tables.DM_USERS])
     assert len(written) == 2 and rows(warehouse.read(tables.DM_USERS)) == written
     for spec in (tables.STG_USERS, tables.DM_USERS):

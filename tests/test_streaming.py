@@ -6,8 +6,7 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, order, rows, transaction
-from tiffinhouse.storage.cursors import Cursors
+from tests.support import at, order, rows, stop_before_cursor, transaction
 from tiffinhouse.streaming import monitors
 from tiffinhouse.streaming.files import catch_up, read_stream
 
@@ -50,8 +49,8 @@ def test_a_micro_batch_that_is_replayed_after_a_failure_counts_once(warehouse, l
     catch_up(monitors.keep_order_intake(warehouse, land("order_docs", order("o1"))))
     stream = land("order_docs", order("o1", status="CANCELLED"), order("o2"))
 
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.delattr(Cursors, "save")
+    stop_before_cursor(monkeypatch, monitors.ORDER_INTAKE)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
         catch_up(monitors.keep_order_intake(warehouse, stream))
     catch_up(monitors.keep_order_intake(warehouse, stream))
     counts = rows(warehouse.read(monitors.ORDER_INTAKE), "orders_count", "cancelled_orders")

@@ -31,10 +31,10 @@ class TableLoad:
     inputs: tuple[TableSpec, ...]
     write: Callable[["Increment"], None]
 
-    def run(self, warehouse: Warehouse, tariff: Tariff = STANDARD) -> None:
-        """Write the data, then the cursor. Starts no Spark job if no input has changed."""
+    def run(self, warehouse: Warehouse, tariff: Tariff = STANDARD, rebuild: bool = False) -> None:
+        """Write the data, then the cursor. Without `rebuild`, unchanged inputs start no job."""
         inputs = {spec: warehouse.table(spec).snapshot() for spec in self.inputs}
-        seen = warehouse.cursors.get(self.table.name)
+        seen = {} if rebuild else warehouse.cursors.get(self.table.name)
         reached = {spec.name: snapshot.seq for spec, snapshot in inputs.items()}
         if reached == seen:
             return

@@ -26,17 +26,20 @@ def refresh(
     limit: int | None = None,
     window: ApiWindow | None = None,
     tariff: Tariff = STANDARD,
+    rebuild: bool = False,
 ) -> dict[TableSpec, int]:
     """Load `tables`, and all that they are built from, starting at the sources.
 
     `limit` caps what is read from each table and collection, and `window` selects deliveries.
+    `rebuild` recomputes the model and the marts from all of staging, as a new `tariff` calls for.
+
     Returns the number of rows that each staging load read. After a failure, call it again: each
     table resumes from its own cursor.
     """
 
     def load(spec: TableSpec) -> int | None:
         if spec in LOADS:
-            return LOADS[spec].run(warehouse, tariff)
+            return LOADS[spec].run(warehouse, tariff, rebuild)
         if spec is STG_COURIERS:
             return staging.stage_couriers(warehouse, sources)
         if spec is STG_DELIVERIES:

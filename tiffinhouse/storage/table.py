@@ -23,7 +23,10 @@ from tiffinhouse.storage.scope import Scope, range_measures
 from tiffinhouse.storage.scratch import temporary_path
 from tiffinhouse.storage.spec import TableSpec, ddl
 
+# The load that added a row and, where a row is taken away, the load that does so.
 LOAD_SEQ = "load_seq"
+TAKEN_SEQ = "taken_seq"
+_BOOKKEEPING = {PROBLEMS: "string", LOAD_SEQ: "bigint", TAKEN_SEQ: "bigint"}
 
 # The parts of a load. `retired` rows leave the table, and `released` rows leave its quarantine.
 ACCEPTED, HELD, RETIRED, RELEASED = STATES = ("accepted", "held", "retired", "released")
@@ -91,11 +94,14 @@ class Snapshot:
         return self.scan(STATES)
 
     def moved(self, column: str) -> DataFrame:
-        """The pairs of `id` and `column` that entered the table or left it, and stayed so."""
-        entered = self.scan([ACCEPTED]).select("id", column, F.lit(1).alias("sign"))
-        left = self.scan([RETIRED]).select("id", column, F.lit(-1).alias("sign"))
-        balance = entered.union(left).groupBy("id", column).agg(F.sum("sign").alias("sign"))
-        return balance.where(F.col("sign") != 0).drop("sign")
+        """The pairs of `id` and `column` that entered or left the table in any of these loads.
+
+        A pair that came and went again counts, since a stopped load may have acted on it.
+        """
+        entered = self.scan([ACCEPTED]).select("id", column, LOAD_SEQ)
+        left = self.scan([RETIRED]).select("id", column, TAKEN_SEQ)
+        sides = entered.union(left).groupBy("id", column, LOAD_SEQ).count()
+        return sides.where(F.col("count") == 1).select("id", column)
 
     def superseded(self) -> DataFrame:
         """The rows that these loads updated or removed, as they were before."""
@@ -121,7 +127,7 @@ class Snapshot:
 
     def net(self, added: Sequence[str], taken: Sequence[str]) -> DataFrame:
         """The rows of the `added` parts that do not come up again in the `taken` ones."""
-        rows = self.scan(added)
+        rows = self.scan(added).drop(TAKEN_SEQ)
         if self.only_inserts:
             return rows
         version = [*self.table.spec.key, LOAD_SEQ]
@@ -147,7 +153,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        self.stored_columns = {**spec.columns, PROBLEMS: "string", LOAD_SEQ: "bigint"}
+        self.stored_columns = {**spec.columns, **_BOOKKEEPING}
         self._receipts = Journal(spark, self.folder.path_of("_receipts"))
         self._audit = audit
 
@@ -258,7 +264,8 @@ class Table:
         both = F.array(F.col("new").withField(LOAD_SEQ, load_seq), "old")
         sides = pairs.where(F.col("action").isin(*actions)).select(F.posexplode(both))
         rows = sides.where("col is not null").select("pos", "col.*")
-        return rows.withColumn("state", _state("pos = 0")).drop("pos")
+        taken_seq = F.when(F.col("pos") == 1, load_seq)
+        return rows.withColumns({TAKEN_SEQ: taken_seq, "state": _state("pos = 0")}).drop("pos")
 
     def _write(self, rows: DataFrame, seq: int) -> tuple[Load, dict[str, str]]:
         """Write all parts of a load in one job. Also returns the ranges of its id columns."""
