@@ -6,7 +6,7 @@ import pytest
 from tests.dirty_sources import dirty_tables
 from tests.support import start_spark, write_sources
 from tiffinhouse.plans import increment
-from tiffinhouse.storage import table
+from tiffinhouse.storage import scope, table
 from tiffinhouse.storage.warehouse import Warehouse
 
 
@@ -47,4 +47,5 @@ def as_if_large(monkeypatch):
     """Makes small tables take the paths meant for large ones: narrowing and compaction."""
     monkeypatch.setattr(table, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(table, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(scope, "LARGE_BATCH_ROWS", 20)
     monkeypatch.setattr(increment, "BULK_SHARE", 1e9)

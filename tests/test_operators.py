@@ -15,6 +15,7 @@ from tiffinhouse.operators.components import connected_components
 from tiffinhouse.operators.constraints import IS_SOUND, check, duplicates, orphans, required
 from tiffinhouse.operators.cooccurrence import repeated_pairs
 from tiffinhouse.operators.joins import lookup
+from tiffinhouse.operators.membership import probably_among
 from tiffinhouse.operators.merge import compare
 from tiffinhouse.operators.quantiles import median_summary
 from tiffinhouse.operators.running import as_of, following
@@ -49,6 +50,14 @@ def test_lookup_never_matches_null_keys(spark):
     assert rows(lookup(children, parent, "k")) == [(None, None), (1, "one"), (2, None)]
 
 
+def test_probably_among_loses_no_match_and_few_others_get_through(spark):
+    table = spark.range(2_000_000).selectExpr("id", "nullif(string(id), '0') as k")
+    keys = table.where("id < 1000000").selectExpr("k as wanted")
+    kept = probably_among(table, keys, {"k": "wanted"})
+    matches, others = kept.selectExpr("count_if(id < 1000000)", "count_if(id >= 1000000)").first()
+    assert matches == 1_000_000 and others < 1000
+
+
 def test_check_names_every_broken_rule_and_lets_null_pass(spark):
     source = frame(spark, "a int, b int", [(1, 1), (None, -1), (2, None), (99, 5), (99, -5)])
     checked = check(source, required("a") | {"negative b": "b >= 0"})

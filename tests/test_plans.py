@@ -14,7 +14,8 @@ from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import running
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.scope import Scope
-from tiffinhouse.storage.scratch import materialize, scratch_path
+from tiffinhouse.storage.scratch import scratch_path
+from tiffinhouse.storage.spec import TableSpec
 
 
 def plan(rows: DataFrame, mode: str = "formatted") -> str:
@@ -86,9 +87,13 @@ def test_both_bounds_of_a_batch_reach_the_scan(spark, folder, job, column):
     assert f"GreaterThan({column}," in pushed and f"LessThanOrEqual({column}," in pushed
 
 
-def test_narrowing_pushes_the_key_range_down_and_shuffles_no_table_rows(spark):
-    table = materialize(spark.range(1000).selectExpr("id", "string(id) as body"))
+def test_narrowing_reaches_the_scans_and_comes_before_retired_rows_are_removed(spark, warehouse):
+    table = warehouse.table(TableSpec("test", "wide", {"id": "bigint", "body": "string"}, ("id",)))
+    for version in ("old", "new"):
+        table.upsert(spark.range(1000).withColumn("body", F.lit(version)))
     scope = Scope.store(spark.range(990, 995), ["id"], scratch_path(spark, "test"))
-    text = plan(scope.narrow(table, "id"))
-    assert "And(GreaterThanOrEqual(id,990),LessThanOrEqual(id,994))" in text
-    assert "BroadcastHashJoin LeftSemi" in text
+    narrowed = table.snapshot().accepted(scope.matching("id"))
+
+    assert plan(narrowed).count("And(GreaterThanOrEqual(id,990),LessThanOrEqual(id,994))") == 2
+    joins = re.findall(r"BroadcastHashJoin .* (Left\w+)", plan(narrowed, "simple"))
+    assert joins == ["LeftAnti", "LeftSemi", "LeftSemi"]

@@ -59,7 +59,7 @@ PARSED_ORDERS = TableSpec(
         "update_ts": TIME,
         "read_seq": "bigint",
     },
-    key=("id",),
+    key=("order_key",),
     newest_by=("update_ts", "read_seq"),
 )
 PARSED_PAYMENTS = TableSpec(

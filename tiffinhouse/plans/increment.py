@@ -9,11 +9,13 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.storage.scope import Scope
+from tiffinhouse.storage.scope import Scope, Selection, everything
 from tiffinhouse.storage.scratch import temporary_path
 from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.storage.table import Snapshot
@@ -64,8 +66,8 @@ class Increment:
         largest = max(snapshot.size for snapshot in inputs.values())
         self.recomputes_all = not seen or changed >= BULK_SHARE * largest
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self._inputs[spec].accepted()
+    def read(self, spec: TableSpec, within: Selection = everything) -> DataFrame:
+        return self._inputs[spec].accepted(within)
 
     def changes(self, spec: TableSpec) -> Snapshot:
         """The loads of an input that this table has not taken in yet."""
@@ -76,18 +78,36 @@ class Increment:
         path = temporary_path(self.target.spark, self.target.spec.name)
         return Scope.store(rows, columns, self._scratch.enter_context(path))
 
-    def narrowing(
+    def affected(
         self, *key: str, changed: Callable[["Increment"], list[DataFrame]] | None = None
-    ) -> Callable[[DataFrame], DataFrame]:
-        """A filter for the rows that this run has to recompute.
+    ) -> Selection:
+        """Selects the rows that this run has to recompute.
 
         They share their `key` with a row that an input gained or lost, or with one of `changed`.
         """
         if self.recomputes_all:
-            return lambda rows: rows
+            return everything
         parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
         keys = union_all(rows.select(*key) for rows in parts).distinct()
-        return self.scope(keys, *key).filter_on(*key)
+        return self.scope(keys, *key).matching(*key)
+
+    def in_changed_months(
+        self, spec: TableSpec, time: str, *key: str
+    ) -> tuple[DataFrame, Selection]:
+        """An input's rows that share `key` and the month of `time` with a row it gained or lost.
+
+        Also returns what selects the same groups from a table with `key` and `month_start`.
+        """
+        if self.recomputes_all:
+            return self.read(spec), everything
+        month, group = month_start(time).alias("month_start"), (*key, "month_start")
+        changed = self.changes(spec).touched().select(*key, month).dropna().distinct()
+        months = self.scope(changed, *group)
+        same_group = months.matching(*group)
+        # Unlike a bound on its month, a bound on the time itself lets the scan skip older files.
+        recent = F.col(time) >= months.bound("least", "month_start")
+        rows = self.read(spec, lambda part: same_group(part.where(recent).select("*", month)))
+        return rows, same_group
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
         """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
@@ -96,8 +116,8 @@ class Increment:
             rows = _prefer(fresh, [stored.rows()] if stored.loads else [])
             return self.target.replace(resolve(rows, *(self.read(x.parent) for x in links)))
         rows = self.scope(_prefer(fresh, self._retries(links)), "id", *(x.key for x in links))
-        parents = [rows.narrow(self.read(x.parent), **{x.parent_key: x.key}) for x in links]
-        return self.target.replace(resolve(rows.rows, *parents), within=rows.filter_on("id"))
+        parents = [self.read(x.parent, rows.matching(**{x.parent_key: x.key})) for x in links]
+        return self.target.replace(resolve(rows.rows, *parents), within=rows.matching("id"))
 
     def _retries(self, links: Sequence[Link]) -> list[DataFrame]:
         """The target's rows that have to be linked again.
@@ -114,7 +134,7 @@ class Increment:
             retries.append(lookup(stored.held(), moved.drop("id").distinct(), link.key, how="semi"))
             if not changes.only_inserts:
                 disturbed = moved.join(changes.superseded(), "id", "semi")
-                retries.append(self.scope(disturbed, link.key).narrow(stored.accepted(), link.key))
+                retries.append(stored.accepted(self.scope(disturbed, link.key).matching(link.key)))
         return retries
 
 

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.times import month_start
 from tiffinhouse.model import marts
 from tiffinhouse.model.tables import (
     COURIER_LEDGER,
@@ -28,26 +27,23 @@ from tiffinhouse.storage.warehouse import Warehouse
 
 
 def load_settlement(run: Increment) -> None:
-    orders, sales = marts.with_settlement_date(run.read(DM_ORDERS)), run.read(FCT_PRODUCT_SALES)
-    narrow = run.narrowing(*marts.RESTAURANT_DAY, changed=_changed_restaurant_days)
-    if not run.recomputes_all:
-        affected = run.scope(narrow(orders), "id")
-        orders, sales = affected.rows, affected.narrow(sales, order_id="id")
-    days = marts.restaurant_days(sales, orders, run.read(DM_RESTAURANTS), run.tariff)
-    run.target.replace(days, within=narrow)
+    days = run.affected(*marts.RESTAURANT_DAY, changed=_changed_restaurant_days)
+    orders = run.read(DM_ORDERS, lambda rows: days(marts.with_settlement_date(rows)))
+    if run.recomputes_all:
+        sales = run.read(FCT_PRODUCT_SALES)
+    else:
+        scope = run.scope(orders, "id")
+        orders, sales = scope.rows, run.read(FCT_PRODUCT_SALES, scope.matching(order_id="id"))
+    settlement = marts.restaurant_days(sales, orders, run.read(DM_RESTAURANTS), run.tariff)
+    run.target.replace(settlement, within=days)
 
 
 def load_ledger(run: Increment) -> None:
-    deliveries, within = run.read(FCT_DELIVERIES), None
-    if not run.recomputes_all:
-        changed = marts.with_settlement_month(run.changes(FCT_DELIVERIES).touched())
-        changed = changed.select(*marts.COURIER_MONTH, month_start("order_ts").alias("start"))
-        months = run.scope(changed.dropna().distinct(), *marts.COURIER_MONTH, "start")
-        within = months.filter_on(*marts.COURIER_MONTH)
-        # Unlike a year and a month, a bound on the time itself lets the scan skip older files.
-        recent = deliveries.where(F.col("order_ts") >= months.bound("least", "start"))
-        deliveries = within(marts.with_settlement_month(recent))
-    run.target.replace(marts.courier_months(deliveries, run.read(DM_COURIERS), run.tariff), within)
+    deliveries, months = run.in_changed_months(FCT_DELIVERIES, "order_ts", "courier_key")
+    run.target.replace(
+        marts.courier_months(deliveries, run.read(DM_COURIERS), run.tariff),
+        within=lambda stored: months(stored.withColumn("month_start", marts.ledger_month())),
+    )
 
 
 def store_ledger_strictly(warehouse: Warehouse, courier_months: DataFrame) -> None:
@@ -70,7 +66,7 @@ def rebuild_settlement_month(warehouse: Warehouse, model: Model, month: date) ->
 def _changed_restaurant_days(run: Increment) -> list[DataFrame]:
     """The days that changed orders left or joined, and the days of orders with changed facts."""
     resold = run.scope(run.changes(FCT_PRODUCT_SALES).touched().select("order_id"), "order_id")
-    orders = [run.changes(DM_ORDERS).touched(), resold.narrow(run.read(DM_ORDERS), id="order_id")]
+    orders = run.changes(DM_ORDERS).touched(), run.read(DM_ORDERS, resold.matching(id="order_id"))
     return [marts.with_settlement_date(rows) for rows in orders]
 
 

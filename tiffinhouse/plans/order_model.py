@@ -1,9 +1,7 @@
 """Loads from staged users, restaurants, orders and bonus events into the sales model."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffinhouse.functions.times import month_start
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import ORDER_HEADER, order_field, staged_documents
 from tiffinhouse.model.facts import sales_facts
@@ -57,15 +55,8 @@ def load_timestamps(run: Increment) -> None:
 
 def load_sightings(run: Increment) -> None:
     """Scan again the months in which changed orders were updated, now or before."""
-    orders, within = run.read(PARSED_ORDERS), None
-    if not run.recomputes_all:
-        changed = run.changes(PARSED_ORDERS).touched()
-        month = month_start("update_ts").alias("month_start")
-        months = run.scope(changed.select(month).distinct(), "month_start")
-        within = months.filter_on("month_start")
-        recent = orders.where(F.col("update_ts") >= months.bound("least", "month_start"))
-        orders = within(recent.select("*", month))
-    run.target.replace(dimensions.monthly_sightings(orders), within)
+    orders, months = run.in_changed_months(PARSED_ORDERS, "update_ts")
+    run.target.replace(dimensions.monthly_sightings(orders), within=months)
 
 
 def load_products(run: Increment) -> None:
@@ -80,14 +71,14 @@ def load_orders(run: Increment) -> None:
 
 def load_product_sales(run: Increment) -> None:
     """Recompute the facts of changed orders, and remove those that no longer hold."""
-    narrow = run.narrowing("order_key", changed=_orders_to_recompute)
+    affected = run.affected("order_key", changed=_orders_to_recompute)
     facts = sales_facts(
-        narrow(run.read(PARSED_ORDERS)),
-        narrow(run.read(DM_ORDERS)),
+        run.read(PARSED_ORDERS, affected),
+        run.read(DM_ORDERS, affected),
         run.read(DM_PRODUCTS),
-        narrow(run.read(PARSED_PAYMENTS)),
+        run.read(PARSED_PAYMENTS, affected),
     )
-    run.target.replace(facts, within=narrow)
+    run.target.replace(facts, within=affected)
 
 
 def _orders_to_recompute(run: Increment) -> list[DataFrame]:
@@ -95,7 +86,7 @@ def _orders_to_recompute(run: Increment) -> list[DataFrame]:
     changed = [run.changes(spec).touched() for spec in (PARSED_ORDERS, DM_ORDERS, PARSED_PAYMENTS)]
     if run.changes(DM_PRODUCTS).loads:
         products = run.scope(run.changes(DM_PRODUCTS).moved("product_id"), "product_id")
-        changed.append(products.narrow(run.read(PARSED_PAYMENTS), product_key="product_id"))
+        changed.append(run.read(PARSED_PAYMENTS, products.matching(product_key="product_id")))
     return changed
 
 

@@ -8,54 +8,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import agree
+from tiffinhouse.operators.membership import probably_among
 from tiffinhouse.storage.scratch import materialize_measured
 
+# Keeps some rows of a table, judging each row on its own. It may add columns.
+Selection = Callable[[DataFrame], DataFrame]
 
-def range_measures(columns: Sequence[str]) -> dict[str, Column]:
-    """Aggregates for `Scope.ranges`: the least and greatest value of each column, as text."""
-    return {
+# From this size on, a batch's keys may be too many for Spark to broadcast.
+LARGE_BATCH_ROWS = 100_000
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def scope_measures(columns: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for `Scope.measured`: the row count, and each column's range as text."""
+    ranges = {
         f"{end} {name}": F.expr(f"string({aggregate}({name}))")
         for name in columns
         for end, aggregate in (("least", "min"), ("greatest", "max"))
     }
+    return {"size": F.count("*"), **ranges}
 
 
 @dataclass(frozen=True)
 class Scope:
-    """A stored batch of `rows`, with the value ranges of some of its columns.
-
-    Because the batch is stored, the planner knows its size and broadcasts its keys when they are
-    small. Because the ranges are known, scans skip the row groups that lie outside them.
-    """
+    """A stored batch of `rows`, with its size and the value ranges of some of its columns."""
 
     rows: DataFrame
-    ranges: Mapping[str, Any]
+    measured: Mapping[str, Any]
 
     @classmethod
     def store(cls, rows: DataFrame, columns: Sequence[str], path: str) -> "Scope":
-        return cls(*materialize_measured(rows, range_measures(columns), path))
+        return cls(*materialize_measured(rows, scope_measures(columns), path))
+
+    @property
+    def size(self) -> int:
+        return self.measured["size"]
 
     def bound(self, end: str, column: str) -> Column:
         """The `least` or `greatest` value of a batch column."""
-        return F.lit(self.ranges[f"{end} {column}"]).cast(self.rows.schema[column].dataType)
+        return F.lit(self.measured[f"{end} {column}"]).cast(self.rows.schema[column].dataType)
 
-    def in_range(self, value: Column, column: str) -> Column:
-        """False where `value` cannot occur in the batch's `column`."""
-        inside = value.between(self.bound("least", column), self.bound("greatest", column))
-        return inside | value.isNull()
+    def matching(self, *same: str, **renamed: str) -> Selection:
+        """Selects the rows that agree with some batch row; null equals null.
 
-    def narrow(self, table: DataFrame, *same: str, **renamed: str) -> DataFrame:
-        """The rows of `table` that agree with some batch row; null equals null.
-
-        Columns in `same` have one name on both sides. `renamed` maps a table column to a batch
-        column.
+        Columns in `same` have one name on both sides; `renamed` maps a table's column to the
+        batch's. The table is not shuffled whole: its scan skips what lies outside the batch's
+        ranges, and then either the keys or a filter made from them are broadcast.
         """
         pairs = {**{name: name for name in same}, **renamed}
-        for name, column in pairs.items():
-            table = table.where(self.in_range(F.col(name), column))
         keys = self.rows.selectExpr(*(f"{column} as _{name}" for name, column in pairs.items()))
-        return table.join(keys.distinct(), agree((name, f"_{name}") for name in pairs), "left_semi")
+        key_names = {name: f"_{name}" for name in pairs}
+
+        def select(table: DataFrame) -> DataFrame:
+            for name, column in pairs.items():
+                least, greatest = self.bound("least", column), self.bound("greatest", column)
+                table = table.where(F.col(name).between(least, greatest) | F.col(name).isNull())
+            if self.size >= LARGE_BATCH_ROWS:
+                table = probably_among(table, keys, key_names)
+            return table.join(keys.distinct(), agree(key_names.items()), "left_semi")
 
-    def filter_on(self, *columns: str) -> Callable[[DataFrame], DataFrame]:
-        """`narrow` by the given columns, as a function of the table."""
-        return lambda table: self.narrow(table, *columns)
+        return select

@@ -10,6 +10,7 @@ A row with problems is stored too, but held back from the table: that is the tab
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
 from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.storage.files import Folder, Journal
-from tiffinhouse.storage.scope import Scope, range_measures
+from tiffinhouse.storage.scope import Scope, Selection, everything, scope_measures
 from tiffinhouse.storage.scratch import temporary_path
 from tiffinhouse.storage.spec import TableSpec, ddl
 
@@ -77,17 +78,17 @@ class Snapshot:
     def only_inserts(self) -> bool:
         return not any(load.retired or load.released for load in self.loads)
 
-    def accepted(self) -> DataFrame:
+    def accepted(self, within: Selection = everything) -> DataFrame:
         """The rows of the table."""
-        return self.net([ACCEPTED], [RETIRED]).drop(PROBLEMS, LOAD_SEQ)
+        return self.net([ACCEPTED], [RETIRED], within).drop(PROBLEMS, LOAD_SEQ)
 
     def held(self) -> DataFrame:
         """The rows in quarantine, with their `problems`."""
         return self.net([HELD], [RELEASED]).drop(LOAD_SEQ)
 
-    def rows(self) -> DataFrame:
+    def rows(self, within: Selection = everything) -> DataFrame:
         """Accepted and held rows together, with `problems` and the `load_seq` that wrote them."""
-        return self.net([ACCEPTED, HELD], [RETIRED, RELEASED])
+        return self.net([ACCEPTED, HELD], [RETIRED, RELEASED], within)
 
     def touched(self) -> DataFrame:
         """Every row that these loads added or took away: both sides of an update."""
@@ -125,13 +126,19 @@ class Snapshot:
             return spark.sql(f"select {', '.join(nulls)} limit 0")
         return spark.read.schema(ddl(columns)).parquet(*paths)
 
-    def net(self, added: Sequence[str], taken: Sequence[str]) -> DataFrame:
-        """The rows of the `added` parts that do not come up again in the `taken` ones."""
-        rows = self.scan(added).drop(TAKEN_SEQ)
+    def net(
+        self, added: Sequence[str], taken: Sequence[str], within: Selection = everything
+    ) -> DataFrame:
+        """The rows of the `added` parts that do not come up again in the `taken` ones.
+
+        `within` narrows both sides before they are joined, which Catalyst would not do for a
+        semi-join. In a table with `newest_by`, it may look only at the key and those columns.
+        """
+        rows = within(self.scan(added)).drop(TAKEN_SEQ)
         if self.only_inserts:
             return rows
         version = [*self.table.spec.key, LOAD_SEQ]
-        gone = self.scan(taken).selectExpr(*(f"{name} as _{name}" for name in version))
+        gone = within(self.scan(taken)).selectExpr(*(f"{name} as _{name}" for name in version))
         return rows.join(gone, agree((name, f"_{name}") for name in version), "left_anti")
 
 
@@ -139,8 +146,8 @@ class Table:
     """One stored table. It appears with its first load, and takes one writer at a time.
 
     A batch has one row per key and the declared columns, apart from a generated `id`. It may have
-    `problems`. `audit` sees each load, and the ranges of its surrogates, before the load is
-    published; if it raises, the load never is.
+    `problems`. `audit` sees each load, and the `scope_measures` of its surrogates, before the load
+    is published; if it raises, the load never is.
     """
 
     def __init__(
@@ -148,7 +155,7 @@ class Table:
         spark: SparkSession,
         path: str,
         spec: TableSpec,
-        audit: Callable[[Snapshot, Mapping[str, str]], None] | None = None,
+        audit: Callable[[Snapshot, Mapping[str, Any]], None] | None = None,
     ):
         self.spark = spark
         self.spec = spec
@@ -179,21 +186,18 @@ class Table:
             return self._merge(before, before.rows(), batch)
         with temporary_path(self.spark, self.spec.name) as path:
             scope = Scope.store(batch, self.spec.key, path)
-            return self._merge(before, scope.narrow(before.rows(), *self.spec.key), scope.rows)
+            return self._merge(before, before.rows(scope.matching(*self.spec.key)), scope.rows)
 
-    def replace(
-        self, batch: DataFrame, within: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def replace(self, batch: DataFrame, within: Selection = everything) -> None:
         """Make the table equal to the batch, writing only the difference.
 
         `within` selects the stored rows that the batch stands for, and the others stay. It must
-        select by key columns, and cover every key of the batch.
+        cover every key of the batch, and look only at columns that follow from the key.
         """
         before = self.snapshot()
         if not before.loads:
             return self._merge(before, None, batch)
-        stored = within(before.rows()) if within else before.rows()
-        return self._merge(before, stored, batch, (INSERTED, UPDATED, KEPT))
+        return self._merge(before, before.rows(within), batch, (INSERTED, UPDATED, KEPT))
 
     def compact(self, keep: int = 0) -> None:
         """Fold all folders but the `keep` oldest into one. No row changes."""
@@ -228,12 +232,12 @@ class Table:
         rows = self._changes(stored, self._conform(batch), actions, seq)
         if self.spec.generates_id:
             rows = fill_ids(rows, self.spec.key, before.last_id)
-        load, ranges = self._write(rows, seq)
+        load, measured = self._write(rows, seq)
         if load.size == 0:
             return self.folder.discard(load.folder)
         if self._audit:
-            self._audit(Snapshot(self, seq, (load,)), ranges)
-        last_id = max(before.last_id, int(ranges.get("greatest id") or 0))
+            self._audit(Snapshot(self, seq, (load,)), measured)
+        last_id = max(before.last_id, int(measured.get("greatest id") or 0))
         loads = (*before.loads, load)
         self._publish(seq, loads, last_id, compaction=False)
         if len(loads) > MAX_FOLDERS:
@@ -255,6 +259,7 @@ class Table:
         spec, load_seq = self.spec, F.lit(seq).cast("bigint")
         if stored is None:
             return batch.withColumns({LOAD_SEQ: load_seq, "state": _state("true")})
+        stored = stored.select(*batch.columns, LOAD_SEQ)
         fixed = ("id", *spec.fixed) if spec.generates_id else spec.fixed
         if spec.newest_by:
             # The versions decide alone, so the stored documents need not be read or shuffled.
@@ -267,13 +272,13 @@ class Table:
         taken_seq = F.when(F.col("pos") == 1, load_seq)
         return rows.withColumns({TAKEN_SEQ: taken_seq, "state": _state("pos = 0")}).drop("pos")
 
-    def _write(self, rows: DataFrame, seq: int) -> tuple[Load, dict[str, str]]:
-        """Write all parts of a load in one job. Also returns the ranges of its id columns."""
+    def _write(self, rows: DataFrame, seq: int) -> tuple[Load, dict[str, Any]]:
+        """Write all parts of a load in one job. Also returns the `scope_measures` of its ids."""
         ids = [link.surrogate for link in self.spec.links]
         if self.spec.generates_id:
             ids.append("id")
         measures = {state: F.expr(f"count_if(state = '{state}')") for state in STATES}
-        measures |= range_measures(ids)
+        measures |= scope_measures(ids)
         observation = Observation()
         name = self.folder.new_name(f"load-{seq:010d}")
         (

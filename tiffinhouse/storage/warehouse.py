@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tiffinhouse.operators.constraints import duplicates, each_problem, orphans,
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.session import configure
 from tiffinhouse.storage.cursors import Cursors
-from tiffinhouse.storage.scope import Scope
+from tiffinhouse.storage.scope import Scope, everything
 from tiffinhouse.storage.scratch import scratch_path
 from tiffinhouse.storage.spec import STRAY, TableSpec
 from tiffinhouse.storage.table import ACCEPTED, HELD, Snapshot, Table
@@ -46,10 +47,10 @@ class Warehouse:
         for spec in specs:
             self.read(spec).createOrReplaceTempView(spec.name)
 
-    def _audit(self, spec: TableSpec, load: Snapshot, ranges: Mapping[str, str]) -> None:
+    def _audit(self, spec: TableSpec, load: Snapshot, measured: Mapping[str, Any]) -> None:
         findings = []
         if spec.audited:
-            findings += self._broken_keys(spec, Scope(load.scan([ACCEPTED]), ranges))
+            findings += self._broken_keys(spec, Scope(load.scan([ACCEPTED]), measured))
         if self._strict:
             waits = F.col("problem").isin([link.missing for link in spec.links])
             findings.append(each_problem(load.scan([HELD])).where(~waits).select("problem"))
@@ -60,7 +61,9 @@ class Warehouse:
         """A merge retires the stored row of each key that it adds, so only added rows can clash."""
         broken = {"repeated key": duplicates(added.rows, *spec.public_key)}
         for link in spec.links:
-            parents = self.read(link.parent).where(added.in_range(F.col("id"), link.surrogate))
-            dangling = orphans(added.rows, link.surrogate, parents, "id")
+            parent = self.table(link.parent).snapshot()
+            much_larger = parent.size > 10 * added.size
+            within = added.matching(id=link.surrogate) if much_larger else everything
+            dangling = orphans(added.rows, link.surrogate, parent.accepted(within), "id")
             broken[f"dangling {link.surrogate}"] = dangling
         return [rows.select(F.lit(name).alias("problem")) for name, rows in broken.items()]

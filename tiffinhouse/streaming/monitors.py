@@ -86,10 +86,10 @@ def keep_order_intake(warehouse: Warehouse, order_docs: DataFrame) -> DataStream
 
 
 def _count_intake(run: Increment) -> None:
-    narrow = run.narrowing(*ORDER_INTAKE.key)
-    windows = narrow(run.read(SEEN_ORDERS)).groupBy(*ORDER_INTAKE.key)
+    affected = run.affected(*ORDER_INTAKE.key)
+    windows = run.read(SEEN_ORDERS, affected).groupBy(*ORDER_INTAKE.key)
     counts = F.count("*").alias("orders_count"), F.count_if("cancelled").alias("cancelled_orders")
-    run.target.replace(windows.agg(*counts), within=narrow)
+    run.target.replace(windows.agg(*counts), within=affected)
 
 
 _PLACED = {"order_key": "string", "order_ts": TIME}
@@ -127,18 +127,18 @@ def keep_payment_matches(
 
 
 def _match_payments(run: Increment) -> None:
-    narrow = run.narrowing("order_key")
-    bookings = narrow(run.read(BOOKINGS)).select(
+    affected = run.affected("order_key")
+    bookings = run.read(BOOKINGS, affected).select(
         "order_key",
         F.col("event_ts").alias("order_ts"),
         F.lit(1).alias("transactions"),
         F.col("event_id").alias("first_event_id"),
     )
     aggregates = {"transactions": F.sum, "first_event_id": F.min}
-    orders = narrow(run.read(PLACED_ORDERS))
+    orders = run.read(PLACED_ORDERS, affected)
     matches = following(orders, bookings, ["order_key"], "order_ts", REFRESH_SECONDS, aggregates)
     flags = {"transactions": or_zero("transactions"), "overdue": F.col("transactions").isNull()}
-    run.target.replace(matches.withColumns(flags), within=narrow)
+    run.target.replace(matches.withColumns(flags), within=affected)
 
 
 # Per account, the last event of each kind: one that set the balance, one that set the rank, one
@@ -192,12 +192,12 @@ def keep_bonus_accounts(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWr
 
 
 def _sum_up_accounts(run: Increment) -> None:
-    narrow = run.narrowing("account_id")
-    accounts = narrow(run.read(ACCOUNT_EVENTS)).groupBy("account_id")
+    affected = run.affected("account_id")
+    accounts = run.read(ACCOUNT_EVENTS, affected).groupBy("account_id")
     states = accounts.agg(
         F.max("balance").alias("balance"),
         F.max("rank_id").alias("rank_id"),
         F.count("order_key").alias("orders_count"),
         F.max("event_ts").alias("last_event_ts"),
     )
-    run.target.replace(states, within=narrow)
+    run.target.replace(states, within=affected)
