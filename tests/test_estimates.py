@@ -123,6 +123,18 @@ def test_forecasts_beat_repeating_last_week(run, closed):
     assert error <= 0.7 * math.dist(counts(7), counts(0)) ** 2
 
 
+def test_forecasts_follow_growth_and_weekends(spark, extracts):
+    days = pd.date_range("2022-02-01", "2022-06-07")
+    orders = [
+        order(f"{day}-{n}", str(day))
+        for number, day in enumerate(days)
+        for n in range((30 + number // 2) * (2 if day.weekday() >= 5 else 1))
+    ]
+    forecast = JOBS["forecast_daily_orders"](spark, extracts(order_docs=orders))
+    actual, predicted = zip(*rows(forecast, "actual_orders", "forecast_orders"))
+    assert len(actual) == 7 and predicted == pytest.approx(actual, rel=0.05)
+
+
 def test_recommendations_are_untried_and_beat_popularity(run, closed):
     orders = closed.dropna()
     before, after = orders[orders.date < HOLDOUT], orders[orders.date >= HOLDOUT]

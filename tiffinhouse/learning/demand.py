@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +11,17 @@ from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.periods import HOLDOUT_START
 from tiffinhouse.sources.api_window import WEEK_DAYS
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize_measured
+from tiffinhouse.storage.scratch import materialize
 
-_HALF_LIFE_DAYS = 28
-# Idle days assumed before a restaurant's first order, so that one order does not set a high level.
+# A day's weight halves every four weeks, so that it has all but vanished after a year.
+_FADE = 0.5 ** (1 / 28)
+_MEMORY_DAYS = 52 * WEEK_DAYS
+# Idle days assumed before a restaurant's first order, so that one order does not set a high share.
 _PRIOR_DAYS = 3
-# Orders assumed on every weekday, so that a short history gives a flat weekly pattern.
+# Orders assumed on every weekday, so that little data gives a flat week.
 _PRIOR_ORDERS = 10
+# Holds the trend back until the history spans several weeks.
+_TREND_PENALTY = 1000
 
 
 def forecast_daily_orders(
@@ -24,39 +29,56 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Forecast and actual closed orders of each restaurant for `days` days from `first_day`.
 
-    Most restaurants have too few orders to show a weekly pattern, so all share the platform's.
-    Each has its own level: a mean of its earlier days in which older ones fade.
+    Most restaurants have too few orders to show a trend or a weekly pattern. So both are taken
+    from the whole platform, and each restaurant gets its recent share of the platform's orders.
     """
     order_docs = Sources.in_folder(spark, source_dir)["order_docs"]
-    daily = (
+    daily = materialize(
         closed_orders(order_docs, "restaurant_key", "order_ts")
         .groupBy("restaurant_key", F.to_date("order_ts").alias("forecast_date"))
         .agg(F.count("*").alias("orders"))
     )
-    day, orders = F.col("forecast_date"), F.col("orders")
-    by_weekday = {
-        str(n): or_zero(F.sum(F.when((day < first_day) & (F.weekday(day) == n), orders)))
-        for n in range(WEEK_DAYS)
-    }
-    daily, totals = materialize_measured(daily, by_weekday)
-    weights = [totals[weekday] + _PRIOR_ORDERS for weekday in by_weekday]
-    pattern = F.lit([WEEK_DAYS * weight / sum(weights) for weight in weights])[F.weekday(day)]
-
-    fade, age = 0.5 ** (1 / _HALF_LIFE_DAYS), F.datediff(F.lit(first_day), day)
-    faded_days = (1 - F.pow(fade, F.max(age) + _PRIOR_DAYS)) / (1 - fade)
-    level = F.sum(F.pow(fade, age - 1) * orders / pattern) / faded_days
-    levels = daily.where(day < first_day).groupBy("restaurant_key").agg(level.alias("level"))
+    day, orders, age = F.col("forecast_date"), F.col("orders"), F.col("age")
+    ahead = F.datediff(day, F.lit(first_day))
+    past = daily.where(day < first_day).withColumn("age", -ahead - 1)
+
+    totals = _daily_totals(past)
+    exposure = F.lit(np.cumsum(totals * _FADE ** np.arange(len(totals))).tolist())
+    oldest = F.least(F.max(age) + _PRIOR_DAYS, F.lit(len(totals) - 1))
+    share = or_zero(F.try_divide(F.sum(orders * F.pow(_FADE, age)), F.get(exposure, oldest)))
+    shares = past.groupBy("restaurant_key").agg(share.alias("share"))
 
     last_day = first_day + timedelta(days - 1)
-    horizon = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     actual = daily.where(day.between(first_day, last_day))
+    platform = F.get(F.lit(_extrapolate(totals, days).tolist()), ahead)
     return (
-        levels.withColumn("forecast_date", horizon)
+        shares.withColumn("forecast_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(actual, ["restaurant_key", "forecast_date"], "left")
         .select(
             "restaurant_key",
             day,
             or_zero(orders).alias("actual_orders"),
-            (F.col("level") * pattern).alias("forecast_orders"),
+            (F.col("share") * platform).alias("forecast_orders"),
         )
     )
+
+
+def _daily_totals(past: DataFrame) -> np.ndarray:
+    """The platform's orders per day, newest first, for at most `_MEMORY_DAYS` days."""
+    by_age = dict(past.where(F.col("age") < _MEMORY_DAYS).groupBy("age").sum("orders").collect())
+    return np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)], dtype=float)
+
+
+def _extrapolate(totals: np.ndarray, days: int) -> np.ndarray:
+    """The next days' totals, as a straight line times a factor for each day of the week."""
+    time, future = -1 - np.arange(len(totals)), np.arange(days)
+    weights, weekday = _FADE**-time, time % WEEK_DAYS
+    seen = np.bincount(weekday, weights * totals, WEEK_DAYS)
+    if_flat = np.bincount(weekday, weights, WEEK_DAYS) * np.average(totals, weights=weights)
+    pattern = (seen + _PRIOR_ORDERS) / (if_flat + _PRIOR_ORDERS)
+
+    levels, centre = totals / pattern[weekday], np.average(time, weights=weights)
+    spread = weights @ (time - centre) ** 2
+    slope = weights @ ((time - centre) * levels) / (spread + _TREND_PENALTY)
+    line = np.average(levels, weights=weights) + slope * (future - centre)
+    return np.maximum(line, 0) * pattern[future % WEEK_DAYS]
