@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tiffinhouse.session import build_session
-from tiffinhouse.sources.schemas import TABLES
+from tiffinhouse.runtime.session import build_session
+from tiffinhouse.sources.schemas import TABLES, ddl
 from tiffinhouse.storage.cursors import Cursors
-from tiffinhouse.storage.spec import TableSpec, ddl
+from tiffinhouse.storage.spec import TableSpec
 
 NOON = "2023-01-10 12:00:00"
 _sequence = itertools.count(1)

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows, user
 from tiffinhouse import cli
+from tiffinhouse.operators.constraints import ConstraintViolation
 
 
 def test_a_scheduled_job_goes_on_from_the_last_run(spark, extracts, tmp_path, capsys):
@@ -17,6 +18,16 @@ def test_a_scheduled_job_goes_on_from_the_last_run(spark, extracts, tmp_path, ca
     assert rows(spark.read.parquet(str(tmp_path / "report")))[-1][:3] == ("stg_users", 1, 3)
 
 
+def test_a_strict_refresh_fails_on_a_faulty_row(spark, extracts):
+    with pytest.raises(ConstraintViolation, match="stg_bonus_users"):
+        cli.main(["refresh_warehouse", extracts(bonus_users=[{"id": 1}]), "--strict"])
+
+
+def test_a_report_refuses_a_warehouse_that_is_not_there(spark, empty_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.main(["platform_margin", empty_dir, "--warehouse-dir", str(tmp_path / "mistyped")])
+
+
 def test_options_take_the_types_and_defaults_of_the_job():
     command = ["backfill_settlement_month", "extracts", "--month", "2022-02-01"]
     options = cli.build_parser().parse_args(command)

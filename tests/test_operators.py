@@ -22,7 +22,7 @@ from tiffinhouse.operators.running import as_of, following
 from tiffinhouse.operators.selection import first_rows
 from tiffinhouse.operators.surrogates import fill_ids, number_rows
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.storage.scratch import materialize
+from tiffinhouse.runtime.scratch import materialize
 
 
 @pytest.fixture

@@ -12,9 +12,9 @@ from tiffinhouse.catalog import JOBS
 from tiffinhouse.model.views import DerivedModel
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import running
+from tiffinhouse.runtime.scratch import scratch_path
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.scope import Scope
-from tiffinhouse.storage.scratch import scratch_path
 from tiffinhouse.storage.spec import TableSpec
 
 

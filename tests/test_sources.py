@@ -32,8 +32,7 @@ from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase,
 from tiffinhouse.sources.dumps import import_dump
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.paged_api import HttpEndpoint, PagedApi, capture, read_records
-from tiffinhouse.sources.schemas import BONUS_USERS, USER
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.sources.schemas import BONUS_USERS, USER, ddl
 
 
 def serving(records: list, faulty_pages: dict[int, str | None] | None = None):

@@ -10,8 +10,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows
 from tiffinhouse.operators.constraints import ConstraintViolation
-from tiffinhouse.storage.files import Folder, Journal
-from tiffinhouse.storage.scratch import materialize, scratch_root, temporary_path
+from tiffinhouse.runtime.files import Folder, Journal
+from tiffinhouse.runtime.scratch import materialize, scratch_root, temporary_path
 from tiffinhouse.storage.spec import Link, TableSpec
 
 PLAIN = TableSpec("test", "plain", {"k": "string", "v": "int"}, key=("k",))

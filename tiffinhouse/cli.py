@@ -8,7 +8,7 @@ from datetime import date
 from typing import get_args
 
 from tiffinhouse.catalog import JOBS
-from tiffinhouse.session import build_session
+from tiffinhouse.runtime.session import build_session
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 _SHOWN_ROWS = 50
@@ -42,8 +42,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--output", help="a new folder for the result; without it, show the top")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
-        if kind in _PARSERS:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(
-                flag, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s"
-            )
+        flag = "--" + parameter.name.replace("_", "-")
+        if kind is bool:
+            command.add_argument(flag, action="store_true")
+        elif kind in _PARSERS:
+            hint = None if parameter.default is None else "default: %(default)s"
+            command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)

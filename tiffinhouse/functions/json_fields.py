@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import MONEY
 from tiffinhouse.functions.times import TIME
-from tiffinhouse.operators.partitioning import spread
+from tiffinhouse.runtime.partitioning import spread
 
 DOCUMENT = "document"
 LIST = "array<variant>"

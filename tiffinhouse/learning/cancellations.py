@@ -14,9 +14,9 @@ from tiffinhouse.functions.times import moment
 from tiffinhouse.learning.effects import linear_score, with_key_effect
 from tiffinhouse.model.documents import current_orders
 from tiffinhouse.model.periods import HOLDOUT_START
+from tiffinhouse.runtime.scratch import materialize, materialize_measured
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import CANCELLED, CLOSED
-from tiffinhouse.storage.scratch import materialize, materialize_measured
 
 # The inverse variance of restaurants' and users' effects on the log-odds.
 _KEY_PRIOR = 4.0

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.periods import HOLDOUT_START
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.api_window import WEEK_DAYS
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize
 
 # A day's weight halves every four weeks, so that it has all but vanished after a year.
 _FADE = 0.5 ** (1 / 28)

@@ -12,8 +12,8 @@ from tiffinhouse.functions.times import MINUTE, moment, seconds_between
 from tiffinhouse.learning.effects import linear_score, with_key_effect
 from tiffinhouse.model.documents import timed_deliveries
 from tiffinhouse.model.periods import HOLDOUT_START
+from tiffinhouse.runtime.scratch import materialize, materialize_measured
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize, materialize_measured
 
 WORST, BEST = 1, 5
 # The waiting times, in minutes, at which the rating curve may bend. Beyond the last it is flat.

@@ -10,8 +10,8 @@ from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.periods import HOLDOUT_START
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.surrogates import number_rows
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize
 
 _FAVOURITES = 3
 # Members assumed in every circle who tried nothing, so that a tiny circle's shares stay small.

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.storage.scratch import materialize_measured
+from tiffinhouse.runtime.scratch import materialize_measured
 
 
 def store_with_scores(

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.functions.predicates import present
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.sources.schemas import CLOSED, COURIER_FIELDS, DELIVERY_FIELDS, pick
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.sources.schemas import CLOSED, COURIER_FIELDS, DELIVERY_FIELDS, ddl, pick
 
 # The model's names for the fields of an order document.
 ORDER_HEADER = {

@@ -180,5 +180,5 @@ Model = DerivedModel | StoredModel
 def open_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Model:
     """The loaded warehouse if one is given, otherwise the model derived from the extracts."""
     if warehouse_dir:
-        return StoredModel(Warehouse(spark, warehouse_dir))
+        return StoredModel(Warehouse.existing(spark, warehouse_dir))
     return DerivedModel(Sources.in_folder(spark, source_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.operators.joins import lookup
-from tiffinhouse.storage.scratch import materialize_measured
+from tiffinhouse.runtime.scratch import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

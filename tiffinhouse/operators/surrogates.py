@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.storage.scratch import materialize
+from tiffinhouse.runtime.scratch import materialize
 
 _LANES = 1 << 16
 

@@ -15,8 +15,8 @@ from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.versions import latest
+from tiffinhouse.runtime.scratch import temporary_path
 from tiffinhouse.storage.scope import Scope, Selection, everything
-from tiffinhouse.storage.scratch import temporary_path
 from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.storage.table import Snapshot
 from tiffinhouse.storage.warehouse import Warehouse

@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tiffinhouse.model import tables
+from tiffinhouse.runtime.files import Folder
 from tiffinhouse.sources import schemas
 from tiffinhouse.sources.api_window import ApiWindow
 from tiffinhouse.sources.cursor_scans import FIRST_ID, LAST_ID
 from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase
 from tiffinhouse.sources.extracts import API_TABLES, Sources
 from tiffinhouse.sources.paged_api import PagedApi, capture
-from tiffinhouse.storage.files import Folder
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 

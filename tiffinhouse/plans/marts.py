@@ -22,7 +22,7 @@ from tiffinhouse.model.tables import (
 from tiffinhouse.model.views import Model
 from tiffinhouse.operators.constraints import each_problem, refuse_problems
 from tiffinhouse.plans.increment import Increment, TableLoad
-from tiffinhouse.storage.scratch import materialize, temporary_path
+from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.storage.warehouse import Warehouse
 
 

@@ -7,9 +7,9 @@ from tiffinhouse.functions.money import TOTAL, or_zero, total
 from tiffinhouse.model.payments import effective_payments, payment_entries, read_events
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import as_of
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import BALANCE_EVENT, RANK_EVENT
-from tiffinhouse.storage.scratch import materialize
 
 _EVENT = ["event_id", "account_id", "event_ts"]
 

@@ -72,9 +72,10 @@ def source_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse_dir:
-        refresh(warehouse, Sources.in_folder(spark, source_dir))
+    if warehouse_dir:
+        return Warehouse.existing(spark, warehouse_dir)
+    warehouse = Warehouse(spark)
+    refresh(warehouse, Sources.in_folder(spark, source_dir))
     return warehouse
 
 

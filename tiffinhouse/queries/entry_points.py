@@ -143,10 +143,19 @@ def refresh_marts(
 
 
 def refresh_warehouse(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    strict: bool = False,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Load every table, from the sources to the marts. Reports their rows and control sums."""
-    warehouse = _refreshed(spark, source_dir, warehouse_dir, tables.PUBLISHED)
+    """Load every table, from the sources to the marts. Reports their rows and control sums.
+
+    With `strict`, a faulty row fails its table's load instead of going to quarantine. With
+    `rebuild`, the model and the marts are recomputed from all of staging.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, strict=strict)
+    refresh(warehouse, Sources.in_folder(spark, source_dir), rebuild=rebuild)
     amounts = {
         tables.FCT_PRODUCT_SALES: "total_sum",
         tables.FCT_DELIVERIES: "sum",

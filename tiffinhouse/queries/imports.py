@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.functions.money import basket_value
 from tiffinhouse.model.documents import order_field
+from tiffinhouse.runtime.scratch import scratch_path
 from tiffinhouse.sources.dumps import import_dump
 from tiffinhouse.sources.paged_api import PagedApi, read_records
 from tiffinhouse.sources.schemas import DELIVERY_FIELDS, TABLES, pick
-from tiffinhouse.storage.scratch import scratch_path
 
 
 def orders_in_dump(spark: SparkSession, dump_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -25,10 +25,10 @@ from tiffinhouse.plans.key_registry import ORDER_NUMBERS, register_keys
 from tiffinhouse.plans.marts import rebuild_settlement_month, store_ledger_strictly
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.plans.staging import stage_by_cursor, store_next_batch
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.cursor_scans import FIRST_TIME, LAST_TIME
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import DELIVERY_FIELDS, DELIVERY_MEASURES, ORDER, pick
-from tiffinhouse.storage.scratch import materialize
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 

@@ -14,12 +14,12 @@ from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import running
 from tiffinhouse.operators.selection import first_rows
 from tiffinhouse.operators.surrogates import number_rows
+from tiffinhouse.runtime.scratch import materialize_measured
 from tiffinhouse.sources import cursor_scans
 from tiffinhouse.sources.api_window import WEEK_DAYS
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.paged_api import PAGE_SIZE
 from tiffinhouse.sources.schemas import READ_LOG
-from tiffinhouse.storage.scratch import materialize_measured
 
 # The usual batch sizes of a capped run: rows of a table, and documents of a collection.
 BATCH_ROWS = 100_000

@@ -16,9 +16,9 @@ from tiffinhouse.model.documents import timed_deliveries
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.constraints import sound
 from tiffinhouse.operators.joins import lookup
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import DELIVERY_MEASURES
-from tiffinhouse.storage.scratch import materialize
 
 UNROUNDED = "decimal(18,4)"
 

@@ -11,8 +11,8 @@ from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import as_of
 from tiffinhouse.operators.surrogates import number_rows
 from tiffinhouse.operators.versions import latest
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize
 
 
 def product_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tiffinhouse.model.documents import current_deliveries, current_orders
 from tiffinhouse.operators.components import connected_components
 from tiffinhouse.operators.joins import lookup
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.scratch import materialize
 
 
 def linked_users(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tiffinhouse.model.marts import SALES_AMOUNTS
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.quantiles import median_summary
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import CANCELLED, CLOSED
-from tiffinhouse.storage.scratch import materialize
 
 
 def order_details(

@@ -8,9 +8,9 @@ from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.views import open_model
 from tiffinhouse.operators.cooccurrence import repeated_pairs
+from tiffinhouse.runtime.scratch import materialize_measured
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import CLOSED
-from tiffinhouse.storage.scratch import materialize_measured
 
 # The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 64

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tiffinhouse.storage.files import Folder
+from tiffinhouse.runtime.files import Folder
 
 
 def scratch_root(spark: SparkSession) -> str:

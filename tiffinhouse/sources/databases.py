@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.sources.cursor_scans import FIRST_ID
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.sources.schemas import ddl
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.sources.schemas import ddl
 
 DAMAGED_LINE = "damaged_line"
 

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.times import moment
-from tiffinhouse.session import configure
-from tiffinhouse.sources.schemas import TABLES
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.runtime.session import configure
+from tiffinhouse.sources.schemas import TABLES, ddl
 
 DOCUMENT_TABLES = ("order_docs", "restaurant_docs", "user_docs")
 API_TABLES = ("courier_records", "delivery_records")

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import list_elements
 from tiffinhouse.functions.times import moment
-from tiffinhouse.session import configure
-from tiffinhouse.sources.schemas import API_RECORDS
-from tiffinhouse.storage.files import Folder
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.runtime.files import Folder
+from tiffinhouse.runtime.session import configure
+from tiffinhouse.sources.schemas import API_RECORDS, ddl
 
 # Lets executors run the classes below without having this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

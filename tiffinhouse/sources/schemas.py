@@ -1,5 +1,7 @@
 """What the source systems deliver: tables by column, JSON payloads by field."""
 
+from collections.abc import Mapping
+
 from tiffinhouse.functions.json_fields import LIST
 from tiffinhouse.functions.money import MONEY
 from tiffinhouse.functions.times import TIME
@@ -94,6 +96,11 @@ TABLES = {
 }
 
 
-def pick(schema: dict[str, str], *names: str) -> dict[str, str]:
+def pick(schema: Mapping[str, str], *names: str) -> dict[str, str]:
     """The part of a schema that a job needs."""
     return {name: schema[name] for name in names}
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """A Spark schema string for column names and types."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

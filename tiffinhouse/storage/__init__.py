@@ -1 +1 @@
-"""Keyed Parquet tables, load cursors and scratch space on any Hadoop file system."""
+"""Keyed Parquet tables and load cursors."""

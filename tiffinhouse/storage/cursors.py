@@ -6,9 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.sources.schemas import LOAD_CURSORS
-from tiffinhouse.storage.files import Folder, Journal
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.runtime.files import Folder, Journal
+from tiffinhouse.sources.schemas import LOAD_CURSORS, ddl
 
 
 class Cursors:

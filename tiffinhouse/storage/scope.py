@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import agree
 from tiffinhouse.operators.membership import probably_among
-from tiffinhouse.storage.scratch import materialize_measured
+from tiffinhouse.runtime.scratch import materialize_measured
 
 # Keeps some rows of a table, judging each row on its own. It may add columns.
 Selection = Callable[[DataFrame], DataFrame]

@@ -8,11 +8,6 @@ from dataclasses import dataclass
 STRAY = "stray"
 
 
-def ddl(columns: Mapping[str, str]) -> str:
-    """A Spark schema string for column names and types."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
-
 @dataclass(frozen=True)
 class Link:
     """A foreign key, stored twice.

@@ -19,10 +19,11 @@ from tiffinhouse.functions.predicates import agree
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
 from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
-from tiffinhouse.storage.files import Folder, Journal
+from tiffinhouse.runtime.files import Folder, Journal
+from tiffinhouse.runtime.scratch import temporary_path
+from tiffinhouse.sources.schemas import ddl
 from tiffinhouse.storage.scope import Scope, Selection, everything, scope_measures
-from tiffinhouse.storage.scratch import temporary_path
-from tiffinhouse.storage.spec import TableSpec, ddl
+from tiffinhouse.storage.spec import TableSpec
 
 # The load that added a row and, where a row is taken away, the load that does so.
 LOAD_SEQ = "load_seq"

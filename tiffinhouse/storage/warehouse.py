@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.operators.constraints import duplicates, each_problem, orphans, refuse_problems
 from tiffinhouse.operators.joins import union_all
-from tiffinhouse.session import configure
+from tiffinhouse.runtime.files import Folder
+from tiffinhouse.runtime.scratch import scratch_path
+from tiffinhouse.runtime.session import configure
 from tiffinhouse.storage.cursors import Cursors
 from tiffinhouse.storage.scope import Scope, everything
-from tiffinhouse.storage.scratch import scratch_path
 from tiffinhouse.storage.spec import STRAY, TableSpec
 from tiffinhouse.storage.table import ACCEPTED, HELD, Snapshot, Table
 
@@ -30,6 +31,13 @@ class Warehouse:
         self.cursors = Cursors(spark, f"{self.path}/state/load_cursors")
         self._strict = strict
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """For readers, to whom a mistyped path must not look like a warehouse without rows."""
+        if not Folder(spark, path).names():
+            raise FileNotFoundError(f"no warehouse has been loaded at {path}")
+        return cls(spark, path)
+
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.path}/{spec.layer}/{spec.name}"
         return Table(self.spark, path, spec, partial(self._audit, spec))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tiffinhouse.runtime.files import Folder
+from tiffinhouse.runtime.scratch import temporary_path
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.sources.schemas import TABLES
-from tiffinhouse.storage.files import Folder
-from tiffinhouse.storage.scratch import temporary_path
-from tiffinhouse.storage.spec import ddl
+from tiffinhouse.sources.schemas import TABLES, ddl
 from tiffinhouse.storage.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of about this size.

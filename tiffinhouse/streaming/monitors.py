@@ -116,14 +116,14 @@ def keep_payment_matches(
     What counts is when a transaction happened, so one that is delivered late lifts the flag.
     """
     placed = order_docs.select(F.col("_id").alias("order_key"), order_field("order_ts"))
-    booked = read_events(outbox, [TRANSACTION_EVENT], "order_id").select(*BOOKINGS.columns)
 
-    def store(orders: DataFrame, bookings: DataFrame) -> None:
+    def store(orders: DataFrame, events: DataFrame) -> None:
+        bookings = read_events(events, [TRANSACTION_EVENT], "order_id").select(*BOOKINGS.columns)
         warehouse.table(PLACED_ORDERS).upsert(orders.distinct())
-        warehouse.table(BOOKINGS).upsert(bookings)
+        warehouse.table(BOOKINGS).upsert(bookings.dropna())
         TableLoad(PAYMENT_MATCHES, (PLACED_ORDERS, BOOKINGS), _match_payments).run(warehouse)
 
-    return for_each_batch(warehouse, "payment_matches", store, placed.dropna(), booked.dropna())
+    return for_each_batch(warehouse, "payment_matches", store, placed.dropna(), outbox)
 
 
 def _match_payments(run: Increment) -> None:
@@ -174,21 +174,24 @@ BONUS_ACCOUNTS = TableSpec(
 
 def keep_bonus_accounts(warehouse: Warehouse, outbox: DataFrame) -> DataStreamWriter:
     """Keep each account's latest balance and rank, its distinct orders and its last activity."""
+
+    def store(events: DataFrame) -> None:
+        warehouse.table(ACCOUNT_EVENTS).upsert(_account_events(events))
+        TableLoad(BONUS_ACCOUNTS, (ACCOUNT_EVENTS,), _sum_up_accounts).run(warehouse)
+
+    return for_each_batch(warehouse, "bonus_accounts", store, outbox)
+
+
+def _account_events(outbox: DataFrame) -> DataFrame:
     carries = {"order_key": TRANSACTION_EVENT, "balance": BALANCE_EVENT, "rank_id": RANK_EVENT}
     fields = ("user_id", "order_id", "balance", "rank_id")
     events = read_events(outbox, list(carries.values()), *fields)
-    events = events.dropna(subset=["account_id", "event_ts"]).withColumns(
+    events = events.where(present("account_id", "event_ts")).withColumns(
         {name: F.when(F.col("event_type") == kind, F.col(name)) for name, kind in carries.items()}
     )
     sets = F.when(present("balance"), "balance").when(present("rank_id"), "rank")
     events = events.withColumn("sets", sets).select(*ACCOUNT_EVENTS.columns)
-
-    def store(batch: DataFrame) -> None:
-        last = latest(batch, ACCOUNT_EVENTS.key, ACCOUNT_EVENTS.newest_by)
-        warehouse.table(ACCOUNT_EVENTS).upsert(last)
-        TableLoad(BONUS_ACCOUNTS, (ACCOUNT_EVENTS,), _sum_up_accounts).run(warehouse)
-
-    return for_each_batch(warehouse, "bonus_accounts", store, events)
+    return latest(events, ACCOUNT_EVENTS.key, ACCOUNT_EVENTS.newest_by)
 
 
 def _sum_up_accounts(run: Increment) -> None:
