@@ -24,7 +24,7 @@ from tiffinhouse.model.views import DerivedModel, StoredModel
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.plans.marts import store_ledger_strictly
 from tiffinhouse.plans.refresh import refresh
-from tiffinhouse.quality.health import quarantine_summary
+from tiffinhouse.quality.health import quarantine_summary, reconcile_marts
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -149,6 +149,13 @@ def test_the_quarantine_says_what_was_held_back_and_why(spark, loaded, empty_dir
     ]
 
 
+def test_a_mart_that_lags_its_sources_is_found_out(spark, loaded, extracts):
+    later = EXAMPLE | {"bonus_outbox": [*EXAMPLE["bonus_outbox"], transaction("o4", p4=(0, 0))]}
+    found = reconcile_marts(spark, extracts(**later), loaded.path)
+    owed_more = found.selectExpr("mart", "differing_rows", "recomputed_reward - stored_reward")
+    assert rows(owed_more) == [("courier_ledger", 0, 0), ("settlement_report", 1, 450)]
+
+
 def test_a_strict_ledger_load_stores_all_or_nothing(example, warehouse):
     months = DerivedModel(example).courier_months
     with pytest.raises(ConstraintViolation) as refusal:

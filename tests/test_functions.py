@@ -1,8 +1,10 @@
 """Reading and writing JSON, and arithmetic on times and money."""
 
 import json
+import random
+import re
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,11 +84,42 @@ def test_malformed_text_has_no_fields(spark):
 
 def test_the_last_of_a_repeated_key_counts_and_case_matters(spark):
     values = ['\n {"a": 1, "a": 2} ', '{"a": 1, "a": null}', '{"A": 1}']
-    assert [row.a for row in read_json(texts(spark, values), "text", {"a": "int"}).collect()] == [
-        2,
-        None,
-        None,
-    ]
+    typed = read_json(texts(spark, values), "text", {"a": "int"})
+    assert [row.a for row in typed.collect()] == [2, None, None]
+
+
+def test_damaged_payloads_read_as_pythons_parser_reads_them(spark):
+    # Made up for the test: one sound payload with a few characters replaced at random.
+    sound = '{"id": "a\\u0429", "n": -15, "x": [{"n": 2}, null], "sum": 120.505, "n": "40"}'
+    dice, damaged = random.Random(5), set()
+    while len(damaged) < 20_000:
+        letters = list(sound)
+        for _ in range(dice.randint(1, 3)):
+            letters[dice.randrange(len(letters))] = dice.choice([*'{}[]",:\\ .-05n\n\té', "", "0,"])
+        damaged.add("".join(letters))
+
+    def expected(text: str) -> tuple:
+        try:
+            fields = json.loads(text, parse_int=str, parse_float=str)
+        except ValueError:
+            fields = None
+        if not isinstance(fields, dict):
+            return False, None, None, None
+        key, whole, amount = (fields.get(name) for name in ("id", "n", "sum"))
+        is_amount = re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", str(amount))
+        return (
+            True,
+            key if isinstance(key, str) else None,
+            int(whole) if re.fullmatch("-?[0-9]+", str(whole)) else None,
+            Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP) if is_amount else None,
+        )
+
+    fields = {"id": "string", "n": "int", "sum": MONEY}
+    typed = read_json(texts(spark, damaged), "text", fields)
+    staged = read_json(typed.select("text", sorted_json("text").alias("again")), "again", fields)
+    for result in (typed, staged):
+        for text, *found in result.selectExpr("text", "document is not null", *fields).collect():
+            assert tuple(found) == expected(text), text
 
 
 def test_an_odd_element_does_not_spoil_its_list(spark):

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.money import total
 from tiffinhouse.functions.predicates import present
-from tiffinhouse.functions.times import moment
-from tiffinhouse.model.tables import ALL_TABLES, PUBLISHED
+from tiffinhouse.functions.times import moment, month_start
+from tiffinhouse.model.marts import payables
+from tiffinhouse.model.tables import ALL_TABLES, MARTS, PUBLISHED
+from tiffinhouse.model.views import DerivedModel, StoredModel
 from tiffinhouse.operators.constraints import PROBLEMS, duplicates, each_problem
 from tiffinhouse.operators.joins import lookup, union_all
+from tiffinhouse.operators.merge import UNCHANGED, compare
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.plans.staging import CURSOR_LOADS
 from tiffinhouse.sources import cursor_scans
@@ -48,6 +52,30 @@ def verify_warehouse(
     )
 
 
+def reconcile_marts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Per mart and month, how the stored payables differ from a recompute from the extracts.
+
+    The marts are kept by small steps, so run this before paying out. Without `warehouse_dir`, a
+    new warehouse is loaded from the extracts first.
+    """
+    stored = StoredModel(_loaded(spark, source_dir, warehouse_dir, MARTS))
+    derived = DerivedModel(Sources.in_folder(spark, source_dir))
+    pairs = compare(
+        payables(stored.settlement, stored.ledger),
+        payables(derived.settlement, derived.ledger),
+        ["mart", "payee_key", "period_start"],
+    )
+    either = pairs.withColumn("row", F.coalesce("old", "new"))
+    return either.groupBy("row.mart", month_start("row.period_start").alias("month_start")).agg(
+        F.count("old").alias("stored_rows"),
+        F.count_if(F.col("action") != UNCHANGED).alias("differing_rows"),
+        total("old.reward_sum").alias("stored_reward"),
+        total("new.reward_sum").alias("recomputed_reward"),
+    )
+
+
 def source_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each table and collection, its cursor in `load_cursors` and what lies past it."""
     sources = Sources.in_folder(spark, source_dir)
@@ -71,11 +99,16 @@ def source_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(backlog(load.source) for load in CURSOR_LOADS.values())
 
 
-def _loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> Warehouse:
+def _loaded(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    needed: tuple[TableSpec, ...] = ALL_TABLES,
+) -> Warehouse:
     if warehouse_dir:
         return Warehouse.existing(spark, warehouse_dir)
     warehouse = Warehouse(spark)
-    refresh(warehouse, Sources.in_folder(spark, source_dir))
+    refresh(warehouse, Sources.in_folder(spark, source_dir), needed)
     return warehouse
 
 

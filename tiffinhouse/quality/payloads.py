@@ -1,6 +1,6 @@
 """Checks on what the sources send, before any of it is modelled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import (
@@ -78,6 +78,35 @@ def documents_behind_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     return positioned.where(F.col("update_ts") <= F.col("cursor_ts"))
 
 
+def arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days pass before a change is first read, which tells when a period can be closed.
+
+    A change is a version of a document, timed by its update, or a delivery with a new rating or new
+    amounts, timed by its order. `share_arrived` is the source's share with at most that lag.
+    """
+    sources = Sources.in_folder(spark, source_dir)
+    documents = _stacked(sources, DOCUMENT_TABLES, "_id", "update_ts", "read_at")
+    fields = pick(DELIVERY_FIELDS, "delivery_id", "order_ts", *DELIVERY_MEASURES)
+    deliveries = read_json(sources["delivery_records"], "payload", fields).selectExpr(
+        "'delivery_records' as source_table",
+        "delivery_id as _id",
+        "order_ts as update_ts",
+        "read_at",
+        *DELIVERY_MEASURES,
+    )
+    changes = (
+        union_all([documents, deliveries])
+        .where(present("_id", "update_ts"))
+        .groupBy("source_table", "_id", "update_ts", *DELIVERY_MEASURES)
+        .agg(F.min("read_at").alias("read_at"))
+    )
+    lag_days = F.expr("greatest(datediff(date(read_at), date(update_ts)), 0)").alias("lag_days")
+    lags = changes.groupBy("source_table", lag_days).agg(F.count("*").alias("changes"))
+    source = Window.partitionBy("source_table")
+    so_far = F.sum("changes").over(source.orderBy("lag_days"))
+    return lags.withColumn("share_arrived", so_far / F.sum("changes").over(source))
+
+
 def _stacked(sources: Sources, tables: tuple[str, ...], *columns: str) -> DataFrame:
     return union_all(
         sources[name].select(F.lit(name).alias("source_table"), *columns) for name in tables
