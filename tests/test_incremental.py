@@ -78,6 +78,8 @@ def test_several_refreshes_equal_one(spark, warehouse, loaded, dirty_dir, as_if_
         # A mart row keeps the name that it was first stored with, so that depends on the steps.
         expected = run_sql(dirty_dir, statement(spec.name)).drop_columns(list(spec.fixed))
         assert_same_rows(warehouse.read(spec).toArrow(), expected)
+    totals = JOBS["refresh_warehouse"](spark, dirty_dir, warehouse.path)
+    assert_same_rows(totals.toArrow(), run_sql(dirty_dir, statement("refresh_warehouse")))
     assert rows(verify_warehouse(spark, dirty_dir, warehouse.path).where("violations > 0")) == []
     summaries = [JOBS["quarantine_summary"](spark, dirty_dir, w.path) for w in (warehouse, loaded)]
     assert rows(summaries[0]) == rows(summaries[1])

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.money import TOTAL, total
+from tiffinhouse.functions.money import TOTAL, or_zero, total
 from tiffinhouse.functions.times import moment, month_start
 from tiffinhouse.model import tables
 from tiffinhouse.model.marts import payables
@@ -176,25 +176,32 @@ def _refreshed(
 
 
 def _totals(warehouse: Warehouse, spec: TableSpec, **columns: Column) -> DataFrame:
-    return warehouse.read(spec).agg(
+    entries = warehouse.table(spec).snapshot().signed()
+    return entries.agg(
         F.lit(spec.name).alias("table_name"),
-        F.count("*").alias("stored_rows"),
+        _stored_rows().alias("stored_rows"),
         *(value.alias(name) for name, value in columns.items()),
     )
 
 
+def _stored_rows() -> Column:
+    return or_zero(F.sum("sign"))
+
+
 def _count(value: int | None) -> Column:
     return F.lit(value).cast("bigint")
 
 
 def _sum(amounts: Mapping[TableSpec, str], spec: TableSpec) -> Column:
-    return total(amounts[spec]) if spec in amounts else F.lit(None).cast(TOTAL)
+    if spec not in amounts:
+        return F.lit(None).cast(TOTAL)
+    return total(F.col("sign") * F.col(amounts[spec]))
 
 
 def _held(warehouse: Warehouse, spec: TableSpec) -> Column:
     if spec not in _STAGED_IN:
         return _count(None)
-    return warehouse.table(_STAGED_IN[spec]).snapshot().accepted_count - F.count("*")
+    return warehouse.table(_STAGED_IN[spec]).snapshot().accepted_count - _stored_rows()
 
 
 def _account_for(warehouse: Warehouse, spec: TableSpec, records: DataFrame) -> DataFrame:

@@ -91,6 +91,11 @@ class Snapshot:
         """Accepted and held rows together, with `problems` and the `load_seq` that wrote them."""
         return self.net([ACCEPTED, HELD], [RETIRED, RELEASED], within)
 
+    def signed(self) -> DataFrame:
+        """Accepted rows with `sign` 1 and retired ones with -1: the table's totals need no join."""
+        added, taken = self.scan([ACCEPTED]), self.scan([RETIRED])
+        return added.withColumn("sign", F.lit(1)).union(taken.withColumn("sign", F.lit(-1)))
+
     def touched(self) -> DataFrame:
         """Every row that these loads added or took away: both sides of an update."""
         return self.scan(STATES)
