@@ -57,10 +57,8 @@ PARSED_ORDERS = TableSpec(
         "order_ts": TIME,
         "order_items": schemas.ORDER["order_items"],
         "update_ts": TIME,
-        "read_seq": "bigint",
     },
     key=("order_key",),
-    newest_by=("update_ts", "read_seq"),
 )
 PARSED_PAYMENTS = TableSpec(
     "parsed",
@@ -79,7 +77,7 @@ PARSED_PAYMENTS = TableSpec(
 )
 
 # When each version of a product was first and last ordered, per month of the orders' updates. An
-# amendment can take a sighting back, and then only its month has to be scanned again.
+# amendment can take a sighting back, and then only that restaurant's month is redone.
 PRODUCT_SIGHTINGS = TableSpec(
     "parsed",
     "product_sightings",

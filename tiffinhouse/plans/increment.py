@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.tariff import STANDARD, Tariff
 from tiffinhouse.operators.joins import lookup, union_all
@@ -101,7 +102,7 @@ class Increment:
         if self.recomputes_all:
             return self.read(spec), everything
         month, group = month_start(time).alias("month_start"), (*key, "month_start")
-        changed = self.changes(spec).touched().select(*key, month).dropna().distinct()
+        changed = self.changes(spec).touched().where(present(time)).select(*key, month).distinct()
         months = self.scope(changed, *group)
         same_group = months.matching(*group)
         # Unlike a bound on its month, a bound on the time itself lets the scan skip older files.

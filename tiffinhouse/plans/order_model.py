@@ -1,6 +1,7 @@
 """Loads from staged users, restaurants, orders and bonus events into the sales model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import ORDER_HEADER, order_field, staged_documents
@@ -54,14 +55,18 @@ def load_timestamps(run: Increment) -> None:
 
 
 def load_sightings(run: Increment) -> None:
-    """Scan again the months in which changed orders were updated, now or before."""
-    orders, months = run.in_changed_months(PARSED_ORDERS, "update_ts")
+    """Redo the restaurant-months that changed orders belong to, or belonged to before."""
+    orders, months = run.in_changed_months(PARSED_ORDERS, "update_ts", "restaurant_key")
     run.target.replace(dimensions.monthly_sightings(orders), within=months)
 
 
 def load_products(run: Increment) -> None:
-    sightings, restaurants = run.read(PRODUCT_SIGHTINGS), run.read(DM_RESTAURANTS)
-    run.target.replace(dimensions.product_dimension(sightings, restaurants))
+    affected = run.affected("product_key", changed=_products_to_recompute)
+    sightings, restaurants = run.read(PRODUCT_SIGHTINGS, affected), run.read(DM_RESTAURANTS)
+    run.target.replace(
+        dimensions.product_dimension(sightings, restaurants),
+        within=lambda stored: affected(stored.withColumn("product_key", F.col("product_id"))),
+    )
 
 
 def load_orders(run: Increment) -> None:
@@ -81,6 +86,15 @@ def load_product_sales(run: Increment) -> None:
     run.target.replace(facts, within=affected)
 
 
+def _products_to_recompute(run: Increment) -> list[DataFrame]:
+    """Products whose sightings changed, or whose restaurant entered or left the model."""
+    changed = [run.changes(PRODUCT_SIGHTINGS).touched()]
+    if run.changes(DM_RESTAURANTS).loads:
+        moved = run.scope(run.changes(DM_RESTAURANTS).moved("restaurant_id"), "restaurant_id")
+        changed.append(run.read(PRODUCT_SIGHTINGS, moved.matching(restaurant_key="restaurant_id")))
+    return changed
+
+
 def _orders_to_recompute(run: Increment) -> list[DataFrame]:
     """Orders that changed, were paid anew, or list a product that entered or left the catalogue."""
     changed = [run.changes(spec).touched() for spec in (PARSED_ORDERS, DM_ORDERS, PARSED_PAYMENTS)]
