@@ -114,10 +114,11 @@ def test_a_request_carries_the_window_and_the_headers(monkeypatch):
 def test_damaged_lines_of_a_dump_are_set_aside_whole(spark, tmp_path):
     sound = '{"_id": "o1", "date": "2022-03-13 02:30:00.000001", "remark": "a\\nb", "order_items": '
     sound += '[{"price": 123456789012.34, "quantity": 2}, null]}'
-    # Made up for the test: a line that was cut off, plain text, and a field of the wrong shape.
-    damaged = ['{"_id": "o2", "remark": "x"', "oops", '{"_id": "o3", "order_items": 4}']
+    # Made up for the test: lines that are cut off, no object, of the wrong shape, or run together.
+    damaged = ['{"_id": "o2", "remark": "x"', "oops", "null", '{"_id": "o3", "order_items": 4}']
+    damaged += ['{"_id": "o4"}{"_id": "o5"}', '{"_id": "o6"}}']
     (tmp_path / "dump").mkdir()
-    (tmp_path / "dump" / "part.json").write_text("\n".join([damaged[0], sound, *damaged[1:]]))
+    (tmp_path / "dump" / "part.json").write_text("\n".join([*damaged, "", sound]))
 
     orders = orders_in_dump(spark, str(tmp_path / "dump"))
     assert rows(orders, "order_key", "order_ts", "remark", "item_count", "order_value") == [

@@ -11,7 +11,7 @@ from tiffinhouse.sources.schemas import ddl
 DAMAGED_LINE = "damaged_line"
 
 _STRICT_JSON = {
-    "columnNameOfCorruptRecord": DAMAGED_LINE,
+    "columnNameOfCorruptRecord": "unparsed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -30,15 +30,22 @@ def import_dump(
 ) -> ImportedDump:
     """Convert a dump to Parquet in `target_dir`, which must not exist, parsing each line once.
 
-    A line that is not JSON, or does not fit the declared `columns`, gives no document, not even a
-    partial one. It is set aside in a folder of its own.
+    A line that is not one JSON object, or does not fit the declared `columns`, gives no document,
+    not even a partial one. It is set aside in a folder of its own. Blank lines are skipped.
     """
-    schema = ddl({**columns, DAMAGED_LINE: "string"})
-    lines = spark.read.schema(schema).options(**_STRICT_JSON).json(dump_dir)
-    lines = lines.withColumn("damaged", F.col(DAMAGED_LINE).isNotNull())
-    lines.write.partitionBy("damaged").parquet(target_dir)
+    lines = spark.read.text(dump_dir).where(F.trim("value") != "")
+    # Spark's parser stops after a line's first object. Inside a wrapper it has to read on.
+    wrapped = F.concat(F.lit('{"document":'), "value", F.lit(',"ended":true}'))
+    schema = f"document struct<{ddl(columns)}>, ended boolean, unparsed string"
+    parsed = lines.select("value", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+
+    damaged = F.expr("document is null or ended is null or unparsed is not null")
+    sorted_out = parsed.select(
+        "document.*", F.when(damaged, F.col("value")).alias(DAMAGED_LINE), damaged.alias("damaged")
+    )
+    sorted_out.write.partitionBy("damaged").parquet(target_dir)
 
-    stored = spark.read.schema(lines.schema).parquet(target_dir)
+    stored = spark.read.schema(sorted_out.schema).parquet(target_dir)
     return ImportedDump(
         documents=stored.where(~F.col("damaged")).select(*columns),
         quarantine=stored.where(F.col("damaged")).select(DAMAGED_LINE),
