@@ -4,46 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.operators.joins import lookup
-from tiffinhouse.runtime.scratch import materialize_measured
+from tiffinhouse.runtime.scratch import materialize, materialize_measured, temporary_paths
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, path: str | None = None, ordered_passes: int = 0
+) -> DataFrame:
     """The `component` of each `node` that `edges` (columns `a` and `b`) joins to another node.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. The result is stored at `path`, and
+    what the passes wrote on the way is removed.
 
     In each pass every node moves to the neighbour, or stays with itself, whose hash is least, and
     the edges move along. The graph shrinks by a constant factor, so even a long chain takes few
     passes, and a hub is only ever aggregated. The passes go on until no edge is left.
+
+    The first `ordered_passes` go by the nodes themselves instead of their hashes. That settles at
+    once a graph that mostly consists of stars around their least node.
     """
-    moves = []
-    edges, remaining = _store(edges)
-    while remaining:
-        move = _least_neighbours(edges, seed=len(moves))
-        moves.append(move)
-        for end in ("a", "b"):
-            edges = lookup(edges, move.withColumnRenamed("node", end), end)
-            edges = edges.withColumn(end, F.col("component")).drop("component")
-        edges, remaining = _store(edges)
-
-    if not moves:
-        return edges.toDF("node", "component")
-    labels = moves.pop()
-    for move in reversed(moves):
-        onward = lookup(move, labels.toDF("component", "final"), "component")
-        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.expr(f"struct(xxhash64({seed}, {end}) as rank, {end} as node)") for end in "ab"]
+    with temporary_paths(edges.sparkSession, "components") as paths:
+        moves = []
+        edges, remaining = _store(edges, next(paths))
+        while remaining:
+            move = _least_neighbours(edges, len(moves) if len(moves) >= ordered_passes else None)
+            moves.append(move)
+            for end in ("a", "b"):
+                edges = lookup(edges, move.withColumnRenamed("node", end), end)
+                edges = edges.withColumn(end, F.col("component")).drop("component")
+            edges, remaining = _store(edges, next(paths))
+
+        labels = moves.pop() if moves else edges.toDF("node", "component")
+        for move in reversed(moves):
+            onward = lookup(move, labels.toDF("component", "final"), "component")
+            labels = onward.select("node", F.coalesce("final", "component").alias("component"))
+        return materialize(labels, path)
+
+
+def _least_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    rank = "0" if seed is None else f"xxhash64({seed}, {{}})"
+    ranked = [F.expr(f"struct({rank.format(end)} as rank, {end} as node)") for end in "ab"]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
     return ends.groupBy("node").agg(F.min("least")["node"].alias("component"))
 
 
-def _store(edges: DataFrame) -> tuple[DataFrame, int]:
+def _store(edges: DataFrame, path: str) -> tuple[DataFrame, int]:
     """The distinct edges without loops, stored to cut the lineage, and their number."""
     proper = edges.where(F.col("a") != F.col("b"))
     distinct = proper.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-    stored, measured = materialize_measured(distinct, {"edges": F.count("*")})
+    stored, measured = materialize_measured(distinct, {"edges": F.count("*")}, path)
     return stored, measured["edges"]

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from lost executors."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -39,6 +40,13 @@ def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
         root.discard(name)
 
 
+@contextmanager
+def temporary_paths(spark: SparkSession, label: str) -> Iterator[Iterator[str]]:
+    """An endless supply of new paths, all of which are removed when the block ends."""
+    with temporary_path(spark, label) as root:
+        yield (f"{root}/{step}" for step in itertools.count())
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Store the rows as Parquet and read them back.
 
