@@ -102,26 +102,27 @@ def _split(sizes: DataFrame, done: int, depth: int, max_bytes: int) -> DataFrame
 
 def _with_addresses(docs: DataFrame, address: str) -> DataFrame:
     """Add each row's address. Only rows that have identical copies are shuffled for that."""
-    rows = docs.select(F.struct("*").alias("row"))
-    rows = rows.withColumn("content", F.xxhash64(F.to_json("row")))
+    own = [f"own{place}" for place in range(len(docs.columns))]
+    hashes = F.xxhash64("doc_id"), F.xxhash64(F.to_json(F.struct("*")))
+    rows = docs.select("*", *hashes).toDF(*own, "identity", "content")
     repeated = rows.groupBy("content").count().where(F.col("count") > 1).select("content")
     repeated, measured = materialize_measured(repeated, {"rows": F.count("*")})
     if measured["rows"]:
         copies = _told_apart(rows.join(repeated, "content", "semi"))
         rows = rows.join(repeated, "content", "anti").unionByName(copies)
-    by_id = F.substring(_bits(F.xxhash64("row.doc_id")), 1, _ID_BITS)
-    return rows.select("row.*", F.concat(by_id, _bits(F.col("content"))).alias(address))
+    bits = F.concat(F.substring(_bits("identity"), 1, _ID_BITS), _bits("content"))
+    return rows.select(*own, bits).toDF(*docs.columns, address)
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:
     """Mix a copy number into `content`. Copies are counted and made anew, in many tasks."""
-    counted = rows.groupBy("row", "content").count()
+    counted = rows.groupBy(*rows.columns).count()
     first = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_TASK)))
     shares = counted.withColumn("first", first).repartition("content", "first")
     numbers = F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_TASK - 1))
     numbered = shares.withColumn("copy", F.explode(numbers))
-    return numbered.select("row", F.xxhash64("content", "copy").alias("content"))
+    return numbered.withColumn("content", F.xxhash64("content", "copy")).select(rows.columns)
 
 
-def _bits(number: Column) -> Column:
+def _bits(number: str) -> Column:
     return F.lpad(F.bin(number), 64, "0")
