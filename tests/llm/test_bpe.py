@@ -2,6 +2,7 @@ import os
 import random
 import struct
 import time
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -45,8 +46,10 @@ def test_equals_merging_by_rank(data_dir, file):
     assert encoded(BytePairEncoding(ranks), texts) == library(ranks).encode_ordinary_batch(texts)
 
 
-def test_every_code_point_is_split_as_the_library_splits_it(encoding):
-    points = [point for point in range(0x33500) if not 0xD800 <= point < 0xE000]
+def test_every_assigned_character_is_split_as_the_library_splits_it(encoding):
+    # Whether a newer code point is a letter depends on each regex engine's Unicode version.
+    unassigned = ("Cn", "Cs")
+    points = [n for n in range(0x33500) if unicodedata.category(chr(n)) not in unassigned]
     texts = [f"{chr(point)}'s" for point in points]
     reference = library(read_ranks())
     differing = [

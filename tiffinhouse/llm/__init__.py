@@ -8,9 +8,9 @@ Operators take a DataFrame with the columns `doc_id` (bigint) and `text`. Unless
 - An operator that adds columns replaces those of the same name and leaves all others alone.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Lets executors run these modules without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tiffinhouse
+
+# Lets executors run these modules, and the helpers they use, without having the package installed.
+cloudpickle.register_pickle_by_value(tiffinhouse)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
 
+_DRAWS = 1 << 62
 _SLICE_VALUES = 1 << 13
 _TASKS_PER_SUM = 1 << 10
 
@@ -32,6 +33,13 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most `limit` rows for fitting a model, picked by the hash of the column `key`."""
+    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
+    likely = rows.where(draw <= min(_DRAWS, 2 * limit * _DRAWS // max(1, rows.count())))
+    return likely.orderBy(draw, key).limit(limit)
+
+
 def batch_column(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """A column of type `returns` that `function` computes from batches of `values`."""
 

@@ -4,10 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.llm.bpe import BytePairEncoding, decode_ids, encode_texts, read_ranks
-from tiffinhouse.llm.corpus import read_table
+from tiffinhouse.llm.corpus import in_fold, read_table
+from tiffinhouse.llm.decontamination import find_contamination
+from tiffinhouse.llm.extraction import MainTextExtractor
+from tiffinhouse.llm.jaccard import link_similar_documents
+from tiffinhouse.llm.language_model import LanguageModel
+from tiffinhouse.llm.page_layouts import relaid_pages
+from tiffinhouse.llm.quality import KEEP_FROM, QualityClassifier
 from tiffinhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tiffinhouse.llm.sharding import SHARD_BYTES, assign_shards, shard_id, text_bytes
 from tiffinhouse.llm.substrings import remove_repeated_passages
+from tiffinhouse.llm.unigrams import UnigramModel
+
+# The folds that the models do not learn from, so that they can be judged on them.
+QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page's article, by an extractor that learns from the pages' own words in new layouts."""
+    pages = read_table(spark, source_dir, "pages")
+    extracted = MainTextExtractor.fit(relaid_pages(pages)).extract(pages)
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, source_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,6 +67,23 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether the quality filter keeps it."""
+    docs = read_table(spark, source_dir, "documents")
+    return fit_quality(docs, source_dir).score(docs).select(
+        "doc_id",
+        in_fold(QUALITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
+    )
+
+
+def fit_quality(docs: DataFrame, source_dir: str) -> QualityClassifier:
+    """A classifier for `docs`, from the folder's labels outside the test fold."""
+    labels = read_table(docs.sparkSession, source_dir, "labels")
+    return QualityClassifier.fit(docs, labels.where(~in_fold(QUALITY_TEST_FOLD)))
+
+
 def token_round_trip(
     spark: SparkSession, source_dir: str, rank_file: str | None = None
 ) -> DataFrame:
@@ -49,6 +98,31 @@ def token_round_trip(
     )
 
 
+def language_scores(
+    spark: SparkSession, source_dir: str, rank_file: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under the attention model, and under word counts alone."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    training = docs.where(~in_fold(LANGUAGE_TEST_FOLD))
+    unigrams = UnigramModel.fit(training)
+    model = LanguageModel.fit(training, read_ranks(rank_file), unigrams=unigrams)
+    return unigrams.score(model.score(docs)).select(
+        "doc_id",
+        in_fold(LANGUAGE_TEST_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of shingles, its group of near duplicates, and its number of links."""
+    return link_similar_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
 def shard_assignment(
     spark: SparkSession, source_dir: str, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:
