@@ -6,7 +6,7 @@ named in `FEATURES`.
 
 import re
 from bisect import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -75,10 +75,11 @@ FEATURES = (
         for step in range(len(_SHARE_STEPS) + 1)
     ),
     *("furniture", "outside_content", "in_core", "with_title", "before_title", "title"),
-    *("sentence", "stock_phrase"),
+    *("usual", "named", "beside_title", "sentence", "stock_phrase"),
 )
 
 _BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
+_PLACEMENT = _BIT["in_core"] | _BIT["with_title"] | _BIT["usual"] | _BIT["beside_title"]
 _GROUP_OF = {tag: group for group, tags in _TAG_GROUPS.items() for tag in tags.split()}
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -102,6 +103,7 @@ class _Element:
     group: str
     role: str | None
     parent: "_Element | None"
+    name: str = ""
     prose: int = 0
     linked: int = 0
     paragraph_prose: int = 0
@@ -122,6 +124,10 @@ class _Leaf(NamedTuple):
         element = self.element
         return element if element.has_children or not element.parent else element.parent
 
+    @property
+    def markup(self) -> tuple[str, ...]:
+        return self.element.group, self.element.name, self.container.group, self.container.name
+
 
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space made single spaces.
@@ -137,8 +143,11 @@ def leaf_blocks(html: str) -> list[Block]:
     _inherit(elements)
 
     plain = [leaf for leaf in leaves if not leaf.element.inherited & _BIT["furniture"]]
+    by_markup = Counter()
     for leaf in plain:
         leaf.container.paragraph_prose += len(leaf.text) - leaf.linked
+        by_markup[leaf.markup] += len(leaf.text) - leaf.linked
+    usual = max(by_markup, key=by_markup.get, default=None)
     core = max(elements, key=lambda element: element.paragraph_prose)
     title = _title(leaves)
     _mark_subtrees(elements, in_core=core, with_title=title and _around(title))
@@ -151,6 +160,12 @@ def leaf_blocks(html: str) -> list[Block]:
             features, place = features | _BIT["title"], 0
         if marked and not features & _BIT[f"role:{CONTENT}"]:
             features |= _BIT["outside_content"]
+        if leaf.markup == usual:
+            features |= _BIT["usual"]
+        if title and leaf.container is title.container:
+            features |= _BIT["beside_title"]
+        if features & _BIT["furniture"]:
+            features &= ~_PLACEMENT
         blocks.append(Block(leaf.text, features | place))
     return blocks
 
@@ -214,6 +229,8 @@ def _own_features(leaf: _Leaf, page_prose: int) -> int:
         | _BIT["parent_links:0"] << bisect(_SHARE_STEPS, link_share)
         | _BIT["parent_prose:0"] << bisect(_SHARE_STEPS, container.prose / max(1, page_prose))
     )
+    if element.name and not element.role:
+        features |= _BIT["named"]
     if text[-1] in ".!?…。":
         features |= _BIT["sentence"]
     if len(text) <= _STOCK_PHRASE_CHARS and _STOCK_PHRASES.search(text.lower()):
@@ -253,10 +270,10 @@ class _Reader(HTMLParser):
         if tag in _VOID or tag in _IGNORED:
             self._break_line(tag)
             return
-        role, unseen = ROLE_TAGS.get(tag), tag in _UNSEEN
+        role, name, unseen = ROLE_TAGS.get(tag), "", tag in _UNSEEN
         if attrs and (tag != "a" or len(attrs) > 1):
             attributes = dict(attrs)
-            role = _role(tag, attributes)
+            role, name = _role(tag, attributes), attributes.get("class") or ""
             style = attributes.get("style") or ""
             unseen = unseen or "hidden" in attributes or bool(_HIDDEN_STYLE.search(style))
         if tag in _GROUP_OF:
@@ -267,7 +284,8 @@ class _Reader(HTMLParser):
         if (tag in _GROUP_OF or role not in (None, CONTENT)) and not unseen:
             self._end_block()
             element.has_children = True
-            element, depth = _Element(_GROUP_OF.get(tag, "other"), role, element), len(self._stack)
+            element = _Element(_GROUP_OF.get(tag, "other"), role, element, name)
+            depth = len(self._stack)
             self.elements.append(element)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, element, depth, unseen, linked or tag == "a"))

@@ -46,19 +46,22 @@ class _Composer:
         self._namings = chance.choice(
             [["tag"], ["tag"], ["class"], ["tag", "class"], ["tag", "class", "none"], ["none"]]
         )
+        self._meaningless_names = self._odds(0.6)
         self._main: list[str] = []
         self._numbers = itertools.count()
 
     def page(self) -> dict[str, str]:
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         after = self._some(self._links, self._comments, self._advert, self._form)
-        article = self._article() + after
-        if self._odds(0.4):
-            article = self._named(CONTENT, self._some(self._menu, self._advert, share=0.2) + article)
-        columns = [article, self._some(self._sidebar)]
-        self._chance.shuffle(columns)
-        if self._odds(0.1):
-            columns = [_tag("table", _tag("tr", "".join(_tag("td", part) for part in columns)))]
+        if self._odds(0.15):
+            cells = [self._article(), self._heading() + self._link_list(1, 6), self._some(self._box)]
+            self._chance.shuffle(cells)
+            columns = [_tag("table", _tag("tr", "".join(_tag("td", x) for x in cells))), after]
+        else:
+            article = self._named(CONTENT, self._article()) if self._odds(0.9) else self._article()
+            article = self._some(self._menu, self._advert, share=0.1) + article + after
+            wrapped = self._named(CONTENT, article) if self._odds(0.4) else article
+            columns = self._chance.sample([wrapped, self._some(self._sidebar)], 2)
         body = top + "".join(columns) + self._some(self._footer, self._footer, self._notice)
         for _ in range(self._chance.choice([0, 0, 1, 2])):
             body = _tag("div", body)
@@ -68,19 +71,23 @@ class _Composer:
         head = _tag("h1" if self._odds(0.9) else "h2", self._kept(2, 14)) if self._odds(0.9) else ""
         if self._odds(0.15):
             head = self._named("header", head + self._named("header", self._text(2, 6)))
-        plain = "div" if self._odds(0.15) else "p"
+        plain = self._chance.choices(["p", "div", "section", ""], [12, 4, 1, 2])[0]
+        if not plain:
+            text = self._kept(5, 600)
+            return head + (self._named(CONTENT, text) if self._odds(0.4) else f"<p></p>{text}<p></p>")
+        plain += ' class="text"' * self._odds(0.2)
         parts = [self._article_part(plain) for _ in range(self._length(1, 30))]
         if self._odds(0.2):
             group, size = self._chance.choice(["section", "div"]), self._length(1, 8)
             parts = [_tag(group, "".join(parts[n : n + size])) for n in range(0, len(parts), size)]
         body = self._named(CONTENT, "".join(parts)) if self._odds(0.25) else "".join(parts)
         ending = self._some(self._links, self._footer, self._comments, share=0.12)
-        if self._odds(0.08):
-            return head + self._named(CONTENT, body + ending)
-        return self._named(CONTENT, head + body + ending)
+        return head + body + ending
 
     def _article_part(self, plain: str) -> str:
         draw = self._chance.random()
+        if draw < 0.03:
+            return _tag('p class="lead"', self._kept(1, 80))
         if draw < 0.72:
             return _tag(plain, self._kept(1, 150))
         if draw < 0.79:
@@ -94,7 +101,9 @@ class _Composer:
             cells = self._several(2, 6, lambda: _tag("td", self._kept(1, 20)))
             return _tag("table", _tag("tr", cells))
         inserts = self._advert, self._advert, self._links, self._sidebar, self._form, self._notice
-        return self._chance.choice(inserts)() if "none" not in self._namings else self._links()
+        if "none" in self._namings:
+            inserts = (self._links, self._advert) if self._meaningless_names else (self._links,)
+        return self._chance.choice(inserts)()
 
     def _header(self) -> str:
         name = self._link(1, 4) if self._odds(0.6) else self._text(1, 4)
@@ -109,11 +118,11 @@ class _Composer:
         return self._named("links", self._heading() + self._link_list(1, 12))
 
     def _sidebar(self) -> str:
-        def box() -> str:
-            content = self._link_list(1, 10) if self._odds(0.5) else self._paragraphs(5, 70)
-            return self._maybe_boxed(self._heading() + content)
+        return self._named("sidebar", self._several(1, 4, self._box))
 
-        return self._named("sidebar", self._several(1, 4, box))
+    def _box(self) -> str:
+        content = self._link_list(1, 10) if self._odds(0.5) else self._paragraphs(5, 70)
+        return self._maybe_boxed(self._heading() + content)
 
     def _notice(self) -> str:
         text = self._text(4, 45) + self._chance.choice(["", " cookies", " " + self._link(1, 2)])
@@ -150,9 +159,11 @@ class _Composer:
         tags = [tag for tag, meaning in ROLE_TAGS.items() if meaning == role]
         if naming == "tag" and tags:
             return _tag(self._chance.choice(tags), content)
-        name = "" if naming == "none" else self._chance.choice(ROLE_WORDS[role].split())
+        name = self._chance.choice(ROLE_WORDS[role].split())
+        if naming == "none":
+            name = f"x{next(self._numbers)}" * self._meaningless_names
         tag = self._chance.choice(["div", "div", "div", "section"])
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        return _tag(f'{tag} class="{name}"', content)
 
     def _maybe_boxed(self, content: str) -> str:
         """Teasers and comments are often marked up as if they were articles."""
@@ -204,5 +215,5 @@ class _Composer:
         return self._chance.random() < share
 
 
-def _tag(name: str, content: str) -> str:
-    return f"<{name}>{content}</{name}>"
+def _tag(opening: str, content: str) -> str:
+    return f"<{opening}>{content}</{opening.partition(' ')[0]}>"
