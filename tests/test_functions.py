@@ -34,6 +34,10 @@ READINGS = {
         "0.00499999999999999999": Decimal("0.00"),
         "999999999999.994": Decimal("999999999999.99"),
         "7": Decimal(7),
+        **dict.fromkeys([f"1.{'0' * 40}1", f'"1.{"0" * 40}1"'], Decimal(1)),
+        f"-999999999999.994{'9' * 24}": Decimal("-999999999999.99"),
+        f"0.004{'9' * 300}": Decimal(0),
+        f"1.{'0' * 40}e1": None,
         **dict.fromkeys(["999999999999.995", "1e3", '"1e3"', '"1,50"', '"1 200"', '"NaN"', "null"]),
     },
     times.TIME: {

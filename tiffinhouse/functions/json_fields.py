@@ -30,6 +30,12 @@ _NEXT_NUMBER = (
 )
 # The end of a number that a variant would turn into another kind or cut short: 5.0, 5e0, 39 digits.
 _FRAGILE_NUMBER = r"[0-9](?:\.0++|[eE][+-]?[0-9]++|[0-9.]{38})\s*+[,}\]]"
+# An amount that fits after rounding, but has more than 38 digits, has 27 of them in its fraction.
+_LONG_FRACTION = r"\.[0-9]{27,}+"
+_LONG_AMOUNT = rf"-?(?:0|[1-9][0-9]*+){_LONG_FRACTION}(?=\s*+[,}}\]])"
+_NEXT_LONG_AMOUNT = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_AMOUNT})[-+.0-9eE]++)*+)({_LONG_AMOUNT})'
+)
 _NUMBER_MARK = r"\\u0000#"
 
 
@@ -38,18 +44,21 @@ def read_json(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFram
 
     Also adds `document`, the parsed object, which is null for malformed text.
     """
+    if {MONEY, LIST} & set(fields.values()):
+        # A variant would make a double of a very long amount. In quotes it stays exact.
+        quoted = f"""regexp_replace({text}, r'{_NEXT_LONG_AMOUNT}', '$1"$2"')"""
+        text = f"if({text} rlike r'{_LONG_FRACTION}', {quoted}, {text})"
     return read_fields(parse_objects(rows, text), DOCUMENT, fields)
 
 
 def parse_objects(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`: the text as a variant if it is exactly one JSON object, otherwise null."""
     # The parser stops after the first value. Parsing `[text, mark]` makes it read to the end.
-    mark = f"xxhash64({text})"
-    parsed = f"try_parse_json('[' || {text} || ',' || {mark} || ']')"
-    listed = _evaluate_once(spread(rows), {"_listed": parsed})
-    complete = f"try_variant_get(_listed, '$[1]', 'bigint') = {mark}"
-    document = f"if({complete} and {text} rlike r'^\\s*\\{{', variant_get(_listed, '$[0]'), null)"
-    return listed.withColumn(DOCUMENT, F.expr(document)).drop("_listed")
+    parsed = "try_parse_json('[' || _text || ',' || xxhash64(_text) || ']')"
+    listed = _evaluate_once(spread(rows).withColumn("_text", F.expr(text)), {"_listed": parsed})
+    complete = "try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(_text)"
+    document = f"if({complete} and _text rlike r'^\\s*\\{{', variant_get(_listed, '$[0]'), null)"
+    return listed.withColumn(DOCUMENT, F.expr(document)).drop("_listed", "_text")
 
 
 def read_fields(rows: DataFrame, variant: str, fields: Mapping[str, str]) -> DataFrame:
