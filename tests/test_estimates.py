@@ -135,6 +135,13 @@ def test_forecasts_follow_growth_and_weekends(spark, extracts):
     assert len(actual) == 7 and predicted == pytest.approx(actual, rel=0.05)
 
 
+def test_a_history_that_ended_years_ago_still_gives_a_forecast(spark, extracts):
+    days = pd.date_range("2019-01-01", "2019-03-31")
+    orders = [order(f"{day}-{n}", str(day)) for day in days for n in range(4)]
+    forecast = JOBS["forecast_daily_orders"](spark, extracts(order_docs=orders))
+    assert [value for (value,) in rows(forecast, "forecast_orders")] == pytest.approx([4] * 7)
+
+
 def test_recommendations_are_untried_and_beat_popularity(run, closed):
     orders = closed.dropna()
     before, after = orders[orders.date < HOLDOUT], orders[orders.date >= HOLDOUT]

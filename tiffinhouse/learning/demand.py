@@ -3,19 +3,19 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import closed_orders
 from tiffinhouse.model.periods import HOLDOUT_START
-from tiffinhouse.runtime.scratch import materialize
+from tiffinhouse.operators.joins import lookup
+from tiffinhouse.runtime.scratch import materialize_measured
 from tiffinhouse.sources.api_window import WEEK_DAYS
 from tiffinhouse.sources.extracts import Sources
 
-# A day's weight halves every four weeks, so that it has all but vanished after a year.
+# A day's weight halves every four weeks.
 _FADE = 0.5 ** (1 / 28)
-_MEMORY_DAYS = 52 * WEEK_DAYS
 # Idle days assumed before a restaurant's first order, so that one order does not set a high share.
 _PRIOR_DAYS = 3
 # Orders assumed on every weekday, so that little data gives a flat week.
@@ -31,54 +31,69 @@ def forecast_daily_orders(
 
     Most restaurants have too few orders to show a trend or a weekly pattern. So both are taken
     from the whole platform, and each restaurant gets its recent share of the platform's orders.
+
+    All earlier days count, by their age on the last day with orders. If that day is long past, the
+    forecast goes on from the level at which the history ends.
     """
     order_docs = Sources.in_folder(spark, source_dir)["order_docs"]
-    daily = materialize(
+    day, orders = F.col("forecast_date"), F.col("orders")
+    ahead = F.datediff(day, F.lit(first_day))
+    days_ago = F.when(ahead < 0, -ahead)
+    daily, ago = materialize_measured(
         closed_orders(order_docs, "restaurant_key", "order_ts")
         .groupBy("restaurant_key", F.to_date("order_ts").alias("forecast_date"))
-        .agg(F.count("*").alias("orders"))
+        .agg(F.count("*").alias("orders")),
+        {"newest": or_zero(F.min(days_ago)), "oldest": or_zero(F.max(days_ago))},
     )
-    day, orders, age = F.col("forecast_date"), F.col("orders"), F.col("age")
-    ahead = F.datediff(day, F.lit(first_day))
-    past = daily.where(day < first_day).withColumn("age", -ahead - 1)
-
-    totals = _daily_totals(past)
-    exposure = F.lit(np.cumsum(totals * _FADE ** np.arange(len(totals))).tolist())
-    oldest = F.least(F.max(age) + _PRIOR_DAYS, F.lit(len(totals) - 1))
-    share = or_zero(F.try_divide(F.sum(orders * F.pow(_FADE, age)), F.get(exposure, oldest)))
-    shares = past.groupBy("restaurant_key").agg(share.alias("share"))
+    age = days_ago - ago["newest"]
+    past = daily.where(ahead < 0).withColumns({"age": age, "weight": orders * F.pow(_FADE, age)})
 
     last_day = first_day + timedelta(days - 1)
     actual = daily.where(day.between(first_day, last_day))
-    platform = F.get(F.lit(_extrapolate(totals, days).tolist()), ahead)
+    totals = _extrapolate(past, ago["oldest"] - ago["newest"] + 1, ago["newest"] - 1, days)
     return (
-        shares.withColumn("forecast_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        _shares(past)
+        .withColumn("forecast_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(actual, ["restaurant_key", "forecast_date"], "left")
         .select(
             "restaurant_key",
             day,
             or_zero(orders).alias("actual_orders"),
-            (F.col("share") * platform).alias("forecast_orders"),
+            (F.col("share") * F.get(F.lit(totals.tolist()), ahead)).alias("forecast_orders"),
         )
     )
 
 
-def _daily_totals(past: DataFrame) -> np.ndarray:
-    """The platform's orders per day, newest first, for at most `_MEMORY_DAYS` days."""
-    by_age = dict(past.where(F.col("age") < _MEMORY_DAYS).groupBy("age").sum("orders").collect())
-    return np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)], dtype=float)
+def _shares(past: DataFrame) -> DataFrame:
+    """Each restaurant's `share` of the platform's weighted orders since just before its first."""
+    # The window runs over one row per day of the calendar.
+    since = Window.orderBy("age").rangeBetween(Window.unboundedPreceding, _PRIOR_DAYS)
+    platform = past.groupBy("age").agg(F.sum(F.sum("weight")).over(since).alias("exposure"))
+    own = past.groupBy("restaurant_key").agg(
+        F.max("age").alias("age"), F.sum("weight").alias("own")
+    )
+    return lookup(own, platform, "age").selectExpr("restaurant_key", "own / exposure as share")
+
 
+def _extrapolate(past: DataFrame, history_days: int, gap_days: int, days: int) -> np.ndarray:
+    """The platform's next daily totals, as a straight line times a factor for each weekday.
+
+    Time counts from the day after the history. Spark sums the orders per weekday, so only seven
+    rows come back.
+    """
+    when = -1 - F.col("age")
+    sums = F.sum("weight"), F.sum(F.col("weight") * when)
+    seen, moments = np.zeros((2, WEEK_DAYS))
+    for weekday, *values in past.groupBy(F.pmod(when, F.lit(WEEK_DAYS))).agg(*sums).collect():
+        seen[weekday], moments[weekday] = values
 
-def _extrapolate(totals: np.ndarray, days: int) -> np.ndarray:
-    """The next days' totals, as a straight line times a factor for each day of the week."""
-    time, future = -1 - np.arange(len(totals)), np.arange(days)
-    weights, weekday = _FADE**-time, time % WEEK_DAYS
-    seen = np.bincount(weekday, weights * totals, WEEK_DAYS)
-    if_flat = np.bincount(weekday, weights, WEEK_DAYS) * np.average(totals, weights=weights)
+    time, future = -1 - np.arange(history_days), np.arange(days)
+    weights = _FADE ** (-1 - time)
+    if_flat = np.bincount(time % WEEK_DAYS, weights, WEEK_DAYS) * seen.sum() / weights.sum()
     pattern = (seen + _PRIOR_ORDERS) / (if_flat + _PRIOR_ORDERS)
 
-    levels, centre = totals / pattern[weekday], np.average(time, weights=weights)
+    centre = np.average(time, weights=weights)
     spread = weights @ (time - centre) ** 2
-    slope = weights @ ((time - centre) * levels) / (spread + _TREND_PENALTY)
-    line = np.average(levels, weights=weights) + slope * (future - centre)
-    return np.maximum(line, 0) * pattern[future % WEEK_DAYS]
+    slope = ((moments - centre * seen) / pattern).sum() / (spread + _TREND_PENALTY)
+    line = (seen / pattern).sum() / weights.sum() + slope * (future - centre)
+    return np.maximum(line, 0) * pattern[(future + gap_days) % WEEK_DAYS]

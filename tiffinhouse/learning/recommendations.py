@@ -1,7 +1,12 @@
-"""Restaurants that a customer has not tried, but customers with the same favourites have."""
+"""Restaurants that a customer has not tried, but customers with a like taste have."""
 
+import math
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +18,11 @@ from tiffinhouse.operators.surrogates import number_rows
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 
-_FAVOURITES = 3
+_FACTORS = 16
+_POSITIONS_PER_TASK = 1 << 12
 # Members assumed in every circle who tried nothing, so that a tiny circle's shares stay small.
 _PRIOR_MEMBERS = 10
-_EVERYONE = "everyone"
+_EVERYONE = -1
 
 
 def recommend_restaurants(
@@ -24,8 +30,9 @@ def recommend_restaurants(
 ) -> DataFrame:
     """The best untried restaurants for each customer, from closed orders before `holdout_start`.
 
-    A customer belongs to a circle for each of their favourite restaurants, and to the circle of
-    everyone. A restaurant's score is the greatest share of one of these circles that has tried it.
+    Implicit matrix factorisation learns each customer's taste from all pairs of customer and
+    restaurant. A customer belongs to a circle of like tastes, and to the circle of everyone. A
+    restaurant's score is the greater share of these two circles that has tried it.
 
     Customers are never paired with all restaurants. Someone who has tried t restaurants must find
     their best ones among the first t + `places` of each circle's ranking, so the result is exact.
@@ -35,16 +42,14 @@ def recommend_restaurants(
     tried = materialize(
         orders.where(F.col("order_ts") < moment(holdout_start))
         .groupBy("user_key", "restaurant_key")
-        .agg(F.count("*").alias("orders"), F.max("order_ts").alias("last_order"))
+        .agg(F.count("*").alias("orders"))
     )
-    members = _memberships(tried)
+    members = materialize(_memberships(tried))
     rankings = _rankings(members, tried)
 
     bounds = rankings.groupBy("circle").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     far_enough = F.least(F.col("first") + F.col("tried") + (places - 1), "last")
-    wanted = lookup(members, bounds, "circle").select(
-        "user_key", F.explode(F.sequence("first", far_enough)).alias("at")
-    )
+    wanted = _positions(lookup(members, bounds, "circle").withColumn("last", far_enough))
     candidates = (
         lookup(wanted, rankings.select("at", "restaurant_key", "share"), "at")
         .groupBy("user_key", "restaurant_key")
@@ -58,22 +63,38 @@ def recommend_restaurants(
 
 
 def _memberships(tried: DataFrame) -> DataFrame:
-    """Each customer's circles, with the number of restaurants that they have `tried`."""
-    by_liking = Window.partitionBy("user_key").orderBy(
-        F.desc("orders"), F.desc("last_order"), "restaurant_key"
-    )
-    liked = tried.withColumn("liking", F.row_number().over(by_liking))
-    fans = liked.where(F.col("liking") <= _FAVOURITES).select(
-        "user_key", F.concat(F.lit("fans of "), "restaurant_key").alias("circle")
-    )
-    users = tried.groupBy("user_key").agg(F.count("*").alias("tried"))
-    return users.join(fans, "user_key").union(users.withColumn("circle", F.lit(_EVERYONE)))
+    """Each customer's two circles, with the number of restaurants that they have `tried`."""
+    counted = tried.groupBy("user_key").agg(F.count("*").alias("tried"))
+    users = number_rows(counted, ["user_key"], "id")
+    everyone = users.withColumn("circle", F.lit(_EVERYONE))
+    circles = math.isqrt(users.count())
+    if circles < 2:
+        return everyone
+
+    restaurants = number_rows(tried.select("restaurant_key").distinct(), ["restaurant_key"], "item")
+    pairs = lookup(lookup(tried, users, "user_key"), restaurants, "restaurant_key")
+    blocks = tried.sparkSession.sparkContext.defaultParallelism
+    factoriser = ALS(rank=_FACTORS, maxIter=6, implicitPrefs=True, alpha=10, userCol="id", seed=0)
+    model = factoriser.setNumBlocks(blocks).fit(pairs.withColumn("rating", F.log1p("orders")))
+    factors = materialize(model.userFactors).withColumn("features", array_to_vector("features"))
+    tastes = Normalizer(inputCol="features", outputCol="taste").transform(factors)
+    kmeans = KMeans(k=circles, featuresCol="taste", predictionCol="circle", maxIter=10, seed=0)
+    alike = kmeans.fit(tastes).transform(tastes).select("id", "circle")
+    return users.join(alike, "id").unionByName(everyone)
+
+
+def _positions(stretches: DataFrame) -> DataFrame:
+    """Each customer's positions `at`, from `first` to `last`. A long stretch is shared out."""
+    start = F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_TASK)))
+    shares = stretches.select("user_key", "last", start.alias("start"))
+    end = F.least(F.col("start") + (_POSITIONS_PER_TASK - 1), "last")
+    spread = shares.repartition("user_key", "start")
+    return spread.select("user_key", F.explode(F.sequence("start", end)).alias("at"))
 
 
 def _rankings(members: DataFrame, tried: DataFrame) -> DataFrame:
     """Each circle's restaurants by falling `share`, at consecutive positions `at`."""
     sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
-    # The list holds one customer's circles, so it has at most `_FAVOURITES` + 1 entries.
     circles = members.groupBy("user_key").agg(F.collect_list("circle").alias("circles"))
     visits = lookup(tried, circles, "user_key").withColumn("circle", F.explode("circles"))
     counts = lookup(visits.groupBy("circle", "restaurant_key").count(), sizes, "circle")
