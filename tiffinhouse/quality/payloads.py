@@ -44,13 +44,15 @@ def enforce_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each top-level field and JSON type in the API payloads, and when it was being read."""
-    records = _stacked(Sources.in_folder(spark, source_dir), API_TABLES, "*").distinct()
-    members = F.col(DOCUMENT).cast("map<string, variant>")
-    fields = parse_objects(records, "payload").select(
-        "source_table", "read_at", F.explode(members).alias("field", "value")
+    records = _stacked(Sources.in_folder(spark, source_dir), API_TABLES, "*")
+    members = F.map_entries(F.col(DOCUMENT).cast("map<string, variant>"))
+    shape = F.transform(members, lambda member: F.struct(member["key"], json_type(member["value"])))
+    # Repeated reads are removed from the payloads' shapes, which are far smaller than they are.
+    shapes = parse_objects(records, "payload").select(
+        "source_table", "read_seq", "read_at", shape.alias("shape")
     )
-    kind = json_type(F.col("value")).alias("json_type")
-    return fields.groupBy("source_table", "field", kind).agg(
+    fields = shapes.distinct().select("*", F.inline("shape").alias("field", "json_type"))
+    return fields.groupBy("source_table", "field", "json_type").agg(
         F.count("*").alias("records"),
         F.min("read_at").alias("first_read_at"),
         F.max("read_at").alias("last_read_at"),
