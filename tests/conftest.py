@@ -1,10 +1,9 @@
-import os
 from pathlib import Path
 
 import pytest
 
 from tests.dirty_sources import dirty_tables
-from tests.support import start_spark, write_sources
+from tests.support import sample_folder, start_spark, write_sources
 from tiffinhouse.plans import increment
 from tiffinhouse.storage import scope, table
 from tiffinhouse.storage.warehouse import Warehouse
@@ -17,8 +16,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the extracts `sf0.001`, `sf0.01` and `sf0.1`."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")
@@ -47,5 +45,6 @@ def as_if_large(monkeypatch):
     """Makes small tables take the paths meant for large ones: narrowing and compaction."""
     monkeypatch.setattr(table, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(table, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(scope, "LISTED_BATCH_ROWS", 12)
     monkeypatch.setattr(scope, "LARGE_BATCH_ROWS", 20)
     monkeypatch.setattr(increment, "BULK_SHARE", 1e9)

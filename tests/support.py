@@ -2,7 +2,10 @@
 
 import itertools
 import json
+import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +39,36 @@ def start_spark() -> SparkSession:
     return spark
 
 
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@contextmanager
+def metered(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Counts the rows that a block's tasks `read` and `shuffled`, from Spark's event log."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), f"events-{next(_sequence)}"
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings = settings.set("spark.eventLog.rolling.enabled", "false")
+    place, hadoop = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log, counts = listener(name, jvm.scala.Option.empty(), place, settings, hadoop), Counter()
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / name).read_text().split("\n")[:-1]:
+        if task := json.loads(line).get("Task Metrics"):
+            counts["read"] += task["Input Metrics"]["Records Read"]
+            counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def at(time: str | None) -> datetime | None:
     return time and datetime.fromisoformat(time)
 

@@ -1,6 +1,6 @@
 """A warehouse that is refreshed step by step ends up like one that was loaded at once."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tests.support import (
     courier,
     delivery,
     item,
+    metered,
     order,
     restaurant,
     rows,
@@ -24,6 +25,7 @@ from tiffinhouse.model import tables
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.quality.health import verify_warehouse
 from tiffinhouse.sources.extracts import API_TABLES, DOCUMENT_TABLES, Sources
+from tiffinhouse.storage import table
 from tiffinhouse.storage.warehouse import Warehouse
 
 REPORTS_OVER_THE_MODEL = (
@@ -176,3 +178,58 @@ def test_verify_finds_a_parent_that_was_removed_by_hand(spark, warehouse, grow,
     warehouse.table(tables.DM_USERS).replace(warehouse.read(tables.DM_USERS).limit(0))
     found = verify_warehouse(spark, empty_dir, warehouse.path).where("violations > 0")
     assert rows(found) == [("dm_orders", "link to dm_users", 2)]
+
+
+def test_verify_finds_a_repeated_payment(spark, warehouse, grow, empty_dir):
+    grow(tables.PARSED_PAYMENTS, bonus_outbox=[transaction("o1", p1=(1, 2))])
+    planted = warehouse.table(tables.PARSED_PAYMENTS).snapshot().rows()
+    planted = planted.withColumn("order_key", F.lit("o2"))
+    warehouse.table(tables.PARSED_PAYMENTS).upsert(planted.union(planted))
+    found = verify_warehouse(spark, empty_dir, warehouse.path).where("violations > 0")
+    assert rows(found) == [("parsed_payments", "unique key", 1)]
+
+
+def test_an_amendment_that_takes_back_the_first_sighting_moves_it(warehouse, grow):
+    def first_seen(*orders, **parents):
+        grow(tables.DM_PRODUCTS, order_docs=list(orders), **parents)
+        return [seen.day for (seen,) in rows(warehouse.read(tables.DM_PRODUCTS), "active_from")]
+
+    sold = [order(f"o{day}", f"2023-01-0{day}", items=[item("p1", 1, 10)]) for day in (1, 2, 3)]
+    assert first_seen(*sold, restaurant_docs=[restaurant("r1")]) == [1]
+    assert first_seen(order("o2", "2023-01-04")) == [1]
+    assert first_seen(order("o1", "2023-01-05")) == [3]
+    assert first_seen(order("o3", "2023-01-06")) == []
+
+
+def test_a_small_refresh_reads_as_much_of_twice_the_history(spark, extracts, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(table, "ROW_GROUP_ROWS", 100)
+
+    def business(hours, product=None, updated=None) -> dict[str, list[dict]]:
+        placed = {f"{n * 7919 % 99991}": datetime(2022, 2, 1) + timedelta(hours=n) for n in hours}
+        sold = {key: product or f"p{time:%Y%m}" for key, time in placed.items()}
+        return {
+            "order_docs": [
+                order(key, str(time), items=[item(sold[key], 1, 10)], updated=updated)
+                for key, time in placed.items()
+            ],
+            "bonus_outbox": [transaction(key, **{sold[key]: (0, 1)}) for key in placed],
+            "delivery_records": [
+                delivery(key, order_id=key, order_ts=str(time)) for key, time in placed.items()
+            ],
+        }
+
+    def rows_read(hours: int) -> int:
+        parents = {"restaurant_docs": [restaurant("r1")], "user_docs": [user("u1")]}
+        history = extracts(courier_records=[courier("c1")], **parents, **business(range(hours)))
+        warehouse = Warehouse(spark)
+        refresh(warehouse, Sources.in_folder(spark, history))
+        # One correction of the very first order, and a new order, both of a new product.
+        change = extracts(**business([0, hours], "new", updated="2030-01-01"))
+        with metered(spark, tmp_path) as counts:
+            totals = JOBS["refresh_warehouse"](spark, change, warehouse.path)
+            assert ("fct_product_sales", hours + 1, 10 * (hours + 1)) in rows(totals)
+        return counts["read"]
+
+    once, twice = rows_read(6000), rows_read(12_000)
+    assert 0 < twice < 1.25 * once and twice < 12_000

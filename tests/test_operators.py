@@ -89,12 +89,12 @@ def test_compare_tells_the_four_actions_apart_and_keeps_fixed_columns(spark):
     )
 
 
-def test_fill_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("tasks", [1, 13])
+def test_fill_ids_are_distinct_and_leave_given_ones_alone(spark, tasks):
     source = spark.range(100_000).selectExpr("string(id) as k", "if(id < 50, id + 1, null) as id")
-    first, second = (dict(fill_ids(source.repartition(n), ["k"], 50).collect()) for n in (1, 13))
-    assert first == second
-    assert len(set(first.values())) == 100_000
-    assert all(first[str(n)] == n + 1 for n in range(50)) and min(first.values()) == 1
+    ids = dict(fill_ids(source.repartition(tasks), 50).collect())
+    assert len(set(ids.values())) == 100_000
+    assert all(ids[str(n)] == n + 1 for n in range(50)) and min(ids.values()) == 1
 
 
 def test_number_rows_counts_without_gaps(spark):

@@ -2,6 +2,7 @@
 
 import io
 import json
+import urllib.error
 import urllib.request
 from datetime import date
 from decimal import Decimal
@@ -23,8 +24,9 @@ from tests.support import (
     transaction,
     user,
 )
+from tiffinhouse import cli
 from tiffinhouse.model import tables
-from tiffinhouse.plans.live import SourceSystems, live_sources, poll_courier_system
+from tiffinhouse.plans import live
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.queries.imports import deliveries_in_api, orders_in_dump
 from tiffinhouse.sources.api_window import ApiWindow
@@ -40,9 +42,9 @@ def serving(records: list, faulty_pages: dict[int, str | None] | None = None):
 
     def fetch(parameters):
         assert (parameters["sort"], parameters["sort_direction"]) == ("id", "asc")
-        offset, asked = parameters["offset"], records
-        if "from" in parameters:
-            asked = [r for r in records if parameters["from"] <= r["order_ts"] < parameters["to"]]
+        offset, asked, start = parameters["offset"], records, parameters.get("from", "")
+        if "to" in parameters:
+            asked = [r for r in records if start <= r["order_ts"] < parameters["to"]]
         page = json.dumps(asked[offset : offset + parameters["limit"]])
         page = (faulty_pages or {}).get(offset, page)
         if page is None:
@@ -111,6 +113,20 @@ def test_a_request_carries_the_window_and_the_headers(monkeypatch):
     assert sent[0].get_header("X-api-key") == "made-up" and "made-up" not in repr(endpoint)
 
 
+@pytest.mark.parametrize(("status", "requests"), [(503, 3), (429, 3), (403, 1)])
+def test_only_an_error_that_may_pass_is_retried(monkeypatch, status, requests):
+    sent = []
+
+    def open_url(request, timeout):
+        sent.append(request)
+        raise urllib.error.HTTPError(request.full_url, status, "", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", open_url)
+    with pytest.raises(urllib.error.HTTPError):
+        HttpEndpoint("https://couriers.invalid/couriers", attempts=3, pause_seconds=0)({})
+    assert len(sent) == requests
+
+
 def test_damaged_lines_of_a_dump_are_set_aside_whole(spark, tmp_path):
     sound = '{"_id": "o1", "date": "2022-03-13 02:30:00.000001", "remark": "a\\nb", "order_items": '
     sound += '[{"price": 123456789012.34, "quantity": 2}, null]}'
@@ -133,7 +149,7 @@ def test_a_live_collection_is_staged_by_cursor(spark, warehouse, empty_dir, monk
     def stage(*users):
         monkeypatch.setattr(DataFrameReader, "load", lambda _: frame(spark, ddl(USER), list(users)))
         collection = DocumentDatabase("mongodb://orders.invalid", "shop").read(spark, "users", USER)
-        sources = Sources.in_folder(spark, empty_dir).replacing(user_docs=collection)
+        sources = Sources.in_folder(spark, empty_dir).replacing(user_docs=as_read_log(collection))
         return refresh(warehouse, sources, [tables.DM_USERS])[tables.STG_USERS]
 
     kim = ("u1", "Kim", "kim", at("2022-02-01"))
@@ -142,7 +158,7 @@ def test_a_live_collection_is_staged_by_cursor(spark, warehouse, empty_dir, monk
     assert rows(warehouse.read(tables.DM_USERS), "user_login") == [("kim",), ("new",)]
 
 
-def test_the_marts_are_filled_from_the_three_systems(spark, warehouse, extracts, monkeypatch):
+def test_one_command_loads_the_three_systems(spark, warehouse, extracts, monkeypatch, tmp_path):
     held = Sources.in_folder(
         spark,
         extracts(
@@ -155,24 +171,43 @@ def test_the_marts_are_filled_from_the_three_systems(spark, warehouse, extracts,
     for name in ("ranks", "users", "outbox"):
         held[f"bonus_{name}"].createOrReplaceTempView(name)
 
-    def read_collection(self, spark, collection, fields):
-        return as_read_log(held[f"{collection.removesuffix('s')}_docs"].select(*fields))
+    def read_collection(self, spark, collection, fields, after):
+        return held[f"{collection.removesuffix('s')}_docs"].select(*fields)
 
     monkeypatch.setattr(RelationalDatabase, "_load", ask_spark_instead)
     monkeypatch.setattr(DocumentDatabase, "read", read_collection)
     listed, ride = (json.loads(record["payload"]) for record in (courier("c1"), delivery("d1")))
-    systems = SourceSystems(
-        RelationalDatabase("jdbc:none"),
-        DocumentDatabase("mongodb://orders.invalid", "shop"),
-        couriers=PagedApi(serving([listed]), readers=1),
-        deliveries=PagedApi(serving([ride]), readers=1),
-    )
+    lists = {"couriers": serving([listed]), "deliveries": serving([ride])}
+    monkeypatch.setattr(live, "HttpEndpoint", lambda url: lists[url])
+    settings = {
+        "bonus": {"url": "jdbc:none"},
+        "orders": {"uri": "mongodb://orders.invalid", "database": "shop"},
+        **{name: {"url": name} for name in lists},
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    command = ["load_from_systems", warehouse.path, str(tmp_path / "settings.json")]
 
-    for monday, paid in [("2023-01-09", []), ("2023-01-16", [(Decimal("209.50"),)])]:
-        poll_courier_system(warehouse, systems, at(monday))
-        refresh(warehouse, live_sources(warehouse, systems))
+    for _ in range(2):
+        cli.main([*command, "--run-date", "2023-01-16"])
         assert rows(warehouse.read(tables.SETTLEMENT_REPORT), "restaurant_reward_sum") == [(130,)]
-        assert rows(warehouse.read(tables.COURIER_LEDGER), "courier_reward_sum") == paid
+        assert rows(warehouse.read(tables.COURIER_LEDGER), "courier_reward_sum") == [(209.5,)]
+        assert max(warehouse.table(spec).snapshot().seq for spec in tables.ALL_TABLES) == 1
+
+
+def test_a_poll_makes_up_for_missed_weeks_and_brings_revised_ratings(warehouse):
+    def poll(monday: str, rate: int, faulty_pages: dict | None = None) -> list[tuple]:
+        days = ("01-03", "01-10", "01-17", "02-07")
+        rides = [{"delivery_id": x, "order_ts": f"2023-{x} 12:00:00", "rate": rate} for x in days]
+        api = PagedApi(serving(rides, faulty_pages), readers=1)
+        live.poll_deliveries(warehouse, api, date.fromisoformat(f"2023-{monday}"))
+        staged = rows(warehouse.read(tables.STG_DELIVERIES), "object_id", "object_value")
+        return [json.loads(text)["rate"] for _, text in staged]
+
+    assert poll("01-09", rate=5) == [5]
+    with pytest.raises(PythonException):
+        poll("01-30", rate=4, faulty_pages={0: None})
+    assert poll("01-30", rate=3) == [3, 3, 3]
+    assert poll("02-13", rate=2) == [3, 2, 2, 2]
 
 
 def test_a_table_is_read_in_ranges_of_its_new_ids(spark, monkeypatch):

@@ -5,15 +5,20 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, courier, delivery, read_source, rows, stop_before_cursor, user
+from tests.support import at, courier, delivery, frame, read_source, rows, stop_before_cursor, user
 from tiffinhouse.model import tables
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.plans.refresh import refresh
-from tiffinhouse.plans.staging import stage_by_cursor
+from tiffinhouse.plans.staging import stage_by_cursor, stage_deliveries
 from tiffinhouse.queries.entry_points import load_delivery_system
+from tiffinhouse.sources.api_window import ApiWindow
+from tiffinhouse.sources.documents import json_documents
 from tiffinhouse.sources.extracts import Sources
+from tiffinhouse.sources.schemas import ORDER
 from tiffinhouse.storage.warehouse import Warehouse
 
 
@@ -54,6 +59,55 @@ def test_a_document_that_arrives_behind_the_cursor_is_still_loaded(warehouse, so
     ]
 
 
+def test_one_poll_that_lands_in_two_runs_loses_no_document(warehouse, sources):
+    poll = [user(key) for key in ("u1", "u2", "u3")]
+    runs = [sources(user_docs=landed) for landed in (poll[:1], poll, poll)]
+    assert [stage_by_cursor(warehouse, given, tables.STG_USERS) for given in runs] == [1, 2, 0]
+    assert rows(warehouse.read(tables.STG_USERS), "object_id") == [("u1",), ("u2",), ("u3",)]
+
+
+def test_undeclared_fields_of_any_file_reach_staging(spark, warehouse, tmp_path):
+    (tmp_path / "restaurant_docs.parquet").mkdir()
+    versions = [user("r1"), user("r2", **{"e.mail": "x", "menu": [{"_id": "p", "vegan": True}]})]
+    for number, version in enumerate(versions):
+        path = tmp_path / "restaurant_docs.parquet" / f"{number}.parquet"
+        pq.write_table(pa.Table.from_pylist([version]), path)
+    refresh(warehouse, Sources.in_folder(spark, str(tmp_path)), [tables.DM_RESTAURANTS])
+    staged = json.loads(rows(warehouse.read(tables.STG_RESTAURANTS), "object_value")[1][0])
+    assert (staged["e.mail"], staged["login"]) == ("x", "r2")
+    declared = dict.fromkeys(["name", "price", "category"])
+    assert staged["menu"] == [{"_id": "p", "vegan": True, **declared}]
+
+
+def test_json_documents_keep_their_own_fields(spark, warehouse, sources):
+    time = "2023-01-10 12:00:00"
+    sent = [
+        {"_id": "o1", "update_ts": f"{time}.5", "remark": f"{time}.5", "z": {"b": [1], "a": None}},
+        {"_id": "o2", "update_ts": time, "order_items": 7},
+    ]
+    reads = [(number, at(time), json.dumps(document)) for number, document in enumerate(sent)]
+    log = frame(spark, "read_seq bigint, read_at timestamp_ntz, body string", reads)
+    given = sources().replacing(order_docs=json_documents(log, "body", ORDER))
+    refresh(warehouse, given, [tables.PARSED_ORDERS])
+
+    ((text, updated),) = rows(warehouse.read(tables.STG_ORDERS), "object_value", "update_ts")
+    assert (json.loads(text), updated) == (sent[0] | {"update_ts": time}, at(f"{time}.5"))
+    held = rows(warehouse.quarantine(tables.STG_ORDERS), "object_id", "problems")
+    assert held == [("o2", "field of the wrong type")]
+
+
+def test_a_new_window_reads_no_old_record_again(warehouse, sources):
+    records = [delivery(f"d{day}", order_ts=f"2023-01-{day} 12:00:00") for day in (10, 20)]
+    weeks = [ApiWindow.looking_back(date(2023, 1, monday)) for monday in (16, 23)]
+    given = sources(delivery_records=records)
+    assert [stage_deliveries(warehouse, given, week) for week in weeks] == [2, 0]
+
+    revised = delivery("d10", order_ts="2023-01-10 12:00:00", rate=1)
+    assert stage_deliveries(warehouse, sources(delivery_records=[*records, revised]), weeks[0]) == 1
+    staged = rows(warehouse.read(tables.STG_DELIVERIES), "object_id", "read_seq")
+    assert staged == [("d10", revised["read_seq"]), ("d20", records[1]["read_seq"])]
+
+
 def test_a_stop_before_the_cursor_heals_without_a_second_write(warehouse, sources, monkeypatch):
     given = sources(user_docs=[user("a"), user("b")])
     for stopped in (tables.STG_USERS, tables.DM_USERS):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import frame, rows
+from tests.support import frame, metered, rows
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.runtime.files import Folder, Journal
 from tiffinhouse.runtime.scratch import materialize, scratch_root, temporary_path
@@ -85,8 +85,15 @@ def test_ids_survive_updates_and_quarantine_and_are_never_reused(warehouse, batc
     assert rows(warehouse.quarantine(NUMBERED)) == []
 
 
+def test_giving_out_ids_shuffles_nothing(spark, warehouse, tmp_path):
+    with metered(spark, tmp_path) as counts:
+        warehouse.table(NUMBERED).upsert(spark.range(1000).selectExpr("id as k", "1 as v"))
+    assert counts["shuffled"] == 0
+    assert len(set(rows(warehouse.read(NUMBERED), "id"))) == 1000
+
+
 def test_many_loads_with_compaction_equal_a_dictionary(warehouse, batch, as_if_large):
-    dice, table = random.Random(3), warehouse.table(PLAIN)
+    dice, table = random.Random(3), warehouse.table(replace(PLAIN, summed=("v",)))
     expected = {f"k{n}": n for n in range(40)}
     table.upsert(batch(**expected))
     for _ in range(10):
@@ -102,6 +109,7 @@ def test_many_loads_with_compaction_equal_a_dictionary(warehouse, batch, as_if_l
         assert rows(snapshot.accepted()) == sorted(x for x in expected.items() if x[1] >= 0)
         assert rows(snapshot.held(), "k", "v") == sorted(x for x in expected.items() if x[1] < 0)
         assert snapshot.accepted_count + snapshot.held_count == len(expected)
+        assert snapshot.control_sum("v") == sum(v for v in expected.values() if v >= 0)
     assert table.unused_folders()
 
 
@@ -122,7 +130,7 @@ def test_an_audit_refuses_repeated_keys_and_dangling_links(spark, warehouse, bat
     with pytest.raises(ConstraintViolation) as refusal:
         warehouse.table(child).upsert(frame(spark, "k string, v int", offered))
     assert refusal.value.broken == {"dangling v": 2, "repeated key": 1}
-    assert rows(warehouse.read(child)) == []
+    assert rows(warehouse.read(child)) == [] and warehouse.table(child).unused_folders() == []
 
     warehouse.table(child).upsert(batch(a=parent))
     assert rows(warehouse.read(child)) == [("a", parent)]

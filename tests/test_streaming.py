@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import at, order, rows, stop_before_cursor, transaction
+from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.streaming import monitors
-from tiffinhouse.streaming.files import catch_up, read_stream
+from tiffinhouse.streaming.files import catch_up, read_stream, replay
+from tiffinhouse.streaming.sink import for_each_batch
 
 
 @pytest.fixture
@@ -55,3 +57,22 @@ def test_a_micro_batch_that_is_replayed_after_a_failure_counts_once(warehouse, l
     catch_up(monitors.keep_order_intake(warehouse, stream))
     counts = rows(warehouse.read(monitors.ORDER_INTAKE), "orders_count", "cancelled_orders")
     assert counts == [(2, 1)]
+
+
+def test_two_streams_are_each_read_once(warehouse, land):
+    orders = land("order_docs", order("o1"), order("o2"), order("o3"))
+    job = monitors.keep_payment_matches(warehouse, orders, land("bonus_outbox", transaction("o1")))
+    query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [source.numInputRows for source in query.recentProgress[0].sources] == [3, 1]
+
+
+def test_a_replay_delivers_some_rows_in_two_batches(spark, warehouse, extracts):
+    batches = []
+
+    def job(warehouse, accounts):
+        return for_each_batch(warehouse, "test", lambda x: batches.append(set(rows(x))), accounts)
+
+    sources = Sources.in_folder(spark, extracts(bonus_users=[{"id": n} for n in range(200)]))
+    replay(warehouse, sources, job, "bonus_users")
+    assert len(batches) == 3 and len(set.union(*batches)) == 200 < sum(map(len, batches))

@@ -1,13 +1,14 @@
-"""All ready-to-run jobs by name."""
+"""All ready-to-run jobs, and the commands for a kept warehouse, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tiffinhouse.learning import abuse, cancellations, demand, ratings, recommendations, segments
 from tiffinhouse.quality import bonus_audits, health, integrity, payloads, reconciliation
-from tiffinhouse.queries import entry_points, reloads, scans, streams, tables
+from tiffinhouse.queries import entry_points, operations, reloads, scans, streams, tables
 from tiffinhouse.reports import couriers, customers, finance, history, households, orders, products
 
 _LOADS = (entry_points, tables, reloads, scans, streams)
@@ -16,18 +17,17 @@ _REPORTS = (finance, couriers, orders, products, customers, households, history)
 _MODELS = (cancellations, ratings, demand, recommendations, segments, abuse)
 
 
-def _is_job(member: object) -> bool:
-    """A job is a public function whose first parameters are a session and a folder of extracts."""
-    return (
-        inspect.isfunction(member)
-        and not member.__name__.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
-    )
+def _taking(folder: str, modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions whose first parameters are a session and `folder`."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", folder]
+    }
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _LOADS + _CHECKS + _REPORTS + _MODELS
-    for name, member in vars(module).items()
-    if _is_job(member) and member.__module__ == module.__name__
-}
+JOBS = _taking("source_dir", _LOADS + _CHECKS + _REPORTS + _MODELS)
+COMMANDS = _taking("warehouse_dir", [operations])

@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
-from tiffinhouse.catalog import JOBS
+from tiffinhouse.catalog import COMMANDS, JOBS
 from tiffinhouse.runtime.session import build_session
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_RUNNABLE = JOBS | COMMANDS
 _SHOWN_ROWS = 50
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffinhouse", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _RUNNABLE.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -26,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    job, output = _RUNNABLE[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tiffinhouse").setLevel(logging.INFO)
 
@@ -38,12 +39,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("source_dir", help="the folder of Parquet extracts")
     command.add_argument("--output", help="a new folder for the result; without it, show the top")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
         kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
         flag = "--" + parameter.name.replace("_", "-")
-        if kind is bool:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, type=_PARSERS[kind])
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif kind in _PARSERS:
             hint = None if parameter.default is None else "default: %(default)s"

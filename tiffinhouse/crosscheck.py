@@ -1,20 +1,38 @@
 """The jobs' results stated a second time, as DuckDB SQL over the source tables.
 
 The statements lie in `sql` folders beside the jobs, and the tests compare the two. A line
-`-- uses: a, b` makes other statements available as common table expressions, and `a_at_close` is
-`a` over the sources as known at the quarter's close. Surrogate ids are left out, since their
-values are arbitrary.
+`-- uses: a, b` makes other statements available as common table expressions. With one of the
+suffixes in `_EARLIER`, as in `a_at_close`, it is `a` over the sources as they were at an earlier
+time. Surrogate ids are left out, since their values are arbitrary.
 """
 
 import re
 from pathlib import Path
 
-from tiffinhouse.model.periods import QUARTER_CLOSE
+from tiffinhouse.model.periods import LAST_DAY, QUARTER_CLOSE
 from tiffinhouse.sources.extracts import API_TABLES, DOCUMENT_TABLES
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_AT_CLOSE = "_at_close"
-_KNOWN_BY = {**dict.fromkeys(DOCUMENT_TABLES + API_TABLES, "read_at"), "bonus_outbox": "event_ts"}
+_OUTBOX_CUT = """
+    id < all (select min(id) from bonus_outbox where event_ts >= '{}' having count(*) > 0)
+"""
+
+# The rows of `Sources.known_before`, `written_before` and `arrived_before`.
+_EARLIER = {
+    "_at_close": {
+        **dict.fromkeys(DOCUMENT_TABLES + API_TABLES, f"read_at < '{QUARTER_CLOSE}'"),
+        "bonus_outbox": f"event_ts < '{QUARTER_CLOSE}'",
+    },
+    "_written_by_close": {
+        **dict.fromkeys(DOCUMENT_TABLES, f"update_ts < '{QUARTER_CLOSE}'"),
+        **dict.fromkeys(API_TABLES, f"read_at < '{QUARTER_CLOSE}'"),
+        "bonus_outbox": _OUTBOX_CUT.format(QUARTER_CLOSE),
+    },
+    "_before_last_day": {
+        **dict.fromkeys(DOCUMENT_TABLES + API_TABLES, f"read_at < '{LAST_DAY}'"),
+        "bonus_outbox": _OUTBOX_CUT.format(LAST_DAY),
+    },
+}
 
 
 def statement_files() -> dict[str, Path]:
@@ -41,13 +59,11 @@ def _used_by(sql: str) -> dict[str, str]:
 
 
 def _text(name: str) -> str:
-    if not name.endswith(_AT_CLOSE):
-        return statement_files()[name].read_text()
-    earlier = {
-        table: f"select * from {table} where {column} < '{QUARTER_CLOSE}'"
-        for table, column in _KNOWN_BY.items()
-    }
-    return _with(earlier, statement(name.removesuffix(_AT_CLOSE)))
+    for suffix, conditions in _EARLIER.items():
+        if name.endswith(suffix):
+            earlier = {table: f"from {table} where {holds}" for table, holds in conditions.items()}
+            return _with(earlier, statement(name.removesuffix(suffix)))
+    return statement_files()[name].read_text()
 
 
 def _with(tables: dict[str, str], sql: str) -> str:

@@ -23,7 +23,12 @@ def compact_json(schema: StructType) -> Column:
     Keys are sorted at every depth, lists keep their order, nulls are written, non-ASCII text is
     left as it is, and times lose their fraction.
     """
-    return F.to_json(_sorted_keys(F.struct(*schema.names), schema), _WRITER_OPTIONS)
+    return struct_json(F.struct(*schema.names), schema)
+
+
+def struct_json(value: Column, schema: StructType) -> Column:
+    """`compact_json` of those fields of a struct that `schema` names."""
+    return F.to_json(_sorted_keys(value, schema), _WRITER_OPTIONS)
 
 
 def spaced_json(schema: StructType) -> Column:

@@ -5,5 +5,8 @@ from datetime import date
 # The books of the first quarter were closed at midnight before this day.
 QUARTER_CLOSE = date(2022, 4, 1)
 
+# The last day of business of the first half year.
+LAST_DAY = date(2022, 6, 30)
+
 # Models learn from the orders placed before this day, and are judged on the later ones.
 HOLDOUT_START = date(2022, 6, 1)

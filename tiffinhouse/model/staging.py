@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.canonical import compact_json
+from tiffinhouse.functions.canonical import struct_json
 from tiffinhouse.functions.json_fields import DOCUMENT, read_json, sorted_json
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import current_documents
 from tiffinhouse.operators.constraints import IS_SOUND, check, required
 from tiffinhouse.operators.versions import latest
+from tiffinhouse.sources.documents import READABLE, WHOLE_JSON
 from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, READ_LOG, pick
 from tiffinhouse.storage.spec import STRAY
 
@@ -32,14 +33,18 @@ def event_rows(events: DataFrame) -> DataFrame:
 
 
 def document_rows(documents: DataFrame) -> DataFrame:
-    """The current version of each document, as JSON text."""
-    content = documents.drop(*READ_LOG)
-    return current_documents(documents, *content.drop("_id", "update_ts").columns).select(
-        F.col("_id").alias("object_id"),
-        compact_json(content.schema).alias("object_value"),
-        "update_ts",
-        "read_seq",
-    )
+    """The current version of each document, with all its fields, as JSON text.
+
+    One that came as JSON text is refused if a declared field has another type in it.
+    """
+    envelope = F.col("_id").alias("object_id"), "update_ts", "read_seq"
+    if WHOLE_JSON in documents.columns:
+        current = current_documents(documents, WHOLE_JSON, READABLE)
+        rows = current.select(*envelope, F.col(WHOLE_JSON).alias("object_value"), READABLE)
+        return check(rows, {"field of the wrong type": READABLE})
+    current = current_documents(documents, F.struct("*").alias("content"))
+    text = struct_json(F.col("content"), documents.drop(*READ_LOG).schema)
+    return current.select(*envelope, text.alias("object_value"))
 
 
 def courier_rows(records: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def _staged_documents(name: str) -> TableSpec:
         key=("object_id",),
         newest_by=("update_ts", "read_seq"),
         generates_id=True,
+        sorted_by=("update_ts",),
     )
 
 
@@ -34,6 +35,7 @@ def _staged_records(name: str) -> TableSpec:
         key=("object_id", STRAY),
         newest_by=("read_seq",),
         generates_id=True,
+        sorted_by=("read_seq",),
     )
 
 
@@ -43,6 +45,22 @@ STG_ORDERS = _staged_documents("stg_orders")
 STG_COURIERS = _staged_records("stg_couriers")
 STG_DELIVERIES = _staged_records("stg_deliveries")
 
+# Where deliveries are staged window by window, their last records wait here in order of time.
+DELIVERY_INBOX = TableSpec(
+    "staging",
+    "delivery_inbox",
+    {
+        "object_id": "string",
+        "object_value": "string",
+        "order_ts": TIME,
+        "read_seq": "bigint",
+        STRAY: "bigint",
+    },
+    key=STG_DELIVERIES.key,
+    newest_by=STG_DELIVERIES.newest_by,
+    sorted_by=("order_ts",),
+)
+
 # The two largest staging tables feed several model tables each, so their JSON is parsed once.
 
 PARSED_ORDERS = TableSpec(
@@ -59,6 +77,8 @@ PARSED_ORDERS = TableSpec(
         "update_ts": TIME,
     },
     key=("order_key",),
+    optional=("order_status", "restaurant_key", "user_key", "order_ts", "order_items"),
+    sorted_by=("update_ts",),
 )
 PARSED_PAYMENTS = TableSpec(
     "parsed",
@@ -74,6 +94,8 @@ PARSED_PAYMENTS = TableSpec(
     },
     key=("order_key", "product_key", STRAY),
     newest_by=("event_id", "position"),
+    sorted_by=("event_id",),
+    looked_up_by=("product_key",),
 )
 
 # When each version of a product was first and last ordered, per month of the orders' updates. An
@@ -91,7 +113,9 @@ PRODUCT_SIGHTINGS = TableSpec(
         "last_seen": TIME,
         STRAY: "string",
     },
-    key=("month_start", "product_key", "product_name", "product_price", "restaurant_key", STRAY),
+    key=("product_key", "month_start", "product_name", "product_price", "restaurant_key", STRAY),
+    optional=("restaurant_key",),
+    looked_up_by=("restaurant_key",),
 )
 
 # The model. Rows keep the `id` that staging gave their document; only products need their own.
@@ -103,6 +127,7 @@ DM_USERS = TableSpec(
     "dm_users",
     {"id": "bigint", "user_id": "string", "user_name": "string", "user_login": "string"},
     key=("id",),
+    looked_up_by=("user_id",),
 )
 DM_RESTAURANTS = TableSpec(
     "model",
@@ -115,6 +140,7 @@ DM_RESTAURANTS = TableSpec(
         "active_to": TIME,
     },
     key=("id",),
+    looked_up_by=("restaurant_id",),
 )
 DM_TIMESTAMPS = TableSpec(
     "model",
@@ -130,6 +156,7 @@ DM_TIMESTAMPS = TableSpec(
         "date": "date",
     },
     key=("id",),
+    sorted_by=("ts",),
 )
 DM_COURIERS = TableSpec(
     "model",
@@ -161,6 +188,7 @@ DM_PRODUCTS = TableSpec(
     key=("product_id",),
     generates_id=True,
     links=(TO_RESTAURANT,),
+    summed=("product_price",),
 )
 DM_ORDERS = TableSpec(
     "model",
@@ -178,6 +206,8 @@ DM_ORDERS = TableSpec(
     },
     key=("id",),
     links=(TO_RESTAURANT, TO_USER, TO_OWN_TIME),
+    sorted_by=("order_ts",),
+    looked_up_by=("order_key", "user_key"),
 )
 
 TO_PRODUCT = Link("product_id", "product_key", DM_PRODUCTS, "product_id")
@@ -200,6 +230,8 @@ FCT_PRODUCT_SALES = TableSpec(
     },
     key=("order_id", "product_id", STRAY),
     links=(TO_ORDER, TO_PRODUCT),
+    summed=("total_sum",),
+    looked_up_by=("order_key",),
 )
 
 _DELIVERY = {
@@ -219,6 +251,8 @@ DM_DELIVERIES = TableSpec(
     carried=schemas.DELIVERY_MEASURES,
     links=(TO_ORDER, TO_COURIER, TO_TIME),
     audited=True,
+    sorted_by=("order_ts",),
+    looked_up_by=("order_key",),
 )
 
 TO_DELIVERY = Link("delivery_id", "delivery_key", DM_DELIVERIES, "delivery_id")
@@ -230,6 +264,8 @@ FCT_DELIVERIES = TableSpec(
     key=("id",),
     links=(TO_DELIVERY, TO_ORDER, TO_COURIER, TO_TIME),
     audited=True,
+    summed=("sum", "tip_sum"),
+    sorted_by=("order_ts",),
 )
 
 # The marts. They leave the warehouse, so they name payees by the sources' keys. A stored row keeps
@@ -252,6 +288,8 @@ SETTLEMENT_REPORT = TableSpec(
     key=("restaurant_key", "settlement_date"),
     fixed=("restaurant_name",),
     audited=True,
+    summed=("restaurant_reward_sum",),
+    sorted_by=("settlement_date",),
 )
 COURIER_LEDGER = TableSpec(
     "marts",
@@ -274,6 +312,7 @@ COURIER_LEDGER = TableSpec(
     fixed=("courier_name",),
     generates_id=True,
     audited=True,
+    summed=("courier_reward_sum",),
 )
 
 BONUS_STAGING = (STG_BONUS_RANKS, STG_BONUS_USERS, STG_BONUS_EVENTS)
@@ -283,5 +322,14 @@ ORDER_MODEL = (DM_USERS, DM_RESTAURANTS, DM_TIMESTAMPS, DM_PRODUCTS, DM_ORDERS,
 DELIVERY_MODEL = (DM_COURIERS, DM_DELIVERIES, FCT_DELIVERIES)
 MARTS = (SETTLEMENT_REPORT, COURIER_LEDGER)
 
-PUBLISHED = BONUS_STAGING + ORDER_STAGING + DELIVERY_STAGING + ORDER_MODEL + DELIVERY_MODEL + MARTS
+# The amount by whose total a whole refresh is controlled.
+CONTROL_AMOUNTS = {
+    FCT_PRODUCT_SALES: "total_sum",
+    FCT_DELIVERIES: "sum",
+    SETTLEMENT_REPORT: "restaurant_reward_sum",
+    COURIER_LEDGER: "courier_reward_sum",
+}
+
+STAGING = BONUS_STAGING + ORDER_STAGING + DELIVERY_STAGING
+PUBLISHED = STAGING + ORDER_MODEL + DELIVERY_MODEL + MARTS
 ALL_TABLES = (*PUBLISHED, PARSED_ORDERS, PARSED_PAYMENTS, PRODUCT_SIGHTINGS)

@@ -1,12 +1,15 @@
 """The commercial terms on which restaurants and couriers are paid."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiffinhouse.runtime.files import Journal
+from tiffinhouse.storage.warehouse import Warehouse
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -16,6 +19,15 @@ class Tier:
     share: Decimal
     floor: Decimal
 
+    @classmethod
+    def parse(cls, text: str) -> "Tier":
+        """From `below:share:floor`, as in `4.5:0.07:150`; the top tier is like `:0.10:200`."""
+        below, share, floor = text.strip().split(":")
+        return cls(Decimal(below) if below else None, Decimal(share), Decimal(floor))
+
+    def __str__(self) -> str:
+        return f"{'' if self.below is None else self.below}:{self.share}:{self.floor}"
+
     def pay(self, order_sum: Column) -> Column:
         return F.greatest(order_sum * self.share, F.lit(self.floor))
 
@@ -28,6 +40,22 @@ class Tariff:
     tip_share: Decimal
     tiers: tuple[Tier, ...]
 
+    def __post_init__(self):
+        if not (0 <= self.fee_share <= 1 and 0 <= self.tip_share <= 1):
+            raise ValueError("the fee and the tip share must be between 0 and 1")
+        *bounds, top = (tier.below for tier in self.tiers)
+        if top is not None or None in bounds or bounds != sorted(set(bounds)):
+            raise ValueError("tiers must ascend, and only the last must be without a bound")
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, str]) -> "Tariff":
+        tiers = tuple(map(Tier.parse, settings["tiers"].split(",")))
+        return cls(Decimal(settings["fee_share"]), Decimal(settings["tip_share"]), tiers)
+
+    def settings(self) -> dict[str, str]:
+        tiers = ",".join(map(str, self.tiers))
+        return {"fee_share": str(self.fee_share), "tip_share": str(self.tip_share), "tiers": tiers}
+
     def tier_number(self, rate_sum: Column, deliveries: Column) -> Column:
         """The tier, from 1, of the exact mean rating. Multiplying out avoids a rounded quotient."""
         reached = [(rate_sum >= deliveries * tier.below).cast("int") for tier in self.tiers[:-1]]
@@ -38,7 +66,7 @@ class Tariff:
         return F.element_at(F.array(*map(value, self.tiers)), number)
 
 
-# The terms in force: the fee, the share of tips passed on, and the four pay tiers.
+# The terms of a new warehouse: the fee, the share of tips passed on, and the four pay tiers.
 STANDARD = Tariff(
     fee_share=Decimal("0.25"),
     tip_share=Decimal("0.95"),
@@ -49,3 +77,21 @@ STANDARD = Tariff(
         Tier(below=None, share=Decimal("0.10"), floor=Decimal("200")),
     ),
 )
+
+
+class PayTerms:
+    """A warehouse's tariffs, numbered as they were stored. The last one prices all history."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._journal = Journal(warehouse.spark, f"{warehouse.path}/state/pay_terms")
+
+    def in_force(self) -> tuple[int, Tariff]:
+        """The last tariff and its number; `STANDARD` and 0 if none was ever stored."""
+        number = self._journal.last_number()
+        return number, Tariff.from_settings(self._journal.read(number)) if number else STANDARD
+
+    def store(self, tariff: Tariff) -> None:
+        """Put the tariff in force. Each mart is then repriced by its next load, of any kind."""
+        number, current = self.in_force()
+        if tariff != current:
+            self._journal.write(number + 1, tariff.settings())

@@ -14,7 +14,7 @@ from tiffinhouse.model.documents import (
     current_orders,
 )
 from tiffinhouse.model.payments import effective_payments
-from tiffinhouse.model.tariff import STANDARD, Tariff
+from tiffinhouse.model.tariff import STANDARD, PayTerms, Tariff
 from tiffinhouse.operators.constraints import sound
 from tiffinhouse.sources.cursor_scans import document_in_scope, id_in_scope
 from tiffinhouse.sources.extracts import Sources
@@ -156,9 +156,9 @@ class StoredModel:
     settlement = _stored(tables.SETTLEMENT_REPORT)
     ledger = _stored(tables.COURIER_LEDGER)
 
-    def __init__(self, warehouse: Warehouse, tariff: Tariff = STANDARD):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tariff = tariff
+        _, self.tariff = PayTerms(warehouse).in_force()
 
     @cached_property
     def checked_orders(self) -> DataFrame:

@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.runtime.scratch import materialize
 
-_LANES = 1 << 16
 
+def fill_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Give each row whose `id` is null a distinct id above `last_id`. Ids have gaps.
 
-def fill_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
-    """Give each row whose `id` is null a distinct id above `last_id`. Ids may have gaps.
-
-    Keys are hashed into lanes that count independently and interleave their numbers. The ids
-    depend only on the set of keys, so a retried task or a replayed load gives the same ones.
+    Each task counts within a range of its own, so no row moves. The ids are only fixed once the
+    rows are written, which has to be the next step; a retried task stays within its range.
     """
-    in_lane = Window.partitionBy("_lane").orderBy(F.expr("id is not null"), *key)
-    rows = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(_LANES)))
-    rows = rows.withColumn("_place", F.row_number().over(in_lane))
-    filled = F.expr(f"coalesce(id, {last_id + 1}L + (_place - 1L) * {_LANES} + _lane)")
-    return rows.withColumn("id", filled).drop("_lane", "_place")
+    fresh = F.monotonically_increasing_id() + (last_id + 1)
+    return rows.withColumn("id", F.coalesce("id", fresh))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Its cursor holds, for each input, the number of the last load that it has taken in. Load numbers
 rise with updates as well as with inserts, so an amended document reaches every table built on it.
+A mart's cursor also holds the number of the pay terms under which it was priced.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,12 +10,10 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import month_start
-from tiffinhouse.model.tariff import STANDARD, Tariff
-from tiffinhouse.operators.joins import lookup, union_all
+from tiffinhouse.model.tariff import PayTerms, Tariff
+from tiffinhouse.operators.joins import union_all
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.runtime.scratch import temporary_path
 from tiffinhouse.storage.scope import Scope, Selection, everything
@@ -25,20 +24,27 @@ from tiffinhouse.storage.warehouse import Warehouse
 # With changes of this share of the largest input, finding the affected rows no longer pays.
 BULK_SHARE = 0.2
 
+_TERMS = "pay_terms"
+_LONGEST_MONTH_DAYS = 31
+
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How `table` is brought up to date with its `inputs`."""
+    """How `table` is brought up to date with its `inputs` and, if `priced`, with the pay terms."""
 
     table: TableSpec
     inputs: tuple[TableSpec, ...]
     write: Callable[["Increment"], None]
+    priced: bool = False
 
-    def run(self, warehouse: Warehouse, tariff: Tariff = STANDARD, rebuild: bool = False) -> None:
+    def run(self, warehouse: Warehouse, rebuild: bool = False) -> None:
         """Write the data, then the cursor. Without `rebuild`, unchanged inputs start no job."""
         inputs = {spec: warehouse.table(spec).snapshot() for spec in self.inputs}
         seen = {} if rebuild else warehouse.cursors.get(self.table.name)
-        reached = {spec.name: snapshot.seq for spec, snapshot in inputs.items()}
+        reached, tariff = {spec.name: snapshot.seq for spec, snapshot in inputs.items()}, None
+        if self.priced:
+            reached[_TERMS], tariff = PayTerms(warehouse).in_force()
+            seen = seen if seen.get(_TERMS) == reached[_TERMS] else {}
         if reached == seen:
             return
         with ExitStack() as scratch:
@@ -55,7 +61,7 @@ class Increment:
         spec: TableSpec,
         inputs: dict[TableSpec, Snapshot],
         seen: dict[str, int],
-        tariff: Tariff,
+        tariff: Tariff | None,
         scratch: ExitStack,
     ):
         self.target = warehouse.table(spec)
@@ -89,26 +95,19 @@ class Increment:
         if self.recomputes_all:
             return everything
         parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
-        keys = union_all(rows.select(*key) for rows in parts).distinct()
-        return self.scope(keys, *key).matching(*key)
+        return self.keys(parts, *key).matching(*key)
 
-    def in_changed_months(
-        self, spec: TableSpec, time: str, *key: str
-    ) -> tuple[DataFrame, Selection]:
-        """An input's rows that share `key` and the month of `time` with a row it gained or lost.
+    def keys(self, parts: Sequence[DataFrame], *key: str) -> Scope:
+        """The scope of the distinct values of `key` in some tables."""
+        return self.scope(union_all(rows.select(*key) for rows in parts).distinct(), *key)
 
-        Also returns what selects the same groups from a table with `key` and `month_start`.
-        """
-        if self.recomputes_all:
-            return self.read(spec), everything
-        month, group = month_start(time).alias("month_start"), (*key, "month_start")
-        changed = self.changes(spec).touched().where(present(time)).select(*key, month).distinct()
-        months = self.scope(changed, *group)
-        same_group = months.matching(*group)
-        # Unlike a bound on its month, a bound on the time itself lets the scan skip older files.
-        recent = F.col(time) >= months.bound("least", "month_start")
-        rows = self.read(spec, lambda part: same_group(part.where(recent).select("*", month)))
-        return rows, same_group
+    def read_months(self, spec: TableSpec, time: str, months: Scope, *key: str) -> DataFrame:
+        """An input's rows whose `key`, and month of `time`, one of `months` has."""
+        during = months.during(time, "month_start", _LONGEST_MONTH_DAYS)
+        same_group, month = months.matching(*key, "month_start"), month_start(time)
+        return self.read(
+            spec, lambda part: same_group(part.where(during).withColumn("month_start", month))
+        )
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
         """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
@@ -132,7 +131,8 @@ class Increment:
             if not changes.loads:
                 continue
             moved = changes.moved(link.parent_key).withColumnRenamed(link.parent_key, link.key)
-            retries.append(lookup(stored.held(), moved.drop("id").distinct(), link.key, how="semi"))
+            if stored.held_count:
+                retries.append(stored.held(self.keys([moved], link.key).matching(link.key)))
             if not changes.only_inserts:
                 disturbed = moved.join(changes.superseded(), "id", "semi")
                 retries.append(stored.accepted(self.scope(disturbed, link.key).matching(link.key)))

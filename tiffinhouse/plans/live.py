@@ -1,25 +1,38 @@
 """Loading straight from the three source systems instead of from extracts.
 
-Call `poll_courier_system` on Mondays, and `refresh(warehouse, live_sources(...))` as often as the
-marts should move, but not both at the same time.
+The two databases are asked for what lies past the saved cursors. The courier system cannot be asked
+for its changes, so it is polled: at most once a day, and from a while before the last day covered.
 """
 
-from dataclasses import dataclass, replace
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tiffinhouse.model import tables
+from tiffinhouse.model.tables import ALL_TABLES, STG_COURIERS, STG_DELIVERIES
+from tiffinhouse.plans.refresh import refresh
+from tiffinhouse.plans.staging import CURSOR_LOADS, stage_couriers, stage_deliveries
 from tiffinhouse.runtime.files import Folder
 from tiffinhouse.sources import schemas
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.cursor_scans import FIRST_ID, LAST_ID
-from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase
+from tiffinhouse.sources.cursor_scans import FIRST_ID, FIRST_TIME, LAST_ID, LAST_TIME
+from tiffinhouse.sources.databases import DocumentDatabase, RelationalDatabase, as_read_log
 from tiffinhouse.sources.extracts import API_TABLES, Sources
-from tiffinhouse.sources.paged_api import PagedApi, capture
+from tiffinhouse.sources.paged_api import HttpEndpoint, PagedApi, capture
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
+# How long after an order its rating and tip may still be revised.
+LOOK_BACK_DAYS = 21
+
+COVERED_UNTIL = "covered_until"
+
+# What the systems call the source tables.
+BONUS_TABLES = {"bonus_ranks": "ranks", "bonus_users": "users", "bonus_outbox": "outbox"}
+COLLECTIONS = {"restaurant_docs": "restaurants", "user_docs": "users", "order_docs": "orders"}
+
 
 @dataclass(frozen=True)
 class SourceSystems:
@@ -30,32 +43,95 @@ class SourceSystems:
     couriers: PagedApi
     deliveries: PagedApi
 
+    @classmethod
+    def from_settings(cls, settings: dict[str, dict[str, Any]]) -> "SourceSystems":
+        """From the fields of the two databases, and of an `HttpEndpoint` for each list."""
+        lists = (PagedApi(HttpEndpoint(**settings[name])) for name in ("couriers", "deliveries"))
+        bonus = RelationalDatabase(**settings["bonus"])
+        return cls(bonus, DocumentDatabase(**settings["orders"]), *lists)
+
+
+def refresh_from_systems(
+    warehouse: Warehouse,
+    systems: SourceSystems,
+    run_date: date,
+    look_back_days: int = LOOK_BACK_DAYS,
+    tables: Iterable[TableSpec] = ALL_TABLES,
+) -> dict[TableSpec, int]:
+    """`refresh` from the systems themselves, after the day's poll of the courier system."""
+    couriers = poll_couriers(warehouse, systems.couriers, run_date)
+    rides = poll_deliveries(warehouse, systems.deliveries, run_date, look_back_days, True)
+    read = refresh(warehouse, live_sources(warehouse, systems), tables)
+    return read | {STG_COURIERS: couriers, STG_DELIVERIES: rides}
+
+
+def poll_couriers(warehouse: Warehouse, api: PagedApi, run_date: date) -> int:
+    """Fetch and stage the whole list of couriers. Returns the number of records."""
+    return _poll(warehouse, "courier_records", stage_couriers, run_date, lambda _: api)
+
+
+def poll_deliveries(
+    warehouse: Warehouse,
+    api: PagedApi,
+    run_date: date,
+    look_back_days: int = LOOK_BACK_DAYS,
+    open_ended: bool = False,
+) -> int:
+    """Fetch and stage the deliveries ordered before `run_date`; if `open_ended`, later ones too.
 
-def poll_courier_system(warehouse: Warehouse, systems: SourceSystems, run_time: datetime) -> None:
-    """Add all couriers, and the deliveries of the seven days before the run's, to the read logs."""
-    window = ApiWindow.looking_back(run_time.date()).parameters()
-    deliveries = replace(systems.deliveries, parameters={**systems.deliveries.parameters, **window})
-    logs = _read_logs(warehouse)
-    capture(warehouse.spark, systems.couriers, logs.path_of("courier_records.parquet"), run_time)
-    capture(warehouse.spark, deliveries, logs.path_of("delivery_records.parquet"), run_time)
+    The first poll has no start. Every other starts `look_back_days` before the last day covered,
+    so it makes up for missed runs and brings revised records. Returns the number of records.
+    """
+
+    def request(covered: date | None) -> PagedApi:
+        start = covered and covered - timedelta(look_back_days)
+        return api.asking(ApiWindow(start, None if open_ended else run_date).parameters())
+
+    return _poll(warehouse, "delivery_records", stage_deliveries, run_date, request)
+
+
+def polled_records(warehouse: Warehouse) -> Sources:
+    """The read logs of all polls so far, whose `read_at` is the run date."""
+    return Sources.in_folder(warehouse.spark, _read_logs(warehouse).path)
 
 
 def live_sources(warehouse: Warehouse, systems: SourceSystems) -> Sources:
-    """The two databases as they are now, and the courier system as it was last polled."""
-    spark = warehouse.spark
-
-    def bonus_table(name: str, staged_in: TableSpec) -> DataFrame:
-        last_id = warehouse.cursors.get(staged_in.name).get(LAST_ID, FIRST_ID)
-        return systems.bonus.read(spark, name, staged_in.columns, after_id=last_id)
-
-    return Sources.in_folder(spark, _read_logs(warehouse).path).replacing(
-        bonus_ranks=bonus_table("ranks", tables.STG_BONUS_RANKS),
-        bonus_users=bonus_table("users", tables.STG_BONUS_USERS),
-        bonus_outbox=bonus_table("outbox", tables.STG_BONUS_EVENTS),
-        restaurant_docs=systems.orders.read(spark, "restaurants", schemas.RESTAURANT),
-        user_docs=systems.orders.read(spark, "users", schemas.USER),
-        order_docs=systems.orders.read(spark, "orders", schemas.ORDER),
-    )
+    """The databases' rows past the warehouse's cursors, and the courier system as last polled."""
+    spark, polled = warehouse.spark, polled_records(warehouse)
+    staged_in = {load.source: spec for spec, load in CURSOR_LOADS.items()}
+
+    def read(name: str, _whole: bool) -> DataFrame:
+        if name in API_TABLES:
+            return polled[name]
+        cursor, declared = warehouse.cursors.get(staged_in[name].name), schemas.TABLES[name]
+        if name in BONUS_TABLES:
+            last_id = cursor.get(LAST_ID, FIRST_ID)
+            return systems.bonus.read(spark, BONUS_TABLES[name], declared, last_id)
+        fields = {field: kind for field, kind in declared.items() if field not in schemas.READ_LOG}
+        last_time = cursor.get(LAST_TIME, FIRST_TIME)
+        return as_read_log(systems.orders.read(spark, COLLECTIONS[name], fields, last_time))
+
+    return Sources(read)
+
+
+def _poll(
+    warehouse: Warehouse,
+    log: str,
+    stage: Callable[[Warehouse, Sources], int],
+    run_date: date,
+    request: Callable[[date | None], PagedApi],
+) -> int:
+    """The day is saved last, so after a failed page the next run asks for the same again."""
+    workflow = f"poll_{log}"
+    saved = warehouse.cursors.get(workflow).get(COVERED_UNTIL)
+    covered = saved and date.fromisoformat(saved)
+    if covered and covered >= run_date:
+        return 0
+    path = _read_logs(warehouse).path_of(f"{log}.parquet")
+    capture(warehouse.spark, request(covered), path, run_date)
+    records = stage(warehouse, polled_records(warehouse))
+    warehouse.cursors.save(workflow, {COVERED_UNTIL: run_date.isoformat()})
+    return records
 
 
 def _read_logs(warehouse: Warehouse) -> Folder:

@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.functions.predicates import present
+from tiffinhouse.functions.times import month_start
 from tiffinhouse.model import marts
 from tiffinhouse.model.tables import (
     COURIER_LEDGER,
@@ -23,26 +25,36 @@ from tiffinhouse.model.views import Model
 from tiffinhouse.operators.constraints import each_problem, refuse_problems
 from tiffinhouse.plans.increment import Increment, TableLoad
 from tiffinhouse.runtime.scratch import materialize, temporary_path
+from tiffinhouse.storage.scope import everything
 from tiffinhouse.storage.warehouse import Warehouse
 
 
 def load_settlement(run: Increment) -> None:
-    days = run.affected(*marts.RESTAURANT_DAY, changed=_changed_restaurant_days)
-    orders = run.read(DM_ORDERS, lambda rows: days(marts.with_settlement_date(rows)))
     if run.recomputes_all:
-        sales = run.read(FCT_PRODUCT_SALES)
+        orders, sales, within = run.read(DM_ORDERS), run.read(FCT_PRODUCT_SALES), everything
     else:
-        scope = run.scope(orders, "id")
+        days = run.keys(_changed_restaurant_days(run), *marts.RESTAURANT_DAY)
+        within = days.matching(*marts.RESTAURANT_DAY)
+        during = days.during("order_ts", "settlement_date", days=1)
+        dated = run.read(DM_ORDERS, lambda x: within(marts.with_settlement_date(x.where(during))))
+        scope = run.scope(dated, "id")
         orders, sales = scope.rows, run.read(FCT_PRODUCT_SALES, scope.matching(order_id="id"))
     settlement = marts.restaurant_days(sales, orders, run.read(DM_RESTAURANTS), run.tariff)
-    run.target.replace(settlement, within=days)
+    run.target.replace(settlement, within)
 
 
 def load_ledger(run: Increment) -> None:
-    deliveries, months = run.in_changed_months(FCT_DELIVERIES, "order_ts", "courier_key")
+    if run.recomputes_all:
+        deliveries, same_months = run.read(FCT_DELIVERIES), everything
+    else:
+        changed = run.changes(FCT_DELIVERIES).touched().where(present("order_ts"))
+        changed = changed.withColumn("month_start", month_start("order_ts"))
+        months = run.keys([changed], "courier_key", "month_start")
+        deliveries = run.read_months(FCT_DELIVERIES, "order_ts", months, "courier_key")
+        same_months = months.matching("courier_key", "month_start")
     run.target.replace(
         marts.courier_months(deliveries, run.read(DM_COURIERS), run.tariff),
-        within=lambda stored: months(stored.withColumn("month_start", marts.ledger_month())),
+        within=lambda stored: same_months(stored.withColumn("month_start", marts.ledger_month())),
     )
 
 
@@ -65,12 +77,17 @@ def rebuild_settlement_month(warehouse: Warehouse, model: Model, month: date) ->
 
 def _changed_restaurant_days(run: Increment) -> list[DataFrame]:
     """The days that changed orders left or joined, and the days of orders with changed facts."""
-    resold = run.scope(run.changes(FCT_PRODUCT_SALES).touched().select("order_id"), "order_id")
+    resold = run.keys([run.changes(FCT_PRODUCT_SALES).touched()], "order_id")
     orders = run.changes(DM_ORDERS).touched(), run.read(DM_ORDERS, resold.matching(id="order_id"))
     return [marts.with_settlement_date(rows) for rows in orders]
 
 
 LOADS = (
-    TableLoad(SETTLEMENT_REPORT, (FCT_PRODUCT_SALES, DM_ORDERS, DM_RESTAURANTS), load_settlement),
-    TableLoad(COURIER_LEDGER, (FCT_DELIVERIES, DM_COURIERS), load_ledger),
+    TableLoad(
+        SETTLEMENT_REPORT,
+        (FCT_PRODUCT_SALES, DM_ORDERS, DM_RESTAURANTS),
+        load_settlement,
+        priced=True,
+    ),
+    TableLoad(COURIER_LEDGER, (FCT_DELIVERIES, DM_COURIERS), load_ledger, priced=True),
 )

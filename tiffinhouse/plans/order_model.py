@@ -24,6 +24,8 @@ from tiffinhouse.model.tables import (
     TO_RESTAURANT,
     TO_USER,
 )
+from tiffinhouse.operators.constraints import PROBLEMS
+from tiffinhouse.operators.joins import union_all
 from tiffinhouse.plans.increment import Increment, TableLoad
 from tiffinhouse.sources.schemas import ORDER, RESTAURANT, USER, pick
 
@@ -55,9 +57,27 @@ def load_timestamps(run: Increment) -> None:
 
 
 def load_sightings(run: Increment) -> None:
-    """Redo the restaurant-months that changed orders belong to, or belonged to before."""
-    orders, months = run.in_changed_months(PARSED_ORDERS, "update_ts", "restaurant_key")
-    run.target.replace(dimensions.monthly_sightings(orders), within=months)
+    """Widen the stored spans by the new sightings.
+
+    Only where an amended order may have taken back the very first or last sighting of a version
+    are the orders of that restaurant and month looked at again.
+    """
+    if run.recomputes_all:
+        return run.target.replace(dimensions.monthly_sightings(run.read(PARSED_ORDERS)))
+    key, changes = PRODUCT_SIGHTINGS.key, run.changes(PARSED_ORDERS)
+    gained, lost = map(dimensions.monthly_sightings, (changes.accepted(), changes.superseded()))
+    touched = run.scope(union_all([_spans(gained, "gained"), _spans(lost, "lost")]), *key)
+    within = touched.matching(*key)
+    stored = _spans(run.target.snapshot().rows(within), "stored")
+    widened = _widened(union_all([touched.rows, stored]))
+
+    sightings = widened.where(~F.col("doubtful"))
+    doubtful = run.keys([widened.where("doubtful")], *key)
+    if doubtful.size:
+        orders = run.read_months(PARSED_ORDERS, "update_ts", doubtful, "restaurant_key")
+        redone = doubtful.matching(*key)(dimensions.monthly_sightings(orders))
+        sightings = union_all([sightings, redone])
+    return run.target.replace(sightings, within)
 
 
 def load_products(run: Increment) -> None:
@@ -77,13 +97,36 @@ def load_orders(run: Increment) -> None:
 def load_product_sales(run: Increment) -> None:
     """Recompute the facts of changed orders, and remove those that no longer hold."""
     affected = run.affected("order_key", changed=_orders_to_recompute)
-    facts = sales_facts(
-        run.read(PARSED_ORDERS, affected),
-        run.read(DM_ORDERS, affected),
-        run.read(DM_PRODUCTS),
-        run.read(PARSED_PAYMENTS, affected),
+    baskets, products = run.read(PARSED_ORDERS, affected), run.read(DM_PRODUCTS)
+    if not run.recomputes_all:
+        baskets = run.scope(baskets).rows
+        listed = baskets.select(F.explode("order_items.id").alias("product_id")).dropna()
+        products = run.read(DM_PRODUCTS, run.keys([listed], "product_id").matching("product_id"))
+    orders, payments = run.read(DM_ORDERS, affected), run.read(PARSED_PAYMENTS, affected)
+    run.target.replace(sales_facts(baskets, orders, products, payments), within=affected)
+
+
+def _spans(sightings: DataFrame, name: str) -> DataFrame:
+    span = F.struct("first_seen", "last_seen", PROBLEMS).alias(name)
+    return sightings.select(*PRODUCT_SIGHTINGS.key, span)
+
+
+def _widened(spans: DataFrame) -> DataFrame:
+    """Each version's stored and gained span as one; `doubtful` if a lost one may shorten it."""
+    sides = [F.max(side).alias(side) for side in ("stored", "gained", "lost")]
+    versions = spans.groupBy(*PRODUCT_SIGHTINGS.key).agg(*sides)
+
+    def end_is_lost(end: str, reaches: str) -> str:
+        made_good = f"(gained.{end} {reaches} stored.{end}) is true"
+        return f"((lost.{end} {reaches} stored.{end}) is true and not ({made_good}))"
+
+    return versions.where("stored is not null or gained is not null").selectExpr(
+        *PRODUCT_SIGHTINGS.key,
+        "least(stored.first_seen, gained.first_seen) as first_seen",
+        "greatest(stored.last_seen, gained.last_seen) as last_seen",
+        f"coalesce(gained.{PROBLEMS}, stored.{PROBLEMS}) as {PROBLEMS}",
+        f"{end_is_lost('first_seen', '<=')} or {end_is_lost('last_seen', '>=')} as doubtful",
     )
-    run.target.replace(facts, within=affected)
 
 
 def _products_to_recompute(run: Increment) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tiffinhouse.model.tables import ALL_TABLES, STG_COURIERS, STG_DELIVERIES
-from tiffinhouse.model.tariff import STANDARD, Tariff
+from tiffinhouse.model.tariff import PayTerms, Tariff
 from tiffinhouse.plans import delivery_model, marts, order_model, staging
 from tiffinhouse.sources.api_window import ApiWindow
 from tiffinhouse.sources.extracts import Sources
@@ -25,21 +25,24 @@ def refresh(
     *,
     limit: int | None = None,
     window: ApiWindow | None = None,
-    tariff: Tariff = STANDARD,
+    tariff: Tariff | None = None,
     rebuild: bool = False,
 ) -> dict[TableSpec, int]:
     """Load `tables`, and all that they are built from, starting at the sources.
 
     `limit` caps what is read from each table and collection, and `window` selects deliveries.
-    `rebuild` recomputes the model and the marts from all of staging, as a new `tariff` calls for.
+    A `tariff` is stored in the warehouse, and holds for this load and all later ones. `rebuild`
+    recomputes the model and the marts from all of staging.
 
     Returns the number of rows that each staging load read. After a failure, call it again: each
     table resumes from its own cursor.
     """
+    if tariff:
+        PayTerms(warehouse).store(tariff)
 
     def load(spec: TableSpec) -> int | None:
         if spec in LOADS:
-            return LOADS[spec].run(warehouse, tariff, rebuild)
+            return LOADS[spec].run(warehouse, rebuild)
         if spec is STG_COURIERS:
             return staging.stage_couriers(warehouse, sources)
         if spec is STG_DELIVERIES:
@@ -54,7 +57,6 @@ def propagate(
     warehouse: Warehouse,
     tables: Sequence[TableSpec],
     arrivals: Mapping[TableSpec, DataFrame] | None = None,
-    tariff: Tariff = STANDARD,
 ) -> None:
     """Load exactly these model and mart tables from what the warehouse holds.
 
@@ -65,7 +67,7 @@ def propagate(
     }
     for spec in with_ancestors(tables):
         if spec in tables:
-            loads[spec] = partial(LOADS[spec].run, warehouse, tariff)
+            loads[spec] = partial(LOADS[spec].run, warehouse)
     _run(warehouse, loads)
 
 

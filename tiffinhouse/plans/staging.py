@@ -8,13 +8,16 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.model import staging, tables
+from tiffinhouse.operators.constraints import PROBLEMS
+from tiffinhouse.operators.joins import union_all
 from tiffinhouse.sources.api_window import ApiWindow
 from tiffinhouse.sources.cursor_scans import Batch, next_by_id, next_by_read, next_by_time
 from tiffinhouse.sources.extracts import Sources
+from tiffinhouse.storage.scope import day_of
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -56,7 +59,7 @@ def store_next_batch(
 ) -> Batch:
     """The first half of `stage_by_cursor`: store the batch, but leave the cursor where it is."""
     load = CURSOR_LOADS[spec]
-    batch = load.scan(sources[load.source], warehouse.cursors.get(spec.name), limit)
+    batch = load.scan(sources.whole(load.source), warehouse.cursors.get(spec.name), limit)
     if batch.size:
         warehouse.table(spec).upsert(load.to_rows(batch.rows))
     return batch
@@ -64,11 +67,8 @@ def store_next_batch(
 
 def stage_couriers(warehouse: Warehouse, sources: Sources) -> int:
     """Stage new readings of the courier list. A courier who leaves the list stays."""
-    spec = tables.STG_COURIERS
-    batch = next_by_read(sources["courier_records"], warehouse.cursors.get(spec.name))
-    if batch.size:
-        warehouse.table(spec).upsert(staging.courier_rows(batch.rows))
-    return _advance(warehouse, spec.name, batch)
+    records = sources["courier_records"]
+    return _stage_records(warehouse, tables.STG_COURIERS, records, staging.courier_rows)
 
 
 def stage_deliveries(
@@ -76,22 +76,38 @@ def stage_deliveries(
 ) -> int:
     """Stage new delivery records; with `window`, only of the deliveries ordered within it.
 
-    Each window keeps a cursor of its own, since it passes over records that another one needs.
+    For windows, each record is parsed once, into an inbox. A window then takes from there its own
+    stretch of time, and the refused records, as far as it has not had them yet.
     """
-    spec = tables.STG_DELIVERIES
-    workflow = f"{spec.name}_{window.start}_{window.end}" if window else spec.name
-    batch = next_by_read(sources["delivery_records"], warehouse.cursors.get(workflow))
+    spec = tables.DELIVERY_INBOX if window else tables.STG_DELIVERIES
+    read = _stage_records(warehouse, spec, sources["delivery_records"], staging.delivery_rows)
+    if window:
+        _stage_window(warehouse, window)
+    return read
+
+
+def _stage_records(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    records: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+) -> int:
+    batch = next_by_read(records, warehouse.cursors.get(spec.name))
     if batch.size:
-        warehouse.table(spec).upsert(staging.delivery_rows(batch.rows).where(~outside(window)))
-    return _advance(warehouse, workflow, batch)
+        warehouse.table(spec).upsert(to_rows(batch.rows))
+    return _advance(warehouse, spec.name, batch)
 
 
-def outside(window: ApiWindow | None) -> Column:
-    """True for sound delivery rows that another window will stage. Refused rows belong to none."""
-    if window is None:
-        return F.lit(False)
-    elsewhere = F.col("object_id").isNotNull() & ~window.holds(F.col("order_ts"))
-    return F.coalesce(elsewhere, F.lit(False))
+def _stage_window(warehouse: Warehouse, window: ApiWindow) -> None:
+    source, target = tables.DELIVERY_INBOX, tables.STG_DELIVERIES
+    workflow = f"{target.name}_{window.start}_{window.end}"
+    inbox, seen = warehouse.table(source).snapshot(), warehouse.cursors.get(workflow)
+    waiting = inbox.since(seen[source.name]) if seen else inbox
+    if waiting.loads:
+        due = waiting.accepted(lambda rows: rows.where(window.holds(F.col(day_of("order_ts")))))
+        rows = union_all([due.withColumn(PROBLEMS, F.lit("")), waiting.held()])
+        warehouse.table(target).upsert(rows)
+        warehouse.cursors.save(workflow, {source.name: inbox.seq})
 
 
 def _advance(warehouse: Warehouse, workflow: str, batch: Batch) -> int:

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.money import total
 from tiffinhouse.functions.predicates import present
-from tiffinhouse.functions.times import moment, month_start
+from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.marts import payables
-from tiffinhouse.model.tables import ALL_TABLES, MARTS, PUBLISHED
+from tiffinhouse.model.tables import ALL_TABLES, DELIVERY_INBOX, MARTS
 from tiffinhouse.model.views import DerivedModel, StoredModel
 from tiffinhouse.operators.constraints import PROBLEMS, duplicates, each_problem
 from tiffinhouse.operators.joins import lookup, union_all
 from tiffinhouse.operators.merge import UNCHANGED, compare
+from tiffinhouse.plans.backlog import backlog, load_status
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.plans.staging import CURSOR_LOADS
-from tiffinhouse.sources import cursor_scans
-from tiffinhouse.sources.extracts import DOCUMENT_TABLES, Sources
+from tiffinhouse.sources.cursor_scans import saved_cursor
+from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ def verify_warehouse(
     columns = ("table_name", "rule", "violations")
     return union_all(
         rows.agg(F.lit(spec.name), F.lit(rule), F.count("*")).toDF(*columns)
-        for spec in PUBLISHED
+        for spec in (*ALL_TABLES, DELIVERY_INBOX)
         for rule, rows in _violations(warehouse, spec).items()
     )
 
@@ -61,7 +62,7 @@ def reconcile_marts(
     new warehouse is loaded from the extracts first.
     """
     stored = StoredModel(_loaded(spark, source_dir, warehouse_dir, MARTS))
-    derived = DerivedModel(Sources.in_folder(spark, source_dir))
+    derived = DerivedModel(Sources.in_folder(spark, source_dir), stored.tariff)
     pairs = compare(
         payables(stored.settlement, stored.ledger),
         payables(derived.settlement, derived.ledger),
@@ -76,27 +77,27 @@ def reconcile_marts(
     )
 
 
-def source_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each table and collection, its cursor in `load_cursors` and what lies past it."""
-    sources = Sources.in_folder(spark, source_dir)
+def source_backlog(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """For each table and collection, its saved cursor and how many rows a load would still read.
 
-    def backlog(source: str) -> DataFrame:
-        saved = cursor_scans.saved_cursor(sources["load_cursors"], source)
-        if source in DOCUMENT_TABLES:
-            column, rows_once = "update_ts", F.count_distinct("read_seq")
-            cursor = moment(saved.get(cursor_scans.LAST_TIME, cursor_scans.FIRST_TIME))
-        else:
-            column, rows_once = "id", F.count("*")
-            cursor = F.lit(int(saved.get(cursor_scans.LAST_ID, cursor_scans.FIRST_ID)))
-        pending = sources[source].where(F.col(column) > cursor)
-        return pending.agg(
-            F.lit(source).alias("source_table"),
-            cursor.cast("string").alias("saved_cursor"),
-            F.greatest(F.max(column), cursor).cast("string").alias("high_water_mark"),
-            rows_once.alias("pending_rows"),
+    The cursors are those that the warehouse's loads saved; without one, those in `load_cursors`.
+    """
+    sources = Sources.in_folder(spark, source_dir)
+    if warehouse_dir:
+        status = load_status(Warehouse.existing(spark, warehouse_dir), sources)
+    else:
+        status = union_all(
+            backlog(sources, spec, saved_cursor(sources["load_cursors"], load.source))
+            for spec, load in CURSOR_LOADS.items()
         )
-
-    return union_all(backlog(load.source) for load in CURSOR_LOADS.values())
+    return status.selectExpr(
+        "source_table",
+        "coalesce(string(last_loaded_id), string(last_loaded_ts)) as saved_cursor",
+        "high_water_mark",
+        "pending_rows + late_rows as pending_rows",
+    )
 
 
 def _loaded(
@@ -115,7 +116,7 @@ def _loaded(
 def _violations(warehouse: Warehouse, spec: TableSpec) -> dict[str, DataFrame]:
     rows = warehouse.read(spec)
     found = {
-        "no nulls": rows.where(~present(*rows.columns)),
+        "no nulls": rows.where(~present(*rows.drop(*spec.optional).columns)),
         "unique key": duplicates(rows, *spec.public_key),
     }
     if spec.generates_id:

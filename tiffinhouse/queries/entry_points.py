@@ -1,23 +1,21 @@
 """The jobs to put on a schedule. Each loads a group of tables and returns its control totals."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.money import TOTAL, or_zero, total
-from tiffinhouse.functions.times import moment, month_start
+from tiffinhouse.functions.times import moment
 from tiffinhouse.model import tables
-from tiffinhouse.model.marts import payables
-from tiffinhouse.model.staging import delivery_rows
 from tiffinhouse.operators.joins import union_all
+from tiffinhouse.plans.controls import control_sum, count, mart_totals, table_totals
 from tiffinhouse.plans.refresh import refresh
-from tiffinhouse.plans.staging import outside
 from tiffinhouse.sources.api_window import ApiWindow
-from tiffinhouse.sources.cursor_scans import FIRST_ID, FIRST_TIME, LAST_ID, LAST_TIME
+from tiffinhouse.sources.cursor_scans import FIRST_ID, FIRST_TIME, LAST_ID, LAST_TIME, RECORDS_READ
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
+from tiffinhouse.storage.table import Snapshot
 from tiffinhouse.storage.warehouse import Warehouse
 
 # The staging table that has a row for each row that a model table holds or holds back.
@@ -39,15 +37,11 @@ def load_bonus_system(
     warehouse = Warehouse(spark, warehouse_dir)
     refresh(warehouse, Sources.in_folder(spark, source_dir), tables.BONUS_STAGING, limit=limit)
 
-    def report(spec: TableSpec) -> DataFrame:
-        return _totals(
-            warehouse,
-            spec,
-            refused_rows=_count(warehouse.table(spec).snapshot().held_count),
-            last_loaded_id=_count(warehouse.cursors.get(spec.name).get(LAST_ID, FIRST_ID)),
-        )
+    def report(table: Snapshot) -> dict[str, Column]:
+        last_id = warehouse.cursors.get(table.spec.name).get(LAST_ID, FIRST_ID)
+        return {"refused_rows": count(table.held_count), "last_loaded_id": count(last_id)}
 
-    return union_all(map(report, tables.BONUS_STAGING))
+    return table_totals(warehouse, tables.BONUS_STAGING, report)
 
 
 def load_order_system(
@@ -58,15 +52,11 @@ def load_order_system(
     sources = Sources.in_folder(spark, source_dir)
     documents_read = refresh(warehouse, sources, tables.ORDER_STAGING, limit=limit)
 
-    def report(spec: TableSpec) -> DataFrame:
-        return _totals(
-            warehouse,
-            spec,
-            documents_read=_count(documents_read[spec]),
-            last_loaded_ts=moment(warehouse.cursors.get(spec.name).get(LAST_TIME, FIRST_TIME)),
-        )
+    def report(table: Snapshot) -> dict[str, Column]:
+        last_time = moment(warehouse.cursors.get(table.spec.name).get(LAST_TIME, FIRST_TIME))
+        return {"documents_read": count(documents_read[table.spec]), "last_loaded_ts": last_time}
 
-    reports = union_all(map(report, tables.ORDER_STAGING))
+    reports = table_totals(warehouse, tables.ORDER_STAGING, report)
     return reports.select("table_name", "documents_read", "stored_rows", "last_loaded_ts")
 
 
@@ -88,14 +78,15 @@ def load_delivery_system(
     window = ApiWindow.for_runs(first_run, last_run) if first_run else None
     refresh(warehouse, sources, tables.DELIVERY_STAGING, window=window)
 
-    deliveries = sources["delivery_records"]
+    def records_read(spec: TableSpec) -> int:
+        return warehouse.cursors.get(spec.name).get(RECORDS_READ, 0)
+
+    deliveries = records_read(tables.DELIVERY_INBOX if window else tables.STG_DELIVERIES)
     if window:
-        staged = warehouse.read(tables.STG_DELIVERIES)
-        not_due = delivery_rows(deliveries).where(outside(window)).join(staged, "read_seq", "anti")
-        deliveries = deliveries.select("read_seq").distinct().join(not_due, "read_seq", "anti")
-    return _account_for(warehouse, tables.STG_COURIERS, sources["courier_records"]).union(
-        _account_for(warehouse, tables.STG_DELIVERIES, deliveries)
-    )
+        waiting, staged = map(warehouse.read, (tables.DELIVERY_INBOX, tables.STG_DELIVERIES))
+        deliveries -= waiting.join(staged, "read_seq", "anti").count()
+    read = records_read(tables.STG_COURIERS), deliveries
+    return union_all(_account_for(warehouse, *pair) for pair in zip(tables.DELIVERY_STAGING, read))
 
 
 def build_order_model(
@@ -104,10 +95,12 @@ def build_order_model(
     """Load the sales model. Reports each table's rows, those held back, and a control sum."""
     warehouse = _refreshed(spark, source_dir, warehouse_dir, tables.ORDER_MODEL)
     amounts = {tables.DM_PRODUCTS: "product_price", tables.FCT_PRODUCT_SALES: "total_sum"}
-    return union_all(
-        _totals(warehouse, spec, held_back=_held(warehouse, spec), control_sum=_sum(amounts, spec))
-        for spec in tables.ORDER_MODEL
-    )
+
+    def report(table: Snapshot) -> dict[str, Column]:
+        total = control_sum(table, amounts.get(table.spec))
+        return {"held_back": _held(warehouse, table), "control_sum": total}
+
+    return table_totals(warehouse, tables.ORDER_MODEL, report)
 
 
 def build_delivery_model(
@@ -115,31 +108,19 @@ def build_delivery_model(
 ) -> DataFrame:
     """Load the delivery model. Reports each table's rows, those held back, and control sums."""
     warehouse = _refreshed(spark, source_dir, warehouse_dir, tables.DELIVERY_MODEL)
-    return union_all(
-        _totals(
-            warehouse,
-            spec,
-            held_back=_held(warehouse, spec),
-            control_sum=_sum({tables.FCT_DELIVERIES: "sum"}, spec),
-            tips_sum=_sum({tables.FCT_DELIVERIES: "tip_sum"}, spec),
-        )
-        for spec in tables.DELIVERY_MODEL
-    )
+
+    def report(table: Snapshot) -> dict[str, Column]:
+        sums = {"control_sum": control_sum(table, "sum"), "tips_sum": control_sum(table, "tip_sum")}
+        return {"held_back": _held(warehouse, table), **sums}
+
+    return table_totals(warehouse, tables.DELIVERY_MODEL, report)
 
 
 def refresh_marts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the model, and both marts from it. Reports each mart's totals by month."""
-    warehouse = _refreshed(spark, source_dir, warehouse_dir, tables.MARTS)
-    owed = payables(*map(warehouse.read, tables.MARTS))
-    amounts = ("orders_total_sum", "order_processing_fee", "reward_sum")
-    return owed.groupBy("mart", month_start("period_start").alias("month_start")).agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("payee_key").alias("payees"),
-        F.sum("orders_count").alias("orders_count"),
-        *(total(name).alias(name) for name in amounts),
-    )
+    return mart_totals(_refreshed(spark, source_dir, warehouse_dir, tables.MARTS))
 
 
 def refresh_warehouse(
@@ -156,15 +137,11 @@ def refresh_warehouse(
     """
     warehouse = Warehouse(spark, warehouse_dir, strict=strict)
     refresh(warehouse, Sources.in_folder(spark, source_dir), rebuild=rebuild)
-    amounts = {
-        tables.FCT_PRODUCT_SALES: "total_sum",
-        tables.FCT_DELIVERIES: "sum",
-        tables.SETTLEMENT_REPORT: "restaurant_reward_sum",
-        tables.COURIER_LEDGER: "courier_reward_sum",
-    }
-    return union_all(
-        _totals(warehouse, spec, control_sum=_sum(amounts, spec)) for spec in tables.PUBLISHED
-    )
+
+    def report(table: Snapshot) -> dict[str, Column]:
+        return {"control_sum": control_sum(table, tables.CONTROL_AMOUNTS.get(table.spec))}
+
+    return table_totals(warehouse, tables.PUBLISHED, report)
 
 
 def _refreshed(
@@ -175,51 +152,21 @@ def _refreshed(
     return warehouse
 
 
-def _totals(warehouse: Warehouse, spec: TableSpec, **columns: Column) -> DataFrame:
-    entries = warehouse.table(spec).snapshot().signed()
-    return entries.agg(
-        F.lit(spec.name).alias("table_name"),
-        _stored_rows().alias("stored_rows"),
-        *(value.alias(name) for name, value in columns.items()),
-    )
-
-
-def _stored_rows() -> Column:
-    return or_zero(F.sum("sign"))
-
-
-def _count(value: int | None) -> Column:
-    return F.lit(value).cast("bigint")
+def _held(warehouse: Warehouse, table: Snapshot) -> Column:
+    if table.spec not in _STAGED_IN:
+        return count(None)
+    staged = warehouse.table(_STAGED_IN[table.spec]).snapshot()
+    return count(staged.accepted_count - table.accepted_count)
 
 
-def _sum(amounts: Mapping[TableSpec, str], spec: TableSpec) -> Column:
-    if spec not in amounts:
-        return F.lit(None).cast(TOTAL)
-    return total(F.col("sign") * F.col(amounts[spec]))
-
-
-def _held(warehouse: Warehouse, spec: TableSpec) -> Column:
-    if spec not in _STAGED_IN:
-        return _count(None)
-    return warehouse.table(_STAGED_IN[spec]).snapshot().accepted_count - _stored_rows()
-
-
-def _account_for(warehouse: Warehouse, spec: TableSpec, records: DataFrame) -> DataFrame:
+def _account_for(warehouse: Warehouse, spec: TableSpec, records_read: int) -> DataFrame:
     """Each distinct record is in the table, in its quarantine, or gave way to a later one."""
-    refusal = F.when(F.col("object_id").isNull(), "keyless").otherwise("undated")
-    fates = warehouse.quarantine(spec).select("read_seq", refusal.alias("fate"))
-    fates = fates.union(warehouse.read(spec).select("read_seq", F.lit("stored")))
-    fate = F.col("fate")
-    return (
-        records.select("read_seq")
-        .distinct()
-        .join(fates, "read_seq", "left")
-        .agg(
-            F.lit(spec.name).alias("table_name"),
-            F.count("*").alias("records_read"),
-            F.count_if(fate == "keyless").alias("keyless_records"),
-            F.count_if(fate.isNull()).alias("superseded_records"),
-            F.count_if(fate == "undated").alias("undated_records"),
-            F.count_if(fate == "stored").alias("stored_rows"),
-        )
+    table = warehouse.table(spec).snapshot()
+    return table.held().agg(
+        F.lit(spec.name).alias("table_name"),
+        count(records_read).alias("records_read"),
+        F.count_if(F.col("object_id").isNull()).alias("keyless_records"),
+        count(records_read - table.held_count - table.accepted_count).alias("superseded_records"),
+        F.count("object_id").alias("undated_records"),
+        count(table.accepted_count).alias("stored_rows"),
     )

@@ -8,28 +8,32 @@ warehouse.
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.money import total
+from tiffinhouse.functions.money import TOTAL, or_zero, total
 from tiffinhouse.functions.times import moment, month_start
 from tiffinhouse.model import tables
 from tiffinhouse.model.documents import current_deliveries, staged_documents
 from tiffinhouse.model.marts import RESTAURANT_DAY, ledger_month, payables
-from tiffinhouse.model.periods import QUARTER_CLOSE
-from tiffinhouse.model.views import DerivedModel
+from tiffinhouse.model.periods import LAST_DAY, QUARTER_CLOSE
+from tiffinhouse.model.tariff import STANDARD, PayTerms, Tariff
+from tiffinhouse.model.views import DerivedModel, StoredModel
 from tiffinhouse.operators.constraints import IS_SOUND, ConstraintViolation
 from tiffinhouse.operators.joins import union_all
-from tiffinhouse.operators.merge import compare
+from tiffinhouse.operators.merge import INSERTED, KEPT, UNCHANGED, UPDATED, compare
+from tiffinhouse.plans.backlog import load_status
+from tiffinhouse.plans.controls import control_sum, count, table_totals
 from tiffinhouse.plans.key_registry import ORDER_NUMBERS, register_keys
 from tiffinhouse.plans.marts import rebuild_settlement_month, store_ledger_strictly
-from tiffinhouse.plans.refresh import refresh
+from tiffinhouse.plans.refresh import LOADS, propagate, refresh
 from tiffinhouse.plans.staging import stage_by_cursor, store_next_batch
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.cursor_scans import FIRST_TIME, LAST_TIME
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import DELIVERY_FIELDS, DELIVERY_MEASURES, ORDER, pick
 from tiffinhouse.storage.spec import TableSpec
+from tiffinhouse.storage.table import LOAD_SEQ, Snapshot
 from tiffinhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,6 +57,92 @@ def refresh_warehouse_incremental(
     return payables(*map(warehouse.read, tables.MARTS)).drop("order_processing_fee")
 
 
+def refresh_warehouse_small_step(
+    spark: SparkSession, source_dir: str, last_day: date = LAST_DAY
+) -> DataFrame:
+    """What each table gains and loses when a full warehouse takes in the rows from `last_day` on.
+
+    Each load logs the rows that it read and wrote.
+    """
+    warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
+    refresh(warehouse, sources.arrived_before(last_day))
+    before = {spec: warehouse.table(spec).snapshot() for spec in tables.PUBLISHED}
+    refresh(warehouse, sources)
+
+    def report(table: Snapshot) -> dict[str, Column]:
+        earlier, amount = before[table.spec], tables.CONTROL_AMOUNTS.get(table.spec)
+        return {
+            "rows_before": count(earlier.accepted_count),
+            "sum_before": control_sum(earlier, amount),
+            "control_sum": control_sum(table, amount),
+        }
+
+    def entries(earlier: Snapshot) -> DataFrame:
+        key = F.array(*(F.col(name).cast("string") for name in earlier.spec.public_key))
+        signed = earlier.table.snapshot().since(earlier.seq).signed()
+        return signed.select(F.lit(earlier.spec.name).alias("table_name"), key.alias("key"), "sign")
+
+    keys = union_all(map(entries, before.values())).groupBy("table_name", "key")
+    moved = keys.agg(F.sum("sign").alias("net")).groupBy("table_name")
+    moved = moved.agg(F.expr("count_if(net > 0) as added"), F.expr("count_if(net < 0) as removed"))
+    totals = table_totals(warehouse, tables.PUBLISHED, report)
+    return totals.join(moved, "table_name", "left").select(
+        "table_name",
+        "rows_before",
+        or_zero("added").alias("added_rows"),
+        or_zero("removed").alias("removed_rows"),
+        "stored_rows",
+        "sum_before",
+        "control_sum",
+    )
+
+
+def change_pay_terms(
+    spark: SparkSession,
+    source_dir: str,
+    close: date = QUARTER_CLOSE,
+    fee_share: str = "0.20",
+    tip_share: str = "0.50",
+    tiers: str = STANDARD.settings()["tiers"],
+) -> DataFrame:
+    """Each payable under the given trial terms, and after the standard ones have replaced them."""
+    warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
+    trial = Tariff.from_settings({"fee_share": fee_share, "tip_share": tip_share, "tiers": tiers})
+    refresh(warehouse, sources.written_before(close), tables.MARTS, tariff=trial)
+    refresh(warehouse, sources, tables.MARTS)
+    old = payables(*map(warehouse.read, tables.MARTS))
+
+    PayTerms(warehouse).store(STANDARD)
+    propagate(warehouse, tables.MARTS)
+    key = ["mart", "payee_key", "period_start"]
+    return compare(old, payables(*map(warehouse.read, tables.MARTS)), key).select(
+        *(F.coalesce("old", "new")[name].alias(name) for name in key),
+        *(F.col(f"{side}.order_processing_fee").alias(f"{side}_fee") for side in ("old", "new")),
+        *(F.col(f"{side}.reward_sum").alias(f"{side}_reward") for side in ("old", "new")),
+        (or_zero("new.reward_sum") - or_zero("old.reward_sum")).cast(TOTAL).alias("adjustment"),
+    )
+
+
+def warehouse_load_status(
+    spark: SparkSession, source_dir: str, close: date = QUARTER_CLOSE
+) -> DataFrame:
+    """How far each staging load is behind its source at the close, and after catching up.
+
+    The first run leaves out ranks and accounts, to show loads that have never run.
+    """
+    warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
+    runs = (
+        (sources.written_before(close), (tables.STG_BONUS_EVENTS, *tables.ORDER_STAGING)),
+        (sources, tables.BONUS_STAGING + tables.ORDER_STAGING),
+    )
+    reports = []
+    for number, (offered, specs) in enumerate(runs, start=1):
+        refresh(warehouse, offered, specs)
+        reports.append(load_status(warehouse, sources).withColumn("run_no", F.lit(number)))
+    columns = ("run_no", "table_name", "last_loaded_id", "last_loaded_ts", "pending_rows")
+    return union_all(reports).select(*columns)
+
+
 def replay_safe_load(
     spark: SparkSession, source_dir: str, close: date = QUARTER_CLOSE
 ) -> DataFrame:
@@ -127,15 +217,22 @@ def upsert_change_log(
     table.upsert(current_deliveries(records.where(read_early), *DELIVERY_MEASURES))
 
     batch = materialize(current_deliveries(records.where(~read_early), *DELIVERY_MEASURES))
-    actions = compare(warehouse.read(DELIVERY_AMOUNTS), batch, DELIVERY_AMOUNTS.key).select(
-        F.coalesce("new.delivery_id", "old.delivery_id").alias("delivery_id"),
-        "action",
-        F.col("old.rate").alias("old_rate"),
-        F.col("old.tip_sum").alias("old_tip_sum"),
-    )
+    first = table.snapshot()
     table.upsert(batch)
-    changes = warehouse.read(DELIVERY_AMOUNTS).join(actions, "delivery_id")
-    return changes.select("delivery_id", "action", *DELIVERY_MEASURES, "old_rate", "old_tip_sum")
+
+    # The merge is not done again: what it wrote and retired tells what it did.
+    after = table.snapshot()
+    retired = after.since(first.seq).superseded().selectExpr("delivery_id", "struct(*) as old")
+    offered = batch.select("delivery_id", F.lit(True).alias("offered"))
+    rows = after.rows().join(retired, "delivery_id", "left").join(offered, "delivery_id", "left")
+    written = F.col(LOAD_SEQ) > first.seq
+    action = F.when(F.col("old").isNotNull(), UPDATED).when(written, INSERTED)
+    earlier = [
+        F.when(written, F.col("old")[name]).otherwise(F.col(name)).alias(f"old_{name}")
+        for name in ("rate", "tip_sum")
+    ]
+    action = action.when(F.col("offered"), UNCHANGED).otherwise(KEPT).alias("action")
+    return rows.select("delivery_id", action, *DELIVERY_MEASURES, *earlier)
 
 
 def upsert_measures_only(
@@ -153,13 +250,26 @@ def upsert_measures_only(
 
 
 def backfill_settlement_month(
-    spark: SparkSession, source_dir: str, close: date = QUARTER_CLOSE, month: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    close: date = QUARTER_CLOSE,
+    month: date | None = None,
 ) -> DataFrame:
-    """The settlement as closed, with one `month` rebuilt; by default the last before the close."""
+    """The settlement as closed, with one `month` rebuilt; by default the last before the close.
+
+    Given a warehouse, this repairs its mart instead: the model takes in the extracts, and that one
+    month is rebuilt from it. The other months follow with the next refresh.
+    """
     month = (month or close - timedelta(days=1)).replace(day=1)
     sources = Sources.in_folder(spark, source_dir)
-    warehouse = _settled_at(close, spark, sources)
-    rebuild_settlement_month(warehouse, DerivedModel(sources), month)
+    if warehouse_dir:
+        warehouse = Warehouse.existing(spark, warehouse_dir)
+        refresh(warehouse, sources, LOADS[tables.SETTLEMENT_REPORT].inputs)
+        model = StoredModel(warehouse)
+    else:
+        warehouse, model = _settled_at(close, spark, sources), DerivedModel(sources)
+    rebuild_settlement_month(warehouse, model, month)
     rebuilt = (month_start("settlement_date") == month).alias("rebuilt")
     return warehouse.read(tables.SETTLEMENT_REPORT).select(*RESTAURANT_DAY, *_SETTLED, rebuilt)
 

@@ -144,12 +144,12 @@ def settlement_report(
 ) -> DataFrame:
     """What is owed to each restaurant per day.
 
-    The mart is recomputed straight from the extracts, and no other table is stored. To keep it
-    current at the cost of the changes alone, use `refresh_marts`.
+    A given warehouse is refreshed, and the mart follows its stored model and pay terms. Without
+    one, the mart is computed straight from the extracts, and no other table is stored.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(tables.SETTLEMENT_REPORT).replace(open_model(spark, source_dir).settlement)
-    return warehouse.read(tables.SETTLEMENT_REPORT)
+    if warehouse_dir:
+        return _refreshed(tables.SETTLEMENT_REPORT, spark, source_dir, warehouse_dir)
+    return _stored_alone(tables.SETTLEMENT_REPORT, open_model(spark, source_dir).settlement)
 
 
 def courier_ledger(
@@ -157,11 +157,17 @@ def courier_ledger(
 ) -> DataFrame:
     """What is owed to each courier per month. A month that breaks a ledger rule is withheld.
 
-    Like `settlement_report`, it is recomputed straight from the extracts.
+    It uses a warehouse, or does without, as `settlement_report` does.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(tables.COURIER_LEDGER).replace(open_model(spark, source_dir).courier_months)
-    return warehouse.read(tables.COURIER_LEDGER)
+    if warehouse_dir:
+        return _refreshed(tables.COURIER_LEDGER, spark, source_dir, warehouse_dir)
+    return _stored_alone(tables.COURIER_LEDGER, open_model(spark, source_dir).courier_months)
+
+
+def _stored_alone(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse(rows.sparkSession)
+    warehouse.table(spec).replace(rows)
+    return warehouse.read(spec)
 
 
 def _refreshed(

@@ -132,8 +132,8 @@ def ledger_restatement(
 def _then_and_now(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, close: date
 ) -> tuple[Model, Model]:
-    then = DerivedModel(Sources.in_folder(spark, source_dir).known_before(close))
-    return then, open_model(spark, source_dir, warehouse_dir)
+    now = open_model(spark, source_dir, warehouse_dir)
+    return DerivedModel(Sources.in_folder(spark, source_dir).known_before(close), now.tariff), now
 
 
 def _differs(measure: str) -> Column:

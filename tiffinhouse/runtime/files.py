@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,6 +45,15 @@ class Folder:
             raise ValueError(f"{self.path_of(name)} was not made by this run")
         self._files.delete(self._entry(name), True)
 
+    @contextmanager
+    def discarding_on_error(self, name: str) -> Iterator[None]:
+        """`discard` the entry if the block raises."""
+        try:
+            yield
+        except Exception:
+            self.discard(name)
+            raise
+
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 

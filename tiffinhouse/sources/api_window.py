@@ -5,17 +5,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 
-from tiffinhouse.functions.times import moment
-
 WEEK_DAYS = 7
 
 
 @dataclass(frozen=True)
 class ApiWindow:
-    """From midnight of `start`, included, to midnight of `end`, excluded."""
+    """From midnight of `start`, included, to midnight of `end`, excluded. None is no bound."""
 
-    start: date
-    end: date
+    start: date | None
+    end: date | None
 
     @classmethod
     def looking_back(cls, run_date: date, days: int = WEEK_DAYS, lag_days: int = 0) -> "ApiWindow":
@@ -29,9 +27,11 @@ class ApiWindow:
         last_monday = last - timedelta(last.weekday())
         return cls(cls.looking_back(first_monday).start, last_monday)
 
-    def holds(self, time: Column) -> Column:
-        return (time >= moment(self.start)) & (time < moment(self.end))
+    def holds(self, day: Column) -> Column:
+        inside = day >= self.start if self.start else day.isNotNull()
+        return inside & (day < self.end) if self.end else inside
 
     def parameters(self) -> dict[str, str]:
         """The window as request parameters."""
-        return {"from": f"{self.start} 00:00:00", "to": f"{self.end} 00:00:00"}
+        bounds = {"from": self.start, "to": self.end}
+        return {name: f"{day} 00:00:00" for name, day in bounds.items() if day}

@@ -1,7 +1,8 @@
 """The next batch of a source, past a saved cursor.
 
 A batch is bounded on both sides by plain comparisons. They reach the Parquet scan or the source
-database, and they keep the batch the same if the source grows while it is being loaded.
+database, and they keep the batch the same if the source grows while it is being loaded. Parquet
+skips nothing by a time without a zone, so a read log's batch also gets the bounds of its positions.
 """
 
 from collections.abc import Mapping
@@ -23,6 +24,7 @@ LAST_ID = "last_loaded_id"
 LAST_TIME = "last_loaded_ts"
 LAST_READ = "last_read_at"
 LAST_SEQ = "last_read_seq"
+RECORDS_READ = "records_read"
 
 
 @dataclass(frozen=True)
@@ -57,47 +59,47 @@ def next_by_time(source: DataFrame, cursor: Mapping[str, Any], limit: int | None
 
     With `limit`, the earliest that many, and all that tie with the last of them: a strict cursor
     would never come back for the rest of a split tie. Documents that were read since the last
-    batch but are older than its cursor arrived late, and are taken on top of the limit. Copies of
-    one read count as one document.
+    batch, by position or by time, but are older than its cursor arrived late, and are taken on top
+    of the limit. Copies of one read count as one document.
     """
-    updated, read = F.col("update_ts"), F.col("read_at")
-    last_time = moment(cursor.get(LAST_TIME, FIRST_TIME))
-    last_read = F.lit(cursor.get(LAST_READ)).cast(TIME)
-
+    updated, last_time = F.col("update_ts"), moment(cursor.get(LAST_TIME, FIRST_TIME))
     fresh = updated > last_time
     if limit is not None:
-        documents = source.where(fresh).select("read_seq", "update_ts").distinct()
+        documents = source.where(fresh).select("read_seq", "_id", "update_ts").distinct()
         fresh &= up_to(documents, nth_value(documents, ["update_ts"], limit))
-    late = (read > last_read) & (updated <= last_time) & document_in_scope()
-    pending = source.where(fresh | late)
+    pending = source.where(fresh | arrived_late(cursor))
 
-    size, next_time, next_read = pending.agg(
-        F.count_distinct("read_seq"),
+    size, next_time, first_seq, next_seq, next_read = pending.agg(
+        F.count_distinct(F.struct("read_seq", "_id")),
         F.greatest(F.max(updated), last_time).cast("string"),
-        F.greatest(F.max(read), last_read).cast("string"),
+        *_read_bounds(cursor),
     ).first()
     if size == 0:
         return Batch(source.limit(0), 0, {LAST_TIME: next_time, **cursor})
-    rows = pending.where((updated <= moment(next_time)) & (read <= moment(next_read)))
-    return Batch(rows, size, {LAST_TIME: next_time, LAST_READ: next_read})
+    reached = {LAST_TIME: next_time, LAST_SEQ: next_seq, LAST_READ: next_read}
+    rows = pending.where((updated <= moment(next_time)) & _read_from(first_seq, reached))
+    return Batch(rows, size, reached)
+
+
+def arrived_late(cursor: Mapping[str, Any]) -> Column:
+    """True for documents that were read since the cursor was saved, but are not newer than it."""
+    behind = F.col("update_ts") <= moment(cursor.get(LAST_TIME, FIRST_TIME))
+    return _read_since(cursor) & behind & document_in_scope()
 
 
 def next_by_read(source: DataFrame, cursor: Mapping[str, Any]) -> Batch:
-    """The rows that were added to a read log since the cursor, by position or by time."""
-    seq, read = F.col("read_seq"), F.col("read_at")
-    last_seq = F.lit(cursor.get(LAST_SEQ)).cast("bigint")
-    last_read = F.lit(cursor.get(LAST_READ)).cast(TIME)
-    pending = source.where((seq > last_seq) | (read > last_read)) if cursor else source
-
-    size, next_seq, next_read = pending.agg(
-        F.count("*"),
-        F.greatest(F.max(seq), last_seq),
-        F.greatest(F.max(read), last_read).cast("string"),
-    ).first()
+    """The rows that were added to a read log since the cursor, by position or by time.
+
+    The cursor also counts the distinct records of all batches so far.
+    """
+    pending = source.where(_read_since(cursor)) if LAST_SEQ in cursor else source
+    counts = F.count("*"), F.count_distinct("read_seq") + cursor.get(RECORDS_READ, 0)
+    found = pending.agg(*counts, *_read_bounds(cursor))
+    size, records, first_seq, next_seq, next_read = found.first()
     if size == 0:
         return Batch(source.limit(0), 0, dict(cursor))
-    rows = pending.where((seq <= next_seq) & (read <= moment(next_read)))
-    return Batch(rows, size, {LAST_SEQ: next_seq, LAST_READ: next_read})
+    reached = {LAST_SEQ: next_seq, LAST_READ: next_read, RECORDS_READ: records}
+    return Batch(pending.where(_read_from(first_seq, reached)), size, reached)
 
 
 def saved_cursor(state: DataFrame, workflow: str) -> dict[str, str]:
@@ -106,3 +108,23 @@ def saved_cursor(state: DataFrame, workflow: str) -> dict[str, str]:
     saved = read_json(state.where(F.col("workflow_key") == workflow), "workflow_settings", fields)
     row = saved.orderBy(F.desc("id")).select([F.col(n).cast("string") for n in fields]).first()
     return {name: row[name] for name in fields if row and row[name] is not None}
+
+
+def _read_position(cursor: Mapping[str, Any]) -> tuple[Column, Column]:
+    return F.lit(cursor.get(LAST_SEQ)).cast("bigint"), F.lit(cursor.get(LAST_READ)).cast(TIME)
+
+
+def _read_since(cursor: Mapping[str, Any]) -> Column:
+    last_seq, last_read = _read_position(cursor)
+    return (F.col("read_seq") > last_seq) | (F.col("read_at") > last_read)
+
+
+def _read_from(first_seq: int, reached: Mapping[str, Any]) -> Column:
+    return (F.col("read_seq") >= first_seq) & ~_read_since(reached)
+
+
+def _read_bounds(cursor: Mapping[str, Any]) -> tuple[Column, Column, Column]:
+    """Aggregates: a batch's first position, and the next cursor's position and time, as text."""
+    last_seq, last_read = _read_position(cursor)
+    next_read = F.greatest(F.max("read_at"), last_read).cast("string")
+    return F.min("read_seq"), F.greatest(F.max("read_seq"), last_seq), next_read

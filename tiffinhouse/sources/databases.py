@@ -1,7 +1,7 @@
 """Live connections to the bonus system (JDBC) and the order system (MongoDB).
 
-Each needs its connector's jar on the class path. Hand the results to `Sources.replacing`; the
-cursor scans' bounds are then evaluated by the source database.
+Each needs its connector's jar on the class path. Both are asked only for the rows past a
+cursor, and the source database evaluates that bound.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.sources.cursor_scans import FIRST_ID
-from tiffinhouse.sources.schemas import ddl
+from tiffinhouse.functions.times import moment
+from tiffinhouse.sources.cursor_scans import FIRST_ID, FIRST_TIME
+from tiffinhouse.sources.documents import with_undeclared
 
 
 @dataclass(frozen=True)
@@ -53,22 +54,34 @@ class RelationalDatabase:
 
 @dataclass(frozen=True)
 class DocumentDatabase:
-    """A MongoDB connection string and the name of a database."""
+    """A MongoDB connection string, a database, and further `options` such as `sampleSize`."""
 
     uri: str = field(repr=False)
     database: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, collection: str, fields: Mapping[str, str]) -> DataFrame:
-        """A collection as a read log. Object ids are read as text."""
+    def read(
+        self,
+        spark: SparkSession,
+        collection: str,
+        fields: Mapping[str, str],
+        after: str = FIRST_TIME,
+    ) -> DataFrame:
+        """The documents that were updated `after` a time. Object ids are read as text.
+
+        They have the declared `fields`, and the further ones that the connector's sample shows.
+        """
         options = {"connection.uri": self.uri, "database": self.database, "collection": collection}
-        documents = spark.read.format("mongodb").options(**options).schema(ddl(fields)).load()
-        return as_read_log(documents)
+        reader = spark.read.format("mongodb").options(**self.options, **options)
+        documents = reader.schema(with_undeclared(fields, reader.load().schema)).load()
+        return documents.where(F.col("update_ts") > moment(after))
 
 
 def as_read_log(documents: DataFrame) -> DataFrame:
     """Give a live collection, which shows one version per `_id`, the columns of a read log.
 
-    Both come from the version itself, so reading an unchanged document again changes nothing.
+    Its documents have no order but that of their updates, so none of them ever counts as late, and
+    reading an unchanged one again changes nothing.
     """
-    read_seq = F.xxhash64("_id", "update_ts").alias("read_seq")
+    read_seq = F.lit(0).cast("bigint").alias("read_seq")
     return documents.select(read_seq, F.col("update_ts").alias("read_at"), "*")

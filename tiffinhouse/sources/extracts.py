@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.times import moment
 from tiffinhouse.runtime.session import configure
+from tiffinhouse.sources.documents import schema_of_files
 from tiffinhouse.sources.schemas import TABLES, ddl
 
 DOCUMENT_TABLES = ("order_docs", "restaurant_docs", "user_docs")
@@ -17,51 +19,68 @@ API_TABLES = ("courier_records", "delivery_records")
 class Sources:
     """The source tables by name, as in `sources["order_docs"]`. A table is opened when asked for.
 
-    `read` may return any DataFrame with the table's columns, such as one from a live connector.
+    `read(name, whole)` may return any DataFrame with the table's columns, such as one from a live
+    connector. Unless `whole`, it need not have more than the declared ones.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str, bool], DataFrame]):
         self._read = read
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         """Parquet extracts named `<table>.parquet`, each a file or a folder of files."""
         configure(spark)
-        return cls(
-            lambda name: spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
-        )
+
+        def read(name: str, whole: bool) -> DataFrame:
+            path, schema = f"{folder}/{name}.parquet", ddl(TABLES[name])
+            if whole and name in DOCUMENT_TABLES:
+                schema = schema_of_files(spark, path, TABLES[name])
+            return spark.read.schema(schema).parquet(path)
+
+        return cls(read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        return self._read(name, False)
+
+    def whole(self, name: str) -> DataFrame:
+        """The table as staging needs it: documents with their undeclared fields too."""
+        return self._read(name, True)
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """The same sources with some tables taken from elsewhere."""
-        return Sources(lambda name: tables[name] if name in tables else self[name])
+        return Sources(lambda n, whole: tables[n] if n in tables else self._read(n, whole))
 
-    def where(self, **conditions: Column) -> "Sources":
-        """The same sources with some tables filtered."""
-        return Sources(
-            lambda name: self[name].where(conditions[name]) if name in conditions else self[name]
-        )
+    def where(self, **conditions: Column | Callable[[], Column]) -> "Sources":
+        """The same sources with some tables filtered, by a condition or by what gives one."""
+
+        def read(name: str, whole: bool) -> DataFrame:
+            rows, condition = self._read(name, whole), conditions.get(name)
+            if condition is None:
+                return rows
+            return rows.where(condition if isinstance(condition, Column) else condition())
+
+        return Sources(read)
 
     def known_before(self, time: str | date) -> "Sources":
         """What had been read, or in the outbox had happened, before `time`."""
         read = {name: F.col("read_at") < moment(time) for name in DOCUMENT_TABLES + API_TABLES}
         return self.where(bonus_outbox=F.col("event_ts") < moment(time), **read)
 
-    def written_before(self, time: str | date) -> "Sources":
-        """What cursor loads would have found at `time`, had nothing been late.
+    def arrived_before(self, time: str | date) -> "Sources":
+        """What cursor loads found at `time`: the reads so far, and the outbox as far as written."""
+        read = {name: F.col("read_at") < moment(time) for name in DOCUMENT_TABLES + API_TABLES}
+        return self.where(bonus_outbox=partial(self.in_outbox_before, time), **read)
 
-        Event times lag the outbox's write order, so it is cut at the first event from `time` on.
-        """
-        earlier = self.where(
+    def written_before(self, time: str | date) -> "Sources":
+        """What cursor loads would have found at `time`, had no document been late."""
+        return self.where(
             **{name: F.col("update_ts") < moment(time) for name in DOCUMENT_TABLES},
             **{name: F.col("read_at") < moment(time) for name in API_TABLES},
+            bonus_outbox=partial(self.in_outbox_before, time),
         )
 
-        def outbox() -> DataFrame:
-            events = self["bonus_outbox"]
-            cut = events.where(F.col("event_ts") >= moment(time)).agg(F.min("id")).first()[0]
-            return events if cut is None else events.where(F.col("id") < cut)
-
-        return Sources(lambda name: outbox() if name == "bonus_outbox" else earlier[name])
+    def in_outbox_before(self, time: str | date) -> Column:
+        """Event times lag the outbox's write order, so it is cut at the first from `time` on."""
+        later = self["bonus_outbox"].where(F.col("event_ts") >= moment(time))
+        (cut,) = later.agg(F.min("id")).first()
+        return F.lit(True) if cut is None else F.col("id") < cut

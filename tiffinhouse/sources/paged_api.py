@@ -3,11 +3,14 @@
 import itertools
 import re
 import sys
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import date
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,17 +34,35 @@ _EMPTY_PAGE = re.compile(r"\s*\[\s*\]\s*")
 
 @dataclass(frozen=True)
 class HttpEndpoint:
-    """Fetches a page over HTTP. An error status raises; `headers` may hold the API key."""
+    """Fetches a page over HTTP; `headers` may hold the API key.
+
+    After a timeout, a lost connection or an overloaded server, the page alone is asked for again,
+    with a growing pause. Any other error status raises at once, as does the last attempt.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60
+    attempts: int = 4
+    pause_seconds: float = 1
 
     def __call__(self, parameters: Mapping[str, str | int]) -> str:
         address = f"{self.url}?{urllib.parse.urlencode(parameters)}"
         request = urllib.request.Request(address, headers=dict(self.headers))
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return response.read().decode()
+        for attempt in itertools.count(1):
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                    return response.read().decode()
+            except OSError as error:
+                if attempt >= self.attempts or not _may_pass(error):
+                    raise
+            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+
+
+def _may_pass(error: OSError) -> bool:
+    if not isinstance(error, urllib.error.HTTPError):
+        return True
+    return error.code >= 500 or error.code == HTTPStatus.TOO_MANY_REQUESTS
 
 
 @dataclass(frozen=True)
@@ -59,6 +80,10 @@ class PagedApi:
     readers: int = 8
     pages_per_turn: int = 20
 
+    def asking(self, parameters: Mapping[str, str]) -> "PagedApi":
+        """The same list, requested with further parameters."""
+        return replace(self, parameters={**self.parameters, **parameters})
+
     def pages(self, readers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The `page_offset` and `body` of the pages of each reader whose `id` is given."""
         for batch in readers:
@@ -88,7 +113,7 @@ def read_records(spark: SparkSession, api: PagedApi) -> DataFrame:
     return pages.select("page_offset", list_elements("body").alias("position", "payload"))
 
 
-def capture(spark: SparkSession, api: PagedApi, log_path: str, read_at: datetime) -> None:
+def capture(spark: SparkSession, api: PagedApi, log_path: str, read_at: date) -> None:
     """Append one reading of the API to the read log at `log_path`, from which it can be staged."""
     first_seq = 0
     if Folder(spark, log_path).names():

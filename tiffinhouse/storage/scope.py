@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +15,26 @@ from tiffinhouse.runtime.scratch import materialize_measured
 # Keeps some rows of a table, judging each row on its own. It may add columns.
 Selection = Callable[[DataFrame], DataFrame]
 
+# Up to this size, a batch's keys are listed in the filter of a scan.
+LISTED_BATCH_ROWS = 4096
 # From this size on, a batch's keys may be too many for Spark to broadcast.
 LARGE_BATCH_ROWS = 100_000
+# The most stretches of time that a scan is asked for.
+MAX_STRETCHES = 32
 
 
 def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def day_of(time: str) -> str:
+    """The name under which a table that is sorted by a time stores that time's day.
+
+    Spark hands Parquet no condition on a time without a zone, but it does one on a date.
+    """
+    return f"_{time}_day"
+
+
 def scope_measures(columns: Sequence[str]) -> dict[str, Column]:
     """Aggregates for `Scope.measured`: the row count, and each column's range as text."""
     ranges = {
@@ -47,16 +60,13 @@ class Scope:
     def size(self) -> int:
         return self.measured["size"]
 
-    def bound(self, end: str, column: str) -> Column:
-        """The `least` or `greatest` value of a batch column."""
-        return F.lit(self.measured[f"{end} {column}"]).cast(self.rows.schema[column].dataType)
-
     def matching(self, *same: str, **renamed: str) -> Selection:
         """Selects the rows that agree with some batch row; null equals null.
 
         Columns in `same` have one name on both sides; `renamed` maps a table's column to the
-        batch's. The table is not shuffled whole: its scan skips what lies outside the batch's
-        ranges, and then either the keys or a filter made from them are broadcast.
+        batch's. The table is not shuffled whole. The keys of a small batch go into its scan, which
+        then opens only the row groups that have one. For a larger batch, the scan skips what lies
+        outside its ranges, and either the keys or a filter made from them are broadcast.
         """
         pairs = {**{name: name for name in same}, **renamed}
         keys = self.rows.selectExpr(*(f"{column} as _{name}" for name, column in pairs.items()))
@@ -64,10 +74,65 @@ class Scope:
 
         def select(table: DataFrame) -> DataFrame:
             for name, column in pairs.items():
-                least, greatest = self.bound("least", column), self.bound("greatest", column)
-                table = table.where(F.col(name).between(least, greatest) | F.col(name).isNull())
+                if day_of(name) in table.columns:
+                    table = table.where(self.during(name, column, days=1))
+            if self.size <= LISTED_BATCH_ROWS:
+                table = self._with_listed_values(table, pairs)
+                if len(pairs) == 1:
+                    return table
+            else:
+                table = self._within_ranges(table, pairs)
             if self.size >= LARGE_BATCH_ROWS:
                 table = probably_among(table, keys, key_names)
             return table.join(keys.distinct(), agree(key_names.items()), "left_semi")
 
         return select
+
+    def during(self, time: str, first_day: str, days: int) -> Column:
+        """True at least where `time` is within the `days` days from some batch row's `first_day`.
+
+        The table must be sorted by `time`. Its scan then skips the widest gaps between those days,
+        so one old correction does not open all that came after it.
+        """
+        numbers = self.rows.select(F.unix_date(F.to_date(first_day))).dropna().distinct()
+        starts = sorted(number for (number,) in numbers.collect())
+        if not starts:
+            return F.lit(False)
+        gaps = [(start + days, end) for start, end in zip(starts, starts[1:]) if start + days < end]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+        edges = sorted([starts[0], *(day for gap in widest for day in gap), starts[-1] + days])
+        day, bounds = day_of(time), [f"date_from_unix_date({edge})" for edge in edges]
+        stretches = zip(bounds[::2], bounds[1::2])
+        return F.expr(" or ".join(f"{day} >= {low} and {day} < {end}" for low, end in stretches))
+
+    def _within_ranges(self, table: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+        for name, column in pairs.items():
+            least, greatest = (
+                F.lit(self.measured[f"{end} {column}"]).cast(self.rows.schema[column].dataType)
+                for end in ("least", "greatest")
+            )
+            table = table.where(F.col(name).between(least, greatest) | F.col(name).isNull())
+        return table
+
+    def _with_listed_values(self, table: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+        """Exact in the first column. A further one narrows the rows if the batch has no null in it.
+
+        Null gets a scan of its own, as an `or` with it would keep Parquet from its Bloom filters.
+        """
+        for place, (name, column) in enumerate(pairs.items()):
+            values, kind = self._values[column], self.rows.schema[column].dataType.simpleString()
+            listed = [f"cast(string(x'{value}') as {kind})" for value in sorted(values - {None})]
+            among = F.expr(f"`{name}` in ({', '.join(listed)})" if listed else "false")
+            if None not in values:
+                table = table.where(among)
+            elif place == 0:
+                table = table.where(among).union(table.where(F.col(name).isNull()))
+        return table
+
+    @cached_property
+    def _values(self) -> dict[str, set[str | None]]:
+        """The values of each measured column of a small batch, as the hex digits of their text."""
+        columns = [name for name in self.rows.columns if f"least {name}" in self.measured]
+        spelled = self.rows.selectExpr(*(f"hex(string(`{name}`))" for name in columns))
+        found = spelled.collect() if self.size else []
+        return {name: {row[place] for row in found} for place, name in enumerate(columns)}

@@ -38,6 +38,11 @@ class TableSpec:
         carried: Columns that are stored for the next table's load, and hidden from readers.
         generates_id: The table gives each new key an `id`, which never changes afterwards.
         audited: Each load's key and links are checked before the load becomes visible.
+        optional: Columns that may be null in an accepted row.
+        summed: Amounts whose control sums are kept with each load.
+        sorted_by: The order of the rows in a file, if not that of the key. In order of time, the
+            rows that are still likely to change lie together.
+        looked_up_by: Columns that later loads search by value, besides the first of the key.
     """
 
     layer: str
@@ -50,6 +55,10 @@ class TableSpec:
     generates_id: bool = False
     links: tuple[Link, ...] = ()
     audited: bool = False
+    optional: tuple[str, ...] = ()
+    summed: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def public_key(self) -> tuple[str, ...]:

@@ -8,23 +8,28 @@ next layer can ask what changed since it last looked.
 A row with problems is stored too, but held back from the table: that is the table's quarantine.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import agree
+from tiffinhouse.functions.times import TIME
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
 from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.runtime.files import Folder, Journal
 from tiffinhouse.runtime.scratch import temporary_path
 from tiffinhouse.sources.schemas import ddl
-from tiffinhouse.storage.scope import Scope, Selection, everything, scope_measures
+from tiffinhouse.storage.scope import Scope, Selection, day_of, everything, scope_measures
 from tiffinhouse.storage.spec import TableSpec
 
+log = logging.getLogger(__name__)
+
 # The load that added a row and, where a row is taken away, the load that does so.
 LOAD_SEQ = "load_seq"
 TAKEN_SEQ = "taken_seq"
@@ -37,17 +42,24 @@ ACCEPTED, HELD, RETIRED, RELEASED = STATES = ("accepted", "held", "retired", "re
 MAX_FOLDERS = 32
 # Up to this size, joining a batch with the whole table is cheaper than narrowing the table first.
 SMALL_TABLE_ROWS = 500_000
+# What has to be read to get at one row.
+ROW_GROUP_ROWS = 1 << 15
+
+# Bloom filters that shrink to fit, and that let few row groups pass even for thousands of keys.
+_BLOOM_FILTER = {"enabled": "true", "fpp": "0.00001", "candidates.number": "8"}
+_BLOOM_FILTERS = {"adaptive.enabled": "true", "max.bytes": str(256 << 10)}
 
 
 @dataclass(frozen=True)
 class Load:
-    """The folder of one load and the number of rows in each of its parts."""
+    """The folder of one load, the rows in each of its parts, and what it adds to control sums."""
 
     folder: str
     accepted: int
     held: int
     retired: int
     released: int
+    sums: Mapping[str, str]
 
     @property
     def size(self) -> int:
@@ -63,6 +75,10 @@ class Snapshot:
     loads: tuple[Load, ...]
     last_id: int = 0
 
+    @property
+    def spec(self) -> TableSpec:
+        return self.table.spec
+
     @property
     def size(self) -> int:
         return sum(load.size for load in self.loads)
@@ -79,13 +95,17 @@ class Snapshot:
     def only_inserts(self) -> bool:
         return not any(load.retired or load.released for load in self.loads)
 
+    def control_sum(self, column: str) -> Decimal:
+        """The total of one of the table's `summed` columns, from the receipts alone."""
+        return sum((Decimal(load.sums[column]) for load in self.loads), Decimal(0))
+
     def accepted(self, within: Selection = everything) -> DataFrame:
         """The rows of the table."""
         return self.net([ACCEPTED], [RETIRED], within).drop(PROBLEMS, LOAD_SEQ)
 
-    def held(self) -> DataFrame:
+    def held(self, within: Selection = everything) -> DataFrame:
         """The rows in quarantine, with their `problems`."""
-        return self.net([HELD], [RELEASED]).drop(LOAD_SEQ)
+        return self.net([HELD], [RELEASED], within).drop(LOAD_SEQ)
 
     def rows(self, within: Selection = everything) -> DataFrame:
         """Accepted and held rows together, with `problems` and the `load_seq` that wrote them."""
@@ -138,12 +158,13 @@ class Snapshot:
         """The rows of the `added` parts that do not come up again in the `taken` ones.
 
         `within` narrows both sides before they are joined, which Catalyst would not do for a
-        semi-join. In a table with `newest_by`, it may look only at the key and those columns.
+        semi-join. In a table with `newest_by`, it may look only at those columns, the key and the
+        columns that the table is sorted by, or their days.
         """
-        rows = within(self.scan(added)).drop(TAKEN_SEQ)
+        rows = within(self.scan(added)).drop(TAKEN_SEQ, *self.table.days)
         if self.only_inserts:
             return rows
-        version = [*self.table.spec.key, LOAD_SEQ]
+        version = [*self.spec.key, LOAD_SEQ]
         gone = within(self.scan(taken)).selectExpr(*(f"{name} as _{name}" for name in version))
         return rows.join(gone, agree((name, f"_{name}") for name in version), "left_anti")
 
@@ -166,7 +187,8 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        self.stored_columns = {**spec.columns, **_BOOKKEEPING}
+        self.days = {day_of(name): name for name in spec.sorted_by if spec.columns[name] == TIME}
+        self.stored_columns = {**spec.columns, **_BOOKKEEPING, **dict.fromkeys(self.days, "date")}
         self._receipts = Journal(spark, self.folder.path_of("_receipts"))
         self._audit = audit
 
@@ -205,6 +227,13 @@ class Table:
             return self._merge(before, None, batch)
         return self._merge(before, before.rows(within), batch, (INSERTED, UPDATED, KEPT))
 
+    def adopt(self, batch: DataFrame) -> None:
+        """Fill an empty table with rows that keep the `id` that they have. Later ids lie above."""
+        before = self.snapshot()
+        if before.loads:
+            raise ValueError(f"{self.spec.name} already has rows of its own")
+        self._store(before, self._changes(None, self._conform(batch), (), before.seq + 1))
+
     def compact(self, keep: int = 0) -> None:
         """Fold all folders but the `keep` oldest into one. No row changes."""
         before = self.snapshot()
@@ -220,7 +249,7 @@ class Table:
         self._publish(before.seq + 1, (*kept, load), before.last_id, compaction=True)
 
     def unused_folders(self) -> list[str]:
-        """Folders of compacted or failed loads.
+        """Folders of compacted loads, and of those whose process was killed.
 
         They may be expired once no load is running and all dependent tables have caught up.
         """
@@ -234,26 +263,29 @@ class Table:
         batch: DataFrame,
         actions: Sequence[str] = (INSERTED, UPDATED),
     ) -> None:
-        seq = before.seq + 1
-        rows = self._changes(stored, self._conform(batch), actions, seq)
         if self.spec.generates_id:
-            rows = fill_ids(rows, self.spec.key, before.last_id)
+            batch = batch.withColumn("id", F.lit(None))
+        rows = self._changes(stored, self._conform(batch), actions, before.seq + 1)
+        self._store(before, fill_ids(rows, before.last_id) if self.spec.generates_id else rows)
+
+    def _store(self, before: Snapshot, rows: DataFrame) -> None:
+        seq = before.seq + 1
         load, measured = self._write(rows, seq)
         if load.size == 0:
             return self.folder.discard(load.folder)
         if self._audit:
-            self._audit(Snapshot(self, seq, (load,)), measured)
+            with self.folder.discarding_on_error(load.folder):
+                self._audit(Snapshot(self, seq, (load,)), measured)
         last_id = max(before.last_id, int(measured.get("greatest id") or 0))
         loads = (*before.loads, load)
         self._publish(seq, loads, last_id, compaction=False)
+        log.info("%s: wrote %s", self.spec.name, {state: getattr(load, state) for state in STATES})
         if len(loads) > MAX_FOLDERS:
             self.compact(keep=_settled_folders(loads))
 
     def _conform(self, batch: DataFrame) -> DataFrame:
         """The batch with exactly the declared columns and types, and `problems`."""
         values = {name: f"`{name}`" for name in self.spec.columns}
-        if self.spec.generates_id:
-            values["id"] = "null"
         values[PROBLEMS] = PROBLEMS if PROBLEMS in batch.columns else "''"
         types = self.stored_columns
         return batch.selectExpr(*(f"cast({v} as {types[n]}) as `{n}`" for n, v in values.items()))
@@ -269,7 +301,7 @@ class Table:
         fixed = ("id", *spec.fixed) if spec.generates_id else spec.fixed
         if spec.newest_by:
             # The versions decide alone, so the stored documents need not be read or shuffled.
-            unread = set(spec.columns) - {*spec.key, *spec.newest_by, *fixed}
+            unread = set(spec.columns) - {*spec.key, *spec.newest_by, *spec.sorted_by, *fixed}
             stored = stored.withColumns({n: F.lit(None).cast(spec.columns[n]) for n in unread})
         pairs = compare(stored, batch, spec.key, newest_by=spec.newest_by, fixed=fixed)
         both = F.array(F.col("new").withField(LOAD_SEQ, load_seq), "old")
@@ -285,16 +317,30 @@ class Table:
             ids.append("id")
         measures = {state: F.expr(f"count_if(state = '{state}')") for state in STATES}
         measures |= scope_measures(ids)
+        sign = f"decode(state, '{ACCEPTED}', 1, '{RETIRED}', -1)"
+        for column in self.spec.summed:
+            measures[f"sum {column}"] = F.expr(f"string(zeroifnull(sum({sign} * `{column}`)))")
+        rows = rows.withColumns({day: F.col(time).cast("date") for day, time in self.days.items()})
         observation = Observation()
         name = self.folder.new_name(f"load-{seq:010d}")
-        (
-            rows.observe(observation, *(value.alias(label) for label, value in measures.items()))
-            .sortWithinPartitions("state", *self.spec.key)
-            .write.partitionBy("state")
-            .parquet(self.folder.path_of(name))
-        )
+        with self.folder.discarding_on_error(name):
+            (
+                rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
+                .sortWithinPartitions("state", *(self.spec.sorted_by or self.spec.key))
+                .write.options(**self._file_options())
+                .partitionBy("state")
+                .parquet(self.folder.path_of(name))
+            )
         measured = observation.get
-        return Load(name, **{state: measured.pop(state) for state in STATES}), measured
+        sums = {column: measured.pop(f"sum {column}") for column in self.spec.summed}
+        return Load(name, *(measured.pop(state) for state in STATES), sums), measured
+
+    def _file_options(self) -> dict[str, str]:
+        """Lets a scan for some keys pass over the row groups that have none of them."""
+        searched = (self.spec.key[0], *self.spec.looked_up_by)
+        by_column = {f"{k}#{name}": v for name in searched for k, v in _BLOOM_FILTER.items()}
+        filters = {f"parquet.bloom.filter.{k}": v for k, v in (_BLOOM_FILTERS | by_column).items()}
+        return {"parquet.block.row.count.limit": str(ROW_GROUP_ROWS), **filters}
 
     def _publish(self, seq: int, loads: Sequence[Load], last_id: int, compaction: bool) -> None:
         live = [asdict(load) for load in loads]

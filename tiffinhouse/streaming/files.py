@@ -8,20 +8,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.runtime.files import Folder
 from tiffinhouse.runtime.scratch import temporary_path
-from tiffinhouse.sources.extracts import Sources
+from tiffinhouse.sources.documents import schema_of_files
+from tiffinhouse.sources.extracts import DOCUMENT_TABLES, Sources
 from tiffinhouse.sources.schemas import TABLES, ddl
 from tiffinhouse.storage.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 256 << 30
 
+_REPEAT_EVERY = 10
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files of a source table as they land anywhere below `folder`."""
+    """The Parquet files of a source table as they land anywhere below `folder`.
+
+    Documents keep the undeclared fields of the files that are there when the stream starts.
+    """
+    schema = ddl(TABLES[table])
+    if table in DOCUMENT_TABLES:
+        schema = schema_of_files(spark, folder, TABLES[table])
     options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -38,16 +47,18 @@ def replay(
 ) -> None:
     """Feed all rows of the source `tables` to a job that has not run in this warehouse before.
 
-    The rows land in instalments and in no particular order, and the job is stopped and resumed
-    after each. A job whose result equals the batch result here is safe against late and repeated
-    rows and against restarts.
+    The rows land in instalments and in no particular order, a tenth of them again in a second
+    instalment, and the job is stopped and resumed after each. A job whose result equals the batch
+    result here is safe against late and repeated rows and against restarts.
     """
     spark = warehouse.spark
     with temporary_path(spark, "replay") as path:
         feed = Folder(spark, path)
         for table in tables:
             rows = sources[table]
-            part = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments))
+            draw = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments * _REPEAT_EVERY))
+            again = F.when(draw < instalments, (draw + 1) % instalments)
+            part = F.explode(F.array_compact(F.array(draw % instalments, again)))
             rows.withColumn("part", part).write.partitionBy("part").parquet(f"{path}/due/{table}")
             feed.make_folder(f"landed/{table}")
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tiffinhouse.functions.money import MONEY, TOTAL, basket_value, or_zero
 from tiffinhouse.functions.predicates import present
 from tiffinhouse.functions.times import MINUTE, TIME, period_start
-from tiffinhouse.model.documents import current_orders, order_field
+from tiffinhouse.model.documents import order_field
 from tiffinhouse.model.payments import read_events
 from tiffinhouse.operators.running import following
 from tiffinhouse.operators.versions import latest
@@ -43,13 +43,17 @@ CURRENT_ORDERS = TableSpec(
 
 def keep_current_orders(warehouse: Warehouse, order_docs: DataFrame) -> DataStreamWriter:
     """Keep each order's newest version. An older one that arrives later replaces nothing."""
+    versions = order_docs.where(document_in_scope() & present("_id")).select(
+        F.col("_id").alias("order_key"),
+        *map(order_field, ("update_ts", "read_seq", "final_status", "restaurant_key", "user_key")),
+        basket_value().alias("order_value"),
+    )
 
-    def store(documents: DataFrame) -> None:
-        value = basket_value().alias("order_value")
-        orders = current_orders(documents, "final_status", "restaurant_key", "user_key", value)
-        warehouse.table(CURRENT_ORDERS).upsert(orders)
+    def store(batch: DataFrame) -> None:
+        spec = CURRENT_ORDERS
+        warehouse.table(spec).upsert(latest(batch, spec.key, spec.newest_by))
 
-    return for_each_batch(warehouse, "current_orders", store, order_docs.where(document_in_scope()))
+    return for_each_batch(warehouse, "current_orders", store, versions)
 
 
 _WINDOW = {"window_start": TIME, "restaurant_key": "string"}

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.operators.joins import union_all
+from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.storage.warehouse import Warehouse
 
 
 def for_each_batch(
     warehouse: Warehouse, job: str, store: Callable[..., None], *streams: DataFrame
 ) -> DataStreamWriter:
-    """Call `store` with each micro-batch of each stream, under one checkpoint in the warehouse."""
+    """Call `store` with each micro-batch of each stream, under one checkpoint in the warehouse.
+
+    A micro-batch of several streams is stored first. Otherwise each part would read all of them.
+    """
     tagged = union_all(s.withColumn("_stream", F.lit(n)) for n, s in enumerate(streams))
 
     def split_and_store(batch: DataFrame, _batch_id: int) -> None:
-        parts = [batch.where(f"_stream = {n}").select(s.columns) for n, s in enumerate(streams)]
-        store(*parts)
+        with temporary_path(warehouse.spark, job) as path:
+            rows = materialize(batch, path) if len(streams) > 1 else batch
+            others = [set(rows.columns) - set(stream.columns) for stream in streams]
+            store(*(rows.where(f"_stream = {n}").drop(*names) for n, names in enumerate(others)))
 
     checkpoint = f"{warehouse.path}/state/streams/{job}"
     return tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split_and_store)
