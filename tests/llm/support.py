@@ -7,9 +7,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
+from tiffinhouse.llm.bpe import SPLIT_PATTERN
 
 TABLES = {
     "documents": {
@@ -62,6 +64,10 @@ def runs(words: list[str], size: int) -> list[tuple[str, ...]]:
     return [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
 
 
+def merging_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
     """Write all corpus tables; those that are not given are empty."""
     for name, columns in TABLES.items():

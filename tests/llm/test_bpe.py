@@ -6,26 +6,15 @@ import unicodedata
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents
+from tests.llm.support import ODD_TEXTS, documents, merging_encoder
 from tests.support import frame, read_source, rows
-from tiffinhouse.llm.bpe import (
-    SPLIT_PATTERN,
-    BytePairEncoding,
-    decode_ids,
-    encode_texts,
-    read_ranks,
-)
+from tiffinhouse.llm.bpe import BytePairEncoding, decode_ids, encode_texts, read_ranks
 
 ALPHABETS = ["ab", "aA ", "-=_*.", "01 ", " \n\t\x1c\x85\xa0x", "the ring's", "éñß漢\U0001f35c²٣́"]
 
 
-def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def encoded(encoding: BytePairEncoding, texts: list[str]) -> list[list[int]]:
     packed = encoding.encode(pa.array(texts)).to_pylist()
     return [[token for (token,) in struct.iter_unpack("<I", ids)] for ids in packed]
@@ -43,7 +32,8 @@ def test_equals_merging_by_rank(data_dir, file):
     for letters in ALPHABETS:
         texts += ["".join(chance.choices(letters, k=chance.randint(0, 90))) for _ in range(500)]
     texts += [letter * count for letter in "a-= 0" for count in range(150)] + ["<|endoftext|>"]
-    assert encoded(BytePairEncoding(ranks), texts) == library(ranks).encode_ordinary_batch(texts)
+    expected = merging_encoder(ranks).encode_ordinary_batch(texts)
+    assert encoded(BytePairEncoding(ranks), texts) == expected
 
 
 def test_every_assigned_character_is_split_as_the_library_splits_it(encoding):
@@ -51,7 +41,7 @@ def test_every_assigned_character_is_split_as_the_library_splits_it(encoding):
     unassigned = ("Cn", "Cs")
     points = [n for n in range(0x33500) if unicodedata.category(chr(n)) not in unassigned]
     texts = [f"{chr(point)}'s" for point in points]
-    reference = library(read_ranks())
+    reference = merging_encoder(read_ranks())
     differing = [
         hex(point)
         for point, text, ids in zip(points, texts, encoded(encoding, texts))
@@ -65,11 +55,12 @@ def test_equals_merging_under_vocabularies_that_force_backtracking(seed):
     chance, ranks = random.Random(seed), {bytes([byte]): byte for byte in range(256)}
     texts = ["".join(chance.choices("aab", k=chance.randint(2, 60))) for _ in range(400)]
     while len(ranks) < 300:
-        merging = library(ranks)
+        merging = merging_encoder(ranks)
         ids = merging.encode_ordinary(chance.choice(texts))
         place = chance.randrange(len(ids))
         ranks.setdefault(merging.decode_bytes(ids[place : place + 2]), len(ranks))
-    assert encoded(BytePairEncoding(ranks), texts) == library(ranks).encode_ordinary_batch(texts)
+    expected = merging_encoder(ranks).encode_ordinary_batch(texts)
+    assert encoded(BytePairEncoding(ranks), texts) == expected
 
 
 def test_one_endless_word_takes_linear_time(encoding):
@@ -93,7 +84,7 @@ def test_odd_rows_make_the_round_trip(spark, encoding, packed):
     docs = documents(spark, [*ODD_TEXTS, (3, "one"), (None, "Hello world")])
     docs = docs.withColumns({"token_ids": F.lit("x"), "decoded": F.lit(1), "other": F.lit(2)})
     result = decode_ids(encode_texts(docs, encoding, packed), encoding).collect()
-    reference = library(read_ranks())
+    reference = merging_encoder(read_ranks())
     assert len(result) == len(ODD_TEXTS) + 2
     for row in result:
         ids = reference.encode_ordinary(row.text or "")

@@ -59,7 +59,7 @@ def test_equals_brute_force(spark, monkeypatch, window, percent, sieve_bits):
     monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", sieve_bits)
     chance = random.Random(window)
     passages = [prose(seed, length, 40) for seed, length in enumerate([2, 3, 6, 9, 10, 11, 20, 30])]
-    items = list(enumerate(passages, start=7)) + [(2, passages[-1]), (2, "One"), (None, "same same")]
+    items = [*enumerate(passages, start=7), (2, passages[-1]), (2, "One"), (None, "same same")]
     items += [(3, None), (4, "?!"), (5, "äb Ü"), (6, "Äb, ü"), items[0]]
 
     def piece() -> str:

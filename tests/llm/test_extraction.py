@@ -82,14 +82,16 @@ def test_hand_written_layouts(extractor, layout):
 
 def test_blocks_have_decoded_text_without_markup():
     page = """<title>t</title><script>let p = "</p>";</script><style>p{}</style><!-- <p>c</p> -->
-        <p> A&amp;B &lt;i&gt;\n&#233;&#x1F35C;&nbsp;un<b>bro</b>ken<br>line <p style="display: none">h
+        <p> A&amp;B &lt;i&gt;\n&#233;&#x1F35C;&nbsp;un<b>bro</b>ken<br>line
+        <p style="display: none">hidden
         <div>before<p>inner</p>after</div><select><option>o</select>1 < 2 &"""
-    assert texts(page) == ["A&B <i> é\U0001f35c unbroken line", "before", "inner", "after", "1 < 2 &"]
+    first = "A&B <i> é\U0001f35c unbroken line"
+    assert texts(page) == [first, "before", "inner", "after", "1 < 2 &"]
 
 
 def test_broken_markup_never_raises(extractor):
     parts = "< > </ <! <![ ]]> <!-- --> <? <p <div <a <li> <td> <h1> </p> </a> <svg <b>".split()
-    parts += ["<script>", " class=ad", " hidden", "=", '"', "/", "&", "&#", "&#xD800;", "x ", "\x00"]
+    parts += ["<script>", " class=ad", " hidden", "&#", "&#xD800;", "x ", *'="/&\x00']
     chance = random.Random(1)
     pages = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(5000)]
     pages += ["<p>&#" + "9" * 5000 + ";</p>", "<div><b>" * 50_000 + "deep", "<p>x" * 20_000]

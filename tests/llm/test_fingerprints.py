@@ -46,7 +46,7 @@ def test_roots_equal_a_plain_tree_and_tell_all_texts_apart(spark):
 
 def test_an_inserted_paragraph_leaves_the_other_sections_alone(spark):
     pair = versions(spark, ("\n".join(LINES), "\n".join([*LINES[:5], "new", *LINES[5:]]))).first()
-    before, after = ({section.hash for section in tree.sections} for tree in (pair.before, pair.after))
+    before, after = ({node.hash for node in tree.sections} for tree in (pair.before, pair.after))
     assert len(before) > 8 and len(before - after) == 1
 
 

@@ -60,9 +60,10 @@ def test_the_network_learns_what_no_single_layer_can():
 
 
 def test_odd_rows_and_labels(spark):
-    texts = [prose(seed, 60) if seed % 2 else prose(seed, 60).replace(" ", "!! ") for seed in range(80)]
+    texts = [prose(seed, 60).replace(" ", " " if seed % 2 else "!! ") for seed in range(80)]
     given = [*texts, *ODD_TEXTS, (1, texts[1]), (None, texts[0]), (900, texts[1])]
-    marks = [(seed, seed % 2) for seed in range(60)] + [(1, 1), (2, None), (None, 1), (3, 7), (-5, 0)]
+    marks = [(seed, seed % 2) for seed in range(60)]
+    marks += [(1, 1), (2, None), (None, 1), (3, 7), (-5, 0)]
     docs = documents(spark, given).withColumns(dict.fromkeys(["score", "label"], F.lit("x")))
     classifier = QualityClassifier.fit(docs, labels(spark, marks), max_examples=50)
     scored = rows(classifier.score(docs), "text", "score")

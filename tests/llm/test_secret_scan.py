@@ -58,7 +58,8 @@ def test_a_short_value_swallows_the_key_name_within_it(scanner):
 
 def test_no_match_crosses_texts_but_one_may_cross_many_lanes(scanner):
     assert spans(scanner, "a" * 10, "a" * 10, "token=", "X" * 20) == [[]] * 4
-    assert spans(scanner, "ü token=" + "a" * 90_000) == [[("assign", 8, 90_008), ("hex", 8, 90_008)]]
+    (found,) = spans(scanner, "ü token=" + "a" * 90_000)
+    assert found == [("assign", 8, 90_008), ("hex", 8, 90_008)]
 
 
 @pytest.mark.parametrize(
@@ -69,7 +70,7 @@ def test_no_match_crosses_texts_but_one_may_cross_many_lanes(scanner):
         ("stripe", "sk_live_" + "X" * 24),
         ("google", "AIza" + "X" * 35),
         ("jwt", "eyJ" + ".".join(["X" * 15] * 3)),
-        ("private_key", "\nXXXX\n".join(f"-----{end} PRIVATE KEY-----" for end in ("BEGIN", "END"))),
+        ("private_key", "\nXX\n".join(f"-----{end} PRIVATE KEY-----" for end in ("BEGIN", "END"))),
     ],
 )
 def test_vendor_shapes_are_found_at_the_start_and_within_a_text(scanner, kind, secret):
@@ -83,14 +84,16 @@ def test_the_automaton_is_minimal():
 
 
 @pytest.mark.parametrize(
-    "pattern", ["(a*b?)*c", "(ab|a){2,3}c?", r"[^a]\d+\W", "(?i:A[b-c])+.", "a(b*|c+)*a", "(a?){3}b"]
+    "pattern",
+    ["(a*b?)*c", "(ab|a){2,3}c?", r"[^a]\d+\W", "(?i:A[b-c])+.", "a(b*|c+)*a", "(a?){3}b"],
 )
 def test_both_directions_accept_what_the_pattern_matches(pattern):
     chance = random.Random(pattern)
     forward, backward = (compile_patterns([pattern], False, way) for way in (False, True))
     for _ in range(150):
         text = "".join(chance.choices("aabbcC1\n", k=chance.randint(1, 6))).encode()
-        matched = [bool(re.fullmatch(pattern.encode(), text[: end + 1])) for end in range(len(text))]
+        heads = [text[: end + 1] for end in range(len(text))]
+        matched = [bool(re.fullmatch(pattern.encode(), head)) for head in heads]
         assert np.array_equal(forward.accepts[forward.run(text)], matched)
         assert backward.accepts[backward.run(text[::-1])[-1]] == matched[-1]
 

@@ -183,7 +183,7 @@ def encode_texts(docs: DataFrame, encoding: BytePairEncoding, packed: bool = Fal
         ids = batch_column(encoding.encode, whole_text(), "binary")
         count = F.octet_length("token_ids") / ID_BYTES
     else:
-        ids = batch_column(lambda texts: _unpack(encoding.encode(texts)), whole_text(), "array<int>")
+        ids = batch_column(lambda rows: _unpack(encoding.encode(rows)), whole_text(), "array<int>")
         count = F.size("token_ids")
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", count.cast("bigint"))
 

@@ -78,7 +78,8 @@ def find_contamination(
             "hit_spans": _runs(words),
             "item_ids": F.coalesce(F.col(hit)["item_ids"], F.array()),
         }
-        return materialize(stored.join(hits, row, "left").withColumns(results).drop(row, probed, hit))
+        joined = stored.join(hits, row, "left")
+        return materialize(joined.withColumns(results).drop(row, probed, hit))
 
 
 def drop_contaminated(
@@ -86,7 +87,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` hits no word."""
     key = free_name(docs, "_key")
-    found = find_contamination(docs.select(row_key().alias(key), "text"), benchmark, window, percent)
+    keyed = docs.select(row_key().alias(key), "text")
+    found = find_contamination(keyed, benchmark, window, percent)
     contaminated = materialize(found.where(F.col("n_hit") > 0).select(key).distinct())
     return docs.withColumn(key, row_key()).join(contaminated, key, "anti").drop(key)
 

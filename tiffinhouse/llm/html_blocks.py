@@ -53,7 +53,9 @@ _TAG_GROUPS = {
     "frame": "nav menu header footer aside form dialog",
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("script style title template noscript svg iframe textarea select button".split())
+_UNSEEN = frozenset(
+    "script style title template noscript svg iframe textarea select button".split()
+)
 _IGNORED = frozenset({"html", "head", "body"})
 _SIBLINGS_WITHIN = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -85,9 +87,9 @@ _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.s
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAMES = re.compile(r"(?<![a-z])(?:has|with|no|is|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_STOCK_PHRASES = re.compile(r"©|cookie|rights reserved|advertis|sponsor|subscribe|comments?\b|reply")
+_STOCK_PHRASES = re.compile(r"©|cookie|rights reserved|advertis|sponsor|subscribe|comment|reply")
 _STOCK_PHRASE_CHARS = 200
-# Python refuses numbers of thousands of digits. Eight are beyond Unicode already, and mean the same.
+# Python refuses a reference of thousands of digits. Eight are beyond Unicode just as well.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -194,7 +196,7 @@ def _inherit(elements: list[_Element]) -> None:
 
 
 def _title(leaves: list[_Leaf]) -> _Leaf | None:
-    """The article's headline: the first `h1` within content, or else the first outside furniture."""
+    """The headline: the first `h1` within content, or else the first outside furniture."""
     headlines = [leaf for leaf in leaves if leaf.element.group == "h1"]
     within = (leaf for leaf in headlines if leaf.element.inherited & _BIT[f"role:{CONTENT}"])
     free = (leaf for leaf in headlines if not leaf.element.inherited & _BIT["furniture"])
@@ -337,5 +339,6 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.leaves.append(_Leaf(text, min(self._linked, len(text)), self._stack[-1].element))
+                linked = min(self._linked, len(text))
+                self.leaves.append(_Leaf(text, linked, self._stack[-1].element))
             self._pieces, self._linked = [], 0

@@ -82,7 +82,7 @@ def _matched(
     """The rows without their text, and with all results in the struct `match`."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    profile = batch_column(partial(_profiles, shingle_words), whole_text(), "row bigint, size bigint")
+    profile = batch_column(partial(_profiles, shingle_words), whole_text(), "row long, size long")
     profiled = materialize(docs.withColumn(match, profile).drop("text"), next(paths))
     members = profiled.select(f"{match}.*", "doc_id").where(F.col("size") > 0)
     sets = members.groupBy("row").agg(
@@ -109,7 +109,7 @@ def _matched(
     )
 
     row, found = free_name(profiled, "_row"), free_name(profiled, "_found")
-    outcomes = lookup(sets, names, "component").select(F.col("row").alias(row), outcome.alias(found))
+    outcomes = lookup(sets, names, "component").select("row", outcome).toDF(row, found)
     results = F.struct(
         F.col(match)["size"].alias("n_shingles"),
         F.col(found)["component"].alias("component"),
@@ -166,7 +166,8 @@ def _blocks(prefixes: DataFrame) -> DataFrame:
     """
     firsts = prefixes.groupBy("column").agg(F.min("row").alias("first"))
     load = F.greatest(F.max("entries"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS)).alias("load")
-    rows = lookup(prefixes, firsts, "column").groupBy("row").agg(F.min("first").alias("anchor"), load)
+    anchor = F.min("first").alias("anchor")
+    rows = lookup(prefixes, firsts, "column").groupBy("row").agg(anchor, load)
     salts = rows.groupBy("anchor").agg(F.ceil(F.sum("load") / BLOCK_ENTRIES).alias("salts"))
     block = F.xxhash64("anchor", F.pmod("row", "salts")).alias("block")
     return lookup(rows, salts, "anchor").select("row", block)

@@ -66,5 +66,6 @@ def _sparse_product(left: _Entries, right: _Entries) -> np.ndarray:
     for first in range(0, len(left.rows), step):
         rows, columns = left.rows[first : first + step], left.columns[first : first + step]
         partners = right.rows[ranges(starts[columns], holders[columns])]
-        counts += np.bincount(np.repeat(rows, holders[columns]) * right.height + partners, None, cells)
+        pairs = np.repeat(rows, holders[columns]) * right.height + partners
+        counts += np.bincount(pairs, minlength=cells)
     return counts.reshape(left.height, right.height)

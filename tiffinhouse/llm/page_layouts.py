@@ -23,7 +23,7 @@ _WORD_CHARS = 30
 
 
 def relaid_pages(pages: DataFrame, count: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """About `count` labelled pages (`html`, `main_text`), worded from at most as many of `pages`."""
+    """About `count` labelled pages (`html`, `main_text`), from at most as many of `pages`."""
     with_html = pages.where(F.col("html").isNotNull()).select("page_id", "html")
     repeats = math.ceil(count / max(1, with_html.count()))
     sources = bounded_sample(with_html, "page_id", count).select(whole_text("html").alias("text"))
@@ -54,7 +54,8 @@ class _Composer:
         top = self._some(self._header, self._menu, self._notice, self._advert, self._form)
         after = self._some(self._links, self._comments, self._advert, self._form)
         if self._odds(0.15):
-            cells = [self._article(), self._heading() + self._link_list(1, 6), self._some(self._box)]
+            links = self._heading() + self._link_list(1, 6)
+            cells = [self._article(), links, self._some(self._box)]
             self._chance.shuffle(cells)
             columns = [_tag("table", _tag("tr", "".join(_tag("td", x) for x in cells))), after]
         else:
@@ -74,7 +75,8 @@ class _Composer:
         plain = self._chance.choices(["p", "div", "section", ""], [12, 4, 1, 2])[0]
         if not plain:
             text = self._kept(5, 600)
-            return head + (self._named(CONTENT, text) if self._odds(0.4) else f"<p></p>{text}<p></p>")
+            bare = f"<p></p>{text}<p></p>"
+            return head + (self._named(CONTENT, text) if self._odds(0.4) else bare)
         plain += ' class="text"' * self._odds(0.2)
         parts = [self._article_part(plain) for _ in range(self._length(1, 30))]
         if self._odds(0.2):
@@ -206,7 +208,8 @@ class _Composer:
         return "".join(make() for _ in range(self._length(fewest, most)))
 
     def _some(self, *makers: Callable[[], str], share: float = 0.5) -> str:
-        return "".join(make() for make in self._chance.sample(makers, len(makers)) if self._odds(share))
+        shuffled = self._chance.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self._odds(share))
 
     def _length(self, fewest: int, most: int) -> int:
         return int(fewest * ((most + 1) / fewest) ** self._chance.random())

@@ -109,7 +109,8 @@ class QualityClassifier:
         table = examples.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
         table = table.toArrow().sort_by("doc_id")
         features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32)
-        return cls(vectors, Network.fit(features.reshape(-1, POOLED_WIDTH), table["label"].to_numpy()))
+        network = Network.fit(features.reshape(-1, POOLED_WIDTH), table["label"].to_numpy())
+        return cls(vectors, network)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability that a text is of good quality, as `column`.

@@ -85,7 +85,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 
 def _split(sizes: DataFrame, done: int, depth: int, max_bytes: int) -> DataFrame:
-    """Split buckets bit by bit from `done` to `depth`: a slot gets its shortest prefix that fits."""
+    """Split buckets bit by bit from `done` to `depth`; a slot gets its first prefix that fits."""
     slots = sizes.groupBy(F.substring("address", 1, depth).alias("slot")).agg(
         F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
     )
