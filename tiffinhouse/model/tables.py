@@ -13,6 +13,7 @@ STG_BONUS_USERS = TableSpec("staging", "stg_bonus_users", schemas.BONUS_USERS, (
 STG_BONUS_EVENTS = TableSpec("staging", "stg_bonus_events", schemas.BONUS_OUTBOX, ("id",))
 
 _ENVELOPE = {"id": "bigint", "object_id": "string", "object_value": "string"}
+_UNKNOWN_IF_ADOPTED = ("read_seq",)
 
 
 def _staged_documents(name: str) -> TableSpec:
@@ -23,6 +24,7 @@ def _staged_documents(name: str) -> TableSpec:
         key=("object_id",),
         newest_by=("update_ts", "read_seq"),
         generates_id=True,
+        optional=_UNKNOWN_IF_ADOPTED,
         sorted_by=("update_ts",),
     )
 
@@ -35,6 +37,7 @@ def _staged_records(name: str) -> TableSpec:
         key=("object_id", STRAY),
         newest_by=("read_seq",),
         generates_id=True,
+        optional=_UNKNOWN_IF_ADOPTED,
         sorted_by=("read_seq",),
     )
 

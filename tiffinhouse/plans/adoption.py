@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import present
-from tiffinhouse.model.tables import STAGING
+from tiffinhouse.model.tables import DELIVERY_STAGING, STAGING
 from tiffinhouse.operators.constraints import duplicates, refuse_problems
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.operators.versions import latest
 from tiffinhouse.runtime.files import Folder
+from tiffinhouse.sources.cursor_scans import RECORDS_READ
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.sources.schemas import ddl
 from tiffinhouse.storage.spec import STRAY, TableSpec
@@ -41,10 +42,13 @@ def adopt_export(warehouse: Warehouse, export_dir: str) -> list[TableSpec]:
     own = state.where(F.col("workflow_key").isin([spec.name for spec in exported]))
     cursors = dict(latest(own, ["workflow_key"], ["id"]).drop("id").collect())
     for spec, rows in exported.items():
-        if not warehouse.table(spec).snapshot().loads:
-            warehouse.table(spec).adopt(rows.withColumns(dict.fromkeys(_NOT_EXPORTED, F.lit(None))))
-        if spec.name in cursors and not warehouse.cursors.get(spec.name):
-            warehouse.cursors.save(spec.name, json.loads(cursors[spec.name]))
+        table, cursor = warehouse.table(spec), json.loads(cursors.get(spec.name, "{}"))
+        if not table.snapshot().loads:
+            table.adopt(rows.withColumns(dict.fromkeys(_NOT_EXPORTED, F.lit(None))))
+        if spec in DELIVERY_STAGING:
+            cursor.setdefault(RECORDS_READ, table.snapshot().accepted_count)
+        if cursor and not warehouse.cursors.get(spec.name):
+            warehouse.cursors.save(spec.name, cursor)
     return list(exported)
 
 
