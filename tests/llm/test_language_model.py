@@ -15,8 +15,9 @@ from tiffinhouse.llm.attention import NO_TARGET, AttentionNetwork, Shape, Window
 from tiffinhouse.llm.bpe import read_ranks
 from tiffinhouse.llm.corpus import in_fold, read_table
 from tiffinhouse.llm.descent import zeros
-from tiffinhouse.llm.language_model import LanguageModel, Subwords
+from tiffinhouse.llm.language_model import LanguageModel, Subwords, score_corpus
 from tiffinhouse.llm.unigrams import UnigramModel
+from tiffinhouse.llm.words import BETWEEN_SPACES_FOLDED, Words
 
 SMALL = Shape(inputs=7, classes=5, width=3, hidden=4, window=6, overlap=2)
 
@@ -26,6 +27,11 @@ def network() -> AttentionNetwork:
     return AttentionNetwork(SMALL, np.random.default_rng(1).normal(size=len(zeros(SMALL.weights))))
 
 
+@pytest.fixture(scope="module")
+def subwords() -> Subwords:
+    return Subwords(read_ranks())
+
+
 def windows_of(*sequences: list[int]) -> Windows:
     elements = np.concatenate(sequences)
     return Windows.over(SMALL, elements + 1, elements, np.array(list(map(len, sequences))))
@@ -62,49 +68,52 @@ def test_the_gradient_equals_finite_differences(network):
     before = logs_of(network, *sequences).mean()
     for place, slope in enumerate(slopes):
         network.vector[place] += 1e-7
-        assert (before - logs_of(network, *sequences).mean()) / 1e-7 == pytest.approx(slope, abs=1e-5)
+        measured = (before - logs_of(network, *sequences).mean()) / 1e-7
+        assert measured == pytest.approx(slope, abs=1e-5)
         network.vector[place] -= 1e-7
 
 
-def test_subwords_spell_the_words():
-    subwords = Subwords(ranks := read_ranks())
+def test_subwords_spell_the_words(subwords):
     texts = [text or "" for text in ODD_TEXTS] + ["Hello,  <|endoftext|>\nWorld"]
-    ids, lengths = subwords.of_texts(pa.array(texts))
-    spelling = {rank: token for token, rank in ranks.items()} | {subwords.end: b"\n"}
+    ids, lengths = subwords.unpack(subwords.pack(Words(pa.array(texts), BETWEEN_SPACES_FOLDED)))
+    spelling = {rank: token for token, rank in subwords.ranks.items()} | {subwords.end: b"\n"}
     spelled = [b"".join(map(spelling.get, own)) for own in np.split(ids, np.cumsum(lengths)[:-1])]
     words = ["".join(f" {word}" for word in spaced_words(fold_case(text))) for text in texts]
     assert spelled == [f"{line}\n".encode() for line in words]
 
 
-def test_attention_learns_to_look_several_words_back(spark):
+def test_attention_learns_to_look_several_words_back(spark, subwords):
     chance, colours = random.Random(1), ["red", "blue", "green", "black", "white"]
 
     def text(echo: bool) -> str:
         firsts = chance.choices(colours, k=60)
         return " ".join(f"if {c} then so {c if echo else chance.choice(colours)}" for c in firsts)
 
-    model = LanguageModel.fit(documents(spark, [text(True) for _ in range(2000)]), read_ranks())
-    echoing, free = model.score_texts(pa.array([text(True), text(False)])).field("score").to_pylist()
+    model = LanguageModel.fit(documents(spark, [text(True) for _ in range(2000)]), subwords)
+    scored = model.score(documents(spark, [text(True), text(False)]))
+    (_, echoing), (_, free) = rows(scored, "doc_id", "score")
     assert echoing == pytest.approx(60 * math.log10(1 / 5), rel=0.2)
     assert free < 2 * echoing
 
 
-def test_training_improves_on_frequencies_for_held_out_documents(spark, data_dir):
+def test_training_improves_on_frequencies_for_held_out_documents(spark, data_dir, subwords):
     docs = read_table(spark, str(data_dir / "sf0.01"), "documents")
-    training, words = docs.where(~in_fold(1)), UnigramModel.fit(docs.where(~in_fold(1)))
-    trained = LanguageModel.fit(training, read_ranks(), unigrams=words)
-    untrained = LanguageModel.untrained(trained.subwords, trained.subwords.counts(words), Shape())
-    texts = docs.where(in_fold(1)).toArrow()["text"].combine_chunks()
-    after, before = (sum(m.score_texts(texts).field("score").to_numpy()) for m in (trained, untrained))
+    training, held_out = docs.where(~in_fold(1)), docs.where(in_fold(1))
+    trained = LanguageModel.fit(training, subwords)
+    counts = subwords.counts(training, subwords.of_text())
+    after, before = (
+        model.score(held_out).agg(F.sum("score")).first()[0]
+        for model in (trained, LanguageModel.untrained(subwords, counts, Shape()))
+    )
     assert 0.92 * before < after < 0
     shares = np.bincount(trained.classes, np.exp(trained.log_shares))
     assert shares[shares > 0] == pytest.approx(1)
 
 
-def test_odd_rows_are_scored_by_their_text_alone(spark):
+def test_odd_rows_are_scored_by_their_text_alone(spark, subwords):
     given = numbered([*ODD_TEXTS, prose(1, 30_000)]) + [(3, "one"), (None, "ONE\n")]
     docs = documents(spark, given).withColumns(dict.fromkeys(["score", "n_subwords"], F.lit("x")))
-    model = LanguageModel.fit(docs, read_ranks(), replace(Shape(), classes=16))
+    model = LanguageModel.fit(docs, subwords, replace(Shape(), classes=16))
     scored = rows(model.score(docs), "text", "score")
     by_text = dict(scored)
     assert len(scored) == len(given) and all(-math.inf < score < 0 for _, score in scored)
@@ -112,9 +121,9 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     assert by_text["ONE\n"] == pytest.approx(by_text["one"], rel=1e-4)
 
 
-def test_models_of_an_empty_table_are_uniform(spark):
+def test_models_of_an_empty_table_are_uniform(spark, subwords):
     empty, docs = documents(spark, []), documents(spark, ["the"])
-    model, words = LanguageModel.fit(empty, read_ranks()), UnigramModel.fit(empty)
+    model, words = LanguageModel.fit(empty, subwords), UnigramModel.fit(empty)
     assert model.score(docs).first().score == pytest.approx(-2 * math.log10(50_257), rel=1e-4)
     assert rows(words.score(docs)) == [(0, 2, 0, 0.0)]
     assert words.score(model.score(empty)).collect() == []
@@ -130,11 +139,12 @@ def test_unigram_scores_equal_brute_force_for_common_and_rare_words(spark, monke
 
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    model = UnigramModel.fit(documents(spark, training))
-    clashing = {"source": F.col("text"), **dict.fromkeys(["word", "_row", "count"], F.lit(1))}
-    scored = model.score(documents(spark, given).withColumns(clashing)).collect()
+    clashing = {"source": F.col("text"), **dict.fromkeys(["word", "_row", "_ids"], F.lit(1))}
+    docs = documents(spark, given + [(-1, text) for text in training]).withColumns(clashing)
+    scored = score_corpus(docs, F.col("doc_id") == -1, read_ranks()).collect()
 
-    assert model.tokens == counts.total() and len(scored) == len(given)
+    assert len(scored) == len(given) + len(training)
+    assert {row.train_tokens for row in scored} == {counts.total()}
     for row in scored:
         own = [counts[token] for token in tokens(row.source)]
         assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))

@@ -4,6 +4,7 @@ It has one layer with one head, a learned bias for each distance, and a tanh lay
 softmax. With a single head, the key and value projections fold into the matrices next to them.
 """
 
+import math
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -17,6 +18,8 @@ NO_INPUT = 0
 NO_TARGET = -1
 
 _SCORE_LIMIT = 20
+_LOG2_E = 1 / math.log(2)
+_STACK_WINDOWS = 16
 
 
 @dataclass(frozen=True)
@@ -63,13 +66,15 @@ class Windows(NamedTuple):
         `overlap` + 1 elements before it; before the start of its sequence these are `NO_INPUT`.
         """
         counts = -(-lengths // shape.stride)
-        spans = counts * shape.stride
-        padded_targets = np.full(spans.sum(), NO_TARGET, targets.dtype)
-        padded_targets[ranges(bounds_of(spans)[:-1], lengths)] = targets
-
-        origins = bounds_of(spans + shape.overlap + 1)
+        firsts = bounds_of(counts) * shape.stride
+        origins = firsts + (lead := shape.overlap + 1) * np.arange(len(firsts))
+        padded_targets = np.full(firsts[-1], NO_TARGET, targets.dtype)
         padded = np.full(origins[-1], NO_INPUT, inputs.dtype)
-        padded[ranges(origins[:-1] + shape.overlap + 1, lengths)] = inputs
+        places = zip(bounds_of(lengths), lengths, firsts, origins + lead)
+        for start, length, first, origin in places:
+            padded_targets[first : first + length] = targets[start : start + length]
+            padded[origin : origin + length] = inputs[start : start + length]
+
         owners = np.repeat(np.arange(len(lengths)), counts)
         starts = origins[owners] + shape.stride * ranges(np.zeros_like(counts), counts)
         windows = np.lib.stride_tricks.sliding_window_view(padded, shape.window)[starts]
@@ -84,6 +89,7 @@ class AttentionNetwork:
         self._weights = views(vector, shape.weights)
         distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._visible, self._distances = distances >= 0, np.abs(distances)
+        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
 
     @staticmethod
     def initial_weights(shape: Shape, class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -97,65 +103,77 @@ class AttentionNetwork:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability; 0 for `NO_TARGET`."""
-        run, flat = self._forward(inputs), targets.ravel()
-        logs = np.log(run.odds[np.arange(len(flat)), flat] / run.totals)
-        return np.where(flat == NO_TARGET, 0, logs).reshape(targets.shape)
+        run = self._forward(inputs)
+        logs = np.log(run.odds.ravel()[self._cells(targets)] / run.totals.ravel())
+        return np.where(targets == NO_TARGET, 0, logs.reshape(targets.shape))
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the targets' mean negative log probability."""
-        weights, run, flat = self._weights, self._forward(inputs), targets.ravel()
-        gradient = np.zeros_like(self.vector)
+        weights, run, gradient = self._weights, self._forward(inputs), np.zeros_like(self.vector)
         slopes, by_window = views(gradient, self.shape.weights), run.queries.shape
 
         # The softmax's errors are `odds * shares`; the factor goes into the narrower matrices.
-        counted = flat != NO_TARGET
-        shares = (counted / (run.totals * max(1, int(counted.sum()))))[:, None]
-        run.odds[np.arange(len(flat)), flat] -= run.totals
-        slopes.output[:] = (run.hidden * shares).T @ run.odds
-        d_hidden = run.odds @ weights.output.T
-        d_hidden *= shares
-        d_hidden *= 1 - run.hidden * run.hidden
-        slopes.direct[:], slopes.value[:] = run.own.T @ d_hidden, run.context.T @ d_hidden
-
-        d_context = d_hidden @ weights.value.T
-        expected = np.einsum("ij,ij->i", d_context, run.context).reshape(*targets.shape, 1)
-        d_context = d_context.reshape(by_window)
-        d_scores = d_context @ run.embedded.mT
-        d_scores -= expected
+        counted = (targets != NO_TARGET).reshape(run.totals.shape)
+        shares = (counted / (run.totals * max(1, int(counted.sum()))))[..., None]
+        run.odds.ravel()[self._cells(targets)] -= run.totals.ravel()
+        scaled = run.hidden * shares
+        slopes.output[:] = _summed_product(scaled, run.odds)
+        scaled *= run.hidden
+        d_hidden = run.odds @ weights.output.T.copy()
+        d_hidden *= np.subtract(shares, scaled, out=scaled)
+        slopes.direct[:] = _summed_product(run.own, d_hidden)
+        slopes.value[:] = _summed_product(run.context, d_hidden)
+
+        d_context = (d_hidden @ weights.value.T.copy()).reshape(by_window)
+        d_scores = d_context @ run.keys
+        d_scores -= np.einsum("wij,wij->wi", d_context, run.context.reshape(by_window))[..., None]
         d_scores *= run.attention
-        np.add.at(slopes.distance, self._distances, d_scores.sum(axis=0))
+        slopes.distance[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ run.embedded).reshape(run.own.shape)
-        slopes.query[:] = run.own.T @ d_queries
+        slopes.query[:] = _summed_product(run.own, d_queries)
 
-        d_embedded = run.attention.mT @ d_context + d_scores.mT @ run.queries
-        d_own = d_hidden @ weights.direct.T + d_queries @ weights.query.T
+        d_own = d_hidden @ weights.direct.T.copy()
+        d_own += d_queries @ weights.query.T.copy()
+        d_embedded = run.attention.mT @ d_context
+        d_embedded += d_scores.mT @ run.queries
         d_embedded[:, self.shape.overlap :] += d_own.reshape(by_window)
-        rows = inputs.ravel().astype(np.intp)
-        for column, values in enumerate(d_embedded.reshape(len(rows), -1).T):
-            slopes.embedding[:, column] = np.bincount(rows, values, self.shape.inputs)
+        cells = self._embedding_cells.take(inputs, axis=0)
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_embedded.ravel())
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> SimpleNamespace:
+        """Places are multiplied in stacks of a few windows, for BLAS's fast small-matrix path."""
         shape, weights, run = self.shape, self._weights, SimpleNamespace()
+        stacked = -1, math.gcd(len(inputs), _STACK_WINDOWS) * shape.stride, shape.width
         run.embedded = weights.embedding.take(inputs, axis=0)
-        run.own = run.embedded[:, shape.overlap :].reshape(-1, shape.width)
+        run.keys = run.embedded.mT.copy()
+        run.own = run.embedded[:, shape.overlap :].reshape(stacked)
         run.queries = (run.own @ weights.query).reshape(-1, shape.stride, shape.width)
 
-        scores = run.queries @ run.embedded.mT
+        scores = run.queries @ run.keys
         run.attention = np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
         run.attention *= np.exp(weights.distance)[self._distances] * self._visible
         run.attention /= _row_sums(run.attention)[..., None]
-        run.context = (run.attention @ run.embedded).reshape(run.own.shape)
+        run.context = (run.attention @ run.embedded).reshape(stacked)
 
         # The last hidden unit is fixed, as the output's bias. Being bounded, the units also keep
         # the logits far from overflow.
-        run.hidden = np.tanh(run.own @ weights.direct + run.context @ weights.value)
-        run.hidden[:, -1] = 1
-        logits = run.hidden @ weights.output
-        run.odds = np.exp(logits, out=logits)
+        run.hidden = run.own @ weights.direct
+        run.hidden += run.context @ weights.value
+        np.tanh(run.hidden, out=run.hidden)[..., -1] = 1
+        logits = run.hidden @ (weights.output * _LOG2_E)
+        run.odds = np.exp2(logits, out=logits)
         run.totals = _row_sums(run.odds)
         return run
 
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target lies among the odds of all places."""
+        return np.arange(targets.size) * self.shape.classes + np.maximum(targets.ravel(), 0)
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left.mT @ right).sum(axis=0)
+
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than `sum` along a short axis."""

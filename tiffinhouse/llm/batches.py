@@ -111,6 +111,13 @@ def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """As `lists`, but each as the bytes of its numbers, which Spark moves without looking in."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _slice_row(start: int, values: np.ndarray) -> pa.Table:
     packed = values.astype(np.float64).tobytes()
     return pa.table({"slice": pa.array([start], pa.int32()), "values": [packed]})

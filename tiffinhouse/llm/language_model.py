@@ -12,21 +12,24 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.llm.attention import NO_INPUT, AttentionNetwork, Shape, Windows
 from tiffinhouse.llm.batches import (
     batch_column,
+    binaries,
     bounds_of,
+    free_name,
     joined_bytes,
-    ranges,
+    lists,
     sum_over_tasks,
     whole_text,
 )
 from tiffinhouse.llm.descent import Adam
-from tiffinhouse.llm.unigrams import UnigramModel
+from tiffinhouse.llm.unigrams import TALLY, UnigramModel, numbered
 from tiffinhouse.llm.words import BETWEEN_SPACES_FOLDED, Words
+from tiffinhouse.runtime.scratch import materialize, temporary_path
 
 # The corpus is dealt into eighths, and each phase of training takes some at its learning rate.
 _PARTS = 8
@@ -38,42 +41,74 @@ _MOST_EPOCHS = 8
 _WORD_PIECES = r" ?[^ ]{1,64}"
 
 
+def score_corpus(
+    docs: DataFrame, is_training: Column, ranks: Mapping[bytes, int], shape: Shape = Shape()
+) -> DataFrame:
+    """Score all rows under a `LanguageModel` and a `UnigramModel` of those where `is_training`.
+
+    Returns the columns other than `text`, what the two models' `score` add, and `train_tokens`.
+    Each text is cut into words once for both, and training and scoring share its subword ids.
+    """
+    subwords, unigrams = Subwords(ranks), UnigramModel.fit(docs.where(is_training))
+    ids, own, trains = (free_name(docs, name) for name in ("_ids", "_tally", "_trains"))
+    tally = unigrams.tallier()
+
+    def read(texts: pa.Array) -> pa.Array:
+        words = Words(texts, BETWEEN_SPACES_FOLDED)
+        return pa.StructArray.from_arrays([subwords.pack(words), tally(words)], ["ids", "tally"])
+
+    both = docs.withColumn(own, batch_column(read, whole_text(), f"ids binary, tally {TALLY}"))
+    columns = {ids: F.col(own)["ids"], own: numbered(F.col(own)["tally"]), trains: is_training}
+    with temporary_path(docs.sparkSession, "subwords") as path:
+        stored = materialize(both.withColumns(columns).drop("text"), path)
+        model = LanguageModel.fit(stored.where(trains), subwords, shape, F.col(ids))
+        scored = unigrams.score_tallied(model.score(stored, F.col(ids)).drop(ids, trains), own)
+        return materialize(scored).withColumn("train_tokens", F.lit(unigrams.tokens).cast("bigint"))
+
+
 class Subwords:
     """Cuts words, each with a space before it, into the tokens of a byte-level BPE vocabulary."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = dict(ranks)
         self.end = max(ranks.values()) + 1
+        self._id_type = np.min_scalar_type(self.end)
         self._lengths = np.zeros(self.end, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
 
-    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and where each word's ids start and the last ones end."""
-        data, offsets = joined_bytes(words, b" ")
+    def of_text(self) -> Column:
+        """The packed ids of the column `text`."""
+
+        def encode(texts: pa.Array) -> pa.Array:
+            return self.pack(Words(texts, BETWEEN_SPACES_FOLDED))
+
+        return batch_column(encode, whole_text(), "binary")
+
+    def pack(self, words: Words) -> pa.Array:
+        """Each text's ids, closed by `end`, as one binary value."""
+        data, offsets = joined_bytes(words.vocabulary, b" ")
         ids = self._encoding.encode_to_numpy(data.decode(), disallowed_special=())
-        return ids, np.searchsorted(bounds_of(self._lengths[ids]), offsets)
+        by_word = lists(np.searchsorted(bounds_of(self._lengths[ids]), offsets), ids)
+        spelled = by_word.cast(pa.list_(pa.from_numpy_dtype(self._id_type))).take(words.codes)
+        bounds = spelled.offsets.to_numpy()[words.bounds]
+        closed = np.insert(spelled.values.to_numpy(), bounds[1:], self.end)
+        return binaries(bounds + np.arange(len(bounds)), closed)
 
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each closed by `end`, and their number per text."""
-        words = Words(texts, BETWEEN_SPACES_FOLDED)
-        ids, bounds = self.of_words(words.vocabulary)
-        sizes = np.diff(bounds)[words.codes]
-        text_bounds = bounds_of(sizes)[words.bounds]
-        spelled = ids[ranges(bounds[words.codes], sizes)]
-        return np.insert(spelled, text_bounds[1:], self.end), np.diff(text_bounds) + 1
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and their number per text."""
+        data, bounds = joined_bytes(packed, b"")
+        return np.frombuffer(data, self._id_type), np.diff(bounds) // self._id_type.itemsize
 
-    def counts(self, unigrams: UnigramModel) -> np.ndarray:
-        """How often each id occurs in the corpus whose words were counted."""
+    def counts(self, docs: DataFrame, ids: Column) -> np.ndarray:
+        """How often each id occurs among the packed `ids` of all rows."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            totals = np.zeros(self.end)
+            totals = np.zeros(self.end + 1, np.int64)
             for batch in batches:
-                ids, bounds = self.of_words(batch["text"])
-                totals += np.bincount(ids, np.repeat(batch["count"], np.diff(bounds)), self.end)
+                np.add.at(totals, self.unpack(batch["text"])[0], 1)
             return totals
 
-        words = unigrams.words.withColumnRenamed("word", "text")
-        return np.append(sum_over_tasks(words, count, self.end), unigrams.ends)
+        return sum_over_tasks(docs.select(ids.alias("text")), count, self.end + 1)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_encoding"}
@@ -98,23 +133,19 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        ranks: Mapping[bytes, int],
-        shape: Shape = Shape(),
-        unigrams: UnigramModel | None = None,
+        cls, docs: DataFrame, subwords: Subwords, shape: Shape = Shape(), ids: Column | None = None
     ) -> "LanguageModel":
-        """Train on every token of `docs`, whose word counts may be given as `unigrams`.
+        """Train on every token of `docs`, whose packed `ids` may have been worked out before.
 
         In each phase every task descends from the common weights over its own texts, and the
         results are averaged by their numbers of tokens (McMahan et al., AISTATS 2017). So the
         weights depend a little on the partitioning. Without rows, the model stays uniform.
         """
-        subwords = Subwords(ranks)
-        model = cls.untrained(subwords, subwords.counts(unigrams or UnigramModel.fit(docs)), shape)
-        part = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(_PARTS))
+        ids = subwords.of_text() if ids is None else ids
+        model = cls.untrained(subwords, subwords.counts(docs, ids), shape)
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))
         for parts, rate in _PHASES:
-            texts = docs.where(part.isin(*parts)).select(whole_text())
+            texts = docs.where(part.isin(*parts)).select(ids.alias("text"))
             sums = sum_over_tasks(texts, partial(model._descend, rate), len(model.weights) + 1)
             if tokens := sums[-1]:
                 model = replace(model, weights=(sums[:-1] / tokens).astype(np.float32))
@@ -143,29 +174,31 @@ class LanguageModel:
 
         totals = np.bincount(classes, counts, shape.classes)
         weights = AttentionNetwork.initial_weights(shape, totals / totals.sum())
-        numbers = inputs.astype(np.int32), classes.astype(np.int32)
+        numbers = (x.astype(np.min_scalar_type(-x.max() - 1)) for x in (inputs, classes))
         return cls(subwords, shape, *numbers, np.log(counts / totals[classes]), weights)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, ids: Column | None = None) -> DataFrame:
         """Add `score`, the log10 probability of the text's subwords and end, and `n_subwords`.
 
         The model sees the words of `UnigramModel`, so neither case nor the kind of white space
         counts. A null or wordless text is just its end. A text of any length is scored whole, in
         overlapping windows, and apart from the other rows.
         """
-        scored = batch_column(self.score_texts, whole_text(), "score double, n_subwords bigint")
+        ids = self.subwords.of_text() if ids is None else ids
+        scored = batch_column(self._score_packed, ids, "score double, n_subwords bigint")
         results = {name: F.col("score")[name] for name in ("n_subwords", "score")}
         return docs.withColumn("score", scored).withColumns(results)
 
-    def score_texts(self, texts: pa.Array) -> pa.StructArray:
-        ids, lengths = self.subwords.of_texts(texts)
+    def _score_packed(self, packed: pa.Array) -> pa.StructArray:
+        ids, lengths = self.subwords.unpack(packed)
         windows, network = self._windows(ids, lengths), AttentionNetwork(self.shape, self.weights)
         logs = np.empty(len(windows.owners))
         for start in range(0, len(logs), _WINDOWS_AT_ONCE):
             rows = slice(start, start + _WINDOWS_AT_ONCE)
             found = network.log_probabilities(windows.inputs[rows], windows.targets[rows])
             logs[rows] = found.sum(axis=1, dtype=np.float64)
-        within_classes = np.add.reduceat(self.log_shares[ids], bounds_of(lengths)[:-1])
+        by_text = np.split(ids, bounds_of(lengths)[1:-1])
+        within_classes = [self.log_shares.take(own).sum() for own in by_text]
         scores = (np.bincount(windows.owners, logs) + within_classes) / np.log(10)
         return pa.record_batch({"score": scores, "n_subwords": lengths}).to_struct_array()
 
@@ -179,11 +212,11 @@ class LanguageModel:
 
         def epoch(windows: Windows) -> None:
             order = chance.permutation(len(windows.owners))
-            for rows in np.array_split(order, -(-len(order) // _WINDOWS_AT_ONCE)):
+            for rows in np.split(order, range(_WINDOWS_AT_ONCE, len(order), _WINDOWS_AT_ONCE)):
                 optimiser.step(network.gradient(windows.inputs[rows], windows.targets[rows]))
 
         for batch in batches:
-            ids, lengths = self.subwords.of_texts(batch["text"])
+            ids, lengths = self.subwords.unpack(batch["text"])
             windows, tokens = self._windows(ids, lengths), tokens + len(ids)
             epoch(windows)
         # A task with little text would hardly move the weights in a single pass.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.llm.batches import map_texts
+from tiffinhouse.llm.batches import binaries, map_texts
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.runtime.session import setting
 
@@ -55,7 +55,7 @@ def shared_keys(
         used, sizes = np.unique(bucket, return_counts=True)
         chosen = np.concatenate((np.flatnonzero(leading)[order], np.flatnonzero(settled)))
         cuts = np.concatenate(([0], np.cumsum(sizes), [len(chosen)]))
-        packed = {"owners": _pack(owners[chosen], cuts), "keys": _pack(keys[chosen], cuts)}
+        packed = {"owners": binaries(cuts, owners[chosen]), "keys": binaries(cuts, keys[chosen])}
         return pa.record_batch({"bucket": pa.array([*used.tolist(), None], pa.int32()), **packed})
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +98,6 @@ def _compare_owners(
     return shared, leading
 
 
-def _pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-
-
 def _unpack(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
     def column(name: str) -> bytes:
         return b"".join(value.as_buffer() for batch in batches for value in batch[name])

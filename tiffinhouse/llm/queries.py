@@ -8,13 +8,12 @@ from tiffinhouse.llm.corpus import in_fold, read_table
 from tiffinhouse.llm.decontamination import find_contamination
 from tiffinhouse.llm.extraction import MainTextExtractor
 from tiffinhouse.llm.jaccard import link_similar_documents
-from tiffinhouse.llm.language_model import LanguageModel
+from tiffinhouse.llm.language_model import score_corpus
 from tiffinhouse.llm.page_layouts import relaid_pages
 from tiffinhouse.llm.quality import KEEP_FROM, QualityClassifier
 from tiffinhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tiffinhouse.llm.sharding import SHARD_BYTES, assign_shards, shard_id, text_bytes
 from tiffinhouse.llm.substrings import remove_repeated_passages
-from tiffinhouse.llm.unigrams import UnigramModel
 
 # The folds that the models do not learn from, so that they can be judged on them.
 QUALITY_TEST_FOLD = 0
@@ -103,15 +102,12 @@ def language_scores(
 ) -> DataFrame:
     """Each document's log10 probability under the attention model, and under word counts alone."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    training = docs.where(~in_fold(LANGUAGE_TEST_FOLD))
-    unigrams = UnigramModel.fit(training)
-    model = LanguageModel.fit(training, read_ranks(rank_file), unigrams=unigrams)
-    return unigrams.score(model.score(docs)).select(
+    return score_corpus(docs, ~in_fold(LANGUAGE_TEST_FOLD), read_ranks(rank_file)).select(
         "doc_id",
         in_fold(LANGUAGE_TEST_FOLD).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(unigrams.tokens).cast("bigint").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
         "n_subwords",
@@ -120,7 +116,8 @@ def language_scores(
 
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's number of shingles, its group of near duplicates, and its number of links."""
-    return link_similar_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, source_dir, "documents")
+    return link_similar_documents(docs.select("doc_id", "text"))
 
 
 def shard_assignment(

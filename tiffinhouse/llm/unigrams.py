@@ -1,12 +1,13 @@
 """Word counts of a corpus, and the smoothed unigram model that they give."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.llm.batches import batch_column, bounds_of, free_name, lists, map_texts, whole_text
@@ -16,8 +17,9 @@ from tiffinhouse.runtime.scratch import materialize, materialize_measured, tempo
 MAX_COMMON_WORDS = 1 << 18
 MAX_COMMON_BYTES = 40
 
+TALLY = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, rare: array<string>>"
+
 _SMOOTHING = 0.5
-_PARTIAL = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -51,30 +53,41 @@ class UnigramModel:
 
         That is the log10 probability of the text, with half a count added to every token and to
         one for all unknown ones. A null or wordless text is just its end.
-
-        The tasks hold the counts of at most `MAX_COMMON_WORDS` words, and all other words are
-        joined with theirs. So most words need no shuffle, and none in the join is frequent.
         """
-        row, own, rest = (free_name(docs, name) for name in ("_row", "_own", "_rest"))
-        common = partial(_score_common, self._common_words(), self.ends)
-        scored = docs.withColumn(own, batch_column(common, whole_text(), _PARTIAL)).drop("text")
+        own, tally = free_name(docs, "_tally"), self.tallier()
+
+        def read(texts: pa.Array) -> pa.Array:
+            return tally(Words(texts, BETWEEN_SPACES_FOLDED))
+
+        tallies = batch_column(read, whole_text(), TALLY)
         with temporary_path(docs.sparkSession, "unigrams") as path:
-            stored = materialize(scored.withColumn(row, F.monotonically_increasing_id()), path)
-            rare = stored.select(row, F.explode(F.col(own)["rare"]).alias("word"))
-            log_counts = F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("log_counts")
-            sums = F.struct(F.count("count").alias("n_known"), log_counts).alias(rest)
-            remainders = rare.join(self.words, "word", "left").groupBy(row).agg(sums)
-
-            n_known, log_counts = (
-                F.col(own)[name] + F.zeroifnull(F.col(rest)[name])
-                for name in ("n_known", "log_counts")
-            )
-            n_tokens = F.col(own)["n_tokens"]
-            log_total = float(np.log10(self.tokens + _SMOOTHING * (self.distinct + 1)))
-            base_score = log_counts - n_tokens * log_total
-            results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score}
-            joined = stored.join(remainders, row, "left")
-            return materialize(joined.withColumns(results).drop(row, own, rest))
+            stored = materialize(docs.withColumn(own, numbered(tallies)).drop("text"), path)
+            return materialize(self.score_tallied(stored, own))
+
+    def tallier(self) -> Callable[[Words], pa.Array]:
+        """What gives each text's `TALLY`: sums over its common words, and a list of the others.
+
+        It holds the counts of at most `MAX_COMMON_WORDS` words. So most words need no shuffle, and
+        none of those that `score_tallied` joins with their counts is frequent.
+        """
+        return partial(_tally, self._common_words(), self.ends)
+
+    def score_tallied(self, stored: DataFrame, column: str) -> DataFrame:
+        """`score` for stored rows whose `column` has their `numbered` tallies."""
+        own, row, rest = F.col(column), free_name(stored, "_row"), free_name(stored, "_rest")
+        rare = stored.select(own["row"].alias(row), F.explode(own["rare"]).alias("word"))
+        log_counts = F.sum(F.log10(F.zeroifnull("count") + _SMOOTHING)).alias("log_counts")
+        sums = F.struct(F.count("count").alias("n_known"), log_counts).alias(rest)
+        remainders = rare.join(self.words, "word", "left").groupBy(row).agg(sums)
+
+        n_known, log_counts = (
+            own[name] + F.zeroifnull(F.col(rest)[name]) for name in ("n_known", "log_counts")
+        )
+        log_total = float(np.log10(self.tokens + _SMOOTHING * (self.distinct + 1)))
+        base_score = log_counts - own["n_tokens"] * log_total
+        results = {"n_tokens": own["n_tokens"], "n_known": n_known, "base_score": base_score}
+        sums_only = stored.withColumn(column, own.dropFields("rare")).withColumn(row, own["row"])
+        return sums_only.join(remainders, row, "left").withColumns(results).drop(row, column, rest)
 
     def _common_words(self) -> pa.Table:
         """The short words from the lowest power of two of counts that keeps them few enough."""
@@ -87,18 +100,22 @@ class UnigramModel:
         return short.where(level >= lowest).toArrow().combine_chunks()
 
 
-def _score_common(common: pa.Table, ends: int, texts: pa.Array) -> pa.Array:
-    """Each text's sums over its end and its common words, and the list of its other words."""
-    words = Words(texts, BETWEEN_SPACES_FOLDED)
+def numbered(tallies: Column) -> Column:
+    """Gives each tally a `row` number, which is fixed once the rows are stored."""
+    return tallies.withField("row", F.monotonically_increasing_id())
+
+
+def _tally(common: pa.Table, ends: int, words: Words) -> pa.Array:
+    texts = len(words.counts)
     counts = common["count"].take(pc.index_in(words.vocabulary, common["word"]))
     counts = counts.fill_null(0).to_numpy()
     logs = np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)
-    owners, rare = np.repeat(np.arange(len(texts)), words.counts), (counts == 0)[words.codes]
-    n_rare = np.bincount(owners[rare], minlength=len(texts))
+    owners, rare = np.repeat(np.arange(texts), words.counts), (counts == 0)[words.codes]
+    n_rare = np.bincount(owners[rare], minlength=texts)
     fields = {
         "n_tokens": words.counts + 1,
         "n_known": words.counts - n_rare + bool(ends),
-        "log_counts": np.bincount(owners, logs[words.codes], len(texts)) + np.log10(ends + _SMOOTHING),
+        "log_counts": np.bincount(owners, logs[words.codes], texts) + np.log10(ends + _SMOOTHING),
         "rare": lists(bounds_of(n_rare), words.vocabulary.take(words.codes[rare])),
     }
     return pa.record_batch(fields).to_struct_array()
