@@ -41,11 +41,11 @@ def test_every_assigned_character_is_split_as_the_library_splits_it(encoding):
     unassigned = ("Cn", "Cs")
     points = [n for n in range(0x33500) if unicodedata.category(chr(n)) not in unassigned]
     texts = [f"{chr(point)}'s" for point in points]
-    reference = merging_encoder(read_ranks())
+    library = merging_encoder(read_ranks())
     differing = [
         hex(point)
         for point, text, ids in zip(points, texts, encoded(encoding, texts))
-        if ids != reference.encode_ordinary(text)
+        if ids != library.encode_ordinary(text)
     ]
     assert differing == []
 
@@ -84,10 +84,10 @@ def test_odd_rows_make_the_round_trip(spark, encoding, packed):
     docs = documents(spark, [*ODD_TEXTS, (3, "one"), (None, "Hello world")])
     docs = docs.withColumns({"token_ids": F.lit("x"), "decoded": F.lit(1), "other": F.lit(2)})
     result = decode_ids(encode_texts(docs, encoding, packed), encoding).collect()
-    reference = merging_encoder(read_ranks())
+    library = merging_encoder(read_ranks())
     assert len(result) == len(ODD_TEXTS) + 2
     for row in result:
-        ids = reference.encode_ordinary(row.text or "")
+        ids = library.encode_ordinary(row.text or "")
         assert row.token_ids == (struct.pack(f"<{len(ids)}I", *ids) if packed else ids)
         assert (row.n_tokens, row.decoded, row.other) == (len(ids), (row.text or "").encode(), 2)
     assert encode_texts(documents(spark, []), encoding, packed).collect() == []

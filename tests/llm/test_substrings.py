@@ -35,6 +35,7 @@ def found(docs, window: int) -> Counter:
 def test_equals_brute_force_over_many_batches_and_buckets(spark, monkeypatch, window):
     monkeypatch.setattr(batches, "BATCH_BYTES", 2000)
     monkeypatch.setattr(postings, "TEXT_BYTES_PER_BUCKET", 9000)
+    monkeypatch.setattr(postings, "MAX_TASKS", 3)
     chance = random.Random(window)
     passages = [prose(seed, chance.randint(3, 40), vocabulary=30) for seed in range(60)]
     texts = ["\n".join(chance.choices(passages, k=chance.randint(1, 5))) for _ in range(150)]

@@ -64,7 +64,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of `size` numbers that `function` makes of each task's batches of texts.
 
-    Slices of the vectors are summed in two levels, so the driver receives one vector and no task
+    Slices of the vectors are summed in two levels, so one vector is collected and no task gets
     more than about a thousand slices at once, even of a million tasks.
     """
     schema = "slice int, values binary"

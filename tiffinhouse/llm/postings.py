@@ -5,8 +5,9 @@ see by itself, and then sends one posting per distinct hash, packed into one row
 passage that a third of all documents share costs its bucket one posting per batch.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.runtime.session import setting
 
 TEXT_BYTES_PER_BUCKET = 12 << 20
+# Beyond this many buckets, a task works through several, one after another.
+MAX_TASKS = 1 << 17
 
 _PACKED = "bucket int, owners binary, keys binary"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,19 +62,21 @@ def shared_keys(
         return pa.record_batch({"bucket": pa.array([*used.tolist(), None], pa.int32()), **packed})
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            settled = batch.filter(batch["bucket"].is_null())
-            yield pa.record_batch(_unpack([settled]), ["owner", "key"])
-            waiting.append(batch.drop_null())
-        owners, keys = _unpack(waiting)
-        waiting.clear()
-        shared, _ = _compare_owners(owners, keys, spare_least_owner)
-        yield pa.record_batch({"owner": owners[shared], "key": keys[shared]})
-
-    # What a batch has settled by itself has no bucket, and passes through any of them.
-    target = F.coalesce("bucket", F.pmod(F.hash("owners", "keys"), F.lit(buckets)))
-    dealt = map_texts(docs, send, _PACKED).repartitionById(buckets, target)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for bucket, members in itertools.groupby(rows, key=lambda row: row["bucket"]):
+            if bucket is None:
+                yield from (pa.record_batch(_unpack([row]), ["owner", "key"]) for row in members)
+            else:
+                owners, keys = _unpack(members)
+                shared, _ = _compare_owners(owners, keys, spare_least_owner)
+                yield pa.record_batch({"owner": owners[shared], "key": keys[shared]})
+
+    # In a fixed order, a task that is run again forms the same batches, and sends the same rows.
+    packed = map_texts(docs.sortWithinPartitions(F.xxhash64(*docs.columns)), send, _PACKED)
+    # What a batch has settled by itself has no bucket, and passes through any task.
+    tasks = min(buckets, MAX_TASKS)
+    task = F.pmod(F.coalesce("bucket", F.hash("owners", "keys")), F.lit(tasks))
+    dealt = packed.repartitionById(tasks, task).sortWithinPartitions("bucket")
     shared = dealt.mapInArrow(receive, "owner bigint, key bigint")
     with setting(spark, _FREE_SHUFFLE_FILES, "true"):
         return materialize(shared.groupBy("owner").agg(F.collect_set("key").alias("keys")), path)
@@ -98,8 +103,9 @@ def _compare_owners(
     return shared, leading
 
 
-def _unpack(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
-    def column(name: str) -> bytes:
-        return b"".join(value.as_buffer() for batch in batches for value in batch[name])
-
-    return [np.frombuffer(column(name), np.int64) for name in ("owners", "keys")]
+def _unpack(rows: Iterable[dict]) -> list[np.ndarray]:
+    owners, keys = bytearray(), bytearray()
+    for row in rows:
+        owners += row["owners"]
+        keys += row["keys"]
+    return [np.frombuffer(packed, np.int64) for packed in (owners, keys)]
