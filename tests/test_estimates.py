@@ -6,11 +6,14 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import item, order, rows, run_sql, transaction
 from tiffinhouse.catalog import JOBS
 from tiffinhouse.crosscheck import complete
+from tiffinhouse.learning.recommendations import positions_between
 from tiffinhouse.model.periods import HOLDOUT_START
+from tiffinhouse.runtime.session import setting
 
 HOLDOUT = pd.Timestamp(HOLDOUT_START)
 
@@ -168,6 +171,13 @@ def test_fewer_restaurants_are_recommended_only_if_fewer_are_left(spark, extract
     assert rows(advice, "user_key", "restaurant_key") == expected
 
 
+def test_the_candidates_of_one_customer_who_tried_nearly_all_are_shared_out(spark):
+    guest = spark.sql("select 'guest' as user_key, 1L as first, 200000L as last")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = dict(rows(positions_between(guest).groupBy(F.spark_partition_id()).count()))
+    assert sum(tasks.values()) == 200_000 and max(tasks.values()) < 70_000
+
+
 def test_segments_are_tight(run, closed):
     users = run("segment_users").set_index("user_key").sort_index()
     days = closed.assign(day=closed.date.dt.normalize()).groupby("user_key").day

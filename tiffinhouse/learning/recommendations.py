@@ -19,6 +19,7 @@ from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 
 _FACTORS = 16
+_MOST_CIRCLES = 1 << 10
 _POSITIONS_PER_TASK = 1 << 12
 # Members assumed in every circle who tried nothing, so that a tiny circle's shares stay small.
 _PRIOR_MEMBERS = 10
@@ -49,7 +50,7 @@ def recommend_restaurants(
 
     bounds = rankings.groupBy("circle").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     far_enough = F.least(F.col("first") + F.col("tried") + (places - 1), "last")
-    wanted = _positions(lookup(members, bounds, "circle").withColumn("last", far_enough))
+    wanted = positions_between(lookup(members, bounds, "circle").withColumn("last", far_enough))
     candidates = (
         lookup(wanted, rankings.select("at", "restaurant_key", "share"), "at")
         .groupBy("user_key", "restaurant_key")
@@ -67,7 +68,7 @@ def _memberships(tried: DataFrame) -> DataFrame:
     counted = tried.groupBy("user_key").agg(F.count("*").alias("tried"))
     users = number_rows(counted, ["user_key"], "id")
     everyone = users.withColumn("circle", F.lit(_EVERYONE))
-    circles = math.isqrt(users.count())
+    circles = min(math.isqrt(users.count()), _MOST_CIRCLES)
     if circles < 2:
         return everyone
 
@@ -83,7 +84,7 @@ def _memberships(tried: DataFrame) -> DataFrame:
     return users.join(alike, "id").unionByName(everyone)
 
 
-def _positions(stretches: DataFrame) -> DataFrame:
+def positions_between(stretches: DataFrame) -> DataFrame:
     """Each customer's positions `at`, from `first` to `last`. A long stretch is shared out."""
     start = F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_TASK)))
     shares = stretches.select("user_key", "last", start.alias("start"))

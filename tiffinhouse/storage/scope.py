@@ -1,7 +1,7 @@
 """Narrowing large tables to the keys that a batch is about."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -51,6 +51,7 @@ class Scope:
 
     rows: DataFrame
     measured: Mapping[str, Any]
+    _days: dict[str, list[int]] = field(default_factory=dict, init=False)
 
     @classmethod
     def store(cls, rows: DataFrame, columns: Sequence[str], path: str) -> "Scope":
@@ -66,7 +67,8 @@ class Scope:
         Columns in `same` have one name on both sides; `renamed` maps a table's column to the
         batch's. The table is not shuffled whole. The keys of a small batch go into its scan, which
         then opens only the row groups that have one. For a larger batch, the scan skips what lies
-        outside its ranges, and either the keys or a filter made from them are broadcast.
+        outside its ranges, and either the keys or a filter made from them are broadcast. A time
+        that the table is sorted by narrows the scan to the batch's days, and never matches if null.
         """
         pairs = {**{name: name for name in same}, **renamed}
         keys = self.rows.selectExpr(*(f"{column} as _{name}" for name, column in pairs.items()))
@@ -84,7 +86,7 @@ class Scope:
                 table = self._within_ranges(table, pairs)
             if self.size >= LARGE_BATCH_ROWS:
                 table = probably_among(table, keys, key_names)
-            return table.join(keys.distinct(), agree(key_names.items()), "left_semi")
+            return table.join(self._few(keys), agree(key_names.items()), "left_semi")
 
         return select
 
@@ -94,8 +96,7 @@ class Scope:
         The table must be sorted by `time`. Its scan then skips the widest gaps between those days,
         so one old correction does not open all that came after it.
         """
-        numbers = self.rows.select(F.unix_date(F.to_date(first_day))).dropna().distinct()
-        starts = sorted(number for (number,) in numbers.collect())
+        starts = self._days_in(first_day)
         if not starts:
             return F.lit(False)
         gaps = [(start + days, end) for start, end in zip(starts, starts[1:]) if start + days < end]
@@ -105,6 +106,17 @@ class Scope:
         stretches = zip(bounds[::2], bounds[1::2])
         return F.expr(" or ".join(f"{day} >= {low} and {day} < {end}" for low, end in stretches))
 
+    def _days_in(self, column: str) -> list[int]:
+        """The column's distinct days, ascending, as numbers. The calendar bounds how many."""
+        if column not in self._days:
+            days = self.rows.select(F.unix_date(F.to_date(column))).dropna()
+            self._days[column] = sorted({day for (day,) in self._few(days).collect()})
+        return self._days[column]
+
+    def _few(self, values: DataFrame) -> DataFrame:
+        """Without repeats, unless the batch is too small for that to be worth a shuffle."""
+        return values if self.size <= LISTED_BATCH_ROWS else values.distinct()
+
     def _within_ranges(self, table: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
         for name, column in pairs.items():
             least, greatest = (
