@@ -19,7 +19,7 @@ from tiffinhouse.llm.language_model import LanguageModel, Subwords, score_corpus
 from tiffinhouse.llm.unigrams import UnigramModel
 from tiffinhouse.llm.words import BETWEEN_SPACES_FOLDED, Words
 
-SMALL = Shape(inputs=7, classes=5, width=3, hidden=4, window=6, overlap=2)
+SMALL = Shape(inputs=7, classes=5, width=4, hidden=3, window=6, overlap=2)
 
 
 @pytest.fixture

@@ -89,7 +89,10 @@ class AttentionNetwork:
         self._weights = views(vector, shape.weights)
         distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self._visible, self._distances = distances >= 0, np.abs(distances)
-        self._embedding_cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1)
+        # Adding neighbouring numbers as one complex number halves the cost of scattering them.
+        self._cell_type = vector.dtype if shape.width % 2 else np.result_type(vector, np.complex64)
+        cells = self._weights.embedding.view(self._cell_type)
+        self._embedding_cells = np.arange(cells.size).reshape(cells.shape)
 
     @staticmethod
     def initial_weights(shape: Shape, class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -137,8 +140,8 @@ class AttentionNetwork:
         d_embedded = run.attention.mT @ d_context
         d_embedded += d_scores.mT @ run.queries
         d_embedded[:, self.shape.overlap :] += d_own.reshape(by_window)
-        cells = self._embedding_cells.take(inputs, axis=0)
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_embedded.ravel())
+        table, values = (x.ravel().view(self._cell_type) for x in (slopes.embedding, d_embedded))
+        np.add.at(table, self._embedding_cells.take(inputs, axis=0).ravel(), values)
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> SimpleNamespace:

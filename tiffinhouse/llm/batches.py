@@ -56,7 +56,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """The rows that `function` makes of each batch of `rows`, which have a `text`."""
-    return rows.mapInArrow(lambda batches: map(function, _bounded(batches)), schema)
+    return rows.mapInArrow(lambda batches: map(function, small_batches(batches)), schema)
 
 
 def sum_over_tasks(
@@ -70,7 +70,7 @@ def sum_over_tasks(
     schema = "slice int, values binary"
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = function(_bounded(batches)).ravel()
+        vector = function(small_batches(batches)).ravel()
         for start in range(0, size, _SLICE_VALUES):
             values = vector[start : start + _SLICE_VALUES]
             if values.any():
@@ -89,6 +89,13 @@ def sum_over_tasks(
     return total
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most `BATCH_BYTES` of `text`, or one longer text."""
+    for batch in batches:
+        for start, length in _cuts(batch["text"]):
+            yield batch.slice(start, length)
+
+
 def joined_bytes(texts: pa.Array, mark: bytes) -> tuple[bytes, np.ndarray]:
     """All texts in a row, each behind a `mark`, and the offsets of the marks and of the end."""
     marked = pc.binary_join_element_wise(b"", texts.cast(pa.binary()), mark)
@@ -123,12 +130,6 @@ def _slice_row(start: int, values: np.ndarray) -> pa.Table:
     return pa.table({"slice": pa.array([start], pa.int32()), "values": [packed]})
 
 
-def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, length in _cuts(batch["text"]):
-            yield batch.slice(start, length)
-
-
 def _cuts(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Start and length of runs of rows that hold at most `BATCH_BYTES`, or one larger value."""
     if pa.types.is_list(values.type):

@@ -27,7 +27,7 @@ from tiffinhouse.llm.batches import (
     whole_text,
 )
 from tiffinhouse.llm.descent import Adam
-from tiffinhouse.llm.unigrams import TALLY, UnigramModel, numbered
+from tiffinhouse.llm.unigrams import TALLY, UnigramModel, look_up, numbered, tally
 from tiffinhouse.llm.words import BETWEEN_SPACES_FOLDED, Words
 from tiffinhouse.runtime.scratch import materialize, temporary_path
 
@@ -51,11 +51,14 @@ def score_corpus(
     """
     subwords, unigrams = Subwords(ranks), UnigramModel.fit(docs.where(is_training))
     ids, own, trains = (free_name(docs, name) for name in ("_ids", "_tally", "_trains"))
-    tally = unigrams.tallier()
+    common, ends = unigrams.common_words(), unigrams.ends
+    common = common.append_column("ids", subwords.of_words(common["word"].combine_chunks()))
 
     def read(texts: pa.Array) -> pa.Array:
         words = Words(texts, BETWEEN_SPACES_FOLDED)
-        return pa.StructArray.from_arrays([subwords.pack(words), tally(words)], ["ids", "tally"])
+        found = look_up(words, common)
+        packed = subwords.pack(words, found["ids"].combine_chunks())
+        return pa.StructArray.from_arrays([packed, tally(words, found, ends)], ["ids", "tally"])
 
     both = docs.withColumn(own, batch_column(read, whole_text(), f"ids binary, tally {TALLY}"))
     columns = {ids: F.col(own)["ids"], own: numbered(F.col(own)["tally"]), trains: is_training}
@@ -84,12 +87,22 @@ class Subwords:
 
         return batch_column(encode, whole_text(), "binary")
 
-    def pack(self, words: Words) -> pa.Array:
-        """Each text's ids, closed by `end`, as one binary value."""
-        data, offsets = joined_bytes(words.vocabulary, b" ")
+    def of_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = joined_bytes(words, b" ")
         ids = self._encoding.encode_to_numpy(data.decode(), disallowed_special=())
-        by_word = lists(np.searchsorted(bounds_of(self._lengths[ids]), offsets), ids)
-        spelled = by_word.cast(pa.list_(pa.from_numpy_dtype(self._id_type))).take(words.codes)
+        bounds = np.searchsorted(bounds_of(self._lengths[ids]), offsets)
+        return lists(bounds, ids.astype(self._id_type))
+
+    def pack(self, words: Words, known: pa.ListArray | None = None) -> pa.Array:
+        """Each text's ids, closed by `end`, as one binary value.
+
+        `known` may have the ids of some words of the batch's vocabulary, and null for the others.
+        """
+        known = self.of_words(words.vocabulary) if known is None else known
+        missing = known.is_null().to_numpy(zero_copy_only=False)
+        by_word = pa.concat_arrays([known, self.of_words(words.vocabulary.filter(missing))])
+        places = np.where(missing, len(known) + missing.cumsum() - 1, np.arange(len(known)))
+        spelled = by_word.take(places[words.codes])
         bounds = spelled.offsets.to_numpy()[words.bounds]
         closed = np.insert(spelled.values.to_numpy(), bounds[1:], self.end)
         return binaries(bounds + np.arange(len(bounds)), closed)

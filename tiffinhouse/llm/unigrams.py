@@ -1,8 +1,8 @@
 """Word counts of a corpus, and the smoothed unigram model that they give."""
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.llm.batches import batch_column, bounds_of, free_name, lists, map_texts, whole_text
+from tiffinhouse.llm.batches import (
+    batch_column,
+    bounds_of,
+    free_name,
+    lists,
+    small_batches,
+    whole_text,
+)
 from tiffinhouse.llm.words import BETWEEN_SPACES_FOLDED, Words
 from tiffinhouse.runtime.scratch import materialize, materialize_measured, temporary_path
 
@@ -20,6 +27,7 @@ MAX_COMMON_BYTES = 40
 TALLY = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, rare: array<string>>"
 
 _SMOOTHING = 0.5
+_BATCHES_PER_COUNT = 8
 
 
 @dataclass(frozen=True)
@@ -37,12 +45,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "UnigramModel":
         """Count all tokens of all rows; a repeated row counts again."""
-
-        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = Words(batch["text"], BETWEEN_SPACES_FOLDED)
-            return pa.record_batch({"word": words.vocabulary, "count": words.frequencies()})
-
-        counts = map_texts(docs.select(whole_text()), count, "word string, count bigint")
+        counts = docs.select(whole_text()).mapInArrow(_count_words, "word string, count bigint")
         totals = {"tokens": F.zeroifnull(F.sum("count")), "distinct": F.count("*")}
         summed = counts.groupBy("word").agg(F.sum("count").alias("count"))
         (words, measured), ends = materialize_measured(summed, totals), docs.count()
@@ -54,24 +57,17 @@ class UnigramModel:
         That is the log10 probability of the text, with half a count added to every token and to
         one for all unknown ones. A null or wordless text is just its end.
         """
-        own, tally = free_name(docs, "_tally"), self.tallier()
+        own, common, ends = free_name(docs, "_tally"), self.common_words(), self.ends
 
         def read(texts: pa.Array) -> pa.Array:
-            return tally(Words(texts, BETWEEN_SPACES_FOLDED))
+            words = Words(texts, BETWEEN_SPACES_FOLDED)
+            return tally(words, look_up(words, common), ends)
 
         tallies = batch_column(read, whole_text(), TALLY)
         with temporary_path(docs.sparkSession, "unigrams") as path:
             stored = materialize(docs.withColumn(own, numbered(tallies)).drop("text"), path)
             return materialize(self.score_tallied(stored, own))
 
-    def tallier(self) -> Callable[[Words], pa.Array]:
-        """What gives each text's `TALLY`: sums over its common words, and a list of the others.
-
-        It holds the counts of at most `MAX_COMMON_WORDS` words. So most words need no shuffle, and
-        none of those that `score_tallied` joins with their counts is frequent.
-        """
-        return partial(_tally, self._common_words(), self.ends)
-
     def score_tallied(self, stored: DataFrame, column: str) -> DataFrame:
         """`score` for stored rows whose `column` has their `numbered` tallies."""
         own, row, rest = F.col(column), free_name(stored, "_row"), free_name(stored, "_rest")
@@ -89,8 +85,11 @@ class UnigramModel:
         sums_only = stored.withColumn(column, own.dropFields("rare")).withColumn(row, own["row"])
         return sums_only.join(remainders, row, "left").withColumns(results).drop(row, column, rest)
 
-    def _common_words(self) -> pa.Table:
-        """The short words from the lowest power of two of counts that keeps them few enough."""
+    def common_words(self) -> pa.Table:
+        """The most frequent short words, at most `MAX_COMMON_WORDS`, for every task to hold.
+
+        So most words need no shuffle, and none of those that `score_tallied` joins is frequent.
+        """
         short = self.words.where(F.octet_length("word") <= MAX_COMMON_BYTES)
         level = F.length(F.bin("count"))
         room, lowest = MAX_COMMON_WORDS, 64
@@ -105,17 +104,32 @@ def numbered(tallies: Column) -> Column:
     return tallies.withField("row", F.monotonically_increasing_id())
 
 
-def _tally(common: pa.Table, ends: int, words: Words) -> pa.Array:
-    texts = len(words.counts)
-    counts = common["count"].take(pc.index_in(words.vocabulary, common["word"]))
-    counts = counts.fill_null(0).to_numpy()
-    logs = np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)
+def look_up(words: Words, common: pa.Table) -> pa.Table:
+    """What `common` has for each word of the batch's vocabulary; nulls for a rare one."""
+    return common.drop_columns("word").take(pc.index_in(words.vocabulary, common["word"]))
+
+
+def tally(words: Words, found: pa.Table, ends: int) -> pa.Array:
+    """Each text's `TALLY`: sums over its end and its common words, and a list of the others."""
+    counts, texts = found["count"].fill_null(0).to_numpy(), len(words.counts)
+    logs = np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)[words.codes]
     owners, rare = np.repeat(np.arange(texts), words.counts), (counts == 0)[words.codes]
     n_rare = np.bincount(owners[rare], minlength=texts)
     fields = {
         "n_tokens": words.counts + 1,
         "n_known": words.counts - n_rare + bool(ends),
-        "log_counts": np.bincount(owners, logs[words.codes], texts) + np.log10(ends + _SMOOTHING),
+        "log_counts": np.bincount(owners, logs, texts) + np.log10(ends + _SMOOTHING),
         "rare": lists(bounds_of(n_rare), words.vocabulary.take(words.codes[rare])),
     }
     return pa.record_batch(fields).to_struct_array()
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Several batches are added up here, which halves the rows that Spark has to aggregate."""
+    split = (Words(batch["text"], BETWEEN_SPACES_FOLDED) for batch in small_batches(batches))
+    counted = ((words.vocabulary, words.frequencies()) for words in split)
+    while some := list(itertools.islice(counted, _BATCHES_PER_COUNT)):
+        vocabularies, frequencies = zip(*some)
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        counts = np.bincount(merged.indices, np.concatenate(frequencies)).astype(np.int64)
+        yield pa.record_batch({"word": merged.dictionary, "count": counts})
