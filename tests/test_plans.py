@@ -87,13 +87,18 @@ def test_both_bounds_of_a_batch_reach_the_scan(spark, folder, job, column):
     assert f"GreaterThan({column}," in pushed and f"LessThanOrEqual({column}," in pushed
 
 
-def test_narrowing_reaches_the_scans_and_comes_before_retired_rows_are_removed(spark, warehouse):
+def test_narrowing_reaches_the_scans_and_comes_before_retired_rows_are_removed(
+    spark, warehouse, monkeypatch
+):
     table = warehouse.table(TableSpec("test", "wide", {"id": "bigint", "body": "string"}, ("id",)))
     for version in ("old", "new"):
         table.upsert(spark.range(1000).withColumn("body", F.lit(version)))
     scope = Scope.store(spark.range(990, 995), ["id"], scratch_path(spark, "test"))
-    narrowed = table.snapshot().accepted(scope.matching("id"))
+    listed = table.snapshot().accepted(scope.matching("id"))
+    assert plan(listed).count("In(id, [990,991,992,993,994])") == 2
 
+    monkeypatch.setattr("tiffinhouse.storage.scope.LISTED_BATCH_ROWS", 4)
+    narrowed = table.snapshot().accepted(scope.matching("id"))
     assert plan(narrowed).count("And(GreaterThanOrEqual(id,990),LessThanOrEqual(id,994))") == 2
     joins = re.findall(r"BroadcastHashJoin .* (Left\w+)", plan(narrowed, "simple"))
     assert joins == ["LeftAnti", "LeftSemi", "LeftSemi"]
