@@ -64,6 +64,13 @@ def test_replace_within_leaves_other_rows_alone(warehouse, batch):
     assert rows(warehouse.read(PLAIN)) == [("a", 1), ("b", 2), ("d", 4)]
 
 
+def test_keys_of_any_spelling_are_found_again(warehouse, batch, as_if_large):
+    keys = ["", "plain-1", "it's", "back\\slash", "${env:HOME}", "é\x00\n", "-- x", "a;b"]
+    for value in (1, 2):
+        warehouse.table(PLAIN).upsert(batch(**dict.fromkeys(keys, value)))
+    assert rows(warehouse.read(PLAIN)) == [(key, 2) for key in sorted(keys)]
+
+
 def test_an_older_version_replaces_nothing(warehouse, batch, any_size):
     spec = replace(PLAIN, newest_by=("v",))
     warehouse.table(spec).upsert(batch(a=5, b=5))

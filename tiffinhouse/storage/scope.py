@@ -1,5 +1,6 @@
 """Narrowing large tables to the keys that a batch is about."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -22,6 +23,8 @@ LARGE_BATCH_ROWS = 100_000
 # The most stretches of time that a scan is asked for.
 MAX_STRETCHES = 32
 
+_PLAIN_TEXT = re.compile(rb"[\w .:-]*")
+
 
 def everything(rows: DataFrame) -> DataFrame:
     return rows
@@ -133,7 +136,7 @@ class Scope:
         """
         for place, (name, column) in enumerate(pairs.items()):
             values, kind = self._values[column], self.rows.schema[column].dataType.simpleString()
-            listed = [f"cast(string(x'{value}') as {kind})" for value in sorted(values - {None})]
+            listed = [_literal(value, kind) for value in sorted(values - {None})]
             among = F.expr(f"`{name}` in ({', '.join(listed)})" if listed else "false")
             if None not in values:
                 table = table.where(among)
@@ -142,9 +145,17 @@ class Scope:
         return table
 
     @cached_property
-    def _values(self) -> dict[str, set[str | None]]:
-        """The values of each measured column of a small batch, as the hex digits of their text."""
+    def _values(self) -> dict[str, set[bytes | None]]:
+        """The values of each measured column of a small batch, as the bytes of their text."""
         columns = [name for name in self.rows.columns if f"least {name}" in self.measured]
-        spelled = self.rows.selectExpr(*(f"hex(string(`{name}`))" for name in columns))
+        spelled = self.rows.selectExpr(*(f"binary(string(`{name}`))" for name in columns))
         found = spelled.collect() if self.size else []
         return {name: {row[place] for row in found} for place, name in enumerate(columns)}
+
+
+def _literal(text: bytes, kind: str) -> str:
+    """SQL for a value, as plain as is safe: thousands of nested calls would slow down planning."""
+    if not _PLAIN_TEXT.fullmatch(text):
+        return f"cast(string(x'{text.hex()}') as {kind})"
+    spelled = text.decode()
+    return {"string": f"'{spelled}'", "bigint": f"{spelled}L"}.get(kind, f"'{spelled}'::{kind}")
