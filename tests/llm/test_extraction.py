@@ -22,7 +22,7 @@ LINKS = "<ul><li><a href=a>-1</a><li><a href=b>-2</a><li><a href=c>-1</a></ul>"
 LAYOUTS = {
     "semantic": f"""
         <header><h1><a href=/>-2</a></h1><p>-9</p><nav>{LINKS}</nav></header><main><article>
-        <h1>+6</h1><p>+40<p>+3<aside><p>-35</p></aside><h2>+4</h2><p>+60</p>
+        <h1>+6</h1><p>+40<p>+3<aside><p>-35</p></aside><h2>+4</h2><p>+60</p><h4>+2</h4><p>+9</p>
         <div class="ad-slot">-20</div><ul><li>+5<li>+9</ul><blockquote>+20</blockquote><p>+1</p>
         <footer>-8</footer></article><section id="comments"><h3>-1</h3>
         <article><p>-50</p></article><article><p>-30</p></article></section></main>
@@ -46,6 +46,18 @@ LAYOUTS = {
     "within_a_form": f"""
         <form id="all"><div role="navigation">{LINKS}</div><div role="main"><h1>+4</h1><p>+30</p>
         <p hidden>-30</p><p>+40</p></div><div role="contentinfo">-10</div></form>""",
+    "no_first_level_heading": f"""
+        <div class="layout sidebar-right"><div class="top">{LINKS}</div><div class="story">
+        <h2>+6</h2><p>+50</p><p>+40</p><p>+4</p></div></div><div class="bottom">-9</div>""",
+    "one_long_block": """
+        <div id="top"><a>-1</a> | <a>-1</a></div><div id="c"><h2>+5</h2><div class="t">+200</div>
+        </div><div class="z">-12</div>""",
+    "longer_unnamed_comments": f"""
+        <div class="a">{LINKS}</div><div class="b"><h1>+5</h1><p>+30</p><p>+25</p></div>
+        <div class="c"><h3>-2</h3><div class="d"><b>-1</b><p>-60</p></div>
+        <div class="d"><b>-1</b><p>-70</p></div><div class="d"><b>-1</b><p>-50</p></div></div>""",
+    "no_article": f'<nav>{LINKS}</nav><div class="cookie">-20</div><footer>-12</footer>',
+    "bare_text": "+30",
     "tiny": f"<nav>{LINKS}</nav><div class=ad>-14</div><article><h1>+1</h1><p><b>+1<br></article>",
 }
 

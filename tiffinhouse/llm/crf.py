@@ -10,9 +10,9 @@ import numpy as np
 from tiffinhouse.llm.batches import bounds_of, ranges
 from tiffinhouse.llm.descent import Adam, views, zeros
 
-_STEPS = 240
+_STEPS = 360
 _STEP_CHAINS = 96
-_RATES = (0.1, 0.03)
+_RATES = (0.1, 0.03, 0.01)
 _WEIGHT_DECAY = 1e-4
 
 

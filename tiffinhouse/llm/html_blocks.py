@@ -42,7 +42,8 @@ ROLE_TAGS = {
 _TAG_GROUPS = {
     "p": "p",
     "h1": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "h2": "h2",
+    "heading": "h3 h4 h5 h6",
     "list": "ul ol dl li dt dd",
     "table": "table thead tbody tfoot tr td th caption",
     "quote": "blockquote pre figure figcaption",
@@ -77,11 +78,11 @@ FEATURES = (
         for step in range(len(_SHARE_STEPS) + 1)
     ),
     *("furniture", "outside_content", "in_core", "with_title", "before_title", "title"),
-    *("usual", "named", "beside_title", "sentence", "stock_phrase"),
+    *("usual", "named", "beside_title", "away_from_title", "bulk", "sentence", "stock_phrase"),
 )
 
 _BIT = {name: 1 << number for number, name in enumerate(FEATURES)}
-_PLACEMENT = _BIT["in_core"] | _BIT["with_title"] | _BIT["usual"] | _BIT["beside_title"]
+_PLACEMENT = sum(_BIT[name] for name in ("in_core", "with_title", "beside_title", "usual", "bulk"))
 _GROUP_OF = {tag: group for group, tags in _TAG_GROUPS.items() for tag in tags.split()}
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -110,6 +111,7 @@ class _Element:
     linked: int = 0
     paragraph_prose: int = 0
     has_title: bool = False
+    holds_article: bool = False
     has_children: bool = False
     inherited: int = 0
     nearest: int = 0
@@ -145,14 +147,15 @@ def leaf_blocks(html: str) -> list[Block]:
     _inherit(elements)
 
     plain = [leaf for leaf in leaves if not leaf.element.inherited & _BIT["furniture"]]
+    title = _title(leaves, "h1") or _title(plain, "h2")
+    _mark_subtree(elements, title and _around(title), "with_title")
     by_markup = Counter()
     for leaf in plain:
         leaf.container.paragraph_prose += len(leaf.text) - leaf.linked
-        by_markup[leaf.markup] += len(leaf.text) - leaf.linked
+        if not title or leaf.element.inherited & _BIT["with_title"]:
+            by_markup[leaf.markup] += len(leaf.text) - leaf.linked
     usual = max(by_markup, key=by_markup.get, default=None)
-    core = max(elements, key=lambda element: element.paragraph_prose)
-    title = _title(leaves)
-    _mark_subtrees(elements, in_core=core, with_title=title and _around(title))
+    _mark_subtree(elements, max(elements, key=lambda element: element.paragraph_prose), "in_core")
 
     marked = any(leaf.element.inherited & _BIT[f"role:{CONTENT}"] for leaf in plain)
     blocks, place = [], _BIT["before_title"] if title else 0
@@ -163,7 +166,9 @@ def leaf_blocks(html: str) -> list[Block]:
         if marked and not features & _BIT[f"role:{CONTENT}"]:
             features |= _BIT["outside_content"]
         if leaf.markup == usual:
-            features |= _BIT["usual"]
+            features |= _BIT["usual"] | (2 * len(leaf.text) > by_markup[usual] and _BIT["bulk"])
+        if title and not features & _BIT["with_title"]:
+            features |= _BIT["away_from_title"]
         if title and leaf.container is title.container:
             features |= _BIT["beside_title"]
         if features & _BIT["furniture"]:
@@ -184,37 +189,44 @@ def _measure(elements: list[_Element], leaves: list[_Leaf]) -> None:
 
 
 def _inherit(elements: list[_Element]) -> None:
-    """Hand tags and roles down. What wraps the headline and most of the prose is no furniture."""
+    """Hand tags and roles down. What wraps the headline and most of the prose is no furniture.
+
+    On a page without an `h1`, a form or a sidebar layout around most of the content is none either.
+    """
+    most = 0.6 * elements[0].prose
+    for element in () if elements[0].has_title else reversed(elements[1:]):
+        if element.holds_article or element.role == CONTENT and element.prose > most:
+            element.parent.holds_article = True
     for element in elements[1:]:
         parent, role = element.parent, element.role
         element.inherited = parent.inherited | _BIT[f"within:{element.group}"]
         element.nearest = parent.nearest
-        wraps_page = element.has_title and element.prose > 0.6 * elements[0].prose
+        wraps_page = element.has_title and element.prose > most
+        wraps_page = wraps_page or element.holds_article and role in ("form", "sidebar")
         if role == CONTENT or role and not wraps_page:
             element.inherited |= _BIT[f"role:{role}"] | (role != CONTENT and _BIT["furniture"])
             element.nearest = _BIT[f"nearest:{role}"]
 
 
-def _title(leaves: list[_Leaf]) -> _Leaf | None:
-    """The headline: the first `h1` within content, or else the first outside furniture."""
-    headlines = [leaf for leaf in leaves if leaf.element.group == "h1"]
+def _title(leaves: list[_Leaf], level: str) -> _Leaf | None:
+    """The first heading of this level within content, or else the first outside furniture."""
+    headlines = [leaf for leaf in leaves if leaf.element.group == level]
     within = (leaf for leaf in headlines if leaf.element.inherited & _BIT[f"role:{CONTENT}"])
     free = (leaf for leaf in headlines if not leaf.element.inherited & _BIT["furniture"])
     return next(within, None) or next((leaf for leaf in free if not leaf.linked), None)
 
 
 def _around(title: _Leaf) -> _Element:
-    """The innermost element that holds clearly more prose than the headline."""
-    element = title.container
-    while element.parent and element.prose < 2 * len(title.text):
+    """The innermost element outside furniture that holds clearly more than the headline."""
+    element, least = title.container, 2 * len(title.text)
+    while element.parent and (element.prose < least or element.inherited & _BIT["furniture"]):
         element = element.parent
     return element
 
 
-def _mark_subtrees(elements: list[_Element], **roots: _Element | None) -> None:
-    for feature, root in roots.items():
-        if root:
-            root.inherited |= _BIT[feature]
+def _mark_subtree(elements: list[_Element], root: _Element | None, feature: str) -> None:
+    if root:
+        root.inherited |= _BIT[feature]
     for element in elements[1:]:
         element.inherited |= element.parent.inherited
 

@@ -69,7 +69,7 @@ class _Composer:
         return {"html": _tag("body", body), "main_text": "\n".join(self._main)}
 
     def _article(self) -> str:
-        head = _tag("h1" if self._odds(0.9) else "h2", self._kept(2, 14)) if self._odds(0.9) else ""
+        head = _tag("h1" if self._odds(0.8) else "h2", self._kept(2, 14)) if self._odds(0.9) else ""
         if self._odds(0.15):
             head = self._named("header", head + self._named("header", self._text(2, 6)))
         plain = self._chance.choices(["p", "div", "section", ""], [12, 4, 1, 2])[0]
@@ -93,7 +93,7 @@ class _Composer:
         if draw < 0.72:
             return _tag(plain, self._kept(1, 150))
         if draw < 0.79:
-            return _tag("h2", self._kept(1, 12))
+            return _tag(self._chance.choice(["h2", "h3"]), self._kept(1, 12))
         if draw < 0.84:
             return _tag("ul", self._several(2, 6, lambda: _tag("li", self._kept(1, 40))))
         if draw < 0.89:
@@ -179,7 +179,7 @@ class _Composer:
         return _tag("ul", self._several(2, 8, lambda: _tag("li", self._link(fewest, most))))
 
     def _heading(self) -> str:
-        tag = self._chance.choice(["h3", "h3", "b", "div"])
+        tag = self._chance.choice(["h2", "h3", "h3", "b", "div"])
         return _tag(tag, self._text(1, 5)) if self._odds(0.5) else ""
 
     def _paragraphs(self, fewest: int, most: int) -> str:
