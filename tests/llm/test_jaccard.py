@@ -63,6 +63,43 @@ def test_equals_brute_force_over_many_blocks(spark, monkeypatch, size, percent):
     assert found(documents(spark, given), size, percent) == brute_force(given, size, percent)
 
 
+def edited_copies(edits: list[int]) -> list[str]:
+    """Copies of one text of 200 words, each with its number of words replaced by new ones."""
+    chance, texts = random.Random(1), []
+    for copy, count in enumerate(edits):
+        edited = chance.sample(range(4, 196, 5), count)
+        texts.append(" ".join(f"e{copy}" if n in edited else f"w{n}" for n in range(200)))
+    return texts
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """With small blocks, the number of rows that each product sends to its tiles."""
+    counts, plan_visits = [], jaccard._visits
+
+    def counted(placed):
+        counts.append(plan_visits(placed).count())
+        return plan_visits(placed)
+
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(jaccard, "_visits", counted)
+    return counts
+
+
+@pytest.mark.parametrize("edits", [2, 6], ids=["all linked", "none linked"])
+def test_a_crowd_that_the_bounds_decide_is_not_multiplied(spark, visits, edits):
+    given = numbered(edited_copies([edits] * 150))
+    assert found(documents(spark, given)) == brute_force(given, 5, 80)
+    assert visits == [0]
+
+
+def test_a_clique_keeps_its_links_to_the_rest_of_its_crowd(spark, visits):
+    texts = edited_copies([0, 0] + [1, 2] * 70 + [3, 4, 5] * 4)
+    given = numbered(texts + texts[::9])
+    assert found(documents(spark, given)) == brute_force(given, 5, 80)
+    assert sum(visits) < 4 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(200)]
     texts = [" ".join(words[: shingles + 4]) for shingles in (125, 100, 80, 64, 51)]

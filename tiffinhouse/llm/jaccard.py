@@ -8,6 +8,8 @@ Nearly all of it is left out by bounds that lose no link:
 3. By the same bound, linked rows share a column among their rarest few, their *prefix*. Rows are
    grouped into blocks of bounded size, and a row meets only the blocks that share one of its
    prefix columns and hold a row of a fitting size.
+4. In a *crowd*, a group of similar rows that fills several blocks, the rows close to the common
+   text all link to each other. This *clique* is counted, and multiplied only with other rows.
 
 Each tile, a pair of blocks, is multiplied in one task. It returns the number of links of each row
 and a spanning forest of them, so even a huge group of near copies never turns into pairs.
@@ -37,6 +39,7 @@ BLOCK_ROWS = 1 << 10
 BLOCK_ENTRIES = 1 << 18
 
 _ORDERED_PASSES = 3
+_NO_CROWD = 0
 
 
 def link_similar_documents(
@@ -125,52 +128,106 @@ def _least_overlap(percent: int) -> Column:
 
 
 def _spanning_forest(matrix: DataFrame, percent: int, paths: Iterator[str]) -> DataFrame:
+    """Each linked `row` with a `root` and its `n_links`, once for every tile or clique."""
+
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, percent)
 
-    tiles = _tiles(matrix, percent, paths).groupBy("low", "high")
-    return tiles.applyInArrow(link, "row bigint, root bigint, n_links bigint")
-
-
-def _tiles(matrix: DataFrame, percent: int, paths: Iterator[str]) -> DataFrame:
-    """Each row with its `block`, once for every tile (`low`, `high`) where it may have a link."""
     prefixes = materialize(_prefixes(matrix, percent), next(paths))
-    placed = prefixes.join(_blocks(prefixes), "row")
-    holders = placed.groupBy("column", F.col("block").alias("partner")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
-    )
-    size = F.col("size")
-    fits = (percent * size <= 100 * F.col("largest")) & (percent * F.col("smallest") <= 100 * size)
-    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    visits = placed.join(holders, "column").where(fits).select("row", "block", *tile).distinct()
-    return visits.join(matrix, "row")
+    anchored = materialize(_anchored(prefixes), next(paths))
+    cliques = materialize(_cliques(anchored, matrix, percent), next(paths))
+    placed = prefixes.join(materialize(_blocks(anchored, cliques), next(paths)), "row")
+    tiles = _visits(placed).join(matrix, "row").groupBy("low", "high")
+    multiplied = tiles.applyInArrow(link, "row bigint, root bigint, n_links bigint")
+    return multiplied.unionByName(_link_cliques(cliques))
 
 
 def _prefixes(matrix: DataFrame, percent: int) -> DataFrame:
-    """Each row's rarest columns: too many for a linked row to lack them all."""
+    """Each row's rarest columns: too many for a linked row to lack them all.
+
+    `reach` is the greatest size of a linked row with which that column is the rarest in common.
+    """
     entries = matrix.select(
         "row", "size", F.size("columns").alias("entries"), F.explode("columns").alias("column")
     )
     counted = lookup(entries, entries.groupBy("column").count(), "column")
     rank = F.row_number().over(Window.partitionBy("row").orderBy("count", "column"))
-    in_prefix = F.col("rank") <= F.col("entries") - _least_overlap(percent) + 1
-    ranked = counted.withColumn("rank", rank)
-    return ranked.where(in_prefix & (F.col("count") > 1)).drop("rank", "count")
+    ranked = counted.withColumn("rest", (F.col("entries") - rank + 1).cast("bigint"))
+    in_prefix = (F.col("rest") >= _least_overlap(percent)) & (F.col("count") > 1)
+    reach = F.expr(f"rest * {100 + percent} div {percent} - size as reach")
+    return ranked.where(in_prefix).select("row", "size", "entries", "column", reach)
 
 
-def _blocks(prefixes: DataFrame) -> DataFrame:
-    """Each row's `block`. Any grouping gives the same links; this one keeps the tiles few.
-
-    Rows gather around their anchor, the least row with which they share a prefix column. An
-    anchor's rows are salted over as many blocks as keep each near the block limits.
-    """
+def _anchored(prefixes: DataFrame) -> DataFrame:
+    """Each row's `anchor`, the least row that shares a prefix column, and its `load` on a block."""
     firsts = prefixes.groupBy("column").agg(F.min("row").alias("first"))
     load = F.greatest(F.max("entries"), F.lit(BLOCK_ENTRIES // BLOCK_ROWS)).alias("load")
     anchor = F.min("first").alias("anchor")
-    rows = lookup(prefixes, firsts, "column").groupBy("row").agg(anchor, load)
-    salts = rows.groupBy("anchor").agg(F.ceil(F.sum("load") / BLOCK_ENTRIES).alias("salts"))
-    block = F.xxhash64("anchor", F.pmod("row", "salts")).alias("block")
-    return lookup(rows, salts, "anchor").select("row", block)
+    return lookup(prefixes, firsts, "column").groupBy("row").agg(anchor, load)
+
+
+def _cliques(anchored: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """Of each crowd around an `anchor`, the rows that are sure to link to each other.
+
+    The crowd's core has the columns of more than half of its rows, so it is at most twice as long
+    as their average. Two rows that hold `a` and `b` of its `c` columns overlap in `a + b - c` or
+    more. A row is in the clique if its share of that, `a - c / 2`, suffices for its own size.
+    """
+    totals = anchored.groupBy("anchor").agg(F.count("*").alias("rows"), F.sum("load").alias("all"))
+    crowds = totals.where(F.col("all") > BLOCK_ENTRIES)
+    members = lookup(anchored, crowds, "anchor", how="inner").join(matrix, "row")
+    entries = members.select("anchor", "rows", F.explode("columns").alias("column"))
+    common = entries.groupBy(*entries.columns).count().where(2 * F.col("count") > F.col("rows"))
+    cores = common.groupBy("anchor").agg(F.collect_list("column").alias("core"))
+
+    held = F.size(F.array_intersect("columns", "core")).cast("bigint")
+    close = (100 + percent) * (2 * held - F.size("core")) >= 2 * percent * F.col("size")
+    compared = lookup(members, cores, "anchor", how="inner")
+    return compared.where(close).select("row", "anchor", "copies")
+
+
+def _link_cliques(cliques: DataFrame) -> DataFrame:
+    root, documents = F.min("row").alias("root"), F.sum("copies").alias("documents")
+    members = lookup(cliques, cliques.groupBy("anchor").agg(root, documents), "anchor")
+    return members.select("row", "root", (F.col("documents") - F.col("copies")).alias("n_links"))
+
+
+def _blocks(anchored: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each row's `block`. Any grouping gives the same links; this one keeps the tiles few.
+
+    An anchor's clique, and apart from it the anchor's other rows, are salted over as many blocks as
+    keep each near the block limits. `crowd` names a clique, or other rows with several blocks.
+    """
+    marked = anchored.join(cliques.select("row", F.lit(True).alias("settled")), "row", "left")
+    rows = marked.fillna({"settled": False}).withColumn("group", F.xxhash64("anchor", "settled"))
+    salts = rows.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_ENTRIES).alias("salts"))
+    block = F.xxhash64("group", F.pmod("row", "salts")).alias("block")
+    crowd = F.when(F.col("settled") | (F.col("salts") > 1), F.col("group")).otherwise(_NO_CROWD)
+    return lookup(rows, salts, "group").select("row", block, crowd.alias("crowd"), "settled")
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each row with its `block`, once for every tile (`low`, `high`) where it may have a link.
+
+    A crowd is first held against the blocks as a whole, so that its rows are never joined with
+    the blocks that none of them needs.
+    """
+
+    def bounds(*key: str) -> DataFrame:
+        return placed.groupBy(*key).agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+
+    partner = ["partner", "partner_crowd", "partner_size", "partner_reach"]
+    holders = bounds("column", "block", "crowd").toDF("column", *partner)
+    fits = (F.col("size") <= F.col("partner_reach")) & (F.col("partner_size") <= F.col("reach"))
+    known = F.col("settled") & (F.col("crowd") == F.col("partner_crowd"))
+    crowds = bounds("column", "crowd", "settled").where(F.col("crowd") != _NO_CROWD)
+    of_crowds = crowds.join(holders, "column").where(fits & ~known)
+    of_others = holders.withColumn("crowd", F.lit(_NO_CROWD))
+    partners = of_others.unionByName(of_crowds.select(of_others.columns))
+
+    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    met = placed.join(partners, ["column", "crowd"]).where(fits)
+    return met.select("row", "block", *tile).distinct()
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
