@@ -36,10 +36,9 @@ def test_equals_merging_by_rank(data_dir, file):
     assert encoded(BytePairEncoding(ranks), texts) == expected
 
 
-def test_every_assigned_character_is_split_as_the_library_splits_it(encoding):
-    # Whether a newer code point is a letter depends on each regex engine's Unicode version.
-    unassigned = ("Cn", "Cs")
-    points = [n for n in range(0x33500) if unicodedata.category(chr(n)) not in unassigned]
+def test_every_character_assigned_or_not_is_split_as_the_library_splits_it(encoding):
+    # The planes above the fourth have no letters, numbers or white space.
+    points = [n for n in range(0x40000) if unicodedata.category(chr(n)) != "Cs"]
     texts = [f"{chr(point)}'s" for point in points]
     library = merging_encoder(read_ranks())
     differing = [

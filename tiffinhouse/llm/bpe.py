@@ -9,7 +9,7 @@ before, and steps back at a dead end, which it then never enters again.
 import base64
 import os
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -28,6 +28,19 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Cuts a text into the pieces that the vocabulary of `RANK_FILE` encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16.0. `regex` knows them, but to tiktoken they
+# are unassigned, so it splits them like symbols.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda at: chr(int(at[1], 16)), _NEWER_CODE_POINTS) + "]"
+_A_SYMBOL = "\N{REPLACEMENT CHARACTER}"
+
 ID_BYTES = 4
 
 _REMEMBERED = 1 << 18
@@ -55,8 +68,8 @@ class BytePairEncoding:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        split, ids_of = regex.compile(self._split_pattern).findall, self._pieces.__getitem__
-        return pa.array([b"".join(map(ids_of, split(text.as_py()))) for text in texts], pa.binary())
+        ids_of = self._pieces.__getitem__
+        return pa.array([b"".join(map(ids_of, own)) for own in self._split(texts)], pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or has an id without a token."""
@@ -97,6 +110,17 @@ class BytePairEncoding:
         """Tasks get the vocabulary, and build the automaton and the memos for themselves."""
         return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's pieces, by the character classes of Unicode 16.0."""
+        pattern = regex.compile(self._split_pattern)
+        for value, has_newer in zip(texts, pc.match_substring_regex(texts, _NEWER).to_pylist()):
+            text = value.as_py()
+            if has_newer:
+                pieces = pattern.finditer(regex.sub(_NEWER, _A_SYMBOL, text))
+                yield [text[piece.start() : piece.end()] for piece in pieces]
+            else:
+                yield pattern.findall(text)
+
     def _last_merge(self, token: str) -> tuple[int, int] | None:
         """The two tokens that the merges of lower rank leave of this one."""
         parts, own = list(token), self._ranks[token]
