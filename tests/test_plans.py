@@ -73,6 +73,11 @@ def test_a_running_total_scans_its_input_once(spark, folder, without_broadcasts)
     assert final_plan(totals).count("FileScan") == 1
 
 
+def test_unsettled_revenue_scans_the_order_log_once(spark, folder, without_broadcasts):
+    text = final_plan(JOBS["unsettled_revenue"](spark, folder))
+    assert len(re.findall("FileScan .*(?:final_status|order_items)", text)) == 1
+
+
 def test_a_scan_reads_only_the_nested_fields_that_are_used(spark, folder):
     (read,) = re.findall("ReadSchema: (.*)", plan(JOBS["order_outcomes"](spark, folder)))
     assert "order_items:array<struct<price:decimal(14,2),quantity:int>>" in read

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.money import TOTAL, basket_value, or_zero
 from tiffinhouse.functions.predicates import present
 from tiffinhouse.model.dimensions import order_items
-from tiffinhouse.model.documents import closed_orders, current_deliveries, current_orders
+from tiffinhouse.model.documents import (
+    closed_orders,
+    current_deliveries,
+    current_documents,
+    current_orders,
+)
 from tiffinhouse.model.facts import order_lines
 from tiffinhouse.model.payments import LINE, effective_payments
-from tiffinhouse.model.views import open_model
+from tiffinhouse.model.views import DerivedModel, open_model
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.running import as_of
 from tiffinhouse.sources.cursor_scans import document_in_scope
@@ -69,14 +74,20 @@ def reconcile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def unsettled_revenue(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Each closed order whose value does not all reach the settlement, and where it is lost."""
-    model = open_model(spark, source_dir, warehouse_dir)
-    closed = current_orders(
-        Sources.in_folder(spark, source_dir)["order_docs"],
-        "order_status",
-        "restaurant_key",
-        basket_value().alias("order_value"),
-    ).where(F.col("order_status") == CLOSED)
+    """Each closed order whose value does not all reach the settlement, and where it is lost.
+
+    The order log is scanned once. Without a warehouse, the model is derived from the same shuffle.
+    """
+    sources = Sources.in_folder(spark, source_dir)
+    if warehouse_dir:
+        model = open_model(spark, source_dir, warehouse_dir)
+    else:
+        fields = "final_status", "restaurant", "user", "date", "order_items"
+        sources = sources.replacing(order_docs=current_documents(sources["order_docs"], *fields))
+        model = DerivedModel(sources)
+    value = basket_value().alias("order_value")
+    orders = current_orders(sources["order_docs"], "order_status", "restaurant_key", value)
+    closed = orders.where(F.col("order_status") == CLOSED)
     modelled = model.orders.select("order_key", F.lit(True).alias("in_model"))
     sold = model.sales.groupBy("order_key").agg(F.sum("total_sum").cast(TOTAL).alias("sold"))
 
