@@ -1,5 +1,6 @@
 """All credentials in this file are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import rows
 from tiffinhouse.llm.automata import compile_patterns
+from tiffinhouse.llm.queries import secret_spans
 from tiffinhouse.llm.secret_scan import RULES, Rule, Scanner, find_secrets, mask_secrets
 
 FRAGMENTS = [
@@ -32,7 +34,7 @@ def spans(scanner: Scanner, *texts: str) -> list[list[tuple]]:
 
 def by_regex(text: str) -> list[tuple]:
     found = [
-        (match.start("secret"), number, match.end("secret"))
+        (match.start(0 if rule.kind == "assign" else "secret"), number, match.end("secret"))
         for number, rule in enumerate(RULES)
         for match in re.finditer(f"(?:{rule.context})(?P<secret>{rule.pattern})", text, re.ASCII)
         if len(match["secret"]) >= rule.min_bytes
@@ -52,14 +54,14 @@ def test_a_short_value_swallows_the_key_name_within_it(scanner):
     value = "X" * 20
     assert spans(scanner, f"token=secret: {value}", f"token secret: {value}") == [
         [],
-        [("assign", 14, 34)],
+        [("assign", 6, 34)],
     ]
 
 
 def test_no_match_crosses_texts_but_one_may_cross_many_lanes(scanner):
     assert spans(scanner, "a" * 10, "a" * 10, "token=", "X" * 20) == [[]] * 4
     (found,) = spans(scanner, "ü token=" + "a" * 90_000)
-    assert found == [("assign", 8, 90_008), ("hex", 8, 90_008)]
+    assert found == [("assign", 2, 90_008), ("hex", 8, 90_008)]
 
 
 @pytest.mark.parametrize(
@@ -108,7 +110,7 @@ def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, [*ODD_TEXTS, (50, leak), (50, leak), (None, leak)])
     docs = docs.withColumns({"secrets": F.lit(1), "start": F.lit("kept")})
     found = rows(find_secrets(docs).where(F.size("secrets") > 0), "doc_id", "start", "secrets")
-    both = [("assign", 11, 29), ("hex", 11, 29)]
+    both = [("assign", 2, 29), ("hex", 11, 29)]
     assert found == [(None, "kept", both), (50, "kept", both), (50, "kept", both)]
     assert find_secrets(docs).count() == docs.count()
     assert find_secrets(documents(spark, [])).collect() == []
@@ -118,3 +120,11 @@ def test_masking_changes_only_the_secrets(spark):
     leak = f"ü token = '{'0f' * 9}Z' and AKIA{'X' * 16}"
     masked = rows(mask_secrets(documents(spark, [leak, *ODD_TEXTS], partitions=1)))
     assert [text for _, text in masked] == ["ü token = '[SECRET]' and [SECRET]", *ODD_TEXTS]
+
+
+def test_an_assignment_spans_its_key_name_but_is_measured_by_its_value(spark, tmp_path):
+    texts = [f'é "API_KEY": "{"0f" * 8}"', "password=" + "X" * 11]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows(secret_spans(spark, str(tmp_path)), "n_assign", "spans", "base_sha256")
+    expected = enumerate(["", "assign:3:30,hex:14:30"])
+    assert found == [(n, x, hashlib.sha256(x.encode()).hexdigest()) for n, x in expected]
