@@ -47,7 +47,7 @@ def sample_folder() -> Path:
 
 @contextmanager
 def metered(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Counts the rows that a block's tasks `read` and `shuffled`, from Spark's event log."""
+    """Counts the rows that a block's tasks `read` and `shuffled`, and the `shuffled bytes`."""
     jvm, context, name = spark._jvm, spark._jsc.sc(), f"events-{next(_sequence)}"
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings = settings.set("spark.eventLog.rolling.enabled", "false")
@@ -67,6 +67,7 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if task := json.loads(line).get("Task Metrics"):
             counts["read"] += task["Input Metrics"]["Records Read"]
             counts["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counts["shuffled bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def at(time: str | None) -> datetime | None:

@@ -13,17 +13,46 @@ _WORDS = 1 << 21
 def probably_among(rows: DataFrame, keys: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     """All rows that agree with one of `keys`, and a few others, without shuffling `rows`.
 
-    `pairs` maps columns of `rows` to columns of `keys` that have the same types. The filter is a
-    blocked Bloom filter: each key sets three bits in one word.
+    `pairs` maps columns of `rows` to columns of `keys` that have the same types.
     """
-    word, bits = _word_and_bits(pairs.values())
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _word_and_bits(pairs)
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    return maybe_in(rows, key_filter(keys, pairs.values()), pairs)
 
 
-def _word_and_bits(columns: Iterable[str]) -> tuple[Column, Column]:
-    digest = f"xxhash64({', '.join(columns)})"
+def key_filter(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    """A blocked Bloom filter of the rows' keys: each key sets three bits in one word."""
+    return _words(rows, _digest(key))
+
+
+def repeated_key_filter(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    """A `key_filter` of the keys that several rows hold. Only a hash of each key is shuffled."""
+    counted = rows.groupBy(F.expr(f"{_digest(key)} as digest")).count()
+    return _words(counted.where(F.col("count") > 1), "digest")
+
+
+def maybe_in(rows: DataFrame, words: DataFrame, key: Iterable[str]) -> DataFrame:
+    """All rows whose `key`, with the same types, is in the filter `words`, and a few others."""
+    return rows.join(F.broadcast(words), _passes(key), "left_semi")
+
+
+def surely_not_in(rows: DataFrame, words: DataFrame, key: Iterable[str]) -> DataFrame:
+    """Exactly the rows that `maybe_in` leaves out."""
+    return rows.join(F.broadcast(words), _passes(key), "left_anti")
+
+
+def _words(rows: DataFrame, digest: str) -> DataFrame:
+    word, bits = _word_and_bits(digest)
+    return rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def _passes(key: Iterable[str]) -> Column:
+    word, bits = _word_and_bits(_digest(key))
+    return (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def _digest(key: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _word_and_bits(digest: str) -> tuple[Column, Column]:
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
     return F.expr(f"pmod({digest}, {_WORDS})"), F.expr(bits)

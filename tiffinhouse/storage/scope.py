@@ -64,6 +64,10 @@ class Scope:
     def size(self) -> int:
         return self.measured["size"]
 
+    @property
+    def is_large(self) -> bool:
+        return self.size >= LARGE_BATCH_ROWS
+
     def matching(self, *same: str, **renamed: str) -> Selection:
         """Selects the rows that agree with some batch row; null equals null.
 
@@ -87,7 +91,7 @@ class Scope:
                     return table
             else:
                 table = self._within_ranges(table, pairs)
-            if self.size >= LARGE_BATCH_ROWS:
+            if self.is_large:
                 table = probably_among(table, keys, key_names)
             return table.join(self._few(keys), agree(key_names.items()), "left_semi")
 

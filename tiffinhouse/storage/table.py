@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.predicates import agree
 from tiffinhouse.functions.times import TIME
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
+from tiffinhouse.operators.joins import union_all
+from tiffinhouse.operators.membership import maybe_in, repeated_key_filter, surely_not_in
 from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.runtime.files import Folder, Journal
-from tiffinhouse.runtime.scratch import temporary_path
+from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.sources.schemas import ddl
 from tiffinhouse.storage.scope import Scope, Selection, day_of, everything, scope_measures
 from tiffinhouse.storage.spec import TableSpec
@@ -42,6 +44,8 @@ ACCEPTED, HELD, RETIRED, RELEASED = STATES = ("accepted", "held", "retired", "re
 MAX_FOLDERS = 32
 # Up to this size, joining a batch with the whole table is cheaper than narrowing the table first.
 SMALL_TABLE_ROWS = 500_000
+# For a large batch of this share of the table, a pass over all stored keys is worth its cost.
+BULK_BATCH_SHARE = 0.1
 # What has to be read to get at one row.
 ROW_GROUP_ROWS = 1 << 15
 
@@ -213,7 +217,9 @@ class Table:
         if before.size <= SMALL_TABLE_ROWS:
             return self._merge(before, before.rows(), batch)
         with temporary_path(self.spark, self.spec.name) as path:
-            scope = Scope.store(batch, self.spec.key, path)
+            scope = Scope.store(self._offered(batch), self.spec.key, path)
+            if scope.is_large and scope.size >= BULK_BATCH_SHARE * before.size:
+                return self._upsert_in_bulk(before, scope.rows)
             return self._merge(before, before.rows(scope.matching(*self.spec.key)), scope.rows)
 
     def replace(self, batch: DataFrame, within: Selection = everything) -> None:
@@ -263,10 +269,27 @@ class Table:
         batch: DataFrame,
         actions: Sequence[str] = (INSERTED, UPDATED),
     ) -> None:
-        if self.spec.generates_id:
-            batch = batch.withColumn("id", F.lit(None))
-        rows = self._changes(stored, self._conform(batch), actions, before.seq + 1)
-        self._store(before, fill_ids(rows, before.last_id) if self.spec.generates_id else rows)
+        rows = self._changes(stored, self._offered(batch), actions, before.seq + 1)
+        self._store(before, self._with_ids(rows, before))
+
+    def _upsert_in_bulk(self, before: Snapshot, batch: DataFrame) -> None:
+        """Join only the rows whose key may be on both sides. New keys are written as they lie."""
+        key, seq = self.spec.key, before.seq + 1
+        keys = union_all(side.select(*key) for side in (before.scan([ACCEPTED, HELD]), batch))
+        with temporary_path(self.spark, self.spec.name) as path:
+            shared = materialize(repeated_key_filter(keys, key), path)
+            stored = before.rows(lambda rows: maybe_in(rows, shared, key))
+            merged = self._changes(stored, maybe_in(batch, shared, key), (INSERTED, UPDATED), seq)
+            inserted = self._changes(None, surely_not_in(batch, shared, key), (), seq)
+            self._store(before, self._with_ids(union_all([merged, inserted]), before))
+
+    def _offered(self, batch: DataFrame) -> DataFrame:
+        """`_conform`, with a generated `id` still open."""
+        open_ids = {"id": F.lit(None)} if self.spec.generates_id else {}
+        return self._conform(batch.withColumns(open_ids))
+
+    def _with_ids(self, rows: DataFrame, before: Snapshot) -> DataFrame:
+        return fill_ids(rows, before.last_id) if self.spec.generates_id else rows
 
     def _store(self, before: Snapshot, rows: DataFrame) -> None:
         seq = before.seq + 1
