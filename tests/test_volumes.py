@@ -3,7 +3,11 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import metered, rows
+from tests.support import item, metered, order, restaurant, rows, transaction, user
+from tiffinhouse.model import tables
+from tiffinhouse.plans import order_model
+from tiffinhouse.plans.refresh import refresh
+from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 
 COLUMNS = {"id": "bigint", "k": "bigint", "version": "int", "body": "string"}
@@ -21,6 +25,31 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def load_sales(spark, warehouse, extracts):
+    """Loads paid orders with the given keys, together with further source rows."""
+
+    def load(keys: str, price: int = 10, by: str = "u1", **others):
+        orders = [order(key, items=[item("p1", 1, price)], by=by) for key in keys]
+        payments = [transaction(key, p1=(0, 1)) for key in keys]
+        folder = extracts(order_docs=orders, bonus_outbox=payments, **others)
+        refresh(warehouse, Sources.in_folder(spark, folder), [tables.FCT_PRODUCT_SALES])
+
+    return load
+
+
+def orders_given_to(monkeypatch, module, rule: str) -> list[str]:
+    """A list that gains the keys of the orders that a rule is applied to from now on."""
+    apply, keys = getattr(module, rule), []
+
+    def watched(orders, *others):
+        keys.extend(key for (key,) in rows(orders, "order_key"))
+        return apply(orders, *others)
+
+    monkeypatch.setattr(module, rule, watched)
+    return keys
+
+
 def wide_rows(spark, first: int, end: int, version: int) -> DataFrame:
     """Key 990 is null, and the keys are narrower than the table declares them."""
     columns = "nullif(int(id), 990) as k", f"{version} as version", f"{BODY} as body"
@@ -37,3 +66,22 @@ def test_a_bulk_upsert_shuffles_only_rows_with_shared_keys(spark, warehouse, tmp
     stored = warehouse.read(WIDE)
     assert rows(stored.groupBy("version").count()) == [(1, 970), (2, 1030)]
     assert first_ids < set(rows(stored, "k", "id")) and len(set(rows(stored, "id"))) == 2000
+
+
+def test_a_bulk_load_recomputes_only_changed_sales(warehouse, load_sales, monkeypatch):
+    load_sales("abc", restaurant_docs=[restaurant("r1")], user_docs=[user("u1")])
+    recomputed = orders_given_to(monkeypatch, order_model, "sales_facts")
+    load_sales("cde", price=20)
+    assert recomputed == list("cde")
+    sold = rows(warehouse.read(tables.FCT_PRODUCT_SALES), "order_key", "total_sum")
+    assert sold == [("a", 10), ("b", 10), ("c", 20), ("d", 20), ("e", 20)]
+
+
+def test_a_mostly_new_batch_replaces_just_its_part(spark, warehouse, tmp_path, as_if_large):
+    table = warehouse.table(WIDE)
+    table.upsert(wide_rows(spark, 0, 1000, version=1))
+    with metered(spark, tmp_path) as counts:
+        batch = wide_rows(spark, 980, 2000, version=2)
+        table.replace(batch, lambda stored: stored.where("k >= 970 or k is null"), mostly_new=True)
+    assert counts["shuffled bytes"] < 200 * BODY_BYTES
+    assert rows(warehouse.read(WIDE).groupBy("version").count()) == [(1, 970), (2, 1020)]

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.tariff import PayTerms, Tariff
 from tiffinhouse.operators.joins import union_all
+from tiffinhouse.operators.membership import key_filter, maybe_in
 from tiffinhouse.operators.versions import latest
-from tiffinhouse.runtime.scratch import temporary_path
+from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.storage.scope import Scope, Selection, everything
 from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.storage.table import Snapshot
 from tiffinhouse.storage.warehouse import Warehouse
 
-# With changes of this share of the largest input, finding the affected rows no longer pays.
+# With changes of this share of the largest input, finding just the affected rows no longer pays.
 BULK_SHARE = 0.2
 
 _TERMS = "pay_terms"
@@ -71,7 +72,8 @@ class Increment:
         self._scratch = scratch
         changed = sum(changes.size for changes in self._changes.values())
         largest = max(snapshot.size for snapshot in inputs.values())
-        self.recomputes_all = not seen or changed >= BULK_SHARE * largest
+        self.starts_over = not seen
+        self.in_bulk = self.starts_over or changed >= BULK_SHARE * largest
 
     def read(self, spec: TableSpec, within: Selection = everything) -> DataFrame:
         return self._inputs[spec].accepted(within)
@@ -82,8 +84,7 @@ class Increment:
 
     def scope(self, rows: DataFrame, *columns: str) -> Scope:
         """Store `rows` until the run ends, to narrow other tables by their `columns`."""
-        path = temporary_path(self.target.spark, self.target.spec.name)
-        return Scope.store(rows, columns, self._scratch.enter_context(path))
+        return Scope.store(rows, columns, self._new_path())
 
     def affected(
         self, *key: str, changed: Callable[["Increment"], list[DataFrame]] | None = None
@@ -92,11 +93,24 @@ class Increment:
 
         They share their `key` with a row that an input gained or lost, or with one of `changed`.
         """
-        if self.recomputes_all:
+        if self.in_bulk:
             return everything
         parts = changed(self) if changed else [self.changes(x).touched() for x in self._inputs]
         return self.keys(parts, *key).matching(*key)
 
+    def roughly_affected(
+        self, *key: str, changed: Callable[["Increment"], list[DataFrame]]
+    ) -> Selection:
+        """Like `affected`, for a run in bulk. It shuffles no row, and selects some further keys.
+
+        Those are the same in every table, so recomputing them too changes nothing.
+        """
+        if self.starts_over:
+            return everything
+        keys = union_all(rows.select(*key) for rows in changed(self))
+        words = materialize(key_filter(keys, key), self._new_path())
+        return lambda rows: maybe_in(rows, words, key)
+
     def keys(self, parts: Sequence[DataFrame], *key: str) -> Scope:
         """The scope of the distinct values of `key` in some tables."""
         return self.scope(union_all(rows.select(*key) for rows in parts).distinct(), *key)
@@ -111,7 +125,7 @@ class Increment:
 
     def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
         """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
-        if self.recomputes_all:
+        if self.in_bulk:
             stored = self.target.snapshot()
             rows = _prefer(fresh, [stored.rows()] if stored.loads else [])
             return self.target.replace(resolve(rows, *(self.read(x.parent) for x in links)))
@@ -119,6 +133,9 @@ class Increment:
         parents = [self.read(x.parent, rows.matching(**{x.parent_key: x.key})) for x in links]
         return self.target.replace(resolve(rows.rows, *parents), within=rows.matching("id"))
 
+    def _new_path(self) -> str:
+        return self._scratch.enter_context(temporary_path(self.target.spark, self.target.spec.name))
+
     def _retries(self, links: Sequence[Link]) -> list[DataFrame]:
         """The target's rows that have to be linked again.
 

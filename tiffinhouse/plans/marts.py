@@ -30,7 +30,7 @@ from tiffinhouse.storage.warehouse import Warehouse
 
 
 def load_settlement(run: Increment) -> None:
-    if run.recomputes_all:
+    if run.in_bulk:
         orders, sales, within = run.read(DM_ORDERS), run.read(FCT_PRODUCT_SALES), everything
     else:
         days = run.keys(_changed_restaurant_days(run), *marts.RESTAURANT_DAY)
@@ -44,7 +44,7 @@ def load_settlement(run: Increment) -> None:
 
 
 def load_ledger(run: Increment) -> None:
-    if run.recomputes_all:
+    if run.in_bulk:
         deliveries, same_months = run.read(FCT_DELIVERIES), everything
     else:
         changed = run.changes(FCT_DELIVERIES).touched().where(present("order_ts"))

@@ -62,7 +62,7 @@ def load_sightings(run: Increment) -> None:
     Only where an amended order may have taken back the very first or last sighting of a version
     are the orders of that restaurant and month looked at again.
     """
-    if run.recomputes_all:
+    if run.in_bulk:
         return run.target.replace(dimensions.monthly_sightings(run.read(PARSED_ORDERS)))
     key, changes = PRODUCT_SIGHTINGS.key, run.changes(PARSED_ORDERS)
     gained, lost = map(dimensions.monthly_sightings, (changes.accepted(), changes.superseded()))
@@ -96,14 +96,16 @@ def load_orders(run: Increment) -> None:
 
 def load_product_sales(run: Increment) -> None:
     """Recompute the facts of changed orders, and remove those that no longer hold."""
-    affected = run.affected("order_key", changed=_orders_to_recompute)
+    find = run.roughly_affected if run.in_bulk else run.affected
+    affected = find("order_key", changed=_orders_to_recompute)
     baskets, products = run.read(PARSED_ORDERS, affected), run.read(DM_PRODUCTS)
-    if not run.recomputes_all:
+    if not run.in_bulk:
         baskets = run.scope(baskets).rows
         listed = baskets.select(F.explode("order_items.id").alias("product_id")).dropna()
         products = run.read(DM_PRODUCTS, run.keys([listed], "product_id").matching("product_id"))
     orders, payments = run.read(DM_ORDERS, affected), run.read(PARSED_PAYMENTS, affected)
-    run.target.replace(sales_facts(baskets, orders, products, payments), within=affected)
+    sales = sales_facts(baskets, orders, products, payments)
+    run.target.replace(sales, within=affected, mostly_new=run.in_bulk)
 
 
 def _spans(sightings: DataFrame, name: str) -> DataFrame:

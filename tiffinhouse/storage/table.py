@@ -219,19 +219,27 @@ class Table:
         with temporary_path(self.spark, self.spec.name) as path:
             scope = Scope.store(self._offered(batch), self.spec.key, path)
             if scope.is_large and scope.size >= BULK_BATCH_SHARE * before.size:
-                return self._upsert_in_bulk(before, scope.rows)
+                return self._merge_in_bulk(before, scope.rows, everything, (INSERTED, UPDATED))
             return self._merge(before, before.rows(scope.matching(*self.spec.key)), scope.rows)
 
-    def replace(self, batch: DataFrame, within: Selection = everything) -> None:
+    def replace(
+        self, batch: DataFrame, within: Selection = everything, mostly_new: bool = False
+    ) -> None:
         """Make the table equal to the batch, writing only the difference.
 
         `within` selects the stored rows that the batch stands for, and the others stay. It must
-        cover every key of the batch, and look only at columns that follow from the key.
+        cover every key of the batch, and look only at columns that follow from the key. A batch
+        whose keys are `mostly_new` is stored first, which spares those rows the join.
         """
         before = self.snapshot()
         if not before.loads:
             return self._merge(before, None, batch)
-        return self._merge(before, before.rows(within), batch, (INSERTED, UPDATED, KEPT))
+        actions = INSERTED, UPDATED, KEPT
+        if not mostly_new or before.size <= SMALL_TABLE_ROWS:
+            return self._merge(before, before.rows(within), batch, actions)
+        with temporary_path(self.spark, self.spec.name) as path:
+            offered = materialize(self._offered(batch), path)
+            return self._merge_in_bulk(before, offered, within, actions)
 
     def adopt(self, batch: DataFrame) -> None:
         """Fill an empty table with rows that keep the `id` that they have. Later ids lie above."""
@@ -272,14 +280,16 @@ class Table:
         rows = self._changes(stored, self._offered(batch), actions, before.seq + 1)
         self._store(before, self._with_ids(rows, before))
 
-    def _upsert_in_bulk(self, before: Snapshot, batch: DataFrame) -> None:
+    def _merge_in_bulk(
+        self, before: Snapshot, batch: DataFrame, within: Selection, actions: Sequence[str]
+    ) -> None:
         """Join only the rows whose key may be on both sides. New keys are written as they lie."""
         key, seq = self.spec.key, before.seq + 1
-        keys = union_all(side.select(*key) for side in (before.scan([ACCEPTED, HELD]), batch))
+        keys = within(before.scan([ACCEPTED, HELD])).select(*key).union(batch.select(*key))
         with temporary_path(self.spark, self.spec.name) as path:
             shared = materialize(repeated_key_filter(keys, key), path)
-            stored = before.rows(lambda rows: maybe_in(rows, shared, key))
-            merged = self._changes(stored, maybe_in(batch, shared, key), (INSERTED, UPDATED), seq)
+            stored = before.rows(within if KEPT in actions else lambda x: maybe_in(x, shared, key))
+            merged = self._changes(stored, maybe_in(batch, shared, key), actions, seq)
             inserted = self._changes(None, surely_not_in(batch, shared, key), (), seq)
             self._store(before, self._with_ids(union_all([merged, inserted]), before))
 
