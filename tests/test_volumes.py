@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import item, metered, order, restaurant, rows, transaction, user
-from tiffinhouse.model import tables
+from tiffinhouse.model import dimensions, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.sources.extracts import Sources
@@ -85,3 +85,13 @@ def test_a_mostly_new_batch_replaces_just_its_part(spark, warehouse, tmp_path, a
         table.replace(batch, lambda stored: stored.where("k >= 970 or k is null"), mostly_new=True)
     assert counts["shuffled bytes"] < 200 * BODY_BYTES
     assert rows(warehouse.read(WIDE).groupBy("version").count()) == [(1, 970), (2, 1020)]
+
+
+def test_a_bulk_load_links_only_orders_whose_links_may_change(warehouse, load_sales, monkeypatch):
+    load_sales("ab", restaurant_docs=[restaurant("r1")], user_docs=[user("u1"), user("leaves")])
+    load_sales("c", by="late")
+    load_sales("d", by="leaves")
+    linked = orders_given_to(monkeypatch, dimensions, "order_dimension")
+    load_sales("ef", user_docs=[user("late"), user("leaves", login=None)])
+    assert linked == list("cdef")
+    assert rows(warehouse.read(tables.DM_ORDERS), "order_key") == [(key,) for key in "abcef"]

@@ -36,7 +36,7 @@ def load_deliveries(run: Increment) -> None:
     staged = run.changes(STG_DELIVERIES).rows()
     fields = pick(DELIVERY_FIELDS, *DELIVERY_DETAILS, *DELIVERY_MEASURES)
     fresh = dimensions.delivery_keys(staged_records(staged, "delivery_id", fields))
-    run.link(fresh, dimensions.delivery_dimension, TO_COURIER, TO_ORDER, TO_TIME)
+    run.link(fresh, dimensions.delivery_dimension, TO_COURIER, TO_ORDER, TO_TIME, made_from=staged)
 
 
 def load_delivery_facts(run: Increment) -> None:

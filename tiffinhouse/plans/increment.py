@@ -15,7 +15,6 @@ from tiffinhouse.functions.times import month_start
 from tiffinhouse.model.tariff import PayTerms, Tariff
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.operators.membership import key_filter, maybe_in
-from tiffinhouse.operators.versions import latest
 from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.storage.scope import Scope, Selection, everything
 from tiffinhouse.storage.spec import Link, TableSpec
@@ -123,13 +122,24 @@ class Increment:
             spec, lambda part: same_group(part.where(during).withColumn("month_start", month))
         )
 
-    def link(self, fresh: DataFrame, resolve: Callable[..., DataFrame], *links: Link) -> None:
-        """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed."""
+    def link(
+        self,
+        fresh: DataFrame,
+        resolve: Callable[..., DataFrame],
+        *links: Link,
+        made_from: DataFrame | None = None,
+    ) -> None:
+        """Store `resolve(rows, *parents)` for `fresh` rows and for those whose parents changed.
+
+        `made_from` has the ids of the fresh rows, where those rows are costly to compute.
+        """
+        stored, origin = self.target.snapshot(), fresh if made_from is None else made_from
+        if stored.loads:
+            again = [stored.rows()] if self.starts_over else self._retries(links)
+            fresh = _prefer(fresh, origin.select("id"), again)
         if self.in_bulk:
-            stored = self.target.snapshot()
-            rows = _prefer(fresh, [stored.rows()] if stored.loads else [])
-            return self.target.replace(resolve(rows, *(self.read(x.parent) for x in links)))
-        rows = self.scope(_prefer(fresh, self._retries(links)), "id", *(x.key for x in links))
+            return self.target.upsert(resolve(fresh, *(self.read(x.parent) for x in links)))
+        rows = self.scope(fresh, "id", *(x.key for x in links))
         parents = [self.read(x.parent, rows.matching(**{x.parent_key: x.key})) for x in links]
         return self.target.replace(resolve(rows.rows, *parents), within=rows.matching("id"))
 
@@ -141,14 +151,16 @@ class Increment:
 
         A held row is retried when its parent arrives. An accepted row is looked at only when an
         existing parent leaves or changes its key, so new parents cost no pass over the table.
+        When parents arrive in bulk, all held rows are retried.
         """
-        stored, retries = self.target.snapshot(), []
+        stored = self.target.snapshot()
+        retries = [stored.held()] if stored.held_count and self.in_bulk else []
         for link in links:
             changes = self.changes(link.parent)
             if not changes.loads:
                 continue
             moved = changes.moved(link.parent_key).withColumnRenamed(link.parent_key, link.key)
-            if stored.held_count:
+            if stored.held_count and not self.in_bulk:
                 retries.append(stored.held(self.keys([moved], link.key).matching(link.key)))
             if not changes.only_inserts:
                 disturbed = moved.join(changes.superseded(), "id", "semi")
@@ -156,10 +168,9 @@ class Increment:
         return retries
 
 
-def _prefer(fresh: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
-    """One row per `id`: the fresh one if there is one, otherwise the stored one."""
+def _prefer(fresh: DataFrame, fresh_ids: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """One row per `id`: the fresh one, which is not shuffled, or otherwise the stored one."""
     if not stored:
         return fresh
-    again = union_all(stored).selectExpr(*fresh.columns, "false as fresh")
-    both = fresh.selectExpr("*", "true as fresh").unionByName(again)
-    return latest(both, ["id"], ["fresh"]).drop("fresh")
+    again = union_all(stored).select(*fresh.columns).dropDuplicates(["id"])
+    return fresh.unionByName(again.join(fresh_ids, "id", "left_anti"))
