@@ -95,3 +95,12 @@ def test_a_bulk_load_links_only_orders_whose_links_may_change(warehouse, load_sa
     load_sales("ef", user_docs=[user("late"), user("leaves", login=None)])
     assert linked == list("cdef")
     assert rows(warehouse.read(tables.DM_ORDERS), "order_key") == [(key,) for key in "abcef"]
+
+
+def test_reading_shuffles_only_rows_that_may_be_retired(spark, warehouse, tmp_path, as_if_large):
+    warehouse.table(WIDE).upsert(wide_rows(spark, 0, 1000, version=1))
+    warehouse.table(WIDE).upsert(wide_rows(spark, 950, 1000, version=2))
+    with metered(spark, tmp_path) as counts:
+        stored = rows(warehouse.read(WIDE), "version", "body")
+    assert counts["shuffled bytes"] < 200 * BODY_BYTES
+    assert [version for version, _ in stored] == [1] * 950 + [2] * 50

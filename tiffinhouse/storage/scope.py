@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import agree
-from tiffinhouse.operators.membership import probably_among
+from tiffinhouse.operators.membership import key_filter, maybe_in, probably_among, surely_not_in
 from tiffinhouse.runtime.scratch import materialize_measured
 
 # Keeps some rows of a table, judging each row on its own. It may add columns.
@@ -30,6 +30,22 @@ def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def without(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that agree with none of the at most `key_count` `keys`; null equals null.
+
+    Where the keys may be too many to broadcast, only the rows that pass their filter are shuffled.
+    """
+    names = {name: f"_{name}" for name in keys.columns}
+
+    def unmatched(part: DataFrame) -> DataFrame:
+        return part.join(keys.withColumnsRenamed(names), agree(names.items()), "left_anti")
+
+    if key_count < LARGE_BATCH_ROWS:
+        return unmatched(rows)
+    words = key_filter(keys, names)
+    return surely_not_in(rows, words, names).union(unmatched(maybe_in(rows, words, names)))
+
+
 def day_of(time: str) -> str:
     """The name under which a table that is sorted by a time stores that time's day.
 

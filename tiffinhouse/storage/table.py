@@ -17,7 +17,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.functions.predicates import agree
 from tiffinhouse.functions.times import TIME
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS
 from tiffinhouse.operators.joins import union_all
@@ -27,7 +26,7 @@ from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.runtime.files import Folder, Journal
 from tiffinhouse.runtime.scratch import materialize, temporary_path
 from tiffinhouse.sources.schemas import ddl
-from tiffinhouse.storage.scope import Scope, Selection, day_of, everything, scope_measures
+from tiffinhouse.storage.scope import Scope, Selection, day_of, everything, scope_measures, without
 from tiffinhouse.storage.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -168,9 +167,8 @@ class Snapshot:
         rows = within(self.scan(added)).drop(TAKEN_SEQ, *self.table.days)
         if self.only_inserts:
             return rows
-        version = [*self.spec.key, LOAD_SEQ]
-        gone = within(self.scan(taken)).selectExpr(*(f"{name} as _{name}" for name in version))
-        return rows.join(gone, agree((name, f"_{name}") for name in version), "left_anti")
+        gone = within(self.scan(taken)).select(*self.spec.key, LOAD_SEQ)
+        return without(rows, gone, sum(getattr(x, state) for x in self.loads for state in taken))
 
 
 class Table:
