@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import item, metered, order, restaurant, rows, transaction, user
-from tiffinhouse.model import dimensions, tables
+from tests.test_plans import final_plan
+from tiffinhouse.model import dimensions, facts, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.sources.extracts import Sources
@@ -104,3 +105,12 @@ def test_reading_shuffles_only_rows_that_may_be_retired(spark, warehouse, tmp_pa
         stored = rows(warehouse.read(WIDE), "version", "body")
     assert counts["shuffled bytes"] < 200 * BODY_BYTES
     assert [version for version, _ in stored] == [1] * 950 + [2] * 50
+
+
+def test_sales_are_matched_and_summed_by_order_in_one_shuffle(warehouse, load_sales):
+    load_sales("ab", restaurant_docs=[restaurant("r1")], user_docs=[user("u1")])
+    inputs = tables.PARSED_ORDERS, tables.DM_ORDERS, tables.DM_PRODUCTS, tables.PARSED_PAYMENTS
+    sold = facts.sales_facts(*map(warehouse.read, inputs)).groupBy("order_key").sum("total_sum")
+    # Items and products by product; items with payments, and the orders' keys, by order.
+    assert final_plan(sold).count("Exchange hashpartitioning") == 4
+    assert rows(sold) == [("a", 10), ("b", 10)]

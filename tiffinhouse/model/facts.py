@@ -9,6 +9,7 @@ from tiffinhouse.model.dimensions import with_surrogate
 from tiffinhouse.model.payments import LINE
 from tiffinhouse.model.tables import TO_PRODUCT
 from tiffinhouse.operators.constraints import IS_SOUND, check, required
+from tiffinhouse.operators.joins import union_all
 from tiffinhouse.sources.schemas import CANCELLED, DELIVERY_MEASURES
 from tiffinhouse.storage.spec import STRAY
 
@@ -17,8 +18,8 @@ def sales_facts(
     baskets: DataFrame, orders: DataFrame, products: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """The `booked_lines` of the orders that are in the model and not cancelled."""
-    standing = orders.where(F.col("order_status") != CANCELLED).select("id")
-    return booked_lines(baskets.join(standing, "id", "left_semi"), products, payments)
+    standing = orders.where(F.col("order_status") != CANCELLED).select("order_key")
+    return booked_lines(baskets, products, payments).join(standing, "order_key", "left_semi")
 
 
 def booked_lines(baskets: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
@@ -26,11 +27,16 @@ def booked_lines(baskets: DataFrame, products: DataFrame, payments: DataFrame) -
 
     Of a product listed twice, the last complete item counts. An item whose product is not in the
     catalogue gives no row. An incomplete item gives a row of its own, with its `problems`.
+
+    Items meet their payments in one shuffle by `order_key`, which later steps by order share.
     """
     lines = order_lines(baskets, "id as order_id", "order_key")
-    lines = lines.join(payments.select(*LINE, "bonus_payment", "bonus_grant"), LINE, "left")
+    lines = with_surrogate(lines, TO_PRODUCT, products)
+    both = union_all([lines, payments.select(*LINE, "bonus_payment", "bonus_grant")])
     facts = (
-        with_surrogate(lines, TO_PRODUCT, products)
+        both.repartition("order_key")
+        .groupBy(*LINE, STRAY)
+        .agg(*(F.max(name).alias(name) for name in both.drop(*LINE, STRAY).columns))
         .where(present("bonus_payment", "product_id") | present(STRAY))
         .withColumn("total_sum", F.expr("price * count").try_cast(MONEY))
     )
