@@ -8,6 +8,7 @@ from tests.test_plans import final_plan
 from tiffinhouse.model import dimensions, facts, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
+from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
 
@@ -114,3 +115,11 @@ def test_sales_are_matched_and_summed_by_order_in_one_shuffle(warehouse, load_sa
     # Items and products by product; items with payments, and the orders' keys, by order.
     assert final_plan(sold).count("Exchange hashpartitioning") == 4
     assert rows(sold) == [("a", 10), ("b", 10)]
+
+
+def test_tables_and_scratch_files_are_tightly_packed(spark, warehouse, tmp_path):
+    batch = materialize(wide_rows(spark, 0, 2000, version=1), str(tmp_path / "scratch"))
+    warehouse.table(WIDE).upsert(batch)
+    for folder in ("scratch", "warehouse"):
+        size = sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+        assert 0 < size < 0.7 * 2000 * BODY_BYTES

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tiffinhouse.runtime.files import Folder
 
+# How tables and scratch files are written. Version 2 pages store ids and times as differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may fall back to a local one."""
@@ -54,7 +57,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of one join side has measured this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stored rows are tightly packed. A task takes no more of them than it can sort in memory, and
+    # the planner does not broadcast a table just because its files are small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.sources.fileCompressionFactor": "2",
 }
 
 STARTUP_SETTINGS = {

@@ -24,7 +24,7 @@ from tiffinhouse.operators.membership import maybe_in, repeated_key_filter, sure
 from tiffinhouse.operators.merge import INSERTED, KEPT, UPDATED, compare
 from tiffinhouse.operators.surrogates import fill_ids
 from tiffinhouse.runtime.files import Folder, Journal
-from tiffinhouse.runtime.scratch import materialize, temporary_path
+from tiffinhouse.runtime.scratch import PARQUET_OPTIONS, materialize, temporary_path
 from tiffinhouse.sources.schemas import ddl
 from tiffinhouse.storage.scope import Scope, Selection, day_of, everything, scope_measures, without
 from tiffinhouse.storage.spec import TableSpec
@@ -358,7 +358,7 @@ class Table:
             (
                 rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
                 .sortWithinPartitions("state", *(self.spec.sorted_by or self.spec.key))
-                .write.options(**self._file_options())
+                .write.options(**PARQUET_OPTIONS, **self._file_options())
                 .partitionBy("state")
                 .parquet(self.folder.path_of(name))
             )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffinhouse.runtime.files import Folder
-from tiffinhouse.runtime.scratch import temporary_path
+from tiffinhouse.runtime.scratch import PARQUET_OPTIONS, temporary_path
 from tiffinhouse.sources.documents import schema_of_files
 from tiffinhouse.sources.extracts import DOCUMENT_TABLES, Sources
 from tiffinhouse.sources.schemas import TABLES, ddl
@@ -59,7 +59,8 @@ def replay(
             draw = F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments * _REPEAT_EVERY))
             again = F.when(draw < instalments, (draw + 1) % instalments)
             part = F.explode(F.array_compact(F.array(draw % instalments, again)))
-            rows.withColumn("part", part).write.partitionBy("part").parquet(f"{path}/due/{table}")
+            writer = rows.withColumn("part", part).write.options(**PARQUET_OPTIONS)
+            writer.partitionBy("part").parquet(f"{path}/due/{table}")
             feed.make_folder(f"landed/{table}")
 
         streams = [read_stream(spark, table, f"{path}/landed/{table}") for table in tables]
