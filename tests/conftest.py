@@ -5,6 +5,7 @@ import pytest
 from tests.dirty_sources import dirty_tables
 from tests.support import sample_folder, start_spark, write_sources
 from tiffinhouse.plans import increment
+from tiffinhouse.runtime import partitioning
 from tiffinhouse.storage import scope, table
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -48,3 +49,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(scope, "LISTED_BATCH_ROWS", 12)
     monkeypatch.setattr(scope, "LARGE_BATCH_ROWS", 20)
     monkeypatch.setattr(increment, "BULK_SHARE", 1e9)
+    monkeypatch.setattr(partitioning, "LARGE_SCAN_BYTES", 0)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import item, metered, order, restaurant, rows, transaction, user
 from tests.test_plans import final_plan
-from tiffinhouse.model import dimensions, facts, tables
+from tiffinhouse.model import dimensions, facts, staging, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.runtime.scratch import materialize
@@ -123,3 +123,17 @@ def test_tables_and_scratch_files_are_tightly_packed(spark, warehouse, tmp_path)
     for folder in ("scratch", "warehouse"):
         size = sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
         assert 0 < size < 0.7 * 2000 * BODY_BYTES
+
+
+def test_staging_shuffles_only_documents_with_several_versions(spark, tmp_path, as_if_large):
+    log = spark.range(1030).selectExpr(
+        "id as read_seq",
+        "string(id % 1000) as _id",
+        "timestamp_ntz'2023-01-01' as update_ts",
+        f"{BODY} as remark",
+    )
+    log = materialize(log, str(tmp_path / "log"))
+    with metered(spark, tmp_path) as counts:
+        staged = rows(staging.document_rows(log), "read_seq", "object_value")
+    assert counts["shuffled bytes"] < 200 * BODY_BYTES
+    assert [read for read, _ in staged] == list(range(30, 1030))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.functions.predicates import present
-from tiffinhouse.operators.versions import latest
+from tiffinhouse.operators.versions import latest, latest_of_wide
 from tiffinhouse.sources.schemas import CLOSED, COURIER_FIELDS, DELIVERY_FIELDS, ddl, pick
 
 # The model's names for the fields of an order document.
@@ -19,20 +19,21 @@ ORDER_HEADER = {
 }
 
 
-def current_documents(log: DataFrame, *columns: Column | str) -> DataFrame:
+def current_documents(log: DataFrame, *columns: Column | str, wide: bool = False) -> DataFrame:
     """`_id`, `update_ts`, `read_seq` and `columns` of each `_id`'s most recently updated version.
 
-    The columns are computed before the shuffle, so only their results travel.
+    The columns are computed before the shuffle, so only their results travel. If those are still
+    `wide`, and no step by `_id` follows, documents with one version need not travel at all.
     """
     # Joins would add this filter to some uses of the result only, which could then not share it.
     versions = log.where(present("_id")).select("_id", "update_ts", "read_seq", *columns)
-    return latest(versions, ["_id"], ["update_ts", "read_seq"])
+    return (latest_of_wide if wide else latest)(versions, ["_id"], ["update_ts", "read_seq"])
 
 
-def current_orders(order_docs: DataFrame, *columns: Column | str) -> DataFrame:
+def current_orders(order_docs: DataFrame, *columns: Column | str, wide: bool = False) -> DataFrame:
     """`current_documents` of orders, by `order_key`. Names from `ORDER_HEADER` may be used."""
     selected = [order_field(column) if isinstance(column, str) else column for column in columns]
-    return current_documents(order_docs, *selected).withColumnRenamed("_id", "order_key")
+    return current_documents(order_docs, *selected, wide=wide).withColumnRenamed("_id", "order_key")
 
 
 def closed_orders(order_docs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -42,7 +42,7 @@ def document_rows(documents: DataFrame) -> DataFrame:
         current = current_documents(documents, WHOLE_JSON, READABLE)
         rows = current.select(*envelope, F.col(WHOLE_JSON).alias("object_value"), READABLE)
         return check(rows, {"field of the wrong type": READABLE})
-    current = current_documents(documents, F.struct("*").alias("content"))
+    current = current_documents(documents, F.struct("*").alias("content"), wide=True)
     text = struct_json(F.col("content"), documents.drop(*READ_LOG).schema)
     return current.select(*envelope, text.alias("object_value"))
 

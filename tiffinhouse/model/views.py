@@ -59,6 +59,12 @@ class DerivedModel:
     def sightings(self) -> DataFrame:
         return sound(dimensions.product_sightings(self._baskets))
 
+    @cached_property
+    def sightings_alone(self) -> DataFrame:
+        """`sightings`, cheaper where no sales are derived, which would share their shuffle."""
+        baskets = self._orders("restaurant_key", "order_items", wide=True)
+        return sound(dimensions.product_sightings(baskets))
+
     @cached_property
     def products(self) -> DataFrame:
         catalogue = dimensions.product_dimension(self.sightings, self.restaurants)
@@ -118,9 +124,9 @@ class DerivedModel:
     def _payments(self) -> DataFrame:
         return effective_payments(self._sources["bonus_outbox"])
 
-    def _orders(self, *columns: str) -> DataFrame:
-        orders = current_orders(self._sources["order_docs"].where(document_in_scope()), *columns)
-        return orders.withColumn("id", F.col("order_key"))
+    def _orders(self, *columns: str, wide: bool = False) -> DataFrame:
+        log = self._sources["order_docs"].where(document_in_scope())
+        return current_orders(log, *columns, wide=wide).withColumn("id", F.col("order_key"))
 
     def _documents(self, source: str, *columns: str) -> DataFrame:
         documents = current_documents(self._sources[source].where(document_in_scope()), *columns)
@@ -148,6 +154,7 @@ class StoredModel:
     restaurants = _stored(tables.DM_RESTAURANTS)
     couriers = _stored(tables.DM_COURIERS)
     sightings = _stored(tables.PRODUCT_SIGHTINGS)
+    sightings_alone = _stored(tables.PRODUCT_SIGHTINGS)
     products = _stored(tables.DM_PRODUCTS)
     orders = _stored(tables.DM_ORDERS)
     sales = _stored(tables.FCT_PRODUCT_SALES)

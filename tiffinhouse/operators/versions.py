@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffinhouse.operators.membership import maybe_in, repeated_key_filter, surely_not_in
+from tiffinhouse.runtime.partitioning import is_large_scan
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per `key`: the one that is greatest in `order`, where null is lowest.
@@ -18,5 +21,17 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(winner).select(*key, "_latest.*")
 
 
+def latest_of_wide(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest` for wide rows that are cheap to read again.
+
+    Of a large input, only the rows whose key may have several versions are shuffled.
+    """
+    if not is_large_scan(rows):
+        return latest(rows, key, order)
+    repeated = repeated_key_filter(rows, key)
+    winners = latest(maybe_in(rows, repeated, key), key, order)
+    return winners.unionByName(surely_not_in(rows, repeated, key))
+
+
 def _struct(columns: Sequence[str]) -> str:
     return "struct(" + ", ".join(f"`{name}`" for name in columns) + ")"

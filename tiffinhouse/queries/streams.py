@@ -68,7 +68,7 @@ def stream_settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, sources = Warehouse(spark), Sources.in_folder(spark, source_dir)
     refresh(warehouse, sources, [tables.DM_RESTAURANTS, tables.DM_USERS])
     # The catalogue comes straight from the extract, which leaves staging the orders to the stream.
-    sightings = DerivedModel(sources).sightings
+    sightings = DerivedModel(sources).sightings_alone
     catalogue = product_dimension(sightings, warehouse.read(tables.DM_RESTAURANTS))
     warehouse.table(tables.DM_PRODUCTS).replace(catalogue)
 

@@ -1,9 +1,11 @@
-"""Parallelism for costly per-row work on small inputs."""
+"""When a shuffle pays: for costly per-row work on small inputs, and not for large scans."""
 
 from pyspark.sql import DataFrame
 
 _WORTH_A_SHUFFLE_BYTES = 256 << 10
 _SPLIT_BYTES = 32 << 20
+# From this size on, reading files once more costs less than shuffling their rows.
+LARGE_SCAN_BYTES = 8 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -15,7 +17,18 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(rows)
     if _WORTH_A_SHUFFLE_BYTES < size < cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows
+
+
+def is_large_scan(rows: DataFrame) -> bool:
+    """Whether the rows are many and come from files, which give the same rows when read again."""
+    if rows.isStreaming:
+        return False
+    return _estimated_bytes(rows) >= LARGE_SCAN_BYTES and bool(rows.inputFiles())
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
