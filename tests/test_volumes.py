@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import item, metered, order, restaurant, rows, transaction, user
 from tests.test_plans import final_plan
+from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.model import dimensions, facts, staging, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
@@ -137,3 +138,10 @@ def test_staging_shuffles_only_documents_with_several_versions(spark, tmp_path,
         staged = rows(staging.document_rows(log), "read_seq", "object_value")
     assert counts["shuffled bytes"] < 200 * BODY_BYTES
     assert [read for read, _ in staged] == list(range(30, 1030))
+
+
+def test_reading_fields_does_not_copy_the_parsed_document(spark):
+    texts = spark.range(2).selectExpr("to_json(struct(id as k)) as text")
+    fields = read_json(texts, "text", {"k": "int"}).select("k")
+    assert "$[0]," not in final_plan(fields)
+    assert rows(fields) == [(0,), (1,)]

@@ -19,6 +19,8 @@ from tiffinhouse.runtime.partitioning import spread
 DOCUMENT = "document"
 LIST = "array<variant>"
 
+_WRAPPED = "_wrapped"
+
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
@@ -48,35 +50,34 @@ def read_json(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFram
         # A variant would make a double of a very long amount. In quotes it stays exact.
         quoted = f"""regexp_replace({text}, r'{_NEXT_LONG_AMOUNT}', '$1"$2"')"""
         text = f"if({text} rlike r'{_LONG_FRACTION}', {quoted}, {text})"
-    return read_fields(parse_objects(rows, text), DOCUMENT, fields)
+    return _unwrapped(read_fields(_wrapped(rows, text), _WRAPPED, fields, root="$[0]"))
 
 
 def parse_objects(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`: the text as a variant if it is exactly one JSON object, otherwise null."""
-    # The parser stops after the first value. Parsing `[text, mark]` makes it read to the end.
-    parsed = "try_parse_json('[' || _text || ',' || xxhash64(_text) || ']')"
-    listed = _evaluate_once(spread(rows).withColumn("_text", F.expr(text)), {"_listed": parsed})
-    complete = "try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(_text)"
-    document = f"if({complete} and _text rlike r'^\\s*\\{{', variant_get(_listed, '$[0]'), null)"
-    return listed.withColumn(DOCUMENT, F.expr(document)).drop("_listed", "_text")
+    return _unwrapped(_wrapped(rows, text))
 
 
-def read_fields(rows: DataFrame, variant: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add the declared `fields` (name to type) of the variant in column `variant`."""
+def read_fields(
+    rows: DataFrame, variant: str, fields: Mapping[str, str], root: str = "$"
+) -> DataFrame:
+    """Add the declared `fields` (name to type) of the object at `root` in column `variant`."""
+    found = {name: f"{variant}, '{root}.{name}'" for name in fields}
     texts = {f"_{name}_text": name for name, kind in fields.items() if kind != LIST}
     rows = rows.selectExpr(
-        "*", *(f"try_variant_get({variant}, '$.{n}', 'string') as {t}" for t, n in texts.items())
+        "*", *(f"try_variant_get({found[n]}, 'string') as {t}" for t, n in texts.items())
     )
-    values = {name: _typed(variant, name, kind) for name, kind in fields.items()}
+    values = {name: _typed(found[name], name, kind) for name, kind in fields.items()}
     return _evaluate_once(rows, values).drop(*texts)
 
 
-def sorted_json(text: str) -> Column:
+def sorted_json(text: str, parsed_if: str = DOCUMENT) -> Column:
     """`document` as JSON text with all its fields, and keys sorted at every depth.
 
-    It reads back exactly as `text`, from which `document` was parsed, would.
+    It reads back exactly as `text`, from which `document` was parsed, would. That holds where the
+    column `parsed_if` is not null; a field that was read is cheaper to ask than the document.
     """
-    fragile = F.col(DOCUMENT).isNotNull() & F.col(text).rlike(_FRAGILE_NUMBER)
+    fragile = F.col(parsed_if).isNotNull() & F.col(text).rlike(_FRAGILE_NUMBER)
     return F.when(fragile, _unmarked(_parse_marked(text))).otherwise(F.to_json(DOCUMENT))
 
 
@@ -102,12 +103,27 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _typed(variant: str, name: str, kind: str) -> str:
-    """SQL for one field as `kind`, null where it is not readable as that."""
+def _wrapped(rows: DataFrame, text: str) -> DataFrame:
+    """Add a variant list that begins with the text's object; null unless it is exactly one."""
+    # The parser stops after the first value. Parsing `[text, mark]` makes it read to the end.
+    parsed = "try_parse_json('[' || _text || ',' || xxhash64(_text) || ']')"
+    listed = _evaluate_once(spread(rows).withColumn("_text", F.expr(text)), {"_listed": parsed})
+    complete = "try_variant_get(_listed, '$[1]', 'bigint') = xxhash64(_text)"
+    checked = f"if({complete} and _text rlike r'^\\s*\\{{', _listed, null)"
+    return listed.withColumn(_WRAPPED, F.expr(checked)).drop("_listed", "_text")
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    """This builds the object anew. As the last step, it is left out wherever nothing uses it."""
+    return rows.withColumn(DOCUMENT, F.expr(f"variant_get({_WRAPPED}, '$[0]')")).drop(_WRAPPED)
+
+
+def _typed(found: str, name: str, kind: str) -> str:
+    """SQL for one field as `kind`, null where it is not readable. `found` is variant and path."""
     if kind == LIST:
-        return f"try_variant_get({variant}, '$.{name}', '{LIST}')"
+        return f"try_variant_get({found}, '{LIST}')"
     text = f"_{name}_text"
-    written_as = f"schema_of_variant(try_variant_get({variant}, '$.{name}'))"
+    written_as = f"schema_of_variant(try_variant_get({found}))"
     whole = f"{text} rlike r'{_WHOLE_NUMBER}' and {written_as} in ('BIGINT', 'STRING')"
     readable = {
         "string": f"left({text}, 1) not in ('{{', '[') or {written_as} = 'STRING'",

@@ -41,7 +41,8 @@ def json_documents(log: DataFrame, text: str, declared: Mapping[str, str]) -> Da
     readable `update_ts` is never loaded, like any such document.
     """
     times = "|".join(_time_fields(StructType.fromDDL(ddl(declared))))
-    canonical = F.regexp_replace(sorted_json(text), _FRACTIONAL_TIME.format(names=times), '$1"')
+    in_order = sorted_json(text, parsed_if="update_ts")
+    canonical = F.regexp_replace(in_order, _FRACTIONAL_TIME.format(names=times), '$1"')
     parsed = read_json(log.select(*READ_LOG, text), text, pick(declared, "_id", "update_ts"))
     documents = parsed.select(*READ_LOG, "_id", "update_ts", canonical.alias(WHOLE_JSON))
     misfit = {"columnNameOfCorruptRecord": "_misfit"}
