@@ -1,14 +1,27 @@
 """Large loads move little data: wide rows stay out of the shuffles that do not need them."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import item, metered, order, restaurant, rows, transaction, user
+from tests.support import (
+    courier,
+    delivery,
+    item,
+    metered,
+    order,
+    restaurant,
+    rows,
+    transaction,
+    user,
+)
 from tests.test_plans import final_plan
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.model import dimensions, facts, staging, tables
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
+from tiffinhouse.reports.orders import order_details
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
@@ -145,3 +158,19 @@ def test_reading_fields_does_not_copy_the_parsed_document(spark):
     fields = read_json(texts, "text", {"k": "int"}).select("k")
     assert "$[0]," not in final_plan(fields)
     assert rows(fields) == [(0,), (1,)]
+
+
+def test_order_details_are_not_shuffled_again_for_their_names(spark, extracts, monkeypatch):
+    monkeypatch.setattr("tiffinhouse.reports.orders.materialize", lambda details, _: details)
+    folder = extracts(
+        restaurant_docs=[restaurant("r1")],
+        user_docs=[user("u1")],
+        order_docs=[order("o1", items=[item("p1", 2, 10)])],
+        bonus_outbox=[transaction("o1", p1=(0, 1))],
+        courier_records=[courier("c1"), courier("c2")],
+        delivery_records=[delivery("d2"), delivery("d1", courier_id="c2")],
+    )
+    details = order_details(spark, folder)
+    assert not re.search(r"Exchange \S*(restaurant|user)_id#", final_plan(details))
+    shown = rows(details, "restaurant_name", "user_login", "courier_name", "total_sum")
+    assert shown == [("Restaurant r1", "u1", "Courier c1", 20)]

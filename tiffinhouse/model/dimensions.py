@@ -15,6 +15,9 @@ OPEN_ENDED = "2099-12-31 00:00:00"
 
 PRODUCT_VERSION = ["product_key", "product_name", "product_price", "restaurant_key"]
 
+# The column by which reports show each of these parents.
+LABELS = {TO_RESTAURANT: "restaurant_name", TO_USER: "user_login", TO_COURIER: "courier_name"}
+
 
 def user_dimension(users: DataFrame) -> DataFrame:
     rows = users.selectExpr("id", "_id as user_id", "name as user_name", "login as user_login")
@@ -88,7 +91,9 @@ def product_dimension(sightings: DataFrame, restaurants: DataFrame) -> DataFrame
     )
 
 
-def order_dimension(orders: DataFrame, restaurants: DataFrame, users: DataFrame) -> DataFrame:
+def order_dimension(
+    orders: DataFrame, restaurants: DataFrame, users: DataFrame, labelled: bool = False
+) -> DataFrame:
     """Orders linked to their restaurant, user and time. The time shares the order's id."""
     rows = orders.select(
         "id",
@@ -99,8 +104,8 @@ def order_dimension(orders: DataFrame, restaurants: DataFrame, users: DataFrame)
         whole_second("order_ts").alias("order_ts"),
         F.when(F.col("order_ts").isNotNull(), F.col("id")).alias("timestamp_id"),
     )
-    rows = with_surrogate(rows, TO_RESTAURANT, restaurants)
-    rows = with_surrogate(rows, TO_USER, users)
+    rows = with_surrogate(rows, TO_RESTAURANT, restaurants, labelled=labelled)
+    rows = with_surrogate(rows, TO_USER, users, labelled=labelled)
     return check(rows, required("order_status", "order_ts") | linked(TO_RESTAURANT, TO_USER))
 
 
@@ -111,7 +116,11 @@ def delivery_keys(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_dimension(
-    deliveries: DataFrame, couriers: DataFrame, orders: DataFrame, times: DataFrame
+    deliveries: DataFrame,
+    couriers: DataFrame,
+    orders: DataFrame,
+    times: DataFrame,
+    labelled: bool = False,
 ) -> DataFrame:
     """Rows of `delivery_keys` linked to their courier, order and time.
 
@@ -121,7 +130,7 @@ def delivery_dimension(
     seconds = times.groupBy("ts").agg(F.min("id").alias("id"))
     rows = with_surrogate(deliveries, TO_ORDER, orders)
     rows = with_surrogate(rows, TO_TIME, seconds)
-    rows = with_surrogate(rows, TO_COURIER, couriers)
+    rows = with_surrogate(rows, TO_COURIER, couriers, labelled=labelled)
     return check(rows, required("address") | linked(TO_ORDER, TO_COURIER, TO_TIME))
 
 
@@ -132,10 +141,22 @@ def order_items(orders: DataFrame, *columns: Column | str) -> DataFrame:
     return items.selectExpr("*", *(f"item.{field}" for field in fields)).drop("item")
 
 
-def with_surrogate(rows: DataFrame, link: Link, parent: DataFrame, how: str = "left") -> DataFrame:
-    """Add the surrogate of `link`: the `id` of the parent row that has the row's key."""
-    ids = parent.selectExpr(f"{link.parent_key} as {link.key}", f"id as {link.surrogate}")
-    return lookup(rows, ids, link.key, how=how)
+def with_surrogate(
+    rows: DataFrame, link: Link, parent: DataFrame, how: str = "left", labelled: bool = False
+) -> DataFrame:
+    """Add the surrogate of `link`: the `id` of the parent row that has the row's key.
+
+    If `labelled`, the parent's column of `LABELS` comes along in the same join.
+    """
+    columns = [f"{link.parent_key} as {link.key}", f"id as {link.surrogate}"]
+    if labelled:
+        columns.append(LABELS[link])
+    return lookup(rows, parent.selectExpr(*columns), link.key, how=how)
+
+
+def with_label(rows: DataFrame, link: Link, parent: DataFrame) -> DataFrame:
+    """Add the parent's column of `LABELS` to rows that are linked already."""
+    return lookup(rows, parent.selectExpr(f"id as {link.surrogate}", LABELS[link]), link.surrogate)
 
 
 def linked(*links: Link) -> dict[str, str]:

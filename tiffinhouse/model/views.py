@@ -79,6 +79,12 @@ class DerivedModel:
     def orders(self) -> DataFrame:
         return sound(self.checked_orders)
 
+    @cached_property
+    def labelled_orders(self) -> DataFrame:
+        """`orders` with their `restaurant_name` and `user_login`."""
+        parents = self.restaurants, self.users
+        return sound(dimensions.order_dimension(self._headers, *parents, labelled=True))
+
     @cached_property
     def sales(self) -> DataFrame:
         sold = facts.sales_facts(self._baskets, self.orders, self.products, self._payments)
@@ -98,6 +104,12 @@ class DerivedModel:
     def deliveries(self) -> DataFrame:
         return sound(facts.delivery_facts(self._linked_deliveries(*DELIVERY_MEASURES)))
 
+    @cached_property
+    def labelled_deliveries(self) -> DataFrame:
+        """`deliveries` with their `courier_name`."""
+        linked = self._linked_deliveries(*DELIVERY_MEASURES, labelled=True)
+        return sound(facts.delivery_facts(linked))
+
     @cached_property
     def settlement(self) -> DataFrame:
         return marts.restaurant_days(self.booked_lines, self.orders, self.restaurants, self.tariff)
@@ -132,12 +144,12 @@ class DerivedModel:
         documents = current_documents(self._sources[source].where(document_in_scope()), *columns)
         return documents.withColumn("id", F.col("_id"))
 
-    def _linked_deliveries(self, *fields: str) -> DataFrame:
+    def _linked_deliveries(self, *fields: str, labelled: bool = False) -> DataFrame:
         records = current_deliveries(self._sources["delivery_records"], *DELIVERY_DETAILS, *fields)
         staged = records.dropna(subset=["order_ts"]).withColumn("id", F.col("delivery_id"))
         times = sound(dimensions.time_dimension(self._headers)).withColumn("id", F.col("ts"))
         return dimensions.delivery_dimension(
-            dimensions.delivery_keys(staged), self.couriers, self.orders, times
+            dimensions.delivery_keys(staged), self.couriers, self.orders, times, labelled
         )
 
 
@@ -171,6 +183,15 @@ class StoredModel:
     def checked_orders(self) -> DataFrame:
         return self.warehouse.table(tables.DM_ORDERS).snapshot().rows()
 
+    @cached_property
+    def labelled_orders(self) -> DataFrame:
+        orders = dimensions.with_label(self.orders, tables.TO_RESTAURANT, self.restaurants)
+        return dimensions.with_label(orders, tables.TO_USER, self.users)
+
+    @cached_property
+    def labelled_deliveries(self) -> DataFrame:
+        return dimensions.with_label(self.deliveries, tables.TO_COURIER, self.couriers)
+
     @cached_property
     def checked_deliveries(self) -> DataFrame:
         rows = self.warehouse.table(tables.DM_DELIVERIES).snapshot().rows()

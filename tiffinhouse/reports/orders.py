@@ -8,7 +8,6 @@ from tiffinhouse.functions.times import month_start, seconds_between
 from tiffinhouse.model.documents import current_orders
 from tiffinhouse.model.marts import SALES_AMOUNTS
 from tiffinhouse.model.views import open_model
-from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.quantiles import median_summary
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
@@ -26,23 +25,17 @@ def order_details(
     Sales and deliveries are each summed by order first, so neither multiplies the other.
     """
     model = open_model(spark, source_dir, warehouse_dir)
-    order = F.col("order_id").alias("id")
-    sold = model.sales.groupBy(order).agg(
+    sold = model.booked_lines.groupBy(F.col("order_key").alias("sold_in")).agg(
         F.count("*").alias("line_count"), *(total(name).alias(name) for name in SALES_AMOUNTS)
     )
-    delivered = model.deliveries.groupBy(order).agg(
+    delivered = model.labelled_deliveries.groupBy("order_key").agg(
         F.count("*").alias("deliveries"),
         total("tip_sum").alias("tip_sum"),
-        F.max_by("courier_id", "delivery_key").alias("courier_id"),
+        F.max_by("courier_name", "delivery_key").alias("courier_name"),
         F.max_by("rate", "delivery_key").alias("rate"),
     )
-    wide = model.orders.join(sold, "id", "left").join(delivered, "id", "left")
-    for surrogate, dimension, label in (
-        ("restaurant_id", model.restaurants, "restaurant_name"),
-        ("user_id", model.users, "user_login"),
-        ("courier_id", model.couriers, "courier_name"),
-    ):
-        wide = lookup(wide, dimension.select(F.col("id").alias(surrogate), label), surrogate)
+    stands = F.expr(f"order_key = sold_in and order_status != '{CANCELLED}'")
+    wide = model.labelled_orders.join(sold, stands, "left").join(delivered, "order_key", "left")
 
     measures = ("line_count", *SALES_AMOUNTS, "deliveries", "tip_sum")
     details = wide.select(
