@@ -25,6 +25,8 @@ from tiffinhouse.reports.orders import order_details
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import TableSpec
+from tiffinhouse.streaming.files import catch_up, read_stream
+from tiffinhouse.streaming.loads import keep_courier_ledger
 
 COLUMNS = {"id": "bigint", "k": "bigint", "version": "int", "body": "string"}
 WIDE = TableSpec("test", "wide", COLUMNS, key=("k",), generates_id=True)
@@ -174,3 +176,21 @@ def test_order_details_are_not_shuffled_again_for_their_names(spark, extracts, m
     assert not re.search(r"Exchange \S*(restaurant|user)_id#", final_plan(details))
     shown = rows(details, "restaurant_name", "user_login", "courier_name", "total_sum")
     assert shown == [("Restaurant r1", "u1", "Courier c1", 20)]
+
+
+def test_a_stream_shuffles_only_deliveries_that_come_twice(spark, warehouse, tmp_path, as_if_large):
+    # Made up for the test: record 500 is cut off, and the last 30 revise the first 30.
+    payload = f"to_json(struct(string(id % 2000) as delivery_id, {BODY} as remark))"
+    records = spark.range(2030).selectExpr(
+        "id as read_seq",
+        "timestamp_ntz'2023-01-01' as read_at",
+        f"if(id = 500, left({payload}, 9), {payload}) as payload",
+    )
+    records.write.parquet(str(tmp_path / "landed"))
+    stream = read_stream(spark, "delivery_records", str(tmp_path / "landed"))
+    with metered(spark, tmp_path) as counts:
+        catch_up(keep_courier_ledger(warehouse, stream))
+    assert counts["shuffled bytes"] < 1000 * BODY_BYTES
+
+    staged = rows(warehouse.table(tables.STG_DELIVERIES).snapshot().rows(), "read_seq", "object_id")
+    assert staged == [(n, None if n == 500 else str(n % 2000)) for n in range(30, 2030)]

@@ -10,7 +10,8 @@ from tiffinhouse.functions.json_fields import DOCUMENT, read_json, sorted_json
 from tiffinhouse.functions.money import or_zero
 from tiffinhouse.model.documents import current_documents
 from tiffinhouse.operators.constraints import IS_SOUND, check, required
-from tiffinhouse.operators.versions import latest
+from tiffinhouse.operators.versions import latest, latest_of_mostly_single
+from tiffinhouse.runtime.partitioning import is_large_scan
 from tiffinhouse.sources.documents import READABLE, WHOLE_JSON
 from tiffinhouse.sources.schemas import COURIER_FIELDS, DELIVERY_FIELDS, READ_LOG, pick
 from tiffinhouse.storage.spec import STRAY
@@ -52,17 +53,20 @@ def courier_rows(records: DataFrame) -> DataFrame:
     return _last_records(records, "_id", pick(COURIER_FIELDS, "_id"))
 
 
-def delivery_rows(records: DataFrame) -> DataFrame:
+def delivery_rows(records: DataFrame, micro_batch: bool = False) -> DataFrame:
     """The last record of each delivery, with its `order_ts`.
 
     A delivery whose last record has no readable time belongs to no week, and is refused. It keeps
     its key in quarantine, so that an older record that turns up later cannot stand in.
     """
-    last = _last_records(records, "delivery_id", pick(DELIVERY_FIELDS, "delivery_id", "order_ts"))
+    fields = pick(DELIVERY_FIELDS, "delivery_id", "order_ts")
+    last = _last_records(records, "delivery_id", fields, is_large_scan(records, micro_batch))
     return check(last, required("order_ts"), only_if=IS_SOUND)
 
 
-def _last_records(records: DataFrame, key: str, fields: Mapping[str, str]) -> DataFrame:
+def _last_records(
+    records: DataFrame, key: str, fields: Mapping[str, str], mostly_single: bool = False
+) -> DataFrame:
     parsed = read_json(records.select("read_seq", "payload"), "payload", fields).select(
         *fields,
         "read_seq",
@@ -71,6 +75,7 @@ def _last_records(records: DataFrame, key: str, fields: Mapping[str, str]) -> Da
         # Malformed text goes to quarantine as it came.
         F.coalesce(sorted_json("payload"), "payload").alias("object_value"),
     )
-    last = latest(parsed, [key, STRAY], ["read_seq"])
+    keep_last = latest_of_mostly_single if mostly_single else latest
+    last = keep_last(parsed, [key, STRAY], ["read_seq"])
     last = check(last, {"malformed payload": "well_formed"}).drop("well_formed")
     return check(last, required(key), only_if=IS_SOUND).withColumnRenamed(key, "object_id")

@@ -28,6 +28,14 @@ def latest_of_wide(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """
     if not is_large_scan(rows):
         return latest(rows, key, order)
+    return latest_of_mostly_single(rows, key, order)
+
+
+def latest_of_mostly_single(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest` that shuffles only the rows whose key may have several versions.
+
+    The rows are read three times, and must be the same each time.
+    """
     repeated = repeated_key_filter(rows, key)
     winners = latest(maybe_in(rows, repeated, key), key, order)
     return winners.unionByName(surely_not_in(rows, repeated, key))

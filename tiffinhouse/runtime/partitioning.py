@@ -9,7 +9,7 @@ LARGE_SCAN_BYTES = 8 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out over all cores if they come from too few files to occupy them.
+    """Deal the rows out over all cores if they come in too few pieces to occupy them.
 
     An increment often arrives as a single file. A large input is left alone, since its scan is
     split anyway.
@@ -18,16 +18,21 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows)
-    if _WORTH_A_SHUFFLE_BYTES < size < cores * _SPLIT_BYTES and 2 * len(rows.inputFiles()) < cores:
+    if _WORTH_A_SHUFFLE_BYTES < size < cores * _SPLIT_BYTES and 2 * _pieces(rows) < cores:
         return rows.repartition(cores)
     return rows
 
 
-def is_large_scan(rows: DataFrame) -> bool:
-    """Whether the rows are many and come from files, which give the same rows when read again."""
+def is_large_scan(rows: DataFrame, micro_batch: bool = False) -> bool:
+    """Whether the rows are many, and the same when read again: from files, or a `micro_batch`."""
     if rows.isStreaming:
         return False
-    return _estimated_bytes(rows) >= LARGE_SCAN_BYTES and bool(rows.inputFiles())
+    return _estimated_bytes(rows) >= LARGE_SCAN_BYTES and (micro_batch or bool(rows.inputFiles()))
+
+
+def _pieces(rows: DataFrame) -> int:
+    """A micro-batch does not name its files, but is split into tasks already."""
+    return len(rows.inputFiles()) or rows.rdd.getNumPartitions()
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

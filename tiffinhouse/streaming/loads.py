@@ -68,6 +68,7 @@ def _from_deliveries(
     warehouse: Warehouse, job: str, records: DataFrame, fed: Sequence[TableSpec]
 ) -> DataStreamWriter:
     def store(batch: DataFrame) -> None:
-        propagate(warehouse, fed, {tables.STG_DELIVERIES: staging.delivery_rows(batch)})
+        staged = staging.delivery_rows(batch, micro_batch=True)
+        propagate(warehouse, fed, {tables.STG_DELIVERIES: staged})
 
     return for_each_batch(warehouse, job, store, records)
