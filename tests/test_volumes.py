@@ -19,12 +19,13 @@ from tests.support import (
 from tests.test_plans import final_plan
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.model import dimensions, facts, staging, tables
+from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.reports.orders import order_details
 from tiffinhouse.runtime.scratch import materialize
 from tiffinhouse.sources.extracts import Sources
-from tiffinhouse.storage.spec import TableSpec
+from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.streaming.files import catch_up, read_stream
 from tiffinhouse.streaming.loads import keep_courier_ledger
 
@@ -194,3 +195,41 @@ def test_a_stream_shuffles_only_deliveries_that_come_twice(spark, warehouse, tmp
 
     staged = rows(warehouse.table(tables.STG_DELIVERIES).snapshot().rows(), "read_seq", "object_id")
     assert staged == [(n, None if n == 500 else str(n % 2000)) for n in range(30, 2030)]
+
+
+def test_links_are_audited_without_shuffling_every_parent(spark, warehouse, tmp_path):
+    parents = TableSpec("test", "parents", {"id": "bigint"}, key=("id",))
+    links = (Link("parent_id", "parent_id", parents, "id"),)
+    columns = {"id": "bigint", "parent_id": "bigint"}
+    children = TableSpec("test", "children", columns, key=("id",), links=links, audited=True)
+    warehouse.table(parents).upsert(spark.range(-64, 6400).where("id != 127"))
+    with metered(spark, tmp_path) as counts:
+        warehouse.table(children).upsert(spark.range(1000).selectExpr("id", "id * 6 - 1 parent_id"))
+    assert counts["shuffled"] < 2000
+
+    for lacking in ("127", "-65", "6400", "null"):
+        batch = spark.range(1000, 1002).selectExpr("id", f"{lacking} as parent_id")
+        with pytest.raises(ConstraintViolation, match=r"dangling parent_id \(2 rows\)"):
+            warehouse.table(children).upsert(batch)
+    assert warehouse.read(children).count() == 1000
+
+
+def test_a_bulk_load_shuffles_whole_deliveries_once(spark, warehouse, extracts, tmp_path):
+    addresses = [body for (body,) in rows(wide_rows(spark, 0, 200, version=1), "body")]
+    records = [delivery(f"d{n}", address=address) for n, address in enumerate(addresses)]
+    folder = extracts(
+        restaurant_docs=[restaurant("r1")],
+        user_docs=[user("u1")],
+        order_docs=[order("o1")],
+        courier_records=[courier("c1")],
+        delivery_records=[*records, delivery("lost", order_id=None, courier_id="c2")],
+    )
+    sources = Sources.in_folder(spark, folder)
+    refresh(warehouse, sources, [tables.DM_ORDERS, tables.DM_COURIERS, tables.STG_DELIVERIES])
+    with metered(spark, tmp_path) as counts:
+        refresh(warehouse, sources, [tables.DM_DELIVERIES])
+    assert counts["shuffled bytes"] < 2 * 200 * BODY_BYTES
+
+    assert rows(warehouse.read(tables.DM_DELIVERIES), "address") == [(x,) for x in addresses]
+    held = rows(warehouse.quarantine(tables.DM_DELIVERIES), "delivery_id", "problems")
+    assert held == [("lost", "not in dm_orders; not in dm_couriers")]

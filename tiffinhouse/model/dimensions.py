@@ -121,16 +121,26 @@ def delivery_dimension(
     orders: DataFrame,
     times: DataFrame,
     labelled: bool = False,
+    keys_apart: bool = False,
 ) -> DataFrame:
     """Rows of `delivery_keys` linked to their courier, order and time.
 
     Orders placed in one second each have a time row. A delivery takes the lowest of them, since
     joining them all would pay its courier several times.
+
+    With `keys_apart`, only the keys go through the three joins, and each is left behind after its
+    own. The whole rows are then shuffled once instead of three times, but are read twice.
     """
     seconds = times.groupBy("ts").agg(F.min("id").alias("id"))
-    rows = with_surrogate(deliveries, TO_ORDER, orders)
-    rows = with_surrogate(rows, TO_TIME, seconds)
-    rows = with_surrogate(rows, TO_COURIER, couriers, labelled=labelled)
+    parents = {TO_ORDER: orders, TO_TIME: seconds, TO_COURIER: couriers}
+    rows = deliveries
+    if keys_apart:
+        parents = {TO_COURIER: couriers} | parents
+        rows = deliveries.select("id", *(link.key for link in parents))
+    for link, parent in parents.items():
+        rows = with_surrogate(rows, link, parent, labelled=labelled and link in LABELS)
+    if keys_apart:
+        rows = deliveries.join(rows.drop(*(link.key for link in parents)), "id")
     return check(rows, required("address") | linked(TO_ORDER, TO_COURIER, TO_TIME))
 
 

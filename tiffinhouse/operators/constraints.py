@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.predicates import present
-from tiffinhouse.operators.joins import lookup
+from tiffinhouse.operators.joins import lookup, union_all
 
 PROBLEMS = "problems"
 IS_SOUND = f"{PROBLEMS} = ''"
@@ -70,3 +70,21 @@ def duplicates(rows: DataFrame, *key: str) -> DataFrame:
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose `column` is null or not among the parent's values of `parent_column`."""
     return lookup(rows, parent.select(F.col(parent_column).alias(column)), column, how="left_anti")
+
+
+def orphaned_stretches(
+    rows: DataFrame, column: str, parent: DataFrame, parent_column: str
+) -> DataFrame:
+    """For whole numbers: each `stretch` of 64 that has `orphans`, and null if they have a null.
+
+    A value is one bit of its stretch, so ids that lie close together are shuffled as one row.
+    """
+
+    def as_bits(table: DataFrame, name: str, side: str) -> DataFrame:
+        bit = f"shiftleft(1L, int(zeroifnull(`{name}`) & 63))"
+        return table.selectExpr(f"shiftright(`{name}`, 6) as stretch", f"{bit} as {side}")
+
+    known = as_bits(parent.where(present(parent_column)), parent_column, "known")
+    stretches = union_all([as_bits(rows, column, "used"), known]).groupBy("stretch")
+    lacking = F.expr("bit_or(used) & ~zeroifnull(bit_or(known)) as lacking")
+    return stretches.agg(lacking).where(F.col("lacking") != 0).select("stretch")

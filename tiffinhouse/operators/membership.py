@@ -1,6 +1,6 @@
 """A semi-join filter whose broadcast has a fixed size, however many keys there are."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,14 @@ def key_filter(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     return _words(rows, _digest(key))
 
 
-def repeated_key_filter(rows: DataFrame, key: Iterable[str]) -> DataFrame:
-    """A `key_filter` of the keys that several rows hold. Only a hash of each key is shuffled."""
-    counted = rows.groupBy(F.expr(f"{_digest(key)} as digest")).count()
-    return _words(counted.where(F.col("count") > 1), "digest")
+def repeated_key_filter(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A `key_filter` of the keys that several rows hold. Only a hash of each key is shuffled.
+
+    A key that is one whole number travels as it is, since ids compress better than their hashes.
+    """
+    is_number = [dict(rows.dtypes)[name] for name in key] == ["bigint"]
+    counted = rows.groupBy(F.expr(key[0] if is_number else _digest(key)).alias("value")).count()
+    return _words(counted.where(F.col("count") > 1), _digest(["value"]) if is_number else "value")
 
 
 def maybe_in(rows: DataFrame, words: DataFrame, key: Iterable[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loads from staged couriers and deliveries into the delivery model."""
 
+from functools import partial
+
 from tiffinhouse.model import dimensions
 from tiffinhouse.model.documents import staged_records
 from tiffinhouse.model.facts import delivery_facts
@@ -36,7 +38,8 @@ def load_deliveries(run: Increment) -> None:
     staged = run.changes(STG_DELIVERIES).rows()
     fields = pick(DELIVERY_FIELDS, *DELIVERY_DETAILS, *DELIVERY_MEASURES)
     fresh = dimensions.delivery_keys(staged_records(staged, "delivery_id", fields))
-    run.link(fresh, dimensions.delivery_dimension, TO_COURIER, TO_ORDER, TO_TIME, made_from=staged)
+    resolve = partial(dimensions.delivery_dimension, keys_apart=run.in_bulk)
+    run.link(fresh, resolve, TO_COURIER, TO_ORDER, TO_TIME, made_from=staged)
 
 
 def load_delivery_facts(run: Increment) -> None:

@@ -1,13 +1,19 @@
 """A warehouse: one folder with a subfolder per layer, and the state table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffinhouse.operators.constraints import duplicates, each_problem, orphans, refuse_problems
+from tiffinhouse.operators.constraints import (
+    duplicates,
+    each_problem,
+    orphaned_stretches,
+    orphans,
+    refuse_problems,
+)
 from tiffinhouse.operators.joins import union_all
 from tiffinhouse.runtime.files import Folder
 from tiffinhouse.runtime.scratch import scratch_path
@@ -58,20 +64,23 @@ class Warehouse:
     def _audit(self, spec: TableSpec, load: Snapshot, measured: Mapping[str, Any]) -> None:
         findings = []
         if spec.audited:
-            findings += self._broken_keys(spec, Scope(load.scan([ACCEPTED]), measured))
+            added = Scope(load.scan([ACCEPTED]), measured)
+            # Only a faulty load is joined with its parents, to count the rows at fault.
+            if union_all(self._broken_keys(spec, added, orphaned_stretches)).count():
+                findings += self._broken_keys(spec, added, orphans)
         if self._strict:
             waits = F.col("problem").isin([link.missing for link in spec.links])
             findings.append(each_problem(load.scan([HELD])).where(~waits).select("problem"))
         if findings:
             refuse_problems(spec.name, union_all(findings))
 
-    def _broken_keys(self, spec: TableSpec, added: Scope) -> list[DataFrame]:
+    def _broken_keys(self, spec: TableSpec, added: Scope, unlinked: Callable) -> list[DataFrame]:
         """A merge retires the stored row of each key that it adds, so only added rows can clash."""
         broken = {"repeated key": duplicates(added.rows, *spec.public_key)}
         for link in spec.links:
             parent = self.table(link.parent).snapshot()
             much_larger = parent.size > 10 * added.size
             within = added.matching(id=link.surrogate) if much_larger else everything
-            dangling = orphans(added.rows, link.surrogate, parent.accepted(within), "id")
+            dangling = unlinked(added.rows, link.surrogate, parent.accepted(within), "id")
             broken[f"dangling {link.surrogate}"] = dangling
         return [rows.select(F.lit(name).alias("problem")) for name, rows in broken.items()]
