@@ -20,6 +20,7 @@ from tests.test_plans import final_plan
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.model import dimensions, facts, staging, tables
 from tiffinhouse.operators.constraints import ConstraintViolation
+from tiffinhouse.operators.membership import mostly_among
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.reports.orders import order_details
@@ -233,3 +234,32 @@ def test_a_bulk_load_shuffles_whole_deliveries_once(spark, warehouse, extracts,
     assert rows(warehouse.read(tables.DM_DELIVERIES), "address") == [(x,) for x in addresses]
     held = rows(warehouse.quarantine(tables.DM_DELIVERIES), "delivery_id", "problems")
     assert held == [("lost", "not in dm_orders; not in dm_couriers")]
+
+
+def test_a_bulk_load_shuffles_each_item_and_payment_once(spark, warehouse, extracts, tmp_path):
+    listed = [item(f"p{n}", 1, 10) for n in range(50)]
+    paid = {f"p{n}": (0, 1) for n in range(1, 51)}
+    orders = [order(f"o{n}", items=listed) for n in range(40)]
+    orders.append(order("cancelled", status="CANCELLED", items=[item("p50", 1, 10)]))
+    orders.append(order("unlinked", by="nobody", items=listed))
+    folder = extracts(
+        restaurant_docs=[restaurant("r1")],
+        user_docs=[user("u1")],
+        order_docs=orders,
+        bonus_outbox=[transaction(placed["_id"], **paid) for placed in orders],
+    )
+    sources = Sources.in_folder(spark, folder)
+    refresh(warehouse, sources, [tables.DM_ORDERS, tables.DM_PRODUCTS, tables.PARSED_PAYMENTS])
+    with metered(spark, tmp_path) as counts:
+        refresh(warehouse, sources, [tables.FCT_PRODUCT_SALES])
+    assert counts["shuffled"] < 2.5 * 40 * 50
+
+    sold = rows(warehouse.read(tables.FCT_PRODUCT_SALES), "order_key", "product_key")
+    assert sold == sorted((f"o{n}", f"p{product}") for n in range(40) for product in range(1, 50))
+
+
+def test_a_semi_join_stays_exact_when_its_filters_are_full(spark, monkeypatch):
+    monkeypatch.setattr("tiffinhouse.operators.membership._WORDS", 8)
+    wide = wide_rows(spark, 0, 1000, version=1)
+    found = mostly_among(wide, wide.where("k % 3 != 0 or k is null").select("k"))
+    assert rows(found, "k") == [(k,) for k in range(1000) if k % 3]

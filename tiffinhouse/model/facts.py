@@ -10,16 +10,27 @@ from tiffinhouse.model.payments import LINE
 from tiffinhouse.model.tables import TO_PRODUCT
 from tiffinhouse.operators.constraints import IS_SOUND, check, required
 from tiffinhouse.operators.joins import union_all
+from tiffinhouse.operators.membership import mostly_among
 from tiffinhouse.sources.schemas import CANCELLED, DELIVERY_MEASURES
 from tiffinhouse.storage.spec import STRAY
 
 
 def sales_facts(
-    baskets: DataFrame, orders: DataFrame, products: DataFrame, payments: DataFrame
+    baskets: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
+    by_product: bool = False,
 ) -> DataFrame:
-    """The `booked_lines` of the orders that are in the model and not cancelled."""
-    standing = orders.where(F.col("order_status") != CANCELLED).select("order_key")
-    return booked_lines(baskets, products, payments).join(standing, "order_key", "left_semi")
+    """The `booked_lines` of the orders that are in the model and not cancelled.
+
+    Where no step by order follows, matching `by_product` saves the items one of two shuffles.
+    """
+    standing = orders.where(F.col("order_status") != CANCELLED)
+    if by_product:
+        return _booked_by_product(mostly_among(baskets, standing.select("id")), products, payments)
+    booked = booked_lines(baskets, products, payments)
+    return booked.join(standing.select("order_key"), "order_key", "left_semi")
 
 
 def booked_lines(baskets: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
@@ -33,11 +44,28 @@ def booked_lines(baskets: DataFrame, products: DataFrame, payments: DataFrame) -
     lines = order_lines(baskets, "id as order_id", "order_key")
     lines = with_surrogate(lines, TO_PRODUCT, products)
     both = union_all([lines, payments.select(*LINE, "bonus_payment", "bonus_grant")])
+    return _paid_items(both.repartition("order_key"))
+
+
+def _booked_by_product(baskets: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+    """`booked_lines`, with items, payments and the catalogue meeting in one shuffle.
+
+    Unlike `lookup`, a plain join leaves the rows where the grouping needs them. Adaptive execution
+    still splits a hot product. Rows that are sorted by product compress better on their way.
+    """
+    lines = order_lines(baskets, "id as order_id", "order_key")
+    sides = lines, payments.select(*LINE, "bonus_payment", "bonus_grant")
+    both = union_all(side.sortWithinPartitions("product_key") for side in sides)
+    catalogue = products.selectExpr("product_id as product_key", "id as product_id")
+    return _paid_items(both.join(catalogue, "product_key", "left"))
+
+
+def _paid_items(both: DataFrame) -> DataFrame:
+    """Merge the row of each item with that of its payment."""
     facts = (
-        both.repartition("order_key")
-        .groupBy(*LINE, STRAY)
+        both.groupBy(*LINE, STRAY)
         .agg(*(F.max(name).alias(name) for name in both.drop(*LINE, STRAY).columns))
-        .where(present("bonus_payment", "product_id") | present(STRAY))
+        .where(present("count", "bonus_payment", "product_id") | present(STRAY))
         .withColumn("total_sum", F.expr("price * count").try_cast(MONEY))
     )
     facts = check(facts, required("product_key", "price", "count"))

@@ -18,6 +18,19 @@ def probably_among(rows: DataFrame, keys: DataFrame, pairs: Mapping[str, str]) -
     return maybe_in(rows, key_filter(keys, pairs.values()), pairs)
 
 
+def mostly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An exact semi-join on the columns of `keys`, for wide rows of which most have a match.
+
+    One filter finds the rows that may lack a match, and a second one those of them that may have
+    one after all. Only these last few are shuffled whole.
+    """
+    key = keys.columns
+    lacking = key_filter(rows.select(*key).join(keys, key, "left_anti"), key)
+    mistaken = maybe_in(keys, lacking, key)
+    doubtful = maybe_in(maybe_in(rows, lacking, key), key_filter(mistaken, key), key)
+    return surely_not_in(rows, lacking, key).unionByName(doubtful.join(mistaken, key, "left_semi"))
+
+
 def key_filter(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """A blocked Bloom filter of the rows' keys: each key sets three bits in one word."""
     return _words(rows, _digest(key))

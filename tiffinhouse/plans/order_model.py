@@ -104,7 +104,7 @@ def load_product_sales(run: Increment) -> None:
         listed = baskets.select(F.explode("order_items.id").alias("product_id")).dropna()
         products = run.read(DM_PRODUCTS, run.keys([listed], "product_id").matching("product_id"))
     orders, payments = run.read(DM_ORDERS, affected), run.read(PARSED_PAYMENTS, affected)
-    sales = sales_facts(baskets, orders, products, payments)
+    sales = sales_facts(baskets, orders, products, payments, run.in_bulk)
     run.target.replace(sales, within=affected, mostly_new=run.in_bulk)
 
 
