@@ -19,6 +19,7 @@ from tests.support import (
 from tests.test_plans import final_plan
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.model import dimensions, facts, staging, tables
+from tiffinhouse.model.payments import payment_rows
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.operators.membership import mostly_among
 from tiffinhouse.plans import order_model
@@ -263,3 +264,20 @@ def test_a_semi_join_stays_exact_when_its_filters_are_full(spark, monkeypatch):
     wide = wide_rows(spark, 0, 1000, version=1)
     found = mostly_among(wide, wide.where("k % 3 != 0 or k is null").select("k"))
     assert rows(found, "k") == [(k,) for k in range(1000) if k % 3]
+
+
+def test_only_payments_that_may_repeat_are_shuffled(spark, extracts, tmp_path, as_if_large):
+    paid = {f"p{n}": (0, 1) for n in range(20)}
+    events = [transaction(f"o{n}", **paid) for n in range(100)]
+    # Made up for the test: a product named twice, a correction, and a correction without an amount.
+    twice = transaction("twice", p1=(0, 2), p2=(0, 3))
+    events.append({**twice, "event_value": twice["event_value"].replace('"p2"', '"p1"')})
+    events += [transaction("o1", p1=(0, 5)), transaction("o2", p1=(0, None))]
+    outbox = Sources.in_folder(spark, extracts(bonus_outbox=events))["bonus_outbox"]
+    with metered(spark, tmp_path) as counts:
+        found = rows(payment_rows(outbox), "order_key", "product_key", "bonus_grant")
+    assert counts["shuffled"] < 500
+
+    assert len(found) == 2002
+    odd = [("o1", "p1", 5), ("o2", "p1", None), ("twice", "p1", 3)]
+    assert [row for row in found if row[2] != 1] == odd

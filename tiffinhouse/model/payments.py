@@ -7,7 +7,9 @@ from tiffinhouse.functions.json_fields import DOCUMENT, read_fields, read_json
 from tiffinhouse.functions.predicates import present
 from tiffinhouse.model.staging import event_rows
 from tiffinhouse.operators.constraints import IS_SOUND, PROBLEMS, check, required, sound
+from tiffinhouse.operators.membership import maybe_in, repeated_key_filter, surely_not_in
 from tiffinhouse.operators.versions import latest
+from tiffinhouse.runtime.partitioning import is_large_scan
 from tiffinhouse.sources.cursor_scans import id_in_scope
 from tiffinhouse.sources.schemas import EVENT_FIELDS, PAYMENT_FIELDS, TRANSACTION_EVENT, pick
 from tiffinhouse.storage.spec import STRAY
@@ -32,18 +34,7 @@ def payment_entries(outbox: DataFrame, *fields: str) -> DataFrame:
 
     A transaction without entries gives one row with a null `position`.
     """
-    envelope = ("user_id", "order_id", "product_payments")
-    transactions = read_events(outbox, [TRANSACTION_EVENT], *envelope)
-    entries = transactions.withColumn("well_formed", present(DOCUMENT)).select(
-        "event_id",
-        "event_ts",
-        "account_id",
-        "order_key",
-        "well_formed",
-        F.posexplode_outer("product_payments").alias("position", "entry"),
-    )
-    typed = read_fields(entries, "entry", pick(PAYMENT_FIELDS, *fields))
-    return typed.drop("entry").withColumnRenamed("product_id", "product_key")
+    return _entries(_transactions(outbox, "user_id"), *fields)
 
 
 def payment_rows(staged_events: DataFrame) -> DataFrame:
@@ -51,11 +42,16 @@ def payment_rows(staged_events: DataFrame) -> DataFrame:
 
     The bonus system corrects a payment by sending it again, so the last one sent counts and
     repeats are never added up. An unusable entry displaces nothing.
+
+    Of a large input, only the entries of orders that may have such a repeat are shuffled.
     """
-    found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", *_SENT_ORDER)).alias(STRAY)
-    entries = _checked_entries(staged_events)
-    entries = entries.select(*LINE, *_SENT_ORDER, *_AMOUNTS, PROBLEMS, found_at)
-    return latest(entries, [*LINE, STRAY], _SENT_ORDER)
+    transactions, key = _transactions(staged_events), [*LINE, STRAY]
+    if not is_large_scan(staged_events):
+        return latest(_keyed_entries(transactions), key, _SENT_ORDER)
+    repeated = _orders_with_repeats(transactions)
+    contested = _keyed_entries(maybe_in(transactions, repeated, ["order_key"]))
+    single = _keyed_entries(surely_not_in(transactions, repeated, ["order_key"]))
+    return latest(contested, key, _SENT_ORDER).unionByName(single)
 
 
 def effective_payments(outbox: DataFrame, *columns: str) -> DataFrame:
@@ -63,13 +59,42 @@ def effective_payments(outbox: DataFrame, *columns: str) -> DataFrame:
 
     `columns` may ask for the event's `event_ts` and `account_id`.
     """
-    entries = sound(_checked_entries(sound(event_rows(outbox.where(id_in_scope())))))
+    events = sound(event_rows(outbox.where(id_in_scope())))
+    entries = sound(_checked_entries(_transactions(events, "user_id")))
     entries = entries.select(*LINE, *_SENT_ORDER, *columns, *_AMOUNTS)
     return latest(entries, LINE, _SENT_ORDER).drop("position")
 
 
-def _checked_entries(events: DataFrame) -> DataFrame:
-    entries = payment_entries(events, "product_id", *_AMOUNTS)
+def _transactions(outbox: DataFrame, *fields: str) -> DataFrame:
+    return read_events(outbox, [TRANSACTION_EVENT], *fields, "order_id", "product_payments")
+
+
+def _entries(transactions: DataFrame, *fields: str) -> DataFrame:
+    envelope = ("event_id", "event_ts", "account_id", "order_key")
+    entries = transactions.withColumn("well_formed", present(DOCUMENT)).select(
+        *(name for name in envelope if name in transactions.columns),
+        "well_formed",
+        F.posexplode_outer("product_payments").alias("position", "entry"),
+    )
+    typed = read_fields(entries, "entry", pick(PAYMENT_FIELDS, *fields))
+    return typed.drop("entry").withColumnRenamed("product_id", "product_key")
+
+
+def _orders_with_repeats(transactions: DataFrame) -> DataFrame:
+    """A filter of the orders with several transactions, or with one that names a product twice."""
+    products = "transform(product_payments, x -> try_variant_get(x, '$.product_id', 'string'))"
+    times = f"if(size(array_distinct({products})) < size(product_payments), 2, 1)"
+    mentions = transactions.selectExpr(f"explode(array_repeat(order_key, {times})) as order_key")
+    return repeated_key_filter(mentions, ["order_key"])
+
+
+def _keyed_entries(transactions: DataFrame) -> DataFrame:
+    found_at = F.when(~F.expr(IS_SOUND), F.concat_ws("/", *_SENT_ORDER)).alias(STRAY)
+    return _checked_entries(transactions).select(*LINE, *_SENT_ORDER, *_AMOUNTS, PROBLEMS, found_at)
+
+
+def _checked_entries(transactions: DataFrame) -> DataFrame:
+    entries = _entries(transactions, "product_id", *_AMOUNTS)
     entries = check(entries, required(*LINE, *_AMOUNTS), only_if="position is not null")
     listed = "not well_formed or position is not null"
     return check(entries, {"malformed event": "well_formed", "no payments": listed})
