@@ -22,6 +22,7 @@ from tiffinhouse.model import dimensions, facts, staging, tables
 from tiffinhouse.model.payments import payment_rows
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.operators.membership import mostly_among
+from tiffinhouse.operators.versions import latest_of_wide
 from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.reports.orders import order_details
@@ -281,3 +282,24 @@ def test_only_payments_that_may_repeat_are_shuffled(spark, extracts, tmp_path, a
     assert len(found) == 2002
     odd = [("o1", "p1", 5), ("o2", "p1", None), ("twice", "p1", 3)]
     assert [row for row in found if row[2] != 1] == odd
+
+
+def test_amended_documents_are_not_shuffled_to_find_the_latest(spark, tmp_path, as_if_large):
+    log = spark.range(3000).selectExpr(
+        "id as read_seq",
+        "string(id % 1000) as _id",
+        "if(id < 2000, timestamp_ntz'2023-01-02', timestamp_ntz'2023-01-01') as update_ts",
+        f"{BODY} as remark",
+    )
+    log = materialize(log.union(log.where("read_seq % 100 = 0")), str(tmp_path / "log"))
+    with metered(spark, tmp_path) as counts:
+        staged = rows(staging.document_rows(log), "read_seq", "object_value")
+    assert counts["shuffled bytes"] < 400 * BODY_BYTES
+    assert [read for read, _ in staged] == list(range(1000, 2000))
+
+
+def test_losers_that_pass_a_full_filter_still_lose(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("tiffinhouse.operators.membership._WORDS", 16)
+    versions = wide_rows(spark, 0, 1000, version=1).union(wide_rows(spark, 400, 1000, version=2))
+    found = latest_of_wide(materialize(versions, str(tmp_path / "log")), ["k"], ["version"])
+    assert rows(found.groupBy("version").count()) == [(1, 400), (2, 600)]

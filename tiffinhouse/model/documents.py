@@ -23,7 +23,7 @@ def current_documents(log: DataFrame, *columns: Column | str, wide: bool = False
     """`_id`, `update_ts`, `read_seq` and `columns` of each `_id`'s most recently updated version.
 
     The columns are computed before the shuffle, so only their results travel. If those are still
-    `wide`, and no step by `_id` follows, documents with one version need not travel at all.
+    `wide`, and no step by `_id` follows, nearly all documents can stay where they lie.
     """
     # Joins would add this filter to some uses of the result only, which could then not share it.
     versions = log.where(present("_id")).select("_id", "update_ts", "read_seq", *columns)

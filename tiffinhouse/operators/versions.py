@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffinhouse.operators.membership import maybe_in, repeated_key_filter, surely_not_in
+from tiffinhouse.operators.membership import (
+    key_filter,
+    maybe_in,
+    repeated_key_filter,
+    surely_not_in,
+)
 from tiffinhouse.runtime.partitioning import is_large_scan
 
 
@@ -24,11 +29,16 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 def latest_of_wide(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """`latest` for wide rows that are cheap to read again.
 
-    Of a large input, only the rows whose key may have several versions are shuffled.
+    In a large input, `key` and `order` alone find the winners, and a filter picks them where they
+    lie. A whole row is shuffled only if a copy of it, or by chance a loser, passes that filter too.
     """
     if not is_large_scan(rows):
         return latest(rows, key, order)
-    return latest_of_mostly_single(rows, key, order)
+    repeated, version = repeated_key_filter(rows, key), [*key, *order]
+    contested = maybe_in(rows, repeated, key)
+    winning = key_filter(latest(contested.select(*version), key, order), version)
+    winners = latest_of_mostly_single(maybe_in(contested, winning, version), key, order)
+    return winners.unionByName(surely_not_in(rows, repeated, key))
 
 
 def latest_of_mostly_single(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
