@@ -44,7 +44,7 @@ def test_secrets_are_counted_and_listed(spark, tmp_path):
     # The credentials are made up for the test.
     text = f"é Token: '{'0f' * 8}' AKIA{'Z' * 14} ghp_{'X' * 36}"
     folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": text}, {"doc_id": 2}])
-    base = "assign:10:26,hex:10:26,access:28:46"
+    base = "assign:2:26,hex:10:26,access:28:46"
     assert rows(queries.secret_spans(spark, folder)) == [
         (1, 1, 1, 1, sha256(base.encode()), f"{base},github:47:87"),
         (2, 0, 0, 0, sha256(b""), ""),
