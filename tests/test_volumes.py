@@ -27,6 +27,7 @@ from tiffinhouse.plans import order_model
 from tiffinhouse.plans.refresh import refresh
 from tiffinhouse.reports.orders import order_details
 from tiffinhouse.runtime.scratch import materialize
+from tiffinhouse.sources.cursor_scans import next_by_time
 from tiffinhouse.sources.extracts import Sources
 from tiffinhouse.storage.spec import Link, TableSpec
 from tiffinhouse.streaming.files import catch_up, read_stream
@@ -303,3 +304,17 @@ def test_losers_that_pass_a_full_filter_still_lose(spark, tmp_path, as_if_large,
     versions = wide_rows(spark, 0, 1000, version=1).union(wide_rows(spark, 400, 1000, version=2))
     found = latest_of_wide(materialize(versions, str(tmp_path / "log")), ["k"], ["version"])
     assert rows(found.groupBy("version").count()) == [(1, 400), (2, 600)]
+
+
+def test_a_batch_is_counted_without_shuffling_its_keys(spark, tmp_path, as_if_large):
+    log = spark.range(1000).selectExpr(
+        "id div 2 as read_seq",
+        f"{BODY} as _id",
+        "timestamp_ntz'2023-01-01' as update_ts",
+        "timestamp_ntz'2023-01-01' as read_at",
+    )
+    copies = log.where("read_seq < 10")
+    log = materialize(log.union(copies).union(copies), str(tmp_path / "log"))
+    with metered(spark, tmp_path) as counts:
+        assert next_by_time(log, {}).size == 1000
+    assert counts["shuffled bytes"] < 200 * BODY_BYTES

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.functions.json_fields import read_json
 from tiffinhouse.functions.times import TIME, moment
+from tiffinhouse.operators.membership import maybe_in, repeated_key_filter
 from tiffinhouse.operators.selection import nth_value, up_to
+from tiffinhouse.runtime.partitioning import is_large_scan
 
 # Where the cursors stand before the first run. Rows at or before them are never loaded.
 FIRST_ID = -1
@@ -26,6 +28,8 @@ LAST_READ = "last_read_at"
 LAST_SEQ = "last_read_seq"
 RECORDS_READ = "records_read"
 
+_ONE_READ = ("read_seq", "_id")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -69,8 +73,9 @@ def next_by_time(source: DataFrame, cursor: Mapping[str, Any], limit: int | None
         fresh &= up_to(documents, nth_value(documents, ["update_ts"], limit))
     pending = source.where(fresh | arrived_late(cursor))
 
+    large = is_large_scan(source)
     size, next_time, first_seq, next_seq, next_read = pending.agg(
-        F.count_distinct(F.struct("read_seq", "_id")),
+        F.count("*") if large else F.count_distinct(F.struct(*_ONE_READ)),
         F.greatest(F.max(updated), last_time).cast("string"),
         *_read_bounds(cursor),
     ).first()
@@ -78,7 +83,7 @@ def next_by_time(source: DataFrame, cursor: Mapping[str, Any], limit: int | None
         return Batch(source.limit(0), 0, {LAST_TIME: next_time, **cursor})
     reached = {LAST_TIME: next_time, LAST_SEQ: next_seq, LAST_READ: next_read}
     rows = pending.where((updated <= moment(next_time)) & _read_from(first_seq, reached))
-    return Batch(rows, size, reached)
+    return Batch(rows, size - _surplus_copies(rows) if large else size, reached)
 
 
 def arrived_late(cursor: Mapping[str, Any]) -> Column:
@@ -110,6 +115,12 @@ def saved_cursor(state: DataFrame, workflow: str) -> dict[str, str]:
     return {name: row[name] for name in fields if row and row[name] is not None}
 
 
+def _surplus_copies(documents: DataFrame) -> int:
+    """How many rows repeat the read of another. Of the other rows, only a hash is shuffled."""
+    doubtful = maybe_in(documents, repeated_key_filter(documents, _ONE_READ), _ONE_READ)
+    return doubtful.agg(F.count("*") - F.count_distinct(F.struct(*_ONE_READ))).first()[0]
+
+
 def _read_position(cursor: Mapping[str, Any]) -> tuple[Column, Column]:
     return F.lit(cursor.get(LAST_SEQ)).cast("bigint"), F.lit(cursor.get(LAST_READ)).cast(TIME)
 
